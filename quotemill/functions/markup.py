@@ -1,13 +1,15 @@
-"""Finding elements and their text in HTML, with string expressions only.
+"""Finding elements and their text in HTML, with Spark's string functions only.
 
-`simplify` rewrites a page once, so that every tag has one spelling. After that, finding an element is
-plain substring search, and no attribute, comment or script can be mistaken for a tag.
+Every pattern here steps through markup token by token, so nothing inside an attribute value, a comment or
+a script is mistaken for a tag. None of them backtracks, so the time they take is linear in the page.
+An element is handed around as its start tag followed by its content.
 """
 
 from __future__ import annotations
 
 import html
 import json
+from collections.abc import Sequence
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -15,19 +17,15 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
 
-# A simplified tag is _OPEN, its name, _NAMED, its src attribute if it has one, and _SHUT.
-_OPEN, _NAMED, _SHUT = "\x01", "\x02", "\x03"
-
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[\s/]++|src\s*+=\s*+({_VALUE})|[^>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?)*+"
-_MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|\z)"
-    r"|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-    rf"|(/?[a-z][^\s/>]*+){_ATTRIBUTES}>?"
-    r"|[!?][^>]*+>?)"
+_TAG_REST = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+>?+"
+_NAME_END = r"(?![^\s/>])"
+_NOT_TEXT = (
+    rf"<(?>script{_NAME_END}.*?(?:</script\s*>|\z)|style{_NAME_END}.*?(?:</style\s*>|\z)"
+    rf"|/?[a-z]{_TAG_REST}|!--.*?(?:-->|\z)|[!?][^>]*+>?+)"
 )
-_SIMPLE_TAG = rf"(?:\A|{_OPEN}[^{_OPEN}{_NAMED}]*+{_NAMED})[^{_SHUT}]*+{_SHUT}"
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_SOURCE = rf"(?is)\A<[^\s/>]++(?:[\s/]++|(?!src\s*+=)[^>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+src\s*+=\s*+({_VALUE})"
+_OUTER_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
 
 _NAMES_WITHOUT_SEMICOLON = "|".join(sorted((name for name in html5 if ";" not in name), key=len, reverse=True))
 _NAMED_CHARACTERS = json.dumps(html5, ensure_ascii=False, separators=(",", ":"))
@@ -35,103 +33,112 @@ _NAMED_CHARACTERS = json.dumps(html5, ensure_ascii=False, separators=(",", ":"))
 _WINDOWS_CHARACTERS = "".join(html.unescape(f"&#{code};") for code in range(128, 160))
 
 
-def simplify(page: Column) -> Column:
-    """A page with lower-case tags, and without comments, scripts, styles and attributes other than src."""
+def _tag(name: str) -> str:
+    return f"<{name}{_NAME_END}{_TAG_REST}"
 
-    def lower_name(piece: Column) -> Column:
-        end = F.instr(piece, _NAMED)
-        return F.concat(F.lower(F.left(piece, end)), F.substr(piece, end + 1))
 
-    def lower_tags(markup: Column) -> Column:
-        lowered = F.array_join(F.transform(F.split(markup, _OPEN), lower_name), _OPEN)
-        return F.when(markup.rlike(f"{_OPEN}[^A-Z{_NAMED}]*+[A-Z]"), lowered).otherwise(markup)
+def _up_to(*names: str) -> str:
+    """Everything before the next tag with one of these names, or before the end."""
+    return f"[^<]*+(?:(?!<(?:{'|'.join(names)}){_NAME_END})(?:{_NOT_TEXT}|<)[^<]*+)*+"
 
-    return let(F.regexp_replace(page, _MARKUP, f"{_OPEN}$2{_NAMED}$3{_SHUT}"), lower_tags)
 
+def _descent(path: Sequence[str]) -> str:
+    """Everything through the start tags of `path`, provided that no end tag of their kinds comes between."""
+    return "".join(_up_to(name, *[f"/{outer}" for outer in path[:depth]]) + _tag(name) for depth, name in enumerate(path))
 
-def _before(text: Column, marker: Column, nth: Column) -> Column:
-    return F.call_function("substring_index", text, marker, nth)
 
+def has_path(markup: Column, path: Sequence[str]) -> Column:
+    """Whether the first element of each kind in `path` holds one of the next. The kinds must not nest."""
+    return markup.rlike(rf"(?is)\A{_descent(path)}")
 
-def find(markup: Column, tag: Column | str, nth: Column | int = 1) -> Column:
-    """The `nth` element with this tag, at any depth of simplified markup; null if there is none.
 
-    The element ends at its own end tag, however many elements of the same kind it holds.
-    """
-    opening = F.concat(F.lit(_OPEN), F.lit(tag), F.lit(_NAMED))
-    closing = F.concat(F.lit(_OPEN + "/"), F.lit(tag), F.lit(_NAMED))
+def find_all(markup: Column, name: str, inside: Sequence[str] = ()) -> Column:
+    """The contents of all elements of a kind that does not nest, such as rows, within the element at `inside`."""
+    ends = [f"/{outer}" for outer in inside]
+    start = rf"(?:\A{_descent(inside)}|\G(?!\A))"
+    pattern = rf"(?is){start}{_up_to(name, *ends)}{_tag(name)}({_up_to(f'/?{name}', *ends)})"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
-    def after_start_tag(skipped: Column) -> Column:
-        return F.when(skipped != markup, F.substr(markup, F.length(skipped) + F.length(opening) + 1))
 
-    def up_to_end_tag(rest: Column) -> Column:
-        def if_balanced(found: Column, k: Column) -> Column:
-            inside = _before(rest, closing, k)
-            return F.coalesce(found, F.when(F.octet_length(inside) <= F.octet_length(_before(rest, opening, k)), inside))
+def find_quickly(markup: Column, path: Sequence[str], nth: int = 1) -> Column:
+    """What `find` gives, from one pattern; or the empty string if the markup is too tangled to tell."""
+    *outer, name = path
+    to_next, flat = _up_to(name, *[f"/{parent}" for parent in outer]), _up_to(f"/?{name}")
+    content = rf"{flat}(?:{_tag(name)}{flat}{_tag(f'/{name}')}{flat})*+(?!<{name})"
+    skipped = (to_next + _tag(name)) * (nth - 1)
+    return F.regexp_extract(markup, rf"(?is)\A{_descent(outer)}{skipped}{to_next}({_tag(name)}{content})", 1)
 
-        later_starts = (F.octet_length(rest) - F.octet_length(F.replace(rest, opening))) / F.octet_length(opening)
-        return F.aggregate(F.sequence(F.lit(1), later_starts.cast("int") + 1), F.lit(None).cast("string"), if_balanced)
 
-    return let(let(_before(markup, opening, F.lit(nth)), after_start_tag), up_to_end_tag)
+def find(markup: Column, path: Column, nth: Column) -> Column:
+    """The element reached by taking the first of each kind in `path` inside the one before; else null.
 
+    Of the last kind the `nth` is taken. An element ends at its own end tag, however deeply its kind nests.
+    """
 
-def follow(markup: Column, steps: Column) -> Column:
-    """The element reached by taking each (`tag`, `nth`) of `steps` inside the one before."""
-    return F.aggregate(steps, markup, lambda inside, step: find(inside, step["tag"], step["nth"]))
+    def named(token: Column) -> Column:
+        return F.struct(token.alias("text"), F.lower(F.regexp_extract(token, r"\A<(/?[^\s/>]+)", 1)).alias("name"))
+
+    def narrow(tokens: Column, step: Column) -> Column:
+        name = F.element_at(path, step)
+        wanted = F.when(step == F.size(path), nth).otherwise(1)
+
+        def scan(state: Column, seen: Column) -> Column:
+            starts = state["starts"] + (seen == name).cast("int")
+            inside = (starts >= wanted) & ((state["length"] == 0) | (state["depth"] > 0))
+            deeper = (seen == name).cast("int") - (seen == F.concat(F.lit("/"), name)).cast("int")
+            return F.struct(
+                starts.alias("starts"),
+                (state["first"] + (starts < wanted).cast("int")).alias("first"),
+                (state["length"] + inside.cast("int")).alias("length"),
+                (state["depth"] + F.when(inside, deeper).otherwise(0)).alias("depth"),
+            )
 
+        nothing_yet = F.expr("struct(0 AS starts, 1 AS first, 0 AS length, 0 AS depth)")
+        return F.aggregate(tokens["name"], nothing_yet, scan, lambda span: F.slice(tokens, span["first"], span["length"]))
 
-def find_all(markup: Column, tag: str) -> Column:
-    """All elements of a kind that does not nest, such as the rows of a table or the cells of a row."""
-    return let(
-        F.split(markup, f"{_OPEN}{tag}{_NAMED}"),
-        lambda pieces: F.transform(
-            F.slice(pieces, 2, F.size(pieces)), lambda piece: F.substring_index(piece, f"{_OPEN}/{tag}{_NAMED}", 1)
-        ),
-    )
+    tokens = F.transform(F.regexp_extract_all(markup, F.lit(f"(?is)[^<]++|{_NOT_TEXT}|<"), 0), named)
+    steps = F.sequence(F.lit(1), F.size(path))
+    return F.aggregate(steps, tokens, narrow, lambda left: F.when(F.size(left) > 0, F.array_join(left["text"], "")))
 
 
-def text_of(element: Column) -> Column:
-    """All text within an element, with entities decoded and outer white space trimmed."""
-    return F.regexp_replace(decode_entities(F.regexp_replace(element, _SIMPLE_TAG, "")), _OUTER_SPACE, "")
+def written_text(element: Column) -> Column:
+    """All text within an element, with its entities still encoded."""
+    return F.regexp_replace(element, f"(?is){_NOT_TEXT}", "")
 
 
-def source_of(element: Column) -> Column:
-    """An element's src attribute with entities decoded, null if it has none."""
-    written = F.when(~element.startswith(_SHUT), F.substring_index(element, _SHUT, 1))
-    return decode_entities(F.regexp_replace(written, r"""(?s)\A(["'])(.*)\1\z""", "$2"), in_attribute=True)
+def written_source(element: Column) -> Column:
+    """An element's src attribute, with its entities still encoded; null if it has none."""
+    return F.regexp_replace(F.get(F.regexp_extract_all(element, F.lit(_SOURCE), 1), 0), r"""(?s)\A(["'])(.*)\1\z""", "$2")
 
 
-def decode_entities(text: Column, in_attribute: bool = False) -> Column:
-    """Replace HTML's named and numbered entities. In an attribute, `?a=1&copy=2` is left alone."""
+def trimmed(text: Column) -> Column:
+    """Text without outer white space of any kind."""
+    return F.regexp_replace(text, _OUTER_SPACE, "")
+
+
+def decode_entities(text: Column) -> Column:
+    """Replace HTML's named and numbered entities. `text` is used several times, so it should be a variable."""
     characters = F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,string>")
-    legacy = rf"\A&(?:{_NAMES_WITHOUT_SEMICOLON})" + (r"(?![=\p{Alnum}])" if in_attribute else "")
-    readings = (
-        (r"\A&#(?:[0-9]++|[xX]\p{XDigit}++);?", _numbered_character),
-        (r"\A&\p{Alnum}++;", lambda entity: F.try_element_at(characters, F.substr(entity, F.lit(2)))),
-        (legacy, lambda entity: F.try_element_at(characters, F.substr(entity, F.lit(2)))),
-    )
+    spellings = (r"#(?:[0-9]++|[xX]\p{XDigit}++);?+|\p{Alnum}++;", _NAMES_WITHOUT_SEMICOLON)
 
     def decode(piece: Column) -> Column:
-        def read(pattern: str, character) -> Column:
-            return let(
-                F.regexp_extract(piece, pattern, 0),
-                lambda entity: F.when(entity != "", F.concat(character(entity), F.substr(piece, F.length(entity) + 1))),
-            )
+        def read(entity: Column) -> Column:
+            character = F.when(entity.startswith("#"), _numbered_character(entity))
+            character = character.when(entity != "", F.try_element_at(characters, entity))
+            return F.concat(character, F.substr(piece, F.length(entity) + 2))
 
-        return F.coalesce(*[read(pattern, character) for pattern, character in readings], piece)
+        readings = F.transform(F.array(*[F.regexp_extract(piece, rf"\A&({s})", 1) for s in spellings]), read)
+        return F.coalesce(F.get(F.array_compact(readings), 0), piece)
 
-    return let(
-        text,
-        lambda t: F.when(t.contains("&"), F.array_join(F.transform(F.split(t, "(?=&)"), decode), "")).otherwise(t),
-    )
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decode), "")).otherwise(text)
 
 
 def _numbered_character(entity: Column) -> Column:
-    digits = F.regexp_extract(entity, r"\A&#[xX]?0*+(\p{XDigit}{1,7}+);?\z", 1)
+    digits = F.regexp_extract(entity, r"\A#[xX]?0*+(\p{XDigit}{1,7}+);?\z", 1)
     number = F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
     return let(
         number,
-        lambda code: F.when(code.isNull() | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF), "\ufffd")
+        lambda code: F.when(code.isNull() | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF), "�")
         .when(code.between(128, 159), F.substr(F.lit(_WINDOWS_CHARACTERS), code - 127, F.lit(1)))
         .otherwise(F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")),
     )

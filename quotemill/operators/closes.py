@@ -51,4 +51,10 @@ def per_series(series: DataFrame, time: str, compute: Callable[[pa.Table], pa.Ta
 
     This is for recurrences that window functions cannot express.
     """
-    return series.groupBy("symbol").applyInArrow(lambda rows: compute(rows.sort_by(time)), schema)
+
+    def in_order(rows: pa.Table) -> pa.Table:
+        # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
+        fields = [f.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f for f in rows.schema]
+        return compute(rows.cast(pa.schema(fields)).sort_by(time))
+
+    return series.groupBy("symbol").applyInArrow(in_order, schema)

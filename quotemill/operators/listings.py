@@ -39,57 +39,47 @@ LAYOUT = {
     "volume": Field(8, "div a p", noise=r"[^\p{Nd}.]"),
 }
 NUMBER_FIELDS = tuple(name for name, field in LAYOUT.items() if field.noise)
-_TEXT_FIELDS = ("name", *NUMBER_FIELDS)
+_LISTING = ("table", "tbody")
 _CELLS_NEEDED = 1 + max(field.cell for field in LAYOUT.values())
 
 
-def _layout() -> Column:
-    """The layout as a constant array, so that the plan holds one search expression instead of eight."""
-    fields = []
-    for field in LAYOUT.values():
-        *outer, last = field.path.split()
-        steps = [*({"tag": tag, "nth": 1} for tag in outer), {"tag": last, "nth": field.nth}]
-        fields.append({"cell": field.cell, "steps": steps})
-    shape = "array<struct<cell: int, steps: array<struct<tag: string, nth: int>>>>"
-    return F.from_json(F.lit(json.dumps(fields)), shape)
+def _locate_fields(cells: Column, index: Column) -> Column:
+    """A row's `row_no`, its number of `cells`, and the `elements` of its fields, null where one is missing."""
+    places = [{"cell": field.cell, "path": field.path.split(), "nth": field.nth} for field in LAYOUT.values()]
 
+    def settle(found: Column, place: Column) -> Column:
+        return F.when(found == "", markup.find(cells[place["cell"]], place["path"], place["nth"])).otherwise(found)
+
+    elements = F.zip_with(
+        F.array(*[markup.find_quickly(F.get(cells, place["cell"]), place["path"], place["nth"]) for place in places]),
+        F.from_json(F.lit(json.dumps(places)), "array<struct<cell: int, path: array<string>, nth: int>>"),
+        settle,
+    )
+    return F.struct((index + 1).alias("row_no"), F.size(cells).alias("cells"), elements.alias("elements"))
 
-def _locate_fields(row: Column, index: Column) -> Column:
-    def describe(cells: Column) -> Column:
-        elements = F.transform(_layout(), lambda field: markup.follow(F.get(cells, field["cell"]), field["steps"]))
-        return F.struct((index + 1).alias("row_no"), F.size(cells).alias("cells"), elements.alias("elements"))
 
-    return let(markup.find_all(row, "td"), describe)
+def _located_rows() -> Column:
+    rows = markup.find_all(F.col("html"), "tr", inside=_LISTING)
+    return F.transform(F.transform(rows, lambda row: markup.find_all(row, "td")), _locate_fields)
 
 
 def _is_complete(row: Column) -> Column:
     return F.forall(row["elements"], lambda element: element.isNotNull())
 
 
-def _with_listing(pages: DataFrame) -> DataFrame:
-    """Add the page's first `table`, the first `body` in that, and the body's located `rows`."""
-    return (
-        pages.withColumn("table", let(markup.simplify(F.col("html")), lambda page: markup.find(page, "table")))
-        .withColumn("body", let(F.col("table"), lambda table: markup.find(table, "tbody")))
-        .withColumn("rows", F.transform(markup.find_all(F.col("body"), "tr"), _locate_fields))
-    )
-
-
 def _complete_rows() -> Column:
     """The page's complete rows, each with `row_no`, `logo` and the text of its other fields."""
 
     def read(row: Column) -> Column:
-        element = {name: row["elements"][place] for place, name in enumerate(LAYOUT)}
-        return let(
-            F.transform(F.array(*[element[name] for name in _TEXT_FIELDS]), markup.text_of),
-            lambda texts: F.struct(
-                row["row_no"].alias("row_no"),
-                markup.source_of(element["logo"]).alias("logo"),
-                *[texts[place].alias(name) for place, name in enumerate(_TEXT_FIELDS)],
-            ),
-        )
+        def as_fields(texts: Column) -> Column:
+            values = [(texts[i] if name == "logo" else markup.trimmed(texts[i])).alias(name) for i, name in enumerate(LAYOUT)]
+            return F.struct(row["row_no"].alias("row_no"), *values)
+
+        readers = [markup.written_source if name == "logo" else markup.written_text for name in LAYOUT]
+        written = F.array(*[reader(row["elements"][i]) for i, reader in enumerate(readers)])
+        return let(F.transform(written, markup.decode_entities), as_fields)
 
-    return F.transform(F.filter("rows", _is_complete), read)
+    return F.transform(F.filter(_located_rows(), _is_complete), read)
 
 
 def _number(name: str) -> Column:
@@ -98,7 +88,7 @@ def _number(name: str) -> Column:
 
 def _quotes(pages: DataFrame, rows: Column, unreadable: float | None) -> DataFrame:
     numbers = [F.coalesce(_number(name), F.lit(unreadable)).alias(name) for name in NUMBER_FIELDS]
-    texts = _with_listing(pages).select("page_id", "fetched_at", F.inline(rows))
+    texts = pages.select("page_id", "fetched_at", F.inline(rows))
     return texts.select("page_id", "row_no", "fetched_at", "name", "logo", *numbers)
 
 
@@ -140,8 +130,8 @@ def page_statuses(pages: DataFrame) -> DataFrame:
     """How far each page could be read, and how many of its rows were short, broken or complete."""
     status = (
         F.when(F.col("html").isNull() | (F.col("html") == ""), "no_html")
-        .when(F.col("table").isNull(), "no_table")
-        .when(F.col("body").isNull(), "no_body")
+        .when(~markup.has_path(F.col("html"), _LISTING[:1]), "no_table")
+        .when(~markup.has_path(F.col("html"), _LISTING), "no_body")
         .when(F.size("rows") == 0, "no_rows")
         .otherwise("listing")
     )
@@ -155,7 +145,7 @@ def page_statuses(pages: DataFrame) -> DataFrame:
         count(lambda row: (row["cells"] >= _CELLS_NEEDED) & ~_is_complete(row)).alias("broken_rows"),
         count(_is_complete).alias("complete_rows"),
     )
-    return _with_listing(pages).select("page_id", report)
+    return pages.withColumn("rows", _located_rows()).select("page_id", report)
 
 
 def unreadable_numbers(pages: DataFrame) -> DataFrame:
@@ -165,8 +155,7 @@ def unreadable_numbers(pages: DataFrame) -> DataFrame:
         for name in NUMBER_FIELDS
     ]
     return (
-        _with_listing(pages)
-        .select("page_id", F.inline(_complete_rows()))
+        pages.select("page_id", F.inline(_complete_rows()))
         .select("page_id", "row_no", "name", F.inline(F.array(*cells)))
         .where(F.col("number").isNull())
         .select("page_id", "row_no", "field", F.lower("name").alias("symbol"), "raw_text")
