@@ -27,19 +27,21 @@ def _mark_strings(text: Column) -> Column:
 
 
 def _parse(payload: Column, shape: T.DataType) -> Column:
-    """Parse the payload inside an envelope, which closes properly only around exactly one value."""
+    """Parse the payload in a list, followed by an end marker that comes second only after exactly one value."""
     text = _mark_strings(F.try_validate_utf8(payload.cast("string")))
-    schema = T.StructType().add("values", T.ArrayType(shape)).add("closed", "boolean").add("corrupt", "string")
-    envelope = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), schema, _OPTIONS)
-    return let(
-        envelope,
-        lambda e: F.when(e["closed"] & e["corrupt"].isNull() & (F.size(e["values"]) == 1), e["values"][0]),
-    )
+    listed = F.concat(F.lit('{"values":['), text, F.lit(',{"end":""}]}'))
+    schema = T.StructType().add("values", T.ArrayType(shape)).add("corrupt", "string")
+
+    def sole_value(parsed: Column) -> Column:
+        return F.when(parsed["corrupt"].isNull() & F.get(parsed["values"], 1)["end"].isNotNull(), parsed["values"][0])
+
+    return let(F.from_json(listed, schema, _OPTIONS), sole_value)
 
 
 def parse_object(payload: Column, keys: Iterable[str]) -> Column:
     """The given members of a payload, to be read with `member`; null unless it is one complete object."""
-    return _parse(payload, T.StructType([T.StructField(_MARK + key, T.StringType()) for key in keys]))
+    names = [*(_MARK + key for key in keys), "end"]
+    return _parse(payload, T.StructType([T.StructField(name, T.StringType()) for name in names]))
 
 
 def member(parsed: Column, key: str) -> Column:

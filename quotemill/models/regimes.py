@@ -21,7 +21,9 @@ ACCURACY = 2000
 _MOST_STEPS = 200
 _SETTLED = 1e-5
 _LEAST_VARIANCE = 1e-3
-# Made-up counts of stays and switches that are added to the observed ones: regimes tend to last.
+# A gap between days that is longer than this counts as this long: the chain has forgotten its state by then.
+_MEMORY_DAYS = 365
+# Counts of stays and switches that are added to the observed ones: regimes tend to last.
 _TRANSITION_PRIOR = np.array([[9.0, 1.0], [1.0, 9.0]])
 
 
@@ -73,8 +75,9 @@ def _storm_probabilities(level: np.ndarray) -> np.ndarray:
 
 
 def _assign(days: pa.Table) -> pa.Table:
-    number = days["day"].cast(pa.int32()).to_numpy()
-    place, move = number - number.min(), days["typical_move"].to_numpy()
+    days = days.sort_by("day")
+    number, move = days["day"].cast(pa.int32()).to_numpy(), days["typical_move"].to_numpy()
+    place = np.minimum(np.diff(number, prepend=number[0]), _MEMORY_DAYS).cumsum()
     level = np.full(place.max() + 1, np.nan)
     level[place[move > 0]] = np.log(move[move > 0])
     return days.append_column("storm_probability", pa.array(_storm_probabilities(level)[place]))

@@ -8,6 +8,7 @@ A look-back ends at `now` and includes both ends.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def symbol_periods(prices: DataFrame, symbol: str, timeframe: CalendarTimeframe,
 
 def bar_histories(bars: DataFrame, now: Column) -> DataFrame:
     """The points of every symbol's histories of the fixed timeframes."""
-    is_recent = reduce(lambda a, b: a | b, [_is_recent_bar(timeframe, now) for timeframe in FIXED])
+    is_recent = reduce(or_, [_is_recent_bar(timeframe, now) for timeframe in FIXED])
     newest_first = Window.partitionBy("timeframe", "symbol").orderBy(F.desc("window_start"))
     return (
         bars.where(F.col("symbol").isNotNull() & is_recent)

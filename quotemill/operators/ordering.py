@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.time import window_index
 from quotemill.operators.joins import attach
-from quotemill.timeframes import HOUR
+from quotemill.timeframes import DAY, HOUR
 
 # Rows that tie in time are split by their unique id into blocks of at most 2 ** ID_BLOCK_BITS.
 ID_BLOCK_BITS = 16
@@ -60,6 +60,18 @@ def hour_of(ts: Column | str) -> Column:
     return window_index(ts, HOUR)
 
 
+def day_of(ts: Column | str) -> Column:
+    """The slice for the time stamps of messages. They are whole seconds, so a day has at most 86,400."""
+    return window_index(ts, DAY)
+
+
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The least and greatest `time`, null without rows, as literals that filters can take down to Parquet."""
+    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in ends)
+    return first, last
+
+
 def id_block(unique_id: str) -> Column:
     """Cuts rows of one instant, however many there are, into bounded blocks that keep their order."""
     return F.shiftright(unique_id, ID_BLOCK_BITS)
@@ -83,11 +95,13 @@ def running(
     """Add a column for each of `folds`, aggregated along `order` within `keys`.
 
     Keys and order must not be null, and together must identify a row: callers first reduce ties to one
-    row with an aggregation, which also takes care of heavily repeated rows. `slices` must not decrease
-    along the order. With `only`, all rows count but just those that satisfy it are returned.
+    row with an aggregation, which also takes care of heavily repeated rows. `slices` is a number that
+    never falls along the order. With `only`, all rows count but just those that satisfy it are returned.
     """
     part = [*keys, "_slice"]
-    sliced = rows.withColumns({"_slice": slices, "_wanted": F.lit(True) if only is None else only})
+    # Both uses of `sliced` read one shuffle. A slice that could be null would earn one of them an extra filter.
+    marks = {"_slice": F.coalesce(slices, F.lit(0)), "_wanted": F.lit(True) if only is None else only}
+    sliced = rows.withColumns(marks).repartition(*part)
     inner, summary, carry, result = {}, [], [], {}
     for name, fold in folds.items():
         other_slices = _frame(keys, ["_slice"], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)

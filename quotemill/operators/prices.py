@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_positive
 from quotemill.functions.time import utc_day
+from quotemill.operators.ordering import time_span
 
 
 def is_good() -> Column:
@@ -50,9 +51,8 @@ def missing_quotes(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     Only ticks within the quotes' time span are shuffled. Both sides meet in one aggregation, which
     merges copies before the shuffle. `quotes` is read twice.
     """
-    span = quotes.agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))).scalar()
     identity = ["symbol", "ts", "price"]
-    stored = good_ticks(ticks).where(F.col("ts").between(span["first"], span["last"])).select(*identity)
+    stored = good_ticks(ticks).where(F.col("ts").between(*time_span(quotes, "ts"))).select(*identity)
     return (
         quotes.select(*identity, "message_id")
         .unionByName(stored, allowMissingColumns=True)

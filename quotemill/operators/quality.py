@@ -36,12 +36,12 @@ def outages(ticks: DataFrame, silence_seconds: int = DAY) -> DataFrame:
     `next_seen` is null for one that lasts until the newest tick of any symbol. No such stretch fits into
     a window of that length, so only the first and last tick of each window are shuffled.
     """
-    windows = (
+    windows = materialize(
         named_ticks(ticks)
-        .groupBy("symbol", window_index("ts", silence_seconds))
+        .groupBy("symbol", window_index("ts", silence_seconds).alias("window"))
         .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
     )
-    newest = named_ticks(ticks).agg(F.max("ts")).scalar()
+    newest = windows.agg(F.max("last_seen")).scalar()
     return (
         windows.withColumn("next_seen", F.lead("first_seen").over(Window.partitionBy("symbol").orderBy("first_seen")))
         .withColumn("until", F.coalesce("next_seen", newest))

@@ -6,6 +6,9 @@ quotes of its asset: the work per request is bounded by the length of its answer
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +22,12 @@ from quotemill.functions.time import (
     utc_text,
     window_index,
     window_seconds,
+    window_start,
 )
 from quotemill.operators.history import period_label
 from quotemill.operators.joins import attach
 from quotemill.operators.messages import PRICE_FIELDS, decode_quotes
-from quotemill.operators.ordering import as_of, greatest, hour_of, least, running, total
+from quotemill.operators.ordering import as_of, greatest, hour_of, least, running, time_span, total
 from quotemill.operators.prices import daily_totals, mean_price, named_ticks
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import (
@@ -104,7 +108,17 @@ def _answers_from_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _answers_from_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Add up a look-back from the rest of its first day, its whole days and the start of its last day."""
-    parts = _whole_days(requests, prices).unionByName(_edge_days(requests, prices))
+    first, last = time_span(requests, "requested_at")
+    days = window_start(first, DAY), shifted(window_start(last, DAY), DAY)
+
+    def on_request_days(seconds_back: int, through: int | None = None) -> Column:
+        end = shifted(days[1], -(seconds_back if through is None else through))
+        return (F.col("ts") >= shifted(days[0], -seconds_back)) & (F.col("ts") < end)
+
+    look_backs = [timeframe.look_back for timeframe in CALENDAR]
+    in_reach = prices.where(on_request_days(max(look_backs), through=0))
+    edges = _edge_days(requests, prices, reduce(or_, map(on_request_days, look_backs)), on_request_days(0))
+    parts = _whole_days(requests, in_reach).unionByName(edges)
     return (
         parts.repartition("request_id")
         .groupBy("request_id", "label")
@@ -135,7 +149,7 @@ def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def _edge_days(requests: DataFrame, prices: DataFrame) -> DataFrame:
+def _edge_days(requests: DataFrame, prices: DataFrame, on_first_day: Column, on_last_day: Column) -> DataFrame:
     """Totals from midnight up to each request, and from its lower bound up to the next midnight.
 
     The second kind is the first with time running backwards, so one running sum gives both. Nothing is
@@ -145,19 +159,11 @@ def _edge_days(requests: DataFrame, prices: DataFrame) -> DataFrame:
     def edge(direction: int, time: str) -> Column:
         return F.struct(F.lit(direction).alias("direction"), F.col(time).alias("ts"))
 
-    today = utc_day("requested_at")
-    days = requests.agg(F.struct(F.min(today).alias("first"), F.max(today).alias("last"))).scalar()
-
-    def is_asked(days_back: int) -> Column:
-        return F.date_add("day", days_back).between(days["first"], days["last"])
-
-    starts_look_back = F.greatest(*[is_asked(timeframe.look_back // DAY) for timeframe in CALENDAR])
     ticks = (
-        named_ticks(prices)
+        named_ticks(prices.where(on_first_day | on_last_day))
+        .withColumn("direction", F.explode(F.array(F.when(on_last_day, 1), F.when(on_first_day, -1))))
+        .where(F.col("direction").isNotNull())
         .withColumn("day", utc_day("ts"))
-        .where(is_asked(0) | starts_look_back)
-        .withColumn("direction", F.explode(F.array(F.lit(1), F.lit(-1))))
-        .where(F.when(F.col("direction") == 1, is_asked(0)).otherwise(starts_look_back))
     )
     edges = F.inline(F.array(edge(1, "requested_at"), edge(-1, "lower_bound")))
     probes = requests.select("request_id", "symbol", "timeframe", edges).withColumn("day", utc_day("ts"))

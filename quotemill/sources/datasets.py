@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.sources.files import Location
 from quotemill.sources.tables import Table
 
+# A single file in this range of bytes has too few row groups to keep all cores busy, yet enough work for them.
+_FILE_WORTH_SPREADING = range(1 << 20, 1 << 26)
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """A Parquet input. It is always read by this schema, so no job infers one from the files."""
+    """A Parquet input. It is always read by this schema, so no job infers one from the files.
+
+    Rows that are costly to parse name a column to `spread_by`, which deals one modest file out to all cores.
+    """
 
     name: str
     columns: dict[str, str]
+    spread_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -29,7 +36,9 @@ class Dataset:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a Parquet file, a folder of them, or a table that another job wrote."""
         table = Table(spark, path)
-        return table.read().select(*self.columns) if table.exists() else spark.read.schema(self.schema).parquet(path)
+        if table.exists():
+            return table.read().select(*self.columns)
+        return self._spread(spark.read.schema(self.schema).parquet(path), table.location)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read it from a folder that holds all datasets."""
@@ -37,7 +46,12 @@ class Dataset:
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a Parquet file, or a folder that keeps receiving them, as a stream."""
-        return spark.readStream.schema(self.schema).parquet(watchable(spark, path))
+        return self._spread(spark.readStream.schema(self.schema).parquet(watchable(spark, path)), Location(spark, path))
+
+    def _spread(self, rows: DataFrame, source: Location) -> DataFrame:
+        if self.spread_by and source.is_file() and source.size() in _FILE_WORTH_SPREADING:
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.spread_by)
+        return rows
 
 
 def watchable(spark: SparkSession, path: str) -> str:
@@ -49,9 +63,11 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 
 PRICE_TICKS = Dataset("price_ticks", {"tick_id": "bigint", "symbol": "string", "ts": "timestamp", "price": "double"})
-QUOTE_MESSAGES = Dataset("quote_messages", {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"})
+QUOTE_MESSAGES = Dataset(
+    "quote_messages", {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"}, "message_id"
+)
 QUOTE_PAGES = Dataset(
-    "quote_pages", {"page_id": "bigint", "url": "string", "html": "string", "fetched_at": "timestamp"}
+    "quote_pages", {"page_id": "bigint", "url": "string", "html": "string", "fetched_at": "timestamp"}, "page_id"
 )
 WATCHLIST = Dataset("watchlist", {"asset_name": "string"})
 BAR_LOG = Dataset(

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.time import utc_day
 from quotemill.operators.messages import good_quotes
-from quotemill.operators.ordering import Span, greatest, least, running
+from quotemill.operators.ordering import Span, day_of, greatest, least, running
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic
@@ -22,11 +21,6 @@ _ALERTS = "message_id bigint, symbol string, ts timestamp, previous_price double
 _REMEMBERED = "symbol string, ts timestamp, price double"
 
 
-def _along_time(rows: DataFrame, **folds) -> DataFrame:
-    # Messages are stamped in whole seconds, so a symbol's day holds at most 86,400 distinct times.
-    return running(rows, ["symbol"], ["ts"], utc_day("ts"), **folds)
-
-
 def accepted_quotes(remembered: DataFrame, quotes: DataFrame) -> DataFrame:
     """The quotes that are newer than every earlier arrival of their symbol.
 
@@ -39,7 +33,7 @@ def accepted_quotes(remembered: DataFrame, quotes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("received_at", "message_id", "price")).alias("first"))
     )
     return (
-        _along_time(firsts, overtaker=least(F.col("first"), Span.AFTER))
+        running(firsts, ["symbol"], ["ts"], day_of("ts"), overtaker=least(F.col("first"), Span.AFTER))
         .where(F.col("overtaker").isNull() | (F.col("first") < F.col("overtaker")))
         .select("first.message_id", "symbol", "ts", "first.price")
     )
@@ -48,7 +42,7 @@ def accepted_quotes(remembered: DataFrame, quotes: DataFrame) -> DataFrame:
 def jumps(accepted: DataFrame, change: float) -> DataFrame:
     """The accepted quotes whose price differs from that of the one before by more than the share `change`."""
     return (
-        _along_time(accepted, previous=greatest(F.struct("ts", "price"), Span.BEFORE))
+        running(accepted, ["symbol"], ["ts"], day_of("ts"), previous=greatest(F.struct("ts", "price"), Span.BEFORE))
         .select("message_id", "symbol", "ts", F.col("previous.price").alias("previous_price"), "price")
         .withColumn("ratio", F.col("price") / F.col("previous_price"))
         .where(~F.col("ratio").between(1 - change, 1 + change))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.session import runs_on_one_machine, temporary_settings
-from quotemill.sources.files import require_locations
+from quotemill.sources.files import Location, require_locations
 from quotemill.sources.scratch import materialize, scratch_scope
 from quotemill.sources.tables import Batch, Table
 
@@ -23,18 +23,23 @@ POLL_INTERVAL = "10 seconds"
 
 _WATCH_SECONDS = 0.02
 _REPORT_SECONDS = 60
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for what the session leaves open. On a cluster, state may outgrow the executors' heap."""
-    one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = one_machine if runs_on_one_machine(spark) else _STATE_ON_DISK
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+
+def _stream_settings(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
+    """Defaults for what the session leaves open."""
+    defaults = {}
+    if runs_on_one_machine(spark):
+        # Every state partition writes files in every micro-batch, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        # State may outgrow the executors' heap.
+        defaults["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    if checkpoint.is_on_local_disk():
+        # There, the default manager starts a shell for each file that it renames.
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
@@ -70,7 +75,7 @@ class StreamJob:
         """Start a query. When live, it runs a micro-batch at the interval `every`."""
         trigger = {"processingTime": every} if self.live else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
-        with temporary_settings(self.spark, _stream_settings(self.spark)):
+        with temporary_settings(self.spark, _stream_settings(self.spark, Location(self.spark, self.checkpoint))):
             self.queries[name] = writer.start()
         if observed:
             self._counted[name] = -1

@@ -76,14 +76,16 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def keep_deduplicated_bars(spark: SparkSession, topic: str, table: str, checkpoint: str, live: bool = False) -> DataFrame:
     """Keep one-minute bars in which quotes equal in symbol, time and price count once.
 
+    A bar takes quotes, and remembers those it has seen, until the newest quote is a minute past its end.
     Spark's deduplication sends all copies of a quote to one task, so each task first thins out its own.
     """
     quotes = good_quotes(open_topic(topic).stream(spark)).select(*PRICE_FIELDS)
     bars = (
         quotes.mapInArrow(_without_nearby_copies, quotes.schema)
         .withWatermark("ts", "1 minute")
+        .select("symbol", F.window("ts", "1 minute"), F.unix_seconds("ts").alias("second"), "price")
         .dropDuplicates()
-        .groupBy("symbol", F.window("ts", "1 minute"))
+        .groupBy("symbol", "window")
         .agg(*_count_and_mean())
         .select("symbol", window_bounds()[0], "quotes", "avg_price")
     )
