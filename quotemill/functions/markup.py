@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
 
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_TAG_REST = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+>?+"
+# Java steps through `(?>[^<]*)` much faster than through its equivalent `[^<]*+`.
+_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+_TAG_REST = rf"(?>>|[^>=]*(?:=\s*{_VALUE}[^>=]*)*+>?)"
 _NAME_END = r"(?![^\s/>])"
-_NOT_TEXT = (
-    rf"<(?>script{_NAME_END}.*?(?:</script\s*>|\z)|style{_NAME_END}.*?(?:</style\s*>|\z)"
-    rf"|/?[a-z]{_TAG_REST}|!--.*?(?:-->|\z)|[!?][^>]*+>?+)"
-)
-_SOURCE = rf"(?is)\A<[^\s/>]++(?:[\s/]++|(?!src\s*+=)[^>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+src\s*+=\s*+({_VALUE})"
+_RAW_TEXT = "|".join(rf"{name}{_NAME_END}.*?(?:</{name}\s*>|\z)" for name in ("script", "style"))
+_COMMENT = r"!--.*?(?:-->|\z)|[!?][^>]*>?"
+_NOT_TEXT = rf"<(?>/[a-z]{_TAG_REST}|{_RAW_TEXT}|[a-z]{_TAG_REST}|{_COMMENT})"
+_OTHER_ATTRIBUTE = rf"(?!src\s*+=)[^>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+_SOURCE = rf"(?is)\A<[^\s/>]++(?:[\s/]++|{_OTHER_ATTRIBUTE})*+src\s*+=\s*+({_VALUE})"
 _OUTER_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
 
 _NAMES_WITHOUT_SEMICOLON = "|".join(sorted((name for name in html5 if ";" not in name), key=len, reverse=True))
@@ -39,12 +40,13 @@ def _tag(name: str) -> str:
 
 def _up_to(*names: str) -> str:
     """Everything before the next tag with one of these names, or before the end."""
-    return f"[^<]*+(?:(?!<(?:{'|'.join(names)}){_NAME_END})(?:{_NOT_TEXT}|<)[^<]*+)*+"
+    return f"(?>[^<]*(?:(?!<(?:{'|'.join(names)}){_NAME_END})(?:{_NOT_TEXT}|<)[^<]*)*+)"
 
 
 def _descent(path: Sequence[str]) -> str:
     """Everything through the start tags of `path`, provided that no end tag of their kinds comes between."""
-    return "".join(_up_to(name, *[f"/{outer}" for outer in path[:depth]]) + _tag(name) for depth, name in enumerate(path))
+    ends = [f"/{name}" for name in path]
+    return "".join(_up_to(name, *ends[:depth]) + _tag(name) for depth, name in enumerate(path))
 
 
 def has_path(markup: Column, path: Sequence[str]) -> Column:
@@ -94,7 +96,7 @@ def find(markup: Column, path: Column, nth: Column) -> Column:
             )
 
         nothing_yet = F.expr("struct(0 AS starts, 1 AS first, 0 AS length, 0 AS depth)")
-        return F.aggregate(tokens["name"], nothing_yet, scan, lambda span: F.slice(tokens, span["first"], span["length"]))
+        return F.aggregate(tokens["name"], nothing_yet, scan, lambda end: F.slice(tokens, end["first"], end["length"]))
 
     tokens = F.transform(F.regexp_extract_all(markup, F.lit(f"(?is)[^<]++|{_NOT_TEXT}|<"), 0), named)
     steps = F.sequence(F.lit(1), F.size(path))
@@ -108,7 +110,8 @@ def written_text(element: Column) -> Column:
 
 def written_source(element: Column) -> Column:
     """An element's src attribute, with its entities still encoded; null if it has none."""
-    return F.regexp_replace(F.get(F.regexp_extract_all(element, F.lit(_SOURCE), 1), 0), r"""(?s)\A(["'])(.*)\1\z""", "$2")
+    value = F.get(F.regexp_extract_all(element, F.lit(_SOURCE), 1), 0)
+    return F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
 
 
 def trimmed(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def clipped(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def pair_order(major: Column, minor: Column) -> Column:
+    """One number that sorts like a pair of bigints.
+
+    `max_by` over a struct makes every task sort its input. Over a number it aggregates in a hash table.
+    """
+    return major.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + minor.cast("decimal(19,0)")
+
+
 def parse_decimal(text: Column) -> Column:
     """An ASCII decimal number as a double, else null. A plain cast would also take `1d`, `inf` and `0x1p3`."""
     return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import pair_order
 from quotemill.timeframes import DAY, FIXED, CalendarTimeframe, FixedTimeframe
 
 MICROS = 1_000_000
@@ -43,6 +44,11 @@ def shifted(ts: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * MICROS)
 
 
+def time_order(tie_breaker: str) -> Column:
+    """Sorts rows by `ts`, then by an id."""
+    return pair_order(F.unix_micros("ts"), F.col(tie_breaker))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds, negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
@@ -79,23 +85,26 @@ def date_label(day: Column, length: Column | int) -> Column:
     return F.left(day.cast("string"), F.lit(length))
 
 
-def per_timeframe(name: Column | str, values: dict[str, object]) -> Column:
-    """The value listed for a timeframe name, null for names that are not listed."""
-    name = F.col(name) if isinstance(name, str) else name
-    return F.coalesce(*[F.when(name == key, F.lit(value)) for key, value in values.items()])
+def _looked_up(column: str, values: Mapping[int | str, int | str]) -> Column:
+    cases = " ".join(f"WHEN {key!r} THEN {value!r}" for key, value in values.items())
+    return F.expr(f"CASE {column} {cases} END")
+
+
+def per_timeframe(values: Mapping[str, int | str]) -> Column:
+    """The value listed for the name in the `timeframe` column, null for names that are not listed."""
+    return _looked_up("timeframe", values)
 
 
-def window_seconds(name: Column | str = "timeframe") -> Column:
-    """The window length of a fixed timeframe."""
-    return per_timeframe(name, {timeframe.name: timeframe.seconds for timeframe in FIXED})
+def window_seconds() -> Column:
+    """The window length of the fixed timeframe in the `timeframe` column."""
+    return per_timeframe({timeframe.name: timeframe.seconds for timeframe in FIXED})
+
+
+def timeframe_name() -> Column:
+    """The fixed `timeframe` whose window length is in the `seconds` column."""
+    return _looked_up("seconds", {timeframe.seconds: timeframe.name for timeframe in FIXED}).alias("timeframe")
 
 
 def is_one_of(timeframes: Iterable[FixedTimeframe | CalendarTimeframe]) -> Column:
     """Whether the `timeframe` column names one of these."""
     return F.col("timeframe").isin([timeframe.name for timeframe in timeframes])
-
-
-def each_timeframe(timeframes: Iterable[FixedTimeframe] = FIXED) -> Column:
-    """A generator that repeats a row for each timeframe, adding `timeframe` and `seconds`."""
-    entries = [F.struct(F.lit(t.name).alias("timeframe"), F.lit(t.seconds).alias("seconds")) for t in timeframes]
-    return F.inline(F.array(*entries))

@@ -6,20 +6,37 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotemill.operators.bars import BAR_COLUMNS, current_bars, fold_load, merge_actions, price_bars
+from quotemill.functions.time import instant, window_start
+from quotemill.operators.bars import (
+    BAR_COLUMNS,
+    current_bars,
+    fold_load,
+    merge_actions,
+    price_bars,
+    price_totals,
+    roll_up,
+)
 from quotemill.operators.messages import dated_quotes
+from quotemill.operators.ordering import time_span
 from quotemill.operators.prices import lower_symbols
 from quotemill.sources.datasets import BAR_LOG, PRICES
-from quotemill.sources.deliveries import weekly_deliveries
+from quotemill.sources.deliveries import arrival_weeks
 from quotemill.sources.scratch import materialize, scratch_scope
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Batch
 from quotemill.sources.topics import open_topic
-from quotemill.timeframes import COARSE
+from quotemill.timeframes import COARSE, WEEK
 
 log = logging.getLogger(__name__)
 
+_REFRESHED_BARS = (
+    "timeframe string, symbol string, window_start timestamp, window_end timestamp, avg_price double, "
+    "price_count bigint, price_sum double, loads bigint"
+)
+
 
 def backfill(spark: SparkSession, prices: str, store: str) -> DataFrame:
     """Replace all eight bar tables with bars built from the whole raw price history."""
@@ -42,22 +59,35 @@ def upsert_topic(spark: SparkSession, topic: str, store: str) -> DataFrame:
     return merge_actions(before, bars.upsert(incoming), bars.read())
 
 
+def _load_of(week: datetime) -> Batch:
+    return Batch(f"week-of-{week.date()}")
+
+
 def refresh(spark: SparkSession, topic: str, store: str, until: datetime | None = None) -> list[str]:
     """Fold each week's load of messages into the hourly, daily and weekly bars, once.
 
     Loads go by time of arrival, oldest first, so late quotes always count. The store records the loads
-    it holds, and those are not decoded again. While the topic still grows, give `until` so that a week
-    that has not ended by then waits for a later run. Returns the names of the loads applied now.
+    it holds; the others are decoded in one pass and then merged in turn, each with only the stored bars
+    of its own time span. While the topic still grows, give `until` so that a week that has not ended by
+    then waits for a later run. Returns the names of the loads applied now.
     """
     bars = BarStore(spark, store, COARSE)
+    bars.create(StructType.fromDDL(_REFRESHED_BARS))
     messages = open_topic(topic).read(spark)
-    bars.create(fold_load(None, price_bars(dated_quotes(messages), COARSE)).schema)
-    applied = []
-    for name, load in weekly_deliveries(messages, "received_at", until).items():
-        if bars.has(Batch(name)):
-            continue
-        with scratch_scope(spark):
-            bars.upsert(fold_load(bars.read(), materialize(price_bars(dated_quotes(load), COARSE))), Batch(name))
-        log.info("Applied load %s", name)
-        applied.append(name)
-    return applied
+    if until:
+        messages = messages.where(F.col("received_at") < window_start(instant(until), WEEK))
+    pending = [week for week in arrival_weeks(messages, "received_at") if not bars.has(_load_of(week))]
+    if not pending:
+        return []
+
+    arrival_week = window_start("received_at", WEEK)
+    is_pending = (F.col("received_at") >= instant(pending[0])) & arrival_week.isin([*map(instant, pending)])
+    with scratch_scope(spark):
+        totals = materialize(price_totals(dated_quotes(messages.where(is_pending)), COARSE, arrival_week.alias("week")))
+        for week in pending:
+            load = totals.where(F.col("week") == instant(week))
+            first, last = time_span(load, "window_start")
+            stored = bars.read().where(F.col("window_start").between(window_start(first, WEEK), last))
+            bars.upsert(fold_load(stored, roll_up(load, COARSE)), _load_of(week))
+            log.info("Applied load %s", _load_of(week).writer)
+    return [_load_of(week).writer for week in pending]

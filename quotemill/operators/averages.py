@@ -18,7 +18,7 @@ def time_weighted_days(ticks: DataFrame) -> DataFrame:
     A price holds until the symbol's next tick, but for a day at most. Holding times are summed within
     each hour first, so only an hour's last tick has to look for its successor in other hours.
     """
-    in_hour = Window.partitionBy("symbol", "hour").orderBy("ts")
+    in_hour = Window.partitionBy("hour", "symbol").orderBy("ts")
     hours = (
         one_tick_per_instant(ticks)
         .withColumn("hour", hour_of("ts"))
@@ -82,30 +82,31 @@ def trailing_statistics(ticks: DataFrame, hours: int = 24) -> DataFrame:
     """
     figures = {"ticks": total, "price_sum": total, "high": greatest, "low": least}
     folds = {name: kind(F.col(name)) for name, kind in figures.items()}
-    instants = (
-        good_ticks(ticks)
-        .groupBy("symbol", "ts")
-        .agg(
-            F.count("*").alias("ticks"),
-            F.sum("price").alias("price_sum"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
+
+    def summarised(period: Column) -> DataFrame:
+        return (
+            good_ticks(ticks)
+            .groupBy("symbol", period)
+            .agg(
+                F.count("*").alias("ticks"),
+                F.sum("price").alias("price_sum"),
+                F.max("price").alias("high"),
+                F.min("price").alias("low"),
+            )
         )
-    )
+
     between = Window.partitionBy("symbol").orderBy("hour").rangeBetween(1 - hours, -1)
-    middles = (
-        instants.groupBy("symbol", hour_of("ts").alias("hour"))
-        .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-        .select("symbol", "hour", *[f.aggregate(f.value).over(between).alias(f"middle_{n}") for n, f in folds.items()])
-    )
+    in_between = [fold.aggregate(fold.value).over(between).alias(f"middle_{name}") for name, fold in folds.items()]
+    middles = summarised(hour_of("ts").alias("hour")).select("hour", "symbol", *in_between)
 
     is_copy = F.col("is_copy")
     doubled = (
-        instants.withColumn("is_copy", F.explode(F.array(F.lit(False), F.lit(True))))
+        summarised(F.col("ts"))
+        .withColumn("is_copy", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("ts", shifted("ts", F.when(is_copy, hours * HOUR).otherwise(0)))
         .withColumn("hour", hour_of("ts"))
     )
-    in_hour = Window.partitionBy("symbol", "hour")
+    in_hour = Window.partitionBy("hour", "symbol")
     up_to_here = in_hour.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     strictly_later = in_hour.orderBy(F.desc("ts"), "is_copy").rowsBetween(Window.unboundedPreceding, 0)
     ends = {
@@ -118,7 +119,7 @@ def trailing_statistics(ticks: DataFrame, hours: int = 24) -> DataFrame:
     return (
         doubled.withColumns(ends)
         .where(~is_copy)
-        .join(middles, ["symbol", "hour"])
+        .join(middles, ["hour", "symbol"])
         .withColumns({name: fold.combine(fold.value, F.col(f"middle_{name}")) for name, fold in folds.items()})
         .select("symbol", "ts", "ticks", (F.col("price_sum") / F.col("ticks")).alias("avg_price"), "high", "low")
     )

@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import each_timeframe, seconds_between, shifted, window_index, window_seconds, window_start
+from quotemill.functions.numbers import pair_order
+from quotemill.functions.time import (
+    seconds_between,
+    shifted,
+    time_order,
+    timeframe_name,
+    window_index,
+    window_seconds,
+    window_start,
+)
 from quotemill.operators.joins import attach
 from quotemill.operators.ordering import Span, greatest, running
 from quotemill.operators.prices import good_ticks, mean_price
@@ -22,37 +31,53 @@ def _in_every_timeframe(finest: DataFrame, timeframes: Sequence[FixedTimeframe])
     """Group summaries of the shortest timeframe into the windows of all of them.
 
     Windows nest, so one shuffle by the longest window serves every timeframe. A symbol's week holds at
-    most 60,480 ten-second summaries, however many ticks went into them.
+    most 60,480 ten-second summaries, however many ticks went into them. Each task takes them in order of
+    time and so emits its bars in that order, which lets readers of recent bars skip most of each file.
     """
     return (
         finest.withColumn("_outer", window_index("window_start", max(t.seconds for t in timeframes)))
         .repartition("symbol", "_outer")
-        .select("*", each_timeframe(timeframes))
+        .sortWithinPartitions("window_start")
+        .withColumn("seconds", F.explode(F.lit([t.seconds for t in timeframes])))
         .withColumn("window_start", window_start("window_start", F.col("seconds")))
-        .groupBy(*BAR_KEY, "_outer", "seconds")
+        .groupBy("seconds", "symbol", "window_start", "_outer")
     )
 
 
-def _in_shortest(prices: DataFrame, timeframes: Sequence[FixedTimeframe]) -> GroupedData:
+def _in_shortest(prices: DataFrame, timeframes: Sequence[FixedTimeframe], *also_by: Column) -> GroupedData:
     start = window_start("ts", min(t.seconds for t in timeframes))
-    return prices.where(F.col("ts").isNotNull()).groupBy("symbol", start.alias("window_start"))
+    return prices.where(F.col("ts").isNotNull()).groupBy("symbol", start.alias("window_start"), *also_by)
+
+
+def price_totals(prices: DataFrame, timeframes: Sequence[FixedTimeframe], *also_by: Column) -> DataFrame:
+    """The `price_sum` and `price_count` per symbol and window of the shortest of `timeframes`."""
+    totals = F.sum("price").alias("price_sum"), F.count("price").alias("price_count")
+    return _in_shortest(prices, timeframes, *also_by).agg(*totals)
+
+
+def roll_up(totals: DataFrame, timeframes: Sequence[FixedTimeframe]) -> DataFrame:
+    """The bars of all `timeframes` from `price_totals`. Each keeps its totals, so later prices can be folded in."""
+    return (
+        _in_every_timeframe(totals, timeframes)
+        .agg(F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"))
+        .select(
+            timeframe_name(),
+            "symbol",
+            "window_start",
+            shifted("window_start", F.col("seconds")).alias("window_end"),
+            mean_price().alias("avg_price"),
+            "price_count",
+            "price_sum",
+        )
+    )
 
 
 def price_bars(prices: DataFrame, timeframes: Sequence[FixedTimeframe] = FIXED) -> DataFrame:
     """The bars of all `timeframes` from one scan of `symbol`, `ts` and `price`.
 
     Rows without a time are dropped, a null symbol is a group, null prices are ignored and NaN spreads.
-    Each bar keeps its `price_sum` and `price_count`, so that later prices can be folded in.
     """
-    finest = _in_shortest(prices, timeframes).agg(
-        F.sum("price").alias("price_sum"), F.count("price").alias("price_count")
-    )
-    return (
-        _in_every_timeframe(finest, timeframes)
-        .agg(F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"))
-        .withColumns({"window_end": shifted("window_start", F.col("seconds")), "avg_price": mean_price()})
-        .select(*BAR_COLUMNS, "price_count", "price_sum")
-    )
+    return roll_up(price_totals(prices, timeframes), timeframes)
 
 
 def live_bars(prices: DataFrame, timeframe: FixedTimeframe) -> DataFrame:
@@ -70,23 +95,17 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
-def fold_load(stored: DataFrame | None, load: DataFrame) -> DataFrame:
-    """The bars of one load, each combined with the stored bar of its key; `loads` counts contributions.
-
-    Only stored bars within the load's time span are read. `load` is read twice.
-    """
-    load = load.withColumn("loads", F.lit(1).cast("long"))
-    if stored is None:
-        return load
-    recent = stored.where(F.col("window_start") >= load.agg(F.min("window_start")).scalar())
+def fold_load(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The bars of one load, each combined with the stored bar of its key; `loads` counts contributions."""
+    sums = [F.sum(name).alias(name) for name in ("price_count", "price_sum", "loads")]
     return (
-        load.withColumn("touched", F.lit(True))
-        .unionByName(recent, allowMissingColumns=True)
+        load.withColumns({"loads": F.lit(1), "touched": F.lit(True)})
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*BAR_KEY, "window_end")
-        .agg(F.bool_or("touched").alias("touched"), *[F.sum(c).alias(c) for c in ("price_count", "price_sum", "loads")])
+        .agg(F.bool_or("touched").alias("touched"), *sums)
         .where("touched")
         .withColumn("avg_price", mean_price())
-        .select(*load.columns)
+        .select(*stored.columns)
     )
 
 
@@ -105,7 +124,7 @@ def current_bars(log: DataFrame) -> DataFrame:
         logged_bars(log)
         .groupBy(*BAR_KEY, "window_end")
         .agg(
-            F.max_by("avg_price", F.struct("batch_id", "entry_id")).alias("avg_price"),
+            F.max_by("avg_price", pair_order(F.col("batch_id"), F.col("entry_id"))).alias("avg_price"),
             F.max("batch_id").alias("batch_id"),
             F.count("*").alias("versions"),
         )
@@ -142,7 +161,7 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
 
 def candle_figures(tie_breaker: str) -> list[Column]:
     """The aggregates `open`, `high`, `low` and `close` of prices in order of `ts`, then `tie_breaker`."""
-    order = F.struct("ts", tie_breaker)
+    order = time_order(tie_breaker)
     return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
@@ -163,15 +182,14 @@ def candles(ticks: DataFrame, timeframes: Sequence[FixedTimeframe] = COARSE) ->
             F.max_by("close", "place").alias("close"),
             F.sum("ticks").alias("ticks"),
         )
-        .select(*BAR_KEY, "open", "high", "low", "close", "ticks")
+        .select(timeframe_name(), "symbol", "window_start", "open", "high", "low", "close", "ticks")
     )
 
 
 def gap_filled_hours(ticks: DataFrame, carry_hours: int = 24) -> DataFrame:
     """Hourly mean prices, each carried into at most `carry_hours` empty hours before the symbol's next."""
-    observed = (
-        good_ticks(ticks).groupBy("symbol", window_index("ts", HOUR).alias("hour")).agg(F.avg("price").alias("avg_price"))
-    )
+    hour = window_index("ts", HOUR).alias("hour")
+    observed = good_ticks(ticks).groupBy("symbol", hour).agg(F.avg("price").alias("avg_price"))
     empty_hours = F.lead("hour").over(Window.partitionBy("symbol").orderBy("hour")) - F.col("hour") - 1
     return (
         observed.withColumn("reach", F.least(F.coalesce(empty_hours, F.lit(0)), F.lit(carry_hours)).cast("int"))

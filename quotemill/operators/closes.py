@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import utc_day, window_start
+from quotemill.functions.time import time_order, utc_day, window_start
 from quotemill.operators.prices import good_ticks
 from quotemill.timeframes import HOUR
 
 
 def _closes(ticks: DataFrame, period: Column) -> DataFrame:
-    return good_ticks(ticks).groupBy("symbol", period).agg(F.max_by("price", F.struct("ts", "tick_id")).alias("close"))
+    return good_ticks(ticks).groupBy("symbol", period).agg(F.max_by("price", time_order("tick_id")).alias("close"))
 
 
 def hourly_closes(ticks: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ POINT_COLUMNS = ("symbol", "timeframe", "position", "label", "price")
 
 def period_label(day: Column) -> Column:
     """The month or year of `day`, whichever the row's calendar `timeframe` groups by."""
-    return date_label(day, per_timeframe("timeframe", {t.name: len(t.label_format) for t in CALENDAR}))
+    return date_label(day, per_timeframe({t.name: len(t.label_format) for t in CALENDAR}))
 
 
 def _within(time: str, timeframe: FixedTimeframe | CalendarTimeframe, now: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_positive
-from quotemill.functions.time import shifted, utc_day
+from quotemill.functions.time import shifted, time_order, utc_day
 from quotemill.operators.closes import day_before
 from quotemill.operators.joins import attach
 from quotemill.operators.ordering import Span, as_of, greatest, total
@@ -26,8 +26,7 @@ def closing_quotes(quotes: DataFrame) -> DataFrame:
     return (
         quotes.where(is_positive("market_cap"))
         .groupBy(utc_day("ts").alias("day"), "symbol")
-        .agg(F.max_by(F.struct("price", "market_cap"), F.struct("ts", "message_id")).alias("last"))
-        .select("day", "symbol", "last.*")
+        .agg(*[F.max_by(name, time_order("message_id")).alias(name) for name in ("price", "market_cap")])
     )
 
 

@@ -98,13 +98,14 @@ def running(
     row with an aggregation, which also takes care of heavily repeated rows. `slices` is a number that
     never falls along the order. With `only`, all rows count but just those that satisfy it are returned.
     """
-    part = [*keys, "_slice"]
-    # Both uses of `sliced` read one shuffle. A slice that could be null would earn one of them an extra filter.
+    part = ["_slice", *keys]
     marks = {"_slice": F.coalesce(slices, F.lit(0)), "_wanted": F.lit(True) if only is None else only}
     sliced = rows.withColumns(marks).repartition(*part)
+    # Both uses of `sliced` share one shuffle only if they need the same columns, so summaries keep the order.
+    starts = {f"_start_{name}": F.min(name) for name in order}
     inner, summary, carry, result = {}, [], [], {}
     for name, fold in folds.items():
-        other_slices = _frame(keys, ["_slice"], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)
+        other_slices = _frame(keys, ["_slice", *starts], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)
         inner[f"_inner_{name}"] = fold.aggregate(fold.value).over(_frame(part, order, fold.span))
         summary.append(fold.aggregate(fold.value).alias(name))
         carry.append(fold.aggregate(F.col(name)).over(other_slices).alias(f"_carry_{name}"))
@@ -112,7 +113,7 @@ def running(
 
     carried = (
         sliced.groupBy(*part)
-        .agg(F.max("_wanted").alias("_wanted"), *summary)
+        .agg(F.max("_wanted").alias("_wanted"), *summary, *[start.alias(name) for name, start in starts.items()])
         .select(*part, "_wanted", *carry)
         .where("_wanted")
         .drop("_wanted")

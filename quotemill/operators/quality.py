@@ -58,7 +58,7 @@ def _join_runs(pieces: DataFrame, within: list[Column], long_enough: Column) ->
     that ends up before it once those in between are gone.
     """
     extra = {f"_within_{i}": column for i, column in enumerate(within)}
-    group = ["symbol", *extra]
+    group = [*extra, "symbol"]
     in_order = Window.partitionBy(*group).orderBy("run_start", "first_tick_id")
     starts = F.col("parted") | ~F.col("price").eqNullSafe(F.lag("price").over(in_order))
     return (

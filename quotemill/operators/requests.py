@@ -52,14 +52,14 @@ _TOTALS = ("ticks", "price_count", "price_sum")
 def validate(lines: DataFrame) -> DataFrame:
     """Give each log line its `status` and `error`, or the `source` and `lower_bound` of its answer."""
     valid = is_one_of(TIMEFRAMES.values())
-    look_back = per_timeframe("timeframe", {name: t.look_back for name, t in TIMEFRAMES.items()})
+    look_back = per_timeframe({name: t.look_back for name, t in TIMEFRAMES.items()})
     return lines.withColumns(
         {"symbol": F.lower("symbol"), "timeframe": F.coalesce("timeframe", F.lit(DEFAULT_TIMEFRAME))}
     ).withColumns(
         {
             "status": F.when(valid, ACCEPTED).otherwise(REFUSED),
             "error": F.when(~valid, INVALID_TIMEFRAME),
-            "source": per_timeframe("timeframe", {name: t.table for name, t in TIMEFRAMES.items()}),
+            "source": per_timeframe({name: t.table for name, t in TIMEFRAMES.items()}),
             "lower_bound": shifted("requested_at", -look_back),
         }
     )
@@ -231,7 +231,7 @@ def next_messages(requests: DataFrame, messages: DataFrame) -> DataFrame:
     answer is an equi-join on the next few numbers. Of a backlog that arrived at one instant only the
     first few can be part of any answer, and the others are dropped before the shuffle.
     """
-    live = requests.withColumn("wanted", per_timeframe("timeframe", LIVE_MESSAGES)).where(F.col("wanted").isNotNull())
+    live = requests.withColumn("wanted", per_timeframe(LIVE_MESSAGES)).where(F.col("wanted").isNotNull())
     live = live.select("request_id", F.col("requested_at").alias("at"), "wanted")
     arrivals = messages.withColumnRenamed("received_at", "at")
     instants = (

@@ -63,7 +63,7 @@ def stream_bar_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of the daily bars when the topic is delivered week by week."""
     log, checkpoint = _output_and_checkpoint(spark)
     messages = QUOTE_MESSAGES.load(spark, data_dir)
-    deliveries = list(weekly_deliveries(messages, "received_at").values()) or [messages]
+    deliveries = weekly_deliveries(messages, "received_at") or [messages]
     return replay(deliveries, lambda topic: views.log_daily_bars(spark, topic, log, checkpoint))
 
 

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import instant, utc_day, window_start
+from quotemill.functions.time import instant, window_index
 from quotemill.timeframes import WEEK
 
+_EPOCH = datetime(1970, 1, 1)
 
-def weekly_deliveries(rows: DataFrame, arrival: str, until: datetime | None = None) -> dict[str, DataFrame]:
-    """The rows of each week of `arrival` that has any, by name, oldest first; with `until`, of ended weeks only."""
-    if until:
-        rows = rows.where(F.col(arrival) < window_start(instant(until), WEEK))
-    start = window_start(arrival, WEEK)
-    weeks = sorted(rows.select(F.unix_seconds(start), utc_day(start)).distinct().collect())
 
-    def arrived_from(seconds: int):
-        return F.col(arrival) >= F.timestamp_seconds(F.lit(seconds))
+def arrival_weeks(rows: DataFrame, arrival: str) -> list[datetime]:
+    """The UTC starts of the weeks in which any row arrived, oldest first."""
+    weeks = rows.select(window_index(arrival, WEEK)).distinct().collect()
+    return sorted(_EPOCH + timedelta(weeks=number) for (number,) in weeks)
 
-    return {f"week-of-{day}": rows.where(arrived_from(start) & ~arrived_from(start + WEEK)) for start, day in weeks}
+
+def arrived_in(week: datetime, arrival: str) -> Column:
+    """Whether a row arrived in that week, in a form that Parquet can skip row groups by."""
+    return (F.col(arrival) >= instant(week)) & (F.col(arrival) < instant(week + timedelta(weeks=1)))
+
+
+def weekly_deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
+    """The rows of each week of arrival that has any, oldest first."""
+    return [rows.where(arrived_in(week, arrival)) for week in arrival_weeks(rows, arrival)]
 
 
 def deliveries_around(rows: DataFrame, arrival: str, moment: datetime) -> list[DataFrame]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quotemill.session import PARQUET_SETTINGS, temporary_settings
 
 
 class Location:
@@ -48,7 +50,7 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, text: str) -> OwnLocation:
         """Make a small text file appear whole or not at all. An existing file is never replaced."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
@@ -58,6 +60,7 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)
+        return OwnLocation(self._spark, self.path)
 
     def new_child(self, prefix: str) -> OwnLocation:
         """A name in this folder that nothing has used before."""
@@ -65,7 +68,17 @@ class Location:
 
 
 class OwnLocation(Location):
-    """A location that this process named with `new_child`. Only these can be removed."""
+    """A location that this process named or created itself. Only these are written to or removed."""
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def write(self, rows: DataFrame, *partition_by: str) -> None:
+        """Create a Parquet folder here."""
+        with temporary_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.partitionBy(*partition_by).parquet(self.path)
 
     def remove(self) -> None:
         """Delete it with all that it holds."""

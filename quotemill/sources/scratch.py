@@ -39,9 +39,13 @@ def _application_folder(spark: SparkSession) -> OwnLocation:
     return _application_folders[key]
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnLocation:
+    return (_scope.get() or _application_folder(spark)).new_child(purpose)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path for a new folder that lasts until the application, or the enclosing `scratch_scope`, ends."""
-    return (_scope.get() or _application_folder(spark)).new_child(purpose).path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -59,6 +63,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, once, and read them back: in their own session unless another is given."""
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, "rows")
+    folder.write(rows)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.time import window_seconds
 from quotemill.operators.bars import BAR_KEY
 from quotemill.sources.datasets import PRICES, Dataset
 from quotemill.sources.files import Location
@@ -79,11 +79,13 @@ class BarStore:
         return written
 
     def _write(self, bars: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """Write a folder per timeframe, sorted so that a symbol's bars share few row groups."""
+        """Write a folder per timeframe. Returns the bars as written, and each folder as its table names it.
+
+        Folders go by window length: Spark sorts by a number much faster than by a name, and keeps the rows' order.
+        """
         target = (self.location / "loads").new_child("bars")
-        ordered = bars.withColumn("part", F.col("timeframe")).sortWithinPartitions("part", "symbol", "window_start")
-        ordered.write.partitionBy("part").parquet(target.path)
-        relative = ".." + target.path.removeprefix(self.location.path)
-        parts = [name for name in target.names() if name.startswith("part=")]
-        written = read_layers(self.spark, [[f"{target.path}/{name}"] for name in parts], bars.schema, key=())
-        return written, {name.removeprefix("part="): f"{relative}/{name}" for name in parts}
+        target.write(bars.withColumn("seconds", window_seconds()), "seconds")
+        written = target.names()
+        parts = {t.name: part for t in FIXED if (part := f"seconds={t.seconds}") in written}
+        rows = read_layers(self.spark, [[f"{target.path}/{part}"] for part in parts.values()], bars.schema, key=())
+        return rows, {timeframe: f"../loads/{target.name}/{part}" for timeframe, part in parts.items()}

@@ -23,7 +23,7 @@ from quotemill.sources.files import Location, OwnLocation
 
 # This many folders of equal age are merged into one, which keeps their number logarithmic.
 MERGE_WIDTH = 8
-# How long running readers get to finish before a writer removes its own merged-away folders.
+# How long running readers get to finish before a writer removes folders and versions that it has superseded.
 READER_GRACE_SECONDS = 3600
 
 
@@ -112,18 +112,23 @@ class Table:
         """Switch readers to these folders. Fails if another writer has published in the meantime."""
         applied = {**self.version.applied, **({batch.writer: batch.number} if batch else {})}
         version = Version(self.version.number + 1, schema.jsonValue(), self.key, folders, applied)
-        (self._versions / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
+        if self.exists() and not self._version_file(self.version).exists():
+            raise FileExistsError(f"Another writer has changed {self.location.path}")
+        file = self._version_file(version).create_text(json.dumps(asdict(version)))
         self.version = version
-        self._remove_own_retired_folders()
+        self._retire_own_unused()
+        self._own[file.name] = file
+
+    def _version_file(self, version: Version) -> Location:
+        return self._versions / f"{version.number:012d}.json"
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.location.new_child("rows")
-        rows.write.parquet(folder.path)
-        name = folder.path.rpartition("/")[2]
-        self._own[name] = folder
-        return name
+        folder.write(rows)
+        self._own[folder.name] = folder
+        return folder.name
 
-    def _remove_own_retired_folders(self) -> None:
+    def _retire_own_unused(self) -> None:
         now = time.monotonic()
         for name in self._own.keys() - self.version.folders.keys():
             self._retired.append((now, self._own.pop(name)))
@@ -138,7 +143,7 @@ def read_layers(spark: SparkSession, layers: list[list[str]], schema: StructType
     not shuffled as long as those are small enough to broadcast.
     """
     if not layers:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)
     if len(layers) == 1 or not key:
         return spark.read.schema(schema).parquet(*[path for layer in layers for path in layer])
     oldest, *newer = [spark.read.schema(schema).parquet(*layer) for layer in layers]

@@ -11,7 +11,7 @@ from types import TracebackType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemill.session import runs_on_one_machine, temporary_settings
+from quotemill.session import PARQUET_SETTINGS, runs_on_one_machine, temporary_settings
 from quotemill.sources.files import Location, require_locations
 from quotemill.sources.scratch import materialize, scratch_scope
 from quotemill.sources.tables import Batch, Table
@@ -28,7 +28,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 def _stream_settings(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
     """Defaults for what the session leaves open."""
-    defaults = {}
+    defaults = dict(PARQUET_SETTINGS)
     if runs_on_one_machine(spark):
         # Every state partition writes files in every micro-batch, and adaptive execution cannot merge them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -67,7 +67,7 @@ def test_a_timeframe_is_read_without_the_files_of_the_others(spark, tmp_path):
     BarStore(spark, str(tmp_path)).replace(price_bars(frame(spark, PRICES, [("a", at(0), 1.0)])))
     days = BarStore(spark, str(tmp_path), [TIMEFRAMES["1d"]]).read()
     assert [row.timeframe for row in days.collect()] == ["1d"]
-    assert all("=1d/" in file for file in days.inputFiles())
+    assert [row.timeframe for row in spark.read.parquet(*days.inputFiles()).collect()] == ["1d"]
 
 
 def test_kafka_address():
