@@ -1,17 +1,20 @@
 """Strict reading of JSON objects with `from_json`.
 
-On its own, `from_json` ignores text after the first value, takes the string "NaN" for a number, and
-keeps an earlier value of a repeated key if the last has another type. So every value is read as text
-here and typed afterwards. To tell "12.5" from 12.5, strings and keys get a leading blank before parsing.
+On its own, `from_json` ignores text after the first value, takes the string "NaN" for a number, and keeps
+an earlier value of a repeated key if the last has another type. The few payloads on which it may have
+been so lenient are parsed a second time, with every value read as text and typed afterwards. To tell
+"12.5" from 12.5 then, strings and keys get a leading blank before parsing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotemill.functions.binding import let
 
@@ -19,61 +22,41 @@ _MARK = " "
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def _mark_strings(text: Column) -> Column:
-    """Put a blank after every quote: inside the string if the quote opens it, harmless if it closes it."""
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-def _parse(payload: Column, shape: T.DataType) -> Column:
-    """Parse the payload in a list, followed by an end marker that comes second only after exactly one value."""
-    text = _mark_strings(F.try_validate_utf8(payload.cast("string")))
-    listed = F.concat(F.lit('{"values":['), text, F.lit(',{"end":""}]}'))
-    schema = T.StructType().add("values", T.ArrayType(shape)).add("corrupt", "string")
-
-    def sole_value(parsed: Column) -> Column:
-        return F.when(parsed["corrupt"].isNull() & F.get(parsed["values"], 1)["end"].isNotNull(), parsed["values"][0])
+def read_object(payload: Column, types: Mapping[str, str]) -> Column:
+    """A struct of the keys in `types`, each a `string` or `double`; null unless the payload is one complete object."""
+    text = _text(payload)
+    schema = ", ".join(f"`{key}` {kind}" for key, kind in types.items())
+    ends_at_first_brace = F.octet_length(F.substring_index(payload.cast("string"), "}", 1)) + 1 == F.length(payload)
 
-    return let(F.from_json(listed, schema, _OPTIONS), sole_value)
+    def typed(values: Column) -> Column:
+        readers = {"string": _as_string, "double": _as_number}
+        fields = [readers[kind](F.try_element_at(values, F.lit(key))).alias(key) for key, kind in types.items()]
+        return F.when(values.isNotNull(), F.struct(*fields))
 
+    def settle(parsed: Column) -> Column:
+        finite = [F.zeroifnull(F.abs(parsed[key])) < math.inf for key, kind in types.items() if kind == "double"]
+        is_plain = reduce(and_, finite, parsed.isNotNull() & parsed["corrupt"].isNull() & ends_at_first_brace)
+        return F.when(is_plain, parsed.dropFields("corrupt")).otherwise(let(members(payload), typed))
 
-def parse_object(payload: Column, keys: Iterable[str]) -> Column:
-    """The given members of a payload, to be read with `member`; null unless it is one complete object."""
-    names = [*(_MARK + key for key in keys), "end"]
-    return _parse(payload, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return let(F.from_json(text, f"{schema}, corrupt string", _OPTIONS), settle)
 
 
-def member(parsed: Column, key: str) -> Column:
-    """The last value under `key`, to be typed with `as_string`, `as_number` or `type_of`."""
-    return parsed[_MARK + key]
+def members(payload: Column) -> Column:
+    """A map of each top-level key to its last value, for `type_of`; null unless the payload is one complete object.
 
+    The payload is parsed in a list, followed by an end marker that comes second only after exactly one value.
+    """
+    listed = F.concat(F.lit('{"values":['), _mark_strings(_text(payload)), F.lit(',{"end":""}]}'))
 
-def all_members(payload: Column) -> Column:
-    """An array of each distinct top-level `key` with its last `value`; null unless it is one complete object."""
-
-    def last_of_each_key(entries: Column) -> Column:
-        return let(
-            F.reverse(entries["key"]),
-            lambda keys: F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == F.size(keys) - i),
-        )
-
-    entries = let(F.map_entries(_parse(payload, T.MapType(T.StringType(), T.StringType()))), last_of_each_key)
-    return F.transform(entries, lambda e: F.struct(as_string(e["key"]).alias("key"), e["value"].alias("value")))
-
-
-def as_string(value: Column) -> Column:
-    """A JSON string's text, null for any other value."""
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
-
+    def sole_value(parsed: Column) -> Column:
+        is_complete = parsed["corrupt"].isNull() & F.map_contains_key(F.get(parsed["values"], 1), "end")
+        return F.when(is_complete, let(F.reverse(F.map_entries(parsed["values"][0])), _first_of_each_key))
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double, null for any other value. Spark hands bare NaN over in quotes."""
-    return F.when(~value.startswith(_MARK), F.btrim(value, F.lit('"')).try_cast("double"))
+    return let(F.from_json(listed, "`values` array<map<string, string>>, corrupt string", _OPTIONS), sole_value)
 
 
 def type_of(value: Column) -> Column:
-    """The JSON type of a value: string, number, boolean, null, array or object."""
+    """The JSON type of one of the `members`: string, number, boolean, null, array or object."""
     return (
         F.when(value.isNull(), "null")
         .when(value.startswith(_MARK), "string")
@@ -82,3 +65,29 @@ def type_of(value: Column) -> Column:
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _text(payload: Column) -> Column:
+    return F.try_validate_utf8(payload.cast("string"))
+
+
+def _mark_strings(text: Column) -> Column:
+    """Put a blank after every quote: inside the string if the quote opens it, harmless if it closes it."""
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _first_of_each_key(entries: Column) -> Column:
+    firsts = let(entries["key"], lambda keys: F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1))
+    return F.transform_keys(F.map_from_entries(firsts), lambda key, _: _as_string(key))
+
+
+def _as_string(value: Column) -> Column:
+    """A JSON string's text. Any other value is taken as it is written, as `from_json` does."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(value)
+
+
+def _as_number(value: Column) -> Column:
+    """A JSON number as a double, null for any other value. Spark hands bare NaN over in quotes."""
+    return F.when(~value.startswith(_MARK), F.btrim(value, F.lit('"')).try_cast("double"))

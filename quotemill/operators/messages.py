@@ -28,6 +28,7 @@ MESSAGE_KEYS = {
 }
 QUOTE_FIELDS = tuple(MESSAGE_KEYS)
 PRICE_FIELDS = ("symbol", "ts", "price")
+ARRIVAL_ORDER = ("received_at", "message_id")
 _TEXT_FIELDS = ("symbol", "logo", "ts")
 
 # `to_json` puts non-finite numbers in quotes, which would make strings of them.
@@ -42,14 +43,13 @@ def encode_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def _written_value(field: str) -> Column:
-    convert = json_values.as_string if field in _TEXT_FIELDS else json_values.as_number
-    return F.coalesce(*[convert(json_values.member(F.col("_object"), key)) for key in MESSAGE_KEYS[field]])
+    return F.coalesce(*[F.col("_object")[key] for key in MESSAGE_KEYS[field]])
 
 
 def _with_fields(messages: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    keys = [key for field in fields for key in MESSAGE_KEYS[field]]
+    types = {key: "string" if field in _TEXT_FIELDS else "double" for field in fields for key in MESSAGE_KEYS[field]}
     columns = [F.col("_object").isNotNull().alias("is_object"), *[c.alias(name) for name, c in fields.items()]]
-    parsed = messages.withColumn("_object", json_values.parse_object(F.col("payload"), keys))
+    parsed = messages.withColumn("_object", json_values.read_object(F.col("payload"), types))
     return parsed.select(*messages.columns, computed_once(*columns))
 
 
@@ -61,9 +61,9 @@ def fields_as_written(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS)
 def decode_quotes(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, zone: str = "UTC") -> DataFrame:
     """Add the named quote fields, and `is_object`, to each message. Works on streams too.
 
-    No payload raises an error. One that is not a complete JSON object gives nulls; a missing key or a
-    value of the wrong type gives null for that field only. Symbols are lower-cased, and time stamps are
-    read as wall-clock time in `zone`. Each payload is parsed once, and fields not named cost nothing.
+    No payload raises an error. One that is not a complete JSON object gives nulls; a missing key, or
+    anything but a number where one belongs, gives null for that field only. Symbols are lower-cased, and
+    time stamps are read as wall-clock time in `zone`. Fields that are not named cost nothing.
     """
     values = {field: _written_value(field) for field in fields}
     if "symbol" in values:
@@ -99,7 +99,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Count the messages per top-level key and JSON type, and say whether the decoder knows the key."""
     known = [key for keys in MESSAGE_KEYS.values() for key in keys]
     return (
-        messages.select("received_at", F.inline(json_values.all_members(F.col("payload"))))
+        messages.select("received_at", F.explode(json_values.members(F.col("payload"))))
         .groupBy(F.col("key").alias("field"), json_values.type_of(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
