@@ -39,6 +39,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(window_index(ts, DAY).cast("int"))
 
 
+def utc_month(ts: Column | str) -> Column:
+    """The first day of the UTC month of an instant."""
+    return F.trunc(utc_day(ts), "month")
+
+
 def shifted(ts: Column | str, seconds: Column | int) -> Column:
     """`ts` moved by elapsed seconds, which clock changes do not affect."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * MICROS)

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from quotemill.operators.components import connected_groups
 from quotemill.operators.joins import attach
 from quotemill.operators.messages import dated_quotes, decode_quotes
-from quotemill.operators.ordering import Span, day_of, greatest, least, running, total
+from quotemill.operators.ordering import Span, greatest, least, running, total
 from quotemill.sources.scratch import materialize
 
 
 def logo_versions(messages: DataFrame) -> DataFrame:
     """Each symbol's logos as numbered versions, valid from their first quote until the next version's."""
-    sightings = (
+    sightings = materialize(
         dated_quotes(messages, ["symbol", "logo", "ts"])
         .dropna(subset=["symbol", "logo"])
         .groupBy("symbol", "ts")
         .agg(F.max_by("logo", "message_id").alias("logo"))
     )
-    by_day = (["symbol"], ["ts"], day_of("ts"))
-    compared = running(sightings, *by_day, previous=greatest(F.struct("ts", "logo"), Span.BEFORE))
+    compared = running(sightings, ["symbol"], ["ts"], previous=greatest(F.struct("ts", "logo"), Span.BEFORE))
     changes = materialize(compared.where(~F.col("logo").eqNullSafe(F.col("previous.logo"))).drop("previous"))
-    versions = running(changes, *by_day, version=total(F.lit(1)), valid_to=least(F.col("ts"), Span.AFTER))
+    versions = running(changes, ["symbol"], ["ts"], version=total(F.lit(1)), valid_to=least(F.col("ts"), Span.AFTER))
     return versions.select("symbol", F.col("version").cast("int"), "logo", F.col("ts").alias("valid_from"), "valid_to")
 
 

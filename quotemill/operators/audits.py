@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import millis_between, shifted, utc_day, window_index, window_start
 from quotemill.operators.joins import attach
 from quotemill.operators.listings import only_watched, watched_quotes, watched_symbols
-from quotemill.operators.messages import dated_quotes
-from quotemill.operators.ordering import Span, greatest, hour_of, id_block, running
+from quotemill.operators.messages import ARRIVAL_ORDER, dated_quotes
+from quotemill.operators.ordering import Span, greatest, running
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import FIXED, WEEK
 
@@ -50,27 +50,14 @@ def delivery_check(pages: DataFrame, watchlist: DataFrame, messages: DataFrame)
     )
 
 
-def _with_newest_earlier_ts(quotes: DataFrame) -> DataFrame:
-    """Add `newest`, the greatest `ts` among all earlier arrivals. A backlog is split into blocks of ids."""
-    block = ["received_at", "block"]
-    quotes = quotes.withColumn("block", id_block("message_id"))
-    blocks = quotes.groupBy(*block).agg(F.max("ts").alias("before_block"))
-    blocks = running(blocks, [], block, hour_of("received_at"), before_block=greatest(F.col("before_block"), Span.BEFORE))
-    earlier = Window.partitionBy(*block).orderBy("message_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        quotes.withColumn("in_block", F.max("ts").over(earlier))
-        .join(blocks, block)
-        .select("symbol", "ts", F.greatest("in_block", "before_block").alias("newest"))
-    )
-
-
 def late_quotes(messages: DataFrame) -> DataFrame:
     """Per timeframe and symbol, the quotes that a watermark moved by every message would drop, and their bars.
 
     Late quotes are counted for all timeframes side by side, per window of the shortest. The distinct
     windows are then counted per week, in which a symbol has a bounded number of them.
     """
-    quotes = _with_newest_earlier_ts(materialize(dated_quotes(messages, ["symbol", "ts"])))
+    arrivals = materialize(dated_quotes(messages, ["symbol", "ts"]))
+    quotes = running(arrivals, [], ARRIVAL_ORDER, newest=greatest(F.col("ts"), Span.BEFORE))
     late = {t.name: shifted(window_start("ts", t.seconds), 2 * t.seconds) <= F.col("newest") for t in FIXED}
     slots = quotes.groupBy("symbol", window_start("ts", FIXED[0].seconds).alias("slot")).agg(
         F.count("*").alias("quotes"), *[F.count_if(is_late).alias(name) for name, is_late in late.items()]

@@ -2,58 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_positive
-from quotemill.functions.time import MICROS, micros_between, shifted, utc_day, window_start
-from quotemill.operators.ordering import greatest, hour_of, least, total
-from quotemill.operators.prices import good_ticks, one_tick_per_instant
-from quotemill.timeframes import DAY, HOUR
+from quotemill.functions.time import MICROS, micros_between, shifted, utc_day, window_index, window_start
+from quotemill.operators.ordering import Span, greatest, least, running, total
+from quotemill.operators.prices import TICK_ORDER, good_ticks
+from quotemill.timeframes import DAY
 
 
 def time_weighted_days(ticks: DataFrame) -> DataFrame:
     """Each symbol's daily mean price, weighted by how long each price held.
 
-    A price holds until the symbol's next tick, but for a day at most. Holding times are summed within
-    each hour first, so only an hour's last tick has to look for its successor in other hours.
+    A price holds until the symbol's next tick, but for a day at most, so it reaches into two days at most.
+    Of several ticks at one instant, all but the last hold for no time.
     """
-    in_hour = Window.partitionBy("hour", "symbol").orderBy("ts")
-    hours = (
-        one_tick_per_instant(ticks)
-        .withColumn("hour", hour_of("ts"))
-        .withColumn("held", micros_between("ts", F.lead("ts").over(in_hour)))
-        .groupBy("symbol", "hour")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.max_by("price", "ts").alias("last_price"),
-            F.sum(F.col("price") * F.col("held")).alias("weighted"),
-        )
-    )
-    next_ts = F.lead("first_ts").over(Window.partitionBy("symbol").orderBy("hour"))
-    hours = hours.withColumns(
-        {
-            "until": F.least(F.coalesce(next_ts, "last_ts"), shifted("last_ts", DAY)),
-            "midnight": shifted(window_start("last_ts", DAY), DAY),
-        }
-    )
 
-    def span(start: str, end: Column, weighted: Column | None = None) -> Column:
-        held = micros_between(start, end)
-        weighted = F.col("last_price") * held if weighted is None else weighted
-        return F.struct(utc_day(start).alias("day"), held.alias("held"), weighted.alias("weighted"))
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(utc_day(start).alias("day"), micros_between(start, end).alias("held"))
 
-    spans = F.array(
-        span("first_ts", F.col("last_ts"), F.col("weighted")),
-        span("last_ts", F.least("until", "midnight")),
-        span("midnight", F.col("until")),
-    )
+    ts, held = F.col("ts"), F.col("held")
+    until, midnight = F.least(F.coalesce("next_ts", ts), shifted(ts, DAY)), shifted(window_start(ts, DAY), DAY)
     return (
-        hours.select("symbol", F.inline(spans))
-        .where(F.col("held") > 0)
+        running(good_ticks(ticks), ["symbol"], TICK_ORDER, next_ts=least(ts, Span.AFTER))
+        .select("symbol", "price", F.inline(F.array(span(ts, F.least(until, midnight)), span(midnight, until))))
+        .where(held > 0)
         .groupBy("symbol", "day")
-        .agg((F.sum("held") / MICROS).alias("covered_seconds"), (F.sum("weighted") / F.sum("held")).alias("twap"))
+        .agg((F.sum(held) / MICROS).alias("covered_seconds"), (F.sum(F.col("price") * held) / F.sum(held)).alias("twap"))
     )
 
 
@@ -72,54 +48,28 @@ def volume_weighted_days(quotes: DataFrame) -> DataFrame:
     )
 
 
-def trailing_statistics(ticks: DataFrame, hours: int = 24) -> DataFrame:
-    """At every time a symbol was quoted: count, mean, high and low of its good ticks in the last `hours`.
+def trailing_statistics(ticks: DataFrame, seconds: int = DAY) -> DataFrame:
+    """At every time a symbol was quoted: count, mean, high and low of its good ticks in the last `seconds`.
 
-    A sliding frame would add up the whole span again for every row. Here a span is three parts: the end
-    of the hour in which it opens, the whole hours in between, and the start of the current hour. Each
-    instant is copied `hours` ahead, so that the first and the last part are running aggregates within
-    one hour of one symbol. The cost per tick is constant, and nothing is subtracted.
+    A sliding frame would add up the whole span again for every row. But the last day is today so far, plus
+    yesterday from this time of day on. So each tick is echoed one span later, and both parts are running
+    aggregates: one over the earlier ticks, one over the later echoes. The cost per tick is constant, and
+    nothing is subtracted, so a spike leaves no rounding error behind.
     """
-    figures = {"ticks": total, "price_sum": total, "high": greatest, "low": least}
-    folds = {name: kind(F.col(name)) for name, kind in figures.items()}
-
-    def summarised(period: Column) -> DataFrame:
-        return (
-            good_ticks(ticks)
-            .groupBy("symbol", period)
-            .agg(
-                F.count("*").alias("ticks"),
-                F.sum("price").alias("price_sum"),
-                F.max("price").alias("high"),
-                F.min("price").alias("low"),
-            )
-        )
-
-    between = Window.partitionBy("symbol").orderBy("hour").rangeBetween(1 - hours, -1)
-    in_between = [fold.aggregate(fold.value).over(between).alias(f"middle_{name}") for name, fold in folds.items()]
-    middles = summarised(hour_of("ts").alias("hour")).select("hour", "symbol", *in_between)
-
-    is_copy = F.col("is_copy")
+    is_tick, price = F.col("is_tick"), F.col("price")
+    figures = {"ticks": (total, F.lit(1)), "sum": (total, price), "high": (greatest, price), "low": (least, price)}
+    earlier = {name: kind(F.when(is_tick, value)) for name, (kind, value) in figures.items()}
+    echoed = {f"echoed_{name}": kind(F.when(~is_tick, value), Span.AFTER) for name, (kind, value) in figures.items()}
     doubled = (
-        summarised(F.col("ts"))
-        .withColumn("is_copy", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("ts", shifted("ts", F.when(is_copy, hours * HOUR).otherwise(0)))
-        .withColumn("hour", hour_of("ts"))
+        good_ticks(ticks)
+        .withColumn("is_tick", F.explode(F.lit([True, False])))
+        .withColumn("ts", F.when(is_tick, F.col("ts")).otherwise(shifted("ts", seconds)))
+        .withColumn("period", window_index("ts", seconds))
     )
-    in_hour = Window.partitionBy("hour", "symbol")
-    up_to_here = in_hour.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    strictly_later = in_hour.orderBy(F.desc("ts"), "is_copy").rowsBetween(Window.unboundedPreceding, 0)
-    ends = {
-        name: fold.combine(
-            fold.aggregate(F.when(~is_copy, fold.value)).over(up_to_here),
-            fold.aggregate(F.when(is_copy, fold.value)).over(strictly_later),
-        )
-        for name, fold in folds.items()
-    }
+    next_ts = least(F.when(is_tick, F.col("ts")), Span.AFTER)
     return (
-        doubled.withColumns(ends)
-        .where(~is_copy)
-        .join(middles, ["hour", "symbol"])
-        .withColumns({name: fold.combine(fold.value, F.col(f"middle_{name}")) for name, fold in folds.items()})
-        .select("symbol", "ts", "ticks", (F.col("price_sum") / F.col("ticks")).alias("avg_price"), "high", "low")
+        running(doubled, ["period", "symbol"], ["ts", "is_tick", "tick_id"], next_ts=next_ts, **echoed, **earlier)
+        .where(is_tick & ~F.col("ts").eqNullSafe(F.col("next_ts")))
+        .withColumns({name: fold.combine(F.col(name), F.col(f"echoed_{name}")) for name, fold in earlier.items()})
+        .select("symbol", "ts", "ticks", (F.col("sum") / F.col("ticks")).alias("avg_price"), "high", "low")
     )

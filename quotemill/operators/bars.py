@@ -24,7 +24,6 @@ from quotemill.timeframes import COARSE, FIXED, HOUR, FixedTimeframe
 
 BAR_KEY = ("timeframe", "symbol", "window_start")
 BAR_COLUMNS = (*BAR_KEY, "window_end", "avg_price")
-_WINDOWS_PER_SLICE = 4096
 
 
 def _in_every_timeframe(finest: DataFrame, timeframes: Sequence[FixedTimeframe]) -> GroupedData:
@@ -139,16 +138,11 @@ def merge_actions(before: DataFrame, incoming: DataFrame, after: DataFrame) -> D
     return marked.select(*BAR_COLUMNS, action.alias("action"))
 
 
-def bar_gaps(bars: DataFrame) -> DataFrame:
-    """The stretches of missing windows between each symbol's first and last bar of a timeframe."""
-    present = bars.where(F.col("symbol").isNotNull()).select(*BAR_KEY).distinct()
-    with_previous = running(
-        present,
-        ["timeframe", "symbol"],
-        ["window_start"],
-        window_index("window_start", window_seconds().cast("long") * _WINDOWS_PER_SLICE),
-        previous_start=greatest(F.col("window_start"), Span.BEFORE),
-    )
+def bar_gaps(log: DataFrame) -> DataFrame:
+    """The stretches of missing windows between each symbol's first and last logged bar of a timeframe."""
+    entries = logged_bars(log).where(F.col("symbol").isNotNull())
+    previous = greatest(F.col("window_start"), Span.BEFORE)
+    with_previous = running(entries, ["symbol", "timeframe"], ["window_start", "entry_id"], previous_start=previous)
     skipped = (seconds_between("previous_start", "window_start") / window_seconds()).cast("long") - 1
     return with_previous.select(
         "timeframe",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
-from quotemill.functions.time import date_label, is_one_of, per_timeframe, shifted, utc_day, utc_text
+from quotemill.functions.time import date_label, is_one_of, per_timeframe, shifted, utc_day, utc_month, utc_text
 from quotemill.operators.prices import mean_price, named_ticks
 from quotemill.timeframes import CALENDAR, FIXED, HISTORY_LENGTH, CalendarTimeframe, FixedTimeframe
 
@@ -74,7 +74,7 @@ def calendar_histories(prices: DataFrame, now: Column) -> DataFrame:
     counted_in = [_within("ts", t, now).alias(f"in_{t.name}") for t in CALENDAR]
     months = (
         named_ticks(prices.where(_within("ts", longest, now)))
-        .groupBy("symbol", F.trunc(utc_day("ts"), "month").alias("month"), *counted_in)
+        .groupBy("symbol", utc_month("ts").alias("month"), *counted_in)
         .agg(F.sum("price").alias("price_sum"), F.count("price").alias("price_count"))
     )
     timeframes = F.array_compact(F.array(*[F.when(F.col(f"in_{t.name}"), t.name) for t in CALENDAR]))

@@ -9,8 +9,8 @@ from quotemill.functions.numbers import is_positive
 from quotemill.functions.time import shifted, time_order, utc_day
 from quotemill.operators.closes import day_before
 from quotemill.operators.joins import attach
-from quotemill.operators.ordering import Span, as_of, greatest, total
-from quotemill.operators.prices import good_ticks
+from quotemill.operators.ordering import Span, as_of, greatest, running, time_span, total
+from quotemill.operators.prices import TICK_ORDER, good_ticks
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import DAY, HOUR, WEEK
 
@@ -18,8 +18,6 @@ from quotemill.timeframes import DAY, HOUR, WEEK
 HORIZONS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
 VARIATION_FIELDS = tuple(f"variation_{horizon}" for horizon in HORIZONS)
 
-_BANDS_PER_LOG_UNIT = 256
-
 
 def closing_quotes(quotes: DataFrame) -> DataFrame:
     """`price` and `market_cap` of each symbol's last quote of a day, among good quotes with a usable cap."""
@@ -33,21 +31,12 @@ def closing_quotes(quotes: DataFrame) -> DataFrame:
 def cap_ranking(closing: DataFrame) -> DataFrame:
     """Each closing quote's rank by market cap that day, its share of the total, and its rank the day before.
 
-    A rank is a count of greater caps. It is summed over narrow bands of caps, so no task sorts a day.
+    A rank is a count of greater caps, which can be summed slice by slice, so no task sorts a whole day.
     """
     closing = materialize(closing)
     cap = F.col("market_cap")
-    counted = as_of(
-        closing,
-        cap,
-        closing,
-        cap,
-        ["day"],
-        lambda at: F.floor(F.log(at) * _BANDS_PER_LOG_UNIT),
-        greater=total(F.lit(1), Span.AFTER),
-        cap_above=total(cap, Span.AFTER),
-        cap_up_to=total(cap),
-    )
+    sums = {"greater": total(F.lit(1), Span.AFTER), "cap_above": total(cap, Span.AFTER), "cap_up_to": total(cap)}
+    counted = as_of(closing, cap, closing, cap, ["day"], **sums)
     return counted.select(
         "day",
         "symbol",
@@ -115,16 +104,12 @@ def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
     )
 
 
-def _latest_tick():
-    return greatest(F.struct("ts", "tick_id", "price"))
-
-
 def rates_in(ticks: DataFrame, base: str, fresh_seconds: int = HOUR) -> DataFrame:
     """Every other good tick's price in units of `base`, whose last tick may be `fresh_seconds` old."""
-    good = good_ticks(ticks)
-    ts = F.col("ts")
-    found = as_of(good.where(~_is_asset(base)), ts, good.where(_is_asset(base)), ts, base=_latest_tick())
-    is_fresh = F.col("base.ts") >= shifted(ts, -fresh_seconds)
+    good = good_ticks(ticks).withColumn("is_other", ~_is_asset(base))
+    latest = greatest(F.when(~F.col("is_other"), F.struct(*TICK_ORDER, "price")))
+    found = running(good, [], ["ts", "is_other", "tick_id"], base=latest).where("is_other")
+    is_fresh = F.col("base.ts") >= shifted("ts", -fresh_seconds)
     return found.select(
         "tick_id",
         "symbol",
@@ -137,8 +122,8 @@ def rates_in(ticks: DataFrame, base: str, fresh_seconds: int = HOUR) -> DataFram
 def checked_variations(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each reported percentage change beside the one that the symbol's last tick before the horizon gives.
 
-    Ticks older than every horizon count as one instant, so that all but a symbol's last are dropped
-    before the shuffle.
+    Of the ticks that are older than every horizon only each symbol's last can matter, so the others are
+    dropped before the shuffle.
     """
     quotes = materialize(quotes.select("message_id", "symbol", "ts", "price", *VARIATION_FIELDS))
     horizons = [
@@ -146,8 +131,13 @@ def checked_variations(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
         for (name, seconds), field in zip(HORIZONS.items(), VARIATION_FIELDS)
     ]
     probes = quotes.select("message_id", "symbol", "price", F.inline(F.array(*horizons)))
-    earliest = quotes.agg(shifted(F.min("ts"), -max(HORIZONS.values()))).scalar()
-    found = as_of(probes, F.col("since"), good_ticks(ticks), F.greatest("ts", earliest), ["symbol"], base=_latest_tick())
+    earliest = shifted(time_span(quotes, "ts")[0], -max(HORIZONS.values()))
+    good, is_old = good_ticks(ticks), F.col("ts") < earliest
+    last_price = F.max_by("price", time_order("tick_id")).alias("price")
+    last_old = materialize(good.where(is_old).groupBy("symbol").agg(F.max("ts").alias("ts"), last_price))
+    in_reach = good.where(~is_old).unionByName(last_old, allowMissingColumns=True)
+    latest = greatest(F.struct(*TICK_ORDER, "price"))
+    found = as_of(probes, F.col("since"), in_reach, F.col("ts"), ["symbol"], base=latest)
     return found.select(
         "message_id",
         "horizon",

@@ -1,8 +1,8 @@
-"""Running aggregates and as-of lookups that never sort all rows of a key in one task.
+"""Running aggregates and as-of lookups that never sort all rows of a busy key in one task.
 
-A plain window over a symbol would send every tick of the busiest asset to one task. Here each key's
-order is cut into slices, usually hours. Rows are aggregated within their slice, and a second window,
-with one row per slice, carries the results of the other slices in.
+The rows are shuffled once, to a window over each slice of a key. For the few keys that are cut, a second
+scan sums up each slice, and every row then takes in the sums of the slices before or after its own.
+Inputs are thus read up to three times, and should be materialised if they are costly.
 """
 
 from __future__ import annotations
@@ -14,12 +14,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import window_index
 from quotemill.operators.joins import attach
-from quotemill.timeframes import DAY, HOUR
-
-# Rows that tie in time are split by their unique id into blocks of at most 2 ** ID_BLOCK_BITS.
-ID_BLOCK_BITS = 16
+from quotemill.operators.slicing import slices_of
 
 
 class Span(Enum):
@@ -55,16 +51,6 @@ def least(value: Column, span: Span = Span.THROUGH) -> Fold:
     return Fold(value, F.min, F.least, span)
 
 
-def hour_of(ts: Column | str) -> Column:
-    """The usual slice of a time order."""
-    return window_index(ts, HOUR)
-
-
-def day_of(ts: Column | str) -> Column:
-    """The slice for the time stamps of messages. They are whole seconds, so a day has at most 86,400."""
-    return window_index(ts, DAY)
-
-
 def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     """The least and greatest `time`, null without rows, as literals that filters can take down to Parquet."""
     ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
@@ -72,11 +58,6 @@ def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     return first, last
 
 
-def id_block(unique_id: str) -> Column:
-    """Cuts rows of one instant, however many there are, into bounded blocks that keep their order."""
-    return F.shiftright(unique_id, ID_BLOCK_BITS)
-
-
 def _frame(partition: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
     # Spark recomputes a frame that reaches to the end for every row, so later rows are read backwards.
     direction = F.desc if span is Span.AFTER else F.asc
@@ -84,68 +65,43 @@ def _frame(partition: Sequence[str], order: Sequence[str], span: Span) -> Window
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if span is Span.THROUGH else -1)
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: Column,
-    only: Column | None = None,
-    **folds: Fold,
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add a column for each of `folds`, aggregated along `order` within `keys`.
 
-    Keys and order must not be null, and together must identify a row: callers first reduce ties to one
-    row with an aggregation, which also takes care of heavily repeated rows. `slices` is a number that
-    never falls along the order. With `only`, all rows count but just those that satisfy it are returned.
+    The order should end in an id: rows that are equal in it come in any order and cannot be split.
     """
+    slices = slices_of(rows, keys, order)
     part = ["_slice", *keys]
-    marks = {"_slice": F.coalesce(slices, F.lit(0)), "_wanted": F.lit(True) if only is None else only}
-    sliced = rows.withColumns(marks).repartition(*part)
-    # Both uses of `sliced` share one shuffle only if they need the same columns, so summaries keep the order.
-    starts = {f"_start_{name}": F.min(name) for name in order}
     inner, summary, carry, result = {}, [], [], {}
     for name, fold in folds.items():
-        other_slices = _frame(keys, ["_slice", *starts], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)
+        other_slices = _frame(keys, ["_slice"], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)
         inner[f"_inner_{name}"] = fold.aggregate(fold.value).over(_frame(part, order, fold.span))
         summary.append(fold.aggregate(fold.value).alias(name))
         carry.append(fold.aggregate(F.col(name)).over(other_slices).alias(f"_carry_{name}"))
         result[name] = fold.combine(F.col(f"_inner_{name}"), F.col(f"_carry_{name}"))
 
-    carried = (
-        sliced.groupBy(*part)
-        .agg(F.max("_wanted").alias("_wanted"), *summary, *[start.alias(name) for name, start in starts.items()])
-        .select(*part, "_wanted", *carry)
-        .where("_wanted")
-        .drop("_wanted")
-    )
-    joined = sliced.withColumns(inner).where("_wanted").join(carried, part)
+    sliced = rows.withColumn("_slice", slices.number)
+    # There are at most two such rows per cut, which bounds the broadcast.
+    carried = F.broadcast(sliced.where(slices.is_cut).groupBy(*part).agg(*summary).select(*part, *carry))
     kept = [name for name in rows.columns if name not in folds]
-    return joined.select(*kept, *[column.alias(name) for name, column in result.items()])
+    return attach(sliced.withColumns(inner), carried, part, "left").withColumns(result).select(*kept, *folds)
 
 
 def as_of(
-    probes: DataFrame,
-    probe_at: Column,
-    facts: DataFrame,
-    fact_at: Column,
-    keys: Sequence[str] = (),
-    slice_of: Callable[[Column], Column] = hour_of,
-    **folds: Fold,
+    probes: DataFrame, probe_at: Column, facts: DataFrame, fact_at: Column, keys: Sequence[str] = (), **folds: Fold
 ) -> DataFrame:
     """Add to each probe the `folds` of the facts with its keys that lie at or before its position.
 
-    With `greatest` of a struct this is an as-of join; with `total` it is a sum up to a moment. Both sides
-    are first reduced to their distinct positions, so no probe is ever paired with the facts it covers.
-    `probes` is read twice, and should be materialised if it is costly.
+    With `greatest` of a struct this is an as-of join; with `total` it is a sum up to a moment. A fold over
+    `Span.AFTER` takes the other facts. Both sides are merged into one order, so no probe is ever paired
+    with the facts it covers. Their rows should be distinct, so that a crowded position can be split.
     """
-    asked = probes.withColumn("_at", probe_at)
-    values = [fold.value.alias(name) for name, fold in folds.items()]
-    marks = facts.select(*keys, fact_at.alias("_at"), F.lit(False).alias("_asked"), *values).unionByName(
-        asked.select(*keys, "_at", F.lit(True).alias("_asked")), allowMissingColumns=True
-    )
-    positions = marks.groupBy(*keys, "_at").agg(
-        F.max("_asked").alias("_asked"), *[fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items()]
-    )
-    reduced = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
-    answers = running(positions, keys, ["_at"], slice_of(F.col("_at")), only=F.col("_asked"), **reduced)
-    return attach(asked, answers.drop("_asked"), [*keys, "_at"], "left").drop("_at")
+
+    def place(rows: DataFrame, at: Column, is_probe: bool) -> list[Column]:
+        return [at.alias("_at"), F.lit(is_probe).alias("_is_probe"), F.xxhash64(*rows.columns).alias("_tie")]
+
+    known = facts.select(*keys, *place(facts, fact_at, False), *[f.value.alias(name) for name, f in folds.items()])
+    merged = known.unionByName(probes.select("*", *place(probes, probe_at, True)), allowMissingColumns=True)
+    of_merged = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    answered = running(merged, keys, ["_at", "_is_probe", "_tie"], **of_merged)
+    return answered.where("_is_probe").select(*probes.columns, *folds)

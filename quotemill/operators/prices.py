@@ -9,6 +9,10 @@ from quotemill.functions.numbers import is_positive
 from quotemill.functions.time import utc_day
 from quotemill.operators.ordering import time_span
 
+# Ticks of one instant follow each other in the order in which they were stored.
+TICK_ORDER = ("ts", "tick_id")
+TOTALS = ("ticks", "price_count", "price_sum")
+
 
 def is_good() -> Column:
     """Whether a tick or quote has a symbol, a time and a finite price above 0. Never null."""
@@ -63,13 +67,14 @@ def missing_quotes(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def tick_totals() -> list[Column]:
+    """The aggregates `ticks`, `price_count` and `price_sum`, which can be added up further."""
+    return [F.count("*").alias("ticks"), F.count("price").alias("price_count"), F.sum("price").alias("price_sum")]
+
+
 def daily_totals(ticks: DataFrame) -> DataFrame:
-    """Per lower-cased symbol and UTC day: `ticks`, and the `price_count` and `price_sum` of their prices."""
-    return (
-        lower_symbols(ticks)
-        .groupBy("symbol", utc_day("ts").alias("day"))
-        .agg(F.count("*").alias("ticks"), F.count("price").alias("price_count"), F.sum("price").alias("price_sum"))
-    )
+    """The totals of each lower-cased symbol and UTC day."""
+    return lower_symbols(ticks).groupBy("symbol", utc_day("ts").alias("day")).agg(*tick_totals())
 
 
 def mean_price() -> Column:

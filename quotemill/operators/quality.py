@@ -9,8 +9,8 @@ from quotemill.functions.numbers import is_finite
 from quotemill.functions.time import seconds_between, shifted, utc_day, window_index
 from quotemill.operators.joins import attach
 from quotemill.operators.medians import exact_medians
-from quotemill.operators.ordering import hour_of, id_block
-from quotemill.operators.prices import good_ticks, named_ticks
+from quotemill.operators.prices import TICK_ORDER, good_ticks, named_ticks
+from quotemill.operators.slicing import slices_of
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import DAY, WEEK
 
@@ -50,55 +50,53 @@ def outages(ticks: DataFrame, silence_seconds: int = DAY) -> DataFrame:
     )
 
 
-def _join_runs(pieces: DataFrame, within: list[Column], long_enough: Column) -> DataFrame:
-    """Join neighbouring pieces of equal price inside each group that `within` cuts a symbol's order into.
+def _join_runs(pieces: DataFrame, group: list[str], long_enough: Column) -> DataFrame:
+    """Join neighbouring pieces of equal price within each `group`.
 
     Only a group's first and last run can still grow, so the others are dropped unless they are long
     enough. A run that follows another in its group is marked `parted`, so that it never joins the run
     that ends up before it once those in between are gone.
     """
-    extra = {f"_within_{i}": column for i, column in enumerate(within)}
-    group = [*extra, "symbol"]
     in_order = Window.partitionBy(*group).orderBy("run_start", "first_tick_id")
-    starts = F.col("parted") | ~F.col("price").eqNullSafe(F.lag("price").over(in_order))
+    price, before, after = F.col("price"), F.col("before"), F.col("after")
+    starts = F.col("parted") | ~price.eqNullSafe(before)
+    at_edge = before.isNull() | after.isNull()
     return (
-        pieces.withColumns(extra)
-        .withColumns({"starts": starts, "is_last": F.lead("price").over(in_order).isNull()})
-        .withColumn("run", F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*group, "run")
+        pieces.withColumns({"before": F.lag(price).over(in_order), "after": F.lead(price).over(in_order)})
+        .where(at_edge | (price == before) | (price == after) | long_enough)
+        .withColumn("run", F.count_if(starts).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*group, "run", "price")
         .agg(
-            F.max(F.when(F.col("starts"), F.col("first_tick_id"))).alias("first_tick_id"),
-            F.max("price").alias("price"),
+            F.max(F.when(starts, F.col("first_tick_id"))).alias("first_tick_id"),
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("ticks").alias("ticks"),
-            F.bool_or("is_last").alias("is_last"),
+            F.bool_or(at_edge).alias("at_edge"),
         )
+        .where(F.col("at_edge") | long_enough)
         .withColumn("parted", F.col("run") > 1)
-        .where(~F.col("parted") | F.col("is_last") | long_enough)
-        .select(*pieces.columns)
     )
 
 
 def frozen_runs(ticks: DataFrame, least_ticks: int = 5, least_seconds: int = 60) -> DataFrame:
     """The stretches of consecutive good ticks of a symbol that all have the same price.
 
-    Runs are joined up in three steps: within a block of ticks of one instant, within an hour, and across
-    hours. So no task sorts all ticks of a busy symbol, or all copies of a much repeated tick.
+    Runs are found within each slice of a symbol first. The few that are left are then joined across slices.
     """
     long_enough = (F.col("ticks") >= least_ticks) & (F.col("run_end") >= shifted("run_start", least_seconds))
-    runs = good_ticks(ticks).select(
-        F.col("tick_id").alias("first_tick_id"),
+    good = good_ticks(ticks)
+    singles = good.select(
+        slices_of(good, ["symbol"], TICK_ORDER).number.alias("slice"),
         "symbol",
         "price",
+        F.col("tick_id").alias("first_tick_id"),
         F.col("ts").alias("run_start"),
         F.col("ts").alias("run_end"),
         F.lit(1).alias("ticks"),
         F.lit(False).alias("parted"),
     )
-    for within in ([F.col("run_start"), id_block("first_tick_id")], [hour_of("run_start")], []):
-        runs = _join_runs(runs, within, long_enough)
-    return runs.where(long_enough).drop("parted")
+    runs = _join_runs(_join_runs(singles, ["symbol", "slice"], long_enough), ["symbol"], long_enough)
+    return runs.where(long_enough).select("first_tick_id", "symbol", "price", "run_start", "run_end", "ticks")
 
 
 def spikes(ticks: DataFrame, factor: float = 2.0) -> DataFrame:

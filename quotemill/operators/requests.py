@@ -6,19 +6,15 @@ quotes of its asset: the work per request is bounded by the length of its answer
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import (
-    MICROS,
     is_one_of,
     millis_between,
     per_timeframe,
     shifted,
-    utc_day,
+    utc_month,
     utc_text,
     window_index,
     window_seconds,
@@ -26,9 +22,9 @@ from quotemill.functions.time import (
 )
 from quotemill.operators.history import period_label
 from quotemill.operators.joins import attach
-from quotemill.operators.messages import PRICE_FIELDS, decode_quotes
-from quotemill.operators.ordering import as_of, greatest, hour_of, least, running, time_span, total
-from quotemill.operators.prices import daily_totals, mean_price, named_ticks
+from quotemill.operators.messages import ARRIVAL_ORDER, PRICE_FIELDS, decode_quotes
+from quotemill.operators.ordering import Span, as_of, greatest, least, running, time_span, total
+from quotemill.operators.prices import TOTALS, mean_price, named_ticks, tick_totals
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import (
     CALENDAR,
@@ -36,7 +32,6 @@ from quotemill.timeframes import (
     DEFAULT_TIMEFRAME,
     FIXED,
     HISTORY_LENGTH,
-    HOUR,
     INVALID_TIMEFRAME,
     TIMEFRAMES,
 )
@@ -46,7 +41,6 @@ ACCEPTED, REFUSED = 200, 400
 LIVE_MESSAGES = {"10s": 10, "1min": 60}
 
 _WINDOWS_PER_BLOCK = 1 + max(timeframe.look_back_windows for timeframe in FIXED)
-_TOTALS = ("ticks", "price_count", "price_sum")
 
 
 def validate(lines: DataFrame) -> DataFrame:
@@ -106,84 +100,49 @@ def _answers_from_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _answers_from_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add up a look-back from the rest of its first day, its whole days and the start of its last day."""
-    first, last = time_span(requests, "requested_at")
-    days = window_start(first, DAY), shifted(window_start(last, DAY), DAY)
-
-    def on_request_days(seconds_back: int, through: int | None = None) -> Column:
-        end = shifted(days[1], -(seconds_back if through is None else through))
-        return (F.col("ts") >= shifted(days[0], -seconds_back)) & (F.col("ts") < end)
-
-    look_backs = [timeframe.look_back for timeframe in CALENDAR]
-    in_reach = prices.where(on_request_days(max(look_backs), through=0))
-    edges = _edge_days(requests, prices, reduce(or_, map(on_request_days, look_backs)), on_request_days(0))
-    parts = _whole_days(requests, in_reach).unionByName(edges)
+def _totals_in_reach(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """Totals of the prices that any request looks back on: per instant where a look-back may end, else per day."""
+    first_day, last_day = (window_start(end, DAY) for end in time_span(requests, "requested_at"))
+    look_backs = [0, *(timeframe.look_back for timeframe in CALENDAR)]
+    ts, day = F.col("ts"), window_start("ts", DAY)
+    at_an_end = F.greatest(*[shifted(day, seconds).between(first_day, last_day) for seconds in look_backs])
     return (
-        parts.repartition("request_id")
-        .groupBy("request_id", "label")
-        .agg(*[F.sum(name).alias(name) for name in _TOTALS])
-        .withColumn("position", F.row_number().over(Window.partitionBy("request_id").orderBy("label")))
-        .select("request_id", "position", "label", mean_price().alias("price"))
-    )
-
-
-def _whole_days(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Totals per period of the days strictly inside each look-back. Requests of one day share them."""
-    question = ["symbol", "timeframe", "first_day", "last_day"]
-    asked = requests.withColumns({"first_day": utc_day("lower_bound"), "last_day": utc_day("requested_at")})
-    inside = (F.col("day") > F.col("first_day")) & (F.col("day") < F.col("last_day"))
-    periods = (
-        asked.select(*question)
-        .distinct()
-        .withColumn("month", F.explode(F.sequence(_month_number("first_day"), _month_number("last_day"))))
-        .join(daily_totals(prices).withColumn("month", _month_number("day")), ["symbol", "month"])
-        .where(inside)
-        .groupBy(*question, period_label(F.col("day")).alias("label"))
-        .agg(*[F.sum(name).alias(name) for name in _TOTALS])
+        named_ticks(prices.where(ts.between(shifted(first_day, -max(look_backs)), shifted(last_day, DAY))))
+        .groupBy("symbol", F.when(at_an_end, ts).otherwise(day).alias("ts"))
+        .agg(*tick_totals())
     )
-    return attach(asked, periods, question).select("request_id", "label", *_TOTALS)
-
 
-def _month_number(day: str) -> Column:
-    return F.year(day) * 12 + F.month(day)
 
+def _answers_from_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add up a look-back month by month: the rest of its first month, and the start of each later one.
 
-def _edge_days(requests: DataFrame, prices: DataFrame, on_first_day: Column, on_last_day: Column) -> DataFrame:
-    """Totals from midnight up to each request, and from its lower bound up to the next midnight.
-
-    The second kind is the first with time running backwards, so one running sum gives both. Nothing is
-    subtracted, which keeps a NaN or a spike outside the look-back from reaching the answer.
+    Both are running sums. Nothing is subtracted, which keeps a NaN or a spike outside the look-back from
+    reaching the answer.
     """
-
-    def edge(direction: int, time: str) -> Column:
-        return F.struct(F.lit(direction).alias("direction"), F.col(time).alias("ts"))
-
-    ticks = (
-        named_ticks(prices.where(on_first_day | on_last_day))
-        .withColumn("direction", F.explode(F.array(F.when(on_last_day, 1), F.when(on_first_day, -1))))
-        .where(F.col("direction").isNotNull())
-        .withColumn("day", utc_day("ts"))
+    totals = materialize(_totals_in_reach(requests, prices)).withColumn("month", utc_month("ts"))
+    first_month, is_first = utc_month("lower_bound"), F.col("months_on") == 0
+    later_months = F.months_between(utc_month("requested_at"), first_month).cast("int")
+    months = requests.withColumn("months_on", F.explode(F.sequence(F.lit(0), later_months))).select(
+        "request_id",
+        "symbol",
+        "timeframe",
+        "months_on",
+        F.add_months(first_month, "months_on").alias("month"),
+        F.when(is_first, F.unix_micros("lower_bound") - 1).otherwise(F.unix_micros("requested_at")).alias("edge"),
     )
-    edges = F.inline(F.array(edge(1, "requested_at"), edge(-1, "lower_bound")))
-    probes = requests.select("request_id", "symbol", "timeframe", edges).withColumn("day", utc_day("ts"))
-    position = F.unix_micros("ts") * F.col("direction")
-    sums = as_of(
-        probes,
-        position,
-        ticks,
-        position,
-        ["symbol", "day", "direction"],
-        _hour_of_micros,
-        ticks=total(F.lit(1)),
-        price_count=total(F.col("price").isNotNull().cast("long")),
-        price_sum=total(F.col("price")),
+    sides = {"head": Span.THROUGH, "tail": Span.AFTER}
+    sums = {f"{side}_{name}": total(F.col(name), span) for side, span in sides.items() for name in TOTALS}
+    inside = {name: F.when(is_first, F.col(f"tail_{name}")).otherwise(F.col(f"head_{name}")) for name in TOTALS}
+    return (
+        as_of(months, F.col("edge"), totals, F.unix_micros("ts"), ["month", "symbol"], **sums)
+        .withColumns({"label": period_label(F.col("month")), **inside})
+        .where(F.col("ticks") > 0)
+        .repartition("request_id")
+        .groupBy("request_id", "label")
+        .agg(*[F.sum(name).alias(name) for name in TOTALS])
+        .withColumn("position", F.row_number().over(Window.partitionBy("request_id").orderBy("label")))
+        .select("request_id", "position", "label", mean_price().alias("price"))
     )
-    return sums.where(F.col("ticks") > 0).select("request_id", period_label(F.col("day")).alias("label"), *_TOTALS)
-
-
-def _hour_of_micros(micros: Column) -> Column:
-    return F.floor(micros / (HOUR * MICROS))
 
 
 def known_prices(requests: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -191,7 +150,7 @@ def known_prices(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     found = as_of(
         requests.select("request_id", "requested_at", "symbol"),
         F.col("requested_at"),
-        quotes,
+        materialize(quotes),
         F.col("received_at"),
         ["symbol"],
         quote=greatest(F.struct("ts", "message_id", "price")),
@@ -213,8 +172,7 @@ def next_quotes(requests: DataFrame, quotes: DataFrame, wait_seconds: int) -> Da
         quotes,
         -F.unix_micros("received_at"),
         ["symbol"],
-        _hour_of_micros,
-        quote=least(F.struct("received_at", "message_id", "price")),
+        quote=least(F.struct(*ARRIVAL_ORDER, "price")),
     )
     return found.where(F.col("quote.received_at") <= shifted("requested_at", wait_seconds)).select(
         *requests.columns,
@@ -228,30 +186,15 @@ def next_messages(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For each live request, the next messages that the topic received, whatever they hold.
 
     Messages are numbered in order of arrival and each request learns how many came before it, so its
-    answer is an equi-join on the next few numbers. Of a backlog that arrived at one instant only the
-    first few can be part of any answer, and the others are dropped before the shuffle.
+    answer is an equi-join on the next few numbers.
     """
-    live = requests.withColumn("wanted", per_timeframe(LIVE_MESSAGES)).where(F.col("wanted").isNotNull())
-    live = live.select("request_id", F.col("requested_at").alias("at"), "wanted")
-    arrivals = messages.withColumnRenamed("received_at", "at")
-    instants = (
-        arrivals.select("at", F.lit(1).alias("arrived"))
-        .union(live.select("at", F.lit(0)))
-        .groupBy("at")
-        .agg(F.sum("arrived").alias("arrived"))
-    )
-    counts = materialize(running(instants, [], ["at"], hour_of("at"), so_far=total(F.col("arrived"))))
-    numbered = (
-        decode_quotes(arrivals, PRICE_FIELDS)
-        .withColumn("place", F.row_number().over(Window.partitionBy("at").orderBy("message_id")))
-        .where(F.col("place") <= max(LIVE_MESSAGES.values()))
-        .join(counts, "at")
-        .select((F.col("so_far") - F.col("arrived") + F.col("place")).alias("number"), "message_id", *PRICE_FIELDS)
-    )
+    live = requests.select("request_id", "requested_at", per_timeframe(LIVE_MESSAGES).alias("wanted")).dropna()
+    quotes = materialize(decode_quotes(messages, PRICE_FIELDS).select(*ARRIVAL_ORDER, *PRICE_FIELDS))
+    numbered = running(quotes, [], ARRIVAL_ORDER, number=total(F.lit(1))).drop("received_at")
     slots = (
-        attach(live, counts, ["at"])
+        as_of(live, F.col("requested_at"), quotes.select(*ARRIVAL_ORDER), F.col("received_at"), seen=total(F.lit(1)))
         .withColumn("position", F.explode(F.sequence(F.lit(1), "wanted")))
-        .select("request_id", "position", (F.col("so_far") + F.col("position")).alias("number"))
+        .select("request_id", "position", (F.zeroifnull("seen") + F.col("position")).alias("number"))
     )
     return attach(slots, numbered, ["number"]).drop("number")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import date_label, utc_day, window_index
+from quotemill.functions.time import date_label, utc_month, window_index
 from quotemill.operators.prices import good_ticks, named_ticks
 from quotemill.timeframes import FIXED
 
@@ -22,7 +22,7 @@ def monthly_price_bands(ticks: DataFrame) -> DataFrame:
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return (
         good_ticks(ticks)
-        .groupBy("symbol", F.trunc(utc_day("ts"), "month").alias("month"))
+        .groupBy("symbol", utc_month("ts").alias("month"))
         .agg(
             F.count("*").alias("ticks"),
             F.percentile_approx("price", list(shares.values()), PRICE_ACCURACY).alias("quantiles"),
@@ -45,7 +45,7 @@ def estimated_bar_counts(ticks: DataFrame) -> DataFrame:
     counted |= {t.name: F.xxhash64("symbol", window_index("ts", t.seconds)) for t in FIXED}
     months = (
         named_ticks(ticks)
-        .select(F.trunc(utc_day("ts"), "month").alias("month"), *[item.alias(name) for name, item in counted.items()])
+        .select(utc_month("ts").alias("month"), *[item.alias(name) for name, item in counted.items()])
         .groupBy("month")
         .agg(F.count("*").alias("ticks"), *[F.hll_sketch_agg(name, COUNT_BITS).alias(name) for name in counted])
     )

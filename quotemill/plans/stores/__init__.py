@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import bars, prices
-from quotemill.operators.bars import BAR_KEY, bar_gaps, logged_bars
+from quotemill.operators.bars import BAR_KEY, bar_gaps
 from quotemill.operators.sketches import estimated_bar_counts
 from quotemill.plans.defaults import REPORT_TIME
 from quotemill.sources.datasets import BAR_LOG, PRICE_TICKS, QUOTE_MESSAGES
@@ -33,7 +33,7 @@ def compact_bar_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the logged bars, as ranges to backfill."""
-    return bar_gaps(logged_bars(BAR_LOG.load(spark, data_dir)))
+    return bar_gaps(BAR_LOG.load(spark, data_dir))
 
 
 def upsert_topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Alerts for price jumps between one quote and the next.
 
 A per-key state function would walk through all of a symbol's quotes in one task. Here each micro-batch is
-judged with running aggregates, and the state is a table with each symbol's last accepted quote.
+judged with a running aggregate, and the state is a table with each symbol's last accepted quote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.operators.messages import good_quotes
-from quotemill.operators.ordering import Span, day_of, greatest, least, running
-from quotemill.sources.scratch import materialize
+from quotemill.operators.messages import ARRIVAL_ORDER, good_quotes
+from quotemill.operators.ordering import Span, least, running
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.runner import StreamJob
@@ -21,34 +20,31 @@ _ALERTS = "message_id bigint, symbol string, ts timestamp, previous_price double
 _REMEMBERED = "symbol string, ts timestamp, price double"
 
 
-def accepted_quotes(remembered: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The quotes that are newer than every earlier arrival of their symbol.
+def _standing() -> Column:
+    """Least for the last accepted quote: that of the newest time, and of those the first to arrive."""
+    return F.struct((-F.unix_micros("ts")).alias("age"), *ARRIVAL_ORDER, "ts", "price")
 
-    Those are the first arrivals of a time that came in before anything stamped later. `remembered` quotes
-    have no arrival, which sorts first, so they are among the result.
-    """
-    firsts = (
-        quotes.unionByName(remembered, allowMissingColumns=True)
-        .groupBy("symbol", "ts")
-        .agg(F.min(F.struct("received_at", "message_id", "price")).alias("first"))
-    )
-    return (
-        running(firsts, ["symbol"], ["ts"], day_of("ts"), overtaker=least(F.col("first"), Span.AFTER))
-        .where(F.col("overtaker").isNull() | (F.col("first") < F.col("overtaker")))
-        .select("first.message_id", "symbol", "ts", "first.price")
-    )
 
+def jumps(quotes: DataFrame, change: float) -> DataFrame:
+    """The accepted quotes whose price differs from that of the one before by more than the share `change`.
 
-def jumps(accepted: DataFrame, change: float) -> DataFrame:
-    """The accepted quotes whose price differs from that of the one before by more than the share `change`."""
+    A quote is accepted if it is newer than every earlier arrival of its symbol.
+    """
     return (
-        running(accepted, ["symbol"], ["ts"], day_of("ts"), previous=greatest(F.struct("ts", "price"), Span.BEFORE))
+        running(quotes, ["symbol"], ARRIVAL_ORDER, previous=least(_standing(), Span.BEFORE))
+        .where(F.col("ts") > F.col("previous.ts"))
         .select("message_id", "symbol", "ts", F.col("previous.price").alias("previous_price"), "price")
         .withColumn("ratio", F.col("price") / F.col("previous_price"))
         .where(~F.col("ratio").between(1 - change, 1 + change))
     )
 
 
+def newly_accepted(quotes: DataFrame) -> DataFrame:
+    """Each symbol's last accepted quote, unless that is one without an arrival."""
+    standing = quotes.groupBy("symbol").agg(F.min(_standing()).alias("last"))
+    return standing.where(F.col("last.message_id").isNotNull()).select("symbol", "last.ts", "last.price")
+
+
 def raise_alerts(
     spark: SparkSession, topic: str, table: str, checkpoint: str, change: float = 0.05, live: bool = False
 ) -> DataFrame:
@@ -57,12 +53,12 @@ def raise_alerts(
         alerts = Table(spark, table).create(StructType.fromDDL(_ALERTS))
         memory = Table(spark, f"{job.checkpoint}/last_quotes", ["symbol"]).create(StructType.fromDDL(_REMEMBERED))
 
-        def check(quotes: DataFrame, batch: Batch) -> None:
+        def check(arrivals: DataFrame, batch: Batch) -> None:
+            # Remembered quotes have no arrival, which sorts first.
+            quotes = arrivals.unionByName(memory.read(), allowMissingColumns=True)
+            alerts.add(jumps(quotes, change), batch)
             # The memory moves last, so a micro-batch that was cut short is replayed against the same one.
-            accepted = materialize(accepted_quotes(memory.read(), quotes))
-            alerts.add(jumps(accepted, change), batch)
-            fresh = accepted.where(F.col("message_id").isNotNull()).groupBy("symbol")
-            memory.add(fresh.agg(F.max("ts").alias("ts"), F.max_by("price", "ts").alias("price")), batch)
+            memory.add(newly_accepted(quotes), batch)
 
         job.process("alerts", good_quotes(open_topic(topic).stream(spark)), check)
     return alerts.read()

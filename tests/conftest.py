@@ -3,19 +3,24 @@ from pathlib import Path
 
 import pytest
 
+from quotemill.operators.slicing import LEAST_SLICE_ROWS
 from quotemill.session import build_session
 from tests import odd_data
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes and an odd offset, since no result may depend on the zone."""
+    """A session in a zone with clock changes and an odd offset, since no result may depend on the zone.
+
+    It slices busy keys however few rows they have, as it would on large data.
+    """
     settings = {
         "spark.master": "local[*]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        LEAST_SLICE_ROWS: "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
