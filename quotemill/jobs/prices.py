@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.time import instant, shifted, window_start
 from quotemill.operators.messages import good_quotes
-from quotemill.operators.prices import daily_totals, is_good, mean_price, missing_quotes, one_tick_per_instant
+from quotemill.operators.ordering import running, total
+from quotemill.operators.prices import (
+    PRICE_PARTITION,
+    TOTALS,
+    daily_totals,
+    is_good,
+    mean_price,
+    missing_quotes,
+    one_tick_per_instant,
+    with_partition,
+)
 from quotemill.sources.datasets import PRICE_TICKS
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import Table
@@ -17,6 +27,11 @@ from quotemill.sources.topics import open_topic
 from quotemill.timeframes import CALENDAR, DAY
 
 
+def _write_prices(prices: DataFrame, path: str) -> DataFrame:
+    table = Table(prices.sparkSession, path)
+    return table.replace(with_partition(prices), partition_by=[PRICE_PARTITION]).drop(PRICE_PARTITION)
+
+
 def merge_topic(spark: SparkSession, ticks: str, topic: str, merged: str) -> DataFrame:
     """Write all stored ticks, plus each good quote of the topic that they lack. Returns those quotes.
 
@@ -26,9 +41,9 @@ def merge_topic(spark: SparkSession, ticks: str, topic: str, merged: str) -> Dat
     quotes = materialize(good_quotes(open_topic(topic).read(spark)).drop("received_at"))
     inserted = materialize(missing_quotes(stored, quotes))
     last_id = F.coalesce(stored.agg(F.max("tick_id")).scalar(), F.lit(0))
-    offset = F.col("first_message_id") - inserted.agg(F.min("first_message_id")).scalar()
-    new_ticks = inserted.withColumn("tick_id", last_id + 1 + offset).select(*stored.columns)
-    Table(spark, merged).replace(stored.union(new_ticks))
+    numbered = running(inserted, [], ["first_message_id"], number=total(F.lit(1)))
+    new_ticks = numbered.withColumn("tick_id", last_id + F.col("number")).select(*stored.columns)
+    _write_prices(stored.union(new_ticks), merged)
     return inserted
 
 
@@ -36,7 +51,7 @@ def dedupe(spark: SparkSession, ticks: str, cleaned: str, quarantine: str) -> Da
     """Write one good tick per symbol and instant, and set the ticks that are not good aside."""
     stored = PRICE_TICKS.read(spark, ticks)
     Table(spark, quarantine).replace(stored.where(~is_good()))
-    return Table(spark, cleaned).replace(one_tick_per_instant(stored))
+    return _write_prices(one_tick_per_instant(stored), cleaned)
 
 
 def expire(spark: SparkSession, ticks: str, archive: str, retained: str, now: datetime | None = None) -> DataFrame:
@@ -52,10 +67,10 @@ def expire(spark: SparkSession, ticks: str, archive: str, retained: str, now: da
     origin = F.lit(f"{source.location.path}@{source.version.number}")
     days = Table(spark, archive, ["symbol", "day", "origin"])
     days.add(daily_totals(stored.where(F.col("ts") < cut)).withColumn("origin", origin))
-    Table(spark, retained).replace(stored.where(F.col("ts").isNull() | (F.col("ts") >= cut)))
+    _write_prices(stored.where(F.col("ts").isNull() | (F.col("ts") >= cut)), retained)
     return (
         days.read()
         .groupBy("symbol", "day")
-        .agg(*[F.sum(name).alias(name) for name in ("ticks", "price_count", "price_sum")])
+        .agg(*[F.sum(name).alias(name) for name in TOTALS])
         .select("symbol", "day", "ticks", "price_count", mean_price().alias("avg_price"))
     )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import window_start
@@ -25,6 +24,7 @@ SLACK = 1e-9
 # The most prices of one group that are ever gathered in a task.
 IN_TASK_PRICES = 100_000
 
+_BUNDLE_PRICES = 10_000
 _GROUP = ("symbol", "window_start")
 _RESULT = "symbol string, window_start timestamp, clipped_avg double, kept bigint, removed bigint, rounds int"
 
@@ -37,47 +37,49 @@ def clipped_weeks(ticks: DataFrame, in_task_prices: int = IN_TASK_PRICES) -> Dat
     passes inside a task. Larger weeks are never gathered: each of their passes is a Spark aggregation.
     """
     prices = good_ticks(ticks).select("symbol", window_start("ts", WEEK).alias("window_start"), "price")
-    sizes = prices.groupBy(*_GROUP).agg(F.count("*").alias("size"))
+    sizes = materialize(prices.groupBy(*_GROUP).agg(F.count("*").alias("size")))
+    count, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    bundles = 1 + count // _BUNDLE_PRICES
+    if largest <= in_task_prices:
+        return _clip_in_tasks(prices, bundles)
     large = materialize(sizes.where(F.col("size") > in_task_prices))
-    if large.isEmpty():
-        return _clip_in_tasks(prices)
     small = attach(prices, large, _GROUP, "left_anti")
-    return _clip_in_tasks(small).union(_clip_across_tasks(materialize(attach(prices, large, _GROUP))))
-
-
-def _clip_in_tasks(prices: DataFrame) -> DataFrame:
-    # Gathering combines nothing before a shuffle, so the narrow rows are shuffled and gathered after it.
-    gathered = prices.repartition(*_GROUP).groupBy(*_GROUP).agg(F.collect_list("price").alias("prices"))
-    return gathered.mapInArrow(_clip_batches, _RESULT)
-
-
-def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clip all groups of a batch side by side; a group drops out once a pass removes nothing from it."""
-    for batch in batches:
-        count = batch.num_rows
-        sizes = batch["prices"].value_lengths().to_numpy().astype(np.int64)
-        price, group = batch["prices"].flatten().to_numpy(), np.repeat(np.arange(count), sizes)
-        average, kept, passes = np.zeros(count), sizes.copy(), np.zeros(count, np.int32)
-        while len(price):
-            mean = np.bincount(group, price, count) / kept
-            distance = np.abs(price - mean[group])
-            reach = DEVIATIONS * np.sqrt(np.bincount(group, distance**2, count) / kept) + SLACK * mean
-            outlier = distance > reach[group]
-            losses = np.bincount(group[outlier], minlength=count)
-            average = np.where(mean > 0, mean, average)
-            kept -= losses
-            passes += losses > 0
-            goes_on = ~outlier & (losses > 0)[group]
-            price, group = price[goes_on], group[goes_on]
-        results = {"clipped_avg": average, "kept": kept, "removed": sizes - kept, "rounds": passes}
-        yield pa.record_batch({**{name: batch[name] for name in _GROUP}, **results})
+    return _clip_in_tasks(small, bundles).union(_clip_across_tasks(materialize(attach(prices, large, _GROUP))))
+
+
+def _clip_in_tasks(prices: DataFrame, bundles: int) -> DataFrame:
+    """Most groups are tiny, so they are hashed into bundles that are worth a call to Python."""
+    bundled = prices.withColumn("bundle", F.pmod(F.xxhash64(*_GROUP), F.lit(bundles)))
+    return bundled.groupBy("bundle").applyInArrow(_clip_bundle, _RESULT)
+
+
+def _clip_bundle(prices: pa.Table) -> pa.Table:
+    """Clip all groups of a bundle side by side; a group drops out once a pass removes nothing from it."""
+    groups = prices.group_by(_GROUP, use_threads=False).aggregate([("price", "list")])
+    lists, count = groups["price_list"].combine_chunks(), groups.num_rows
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    price, group = lists.flatten().to_numpy(), np.repeat(np.arange(count), sizes)
+    average, kept, passes = np.zeros(count), sizes.copy(), np.zeros(count, np.int32)
+    while len(price):
+        mean = np.bincount(group, price, count) / kept
+        distance = np.abs(price - mean[group])
+        reach = DEVIATIONS * np.sqrt(np.bincount(group, distance**2, count) / kept) + SLACK * mean
+        outlier = distance > reach[group]
+        losses = np.bincount(group[outlier], minlength=count)
+        average = np.where(mean > 0, mean, average)
+        kept -= losses
+        passes += losses > 0
+        goes_on = ~outlier & (losses > 0)[group]
+        price, group = price[goes_on], group[goes_on]
+    keys = {"symbol": groups["symbol"], "window_start": groups["window_start"].cast(pa.timestamp("us", "UTC"))}
+    return pa.table({**keys, "clipped_avg": average, "kept": kept, "removed": sizes - kept, "rounds": passes})
 
 
 def _clip_across_tasks(prices: DataFrame) -> DataFrame:
     """Clip by repeated aggregation. What survives is a range of prices, so a group's state is one row."""
     reach = DEVIATIONS * F.col("deviation") + SLACK * F.col("clipped_avg")
 
-    def within_reach(price: str):
+    def within_reach(price: str) -> Column:
         return ~(F.abs(F.col(price) - F.col("clipped_avg")) > reach)
 
     settled = within_reach("low") & within_reach("high")

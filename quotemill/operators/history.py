@@ -7,6 +7,7 @@ A look-back ends at `now` and includes both ends.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
 from quotemill.functions.time import date_label, is_one_of, per_timeframe, shifted, utc_day, utc_month, utc_text
-from quotemill.operators.prices import mean_price, named_ticks
+from quotemill.operators.prices import is_asset, mean_price, named_ticks, prices_between
 from quotemill.timeframes import CALENDAR, FIXED, HISTORY_LENGTH, CalendarTimeframe, FixedTimeframe
 
 POINT_COLUMNS = ("symbol", "timeframe", "position", "label", "price")
@@ -26,18 +27,26 @@ def period_label(day: Column) -> Column:
     return date_label(day, per_timeframe({t.name: len(t.label_format) for t in CALENDAR}))
 
 
-def _within(time: str, timeframe: FixedTimeframe | CalendarTimeframe, now: Column) -> Column:
-    return F.col(time).between(shifted(now, -timeframe.look_back), now)
+def _prices_in_reach(prices: DataFrame, timeframe: CalendarTimeframe, now: Column) -> DataFrame:
+    return named_ticks(prices_between(prices, shifted(now, -timeframe.look_back), now))
 
 
-def _is_recent_bar(timeframe: FixedTimeframe, now: Column) -> Column:
-    return (F.col("timeframe") == timeframe.name) & _within("window_start", timeframe, now)
+def bars_in_reach(
+    bars: DataFrame, first: Column, last: Column, timeframes: Sequence[FixedTimeframe] = FIXED
+) -> DataFrame:
+    """The bars that a history can show at any moment from `first` through `last`."""
+    in_reach = [
+        (F.col("timeframe") == t.name) & F.col("window_start").between(shifted(first, -t.look_back), last)
+        for t in timeframes
+    ]
+    return bars.where(F.col("symbol").isNotNull() & reduce(or_, in_reach))
 
 
 def symbol_bars(bars: DataFrame, symbol: str, timeframe: FixedTimeframe, now: Column) -> DataFrame:
     """One symbol's history of a fixed timeframe, as `date` and `price`."""
     return (
-        bars.where((F.col("symbol") == F.lower(F.lit(symbol))) & _is_recent_bar(timeframe, now))
+        bars_in_reach(bars, now, now, [timeframe])
+        .where(is_asset(symbol))
         .orderBy(F.desc("window_start"))
         .limit(HISTORY_LENGTH)
         .select(utc_text("window_start").alias("date"), F.col("avg_price").alias("price"))
@@ -47,7 +56,8 @@ def symbol_bars(bars: DataFrame, symbol: str, timeframe: FixedTimeframe, now: Co
 def symbol_periods(prices: DataFrame, symbol: str, timeframe: CalendarTimeframe, now: Column) -> DataFrame:
     """One symbol's history of a calendar timeframe, as `day` and `price`."""
     return (
-        prices.where(_within("ts", timeframe, now) & (F.lower("symbol") == F.lower(F.lit(symbol))))
+        _prices_in_reach(prices, timeframe, now)
+        .where(is_asset(symbol))
         .groupBy(F.trunc(utc_day("ts"), timeframe.unit).alias("period"))
         .agg(F.avg("price").alias("price"))
         .orderBy("period")
@@ -57,10 +67,9 @@ def symbol_periods(prices: DataFrame, symbol: str, timeframe: CalendarTimeframe,
 
 def bar_histories(bars: DataFrame, now: Column) -> DataFrame:
     """The points of every symbol's histories of the fixed timeframes."""
-    is_recent = reduce(or_, [_is_recent_bar(timeframe, now) for timeframe in FIXED])
     newest_first = Window.partitionBy("timeframe", "symbol").orderBy(F.desc("window_start"))
     return (
-        bars.where(F.col("symbol").isNotNull() & is_recent)
+        bars_in_reach(bars, now, now)
         .withColumn("position", F.row_number().over(newest_first))
         .where(F.col("position") <= HISTORY_LENGTH)
         .withColumns({"label": utc_text("window_start"), "price": F.col("avg_price")})
@@ -71,9 +80,9 @@ def bar_histories(bars: DataFrame, now: Column) -> DataFrame:
 def calendar_histories(prices: DataFrame, now: Column) -> DataFrame:
     """The points of every symbol's month and year histories, from one scan of the longest look-back."""
     longest = max(CALENDAR, key=lambda timeframe: timeframe.look_back)
-    counted_in = [_within("ts", t, now).alias(f"in_{t.name}") for t in CALENDAR]
+    counted_in = [(F.col("ts") >= shifted(now, -t.look_back)).alias(f"in_{t.name}") for t in CALENDAR]
     months = (
-        named_ticks(prices.where(_within("ts", longest, now)))
+        _prices_in_reach(prices, longest, now)
         .groupBy("symbol", utc_month("ts").alias("month"), *counted_in)
         .agg(F.sum("price").alias("price_sum"), F.count("price").alias("price_count"))
     )

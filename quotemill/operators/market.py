@@ -10,7 +10,7 @@ from quotemill.functions.time import shifted, time_order, utc_day
 from quotemill.operators.closes import day_before
 from quotemill.operators.joins import attach
 from quotemill.operators.ordering import Span, as_of, greatest, running, time_span, total
-from quotemill.operators.prices import TICK_ORDER, good_ticks
+from quotemill.operators.prices import TICK_ORDER, good_ticks, is_asset
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import DAY, HOUR, WEEK
 
@@ -74,15 +74,11 @@ def top_movers(returns: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _is_asset(name: str) -> Column:
-    return F.col("symbol") == F.lower(F.lit(name))
-
-
 def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
     """The least-squares fit of each symbol's daily returns to those of `leader` on the same days."""
     returns = materialize(returns.select("symbol", "day", "log_return"))
     # The leader has one return per calendar day, which bounds the broadcast.
-    leading = F.broadcast(returns.where(_is_asset(leader)).select("day", F.col("log_return").alias("leading")))
+    leading = F.broadcast(returns.where(is_asset(leader)).select("day", F.col("log_return").alias("leading")))
 
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
@@ -90,7 +86,7 @@ def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
     spread, covariance = F.var_pop("leading"), F.covar_pop("log_return", "leading")
     beta = F.try_divide(covariance, spread)
     return (
-        attach(returns.where(~_is_asset(leader)), leading, ["day"])
+        attach(returns.where(~is_asset(leader)), leading, ["day"])
         .groupBy("symbol")
         .agg(
             F.count("*").cast("int").alias("days"),
@@ -106,7 +102,7 @@ def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
 
 def rates_in(ticks: DataFrame, base: str, fresh_seconds: int = HOUR) -> DataFrame:
     """Every other good tick's price in units of `base`, whose last tick may be `fresh_seconds` old."""
-    good = good_ticks(ticks).withColumn("is_other", ~_is_asset(base))
+    good = good_ticks(ticks).withColumn("is_other", ~is_asset(base))
     latest = greatest(F.when(~F.col("is_other"), F.struct(*TICK_ORDER, "price")))
     found = running(good, [], ["ts", "is_other", "tick_id"], base=latest).where("is_other")
     is_fresh = F.col("base.ts") >= shifted("ts", -fresh_seconds)

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_positive
-from quotemill.functions.time import utc_day
+from quotemill.functions.time import utc_day, utc_month
 from quotemill.operators.ordering import time_span
 
 # Ticks of one instant follow each other in the order in which they were stored.
 TICK_ORDER = ("ts", "tick_id")
+# Raw price tables are partitioned by this column, the UTC month of `ts`.
+PRICE_PARTITION = "ts_month"
 TOTALS = ("ticks", "price_count", "price_sum")
 
 
@@ -20,6 +22,11 @@ def is_good() -> Column:
     return present & is_positive("price")
 
 
+def is_asset(name: str) -> Column:
+    """Whether the lower-cased `symbol` is that of the asset with this name, in whatever case it is typed."""
+    return F.col("symbol") == F.lower(F.lit(name))
+
+
 def lower_symbols(rows: DataFrame) -> DataFrame:
     """Assets are told apart by their lower-cased name."""
     return rows.withColumn("symbol", F.lower("symbol"))
@@ -35,6 +42,18 @@ def good_ticks(ticks: DataFrame) -> DataFrame:
     return lower_symbols(ticks.where(is_good()))
 
 
+def with_partition(prices: DataFrame) -> DataFrame:
+    """Prices ready to be written to a raw price table."""
+    return prices.withColumn(PRICE_PARTITION, utc_month("ts"))
+
+
+def prices_between(prices: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The prices from `first` through `last`. Of a partitioned table, other months are not even opened."""
+    if PRICE_PARTITION in prices.columns:
+        prices = prices.where(F.col(PRICE_PARTITION).between(utc_month(first), utc_month(last)))
+    return prices.where(F.col("ts").between(first, last))
+
+
 def one_tick_per_instant(ticks: DataFrame) -> DataFrame:
     """Keep the last stored good tick of each symbol and time, noting its copies and whether they disagree."""
     return (
@@ -56,7 +75,7 @@ def missing_quotes(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     merges copies before the shuffle. `quotes` is read twice.
     """
     identity = ["symbol", "ts", "price"]
-    stored = good_ticks(ticks).where(F.col("ts").between(*time_span(quotes, "ts"))).select(*identity)
+    stored = good_ticks(prices_between(ticks, *time_span(quotes, "ts"))).select(*identity)
     return (
         quotes.select(*identity, "message_id")
         .unionByName(stored, allowMissingColumns=True)

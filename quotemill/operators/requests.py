@@ -6,6 +6,9 @@ quotes of its asset: the work per request is bounded by the length of its answer
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +23,11 @@ from quotemill.functions.time import (
     window_seconds,
     window_start,
 )
-from quotemill.operators.history import period_label
+from quotemill.operators.history import bars_in_reach, period_label
 from quotemill.operators.joins import attach
 from quotemill.operators.messages import ARRIVAL_ORDER, PRICE_FIELDS, decode_quotes
 from quotemill.operators.ordering import Span, as_of, greatest, least, running, time_span, total
-from quotemill.operators.prices import TOTALS, mean_price, named_ticks, tick_totals
+from quotemill.operators.prices import TOTALS, mean_price, named_ticks, prices_between, tick_totals
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import (
     CALENDAR,
@@ -71,8 +74,10 @@ def accepted(requests: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, bars: DataFrame, prices: DataFrame) -> DataFrame:
     """The history that answers each validated request: `request_id`, `position`, `label`, `price`."""
-    from_bars = _answers_from_bars(requests.where(is_one_of(FIXED)), bars)
-    return from_bars.unionByName(_answers_from_prices(requests.where(is_one_of(CALENDAR)), prices))
+    span = time_span(requests, "requested_at")
+    from_bars = _answers_from_bars(requests.where(is_one_of(FIXED)), bars_in_reach(bars, *span))
+    from_prices = _answers_from_prices(requests.where(is_one_of(CALENDAR)), _totals_in_reach(prices, *span))
+    return from_bars.unionByName(from_prices)
 
 
 def _answers_from_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -82,8 +87,7 @@ def _answers_from_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
         return window_index(time, window_seconds() * _WINDOWS_PER_BLOCK)
 
     packs = (
-        bars.where(F.col("symbol").isNotNull())
-        .withColumn("block", F.explode(F.array(block_of("window_start"), block_of("window_start") + 1)))
+        bars.withColumn("block", F.explode(F.array(block_of("window_start"), block_of("window_start") + 1)))
         .groupBy("timeframe", "symbol", "block")
         .agg(F.sort_array(F.collect_list(F.struct("window_start", "avg_price")), asc=False).alias("bars"))
     )
@@ -100,26 +104,29 @@ def _answers_from_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _totals_in_reach(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Totals of the prices that any request looks back on: per instant where a look-back may end, else per day."""
-    first_day, last_day = (window_start(end, DAY) for end in time_span(requests, "requested_at"))
+def _totals_in_reach(prices: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Totals of the prices that requests from `first` through `last` can look back on.
+
+    Days on which no look-back starts or ends count whole or not at all, so they shrink to one row per symbol.
+    """
+    first_day, last_day = window_start(first, DAY), window_start(last, DAY)
     look_backs = [0, *(timeframe.look_back for timeframe in CALENDAR)]
-    ts, day = F.col("ts"), window_start("ts", DAY)
-    at_an_end = F.greatest(*[shifted(day, seconds).between(first_day, last_day) for seconds in look_backs])
+    day = window_start("ts", DAY)
+    at_an_end = reduce(or_, [shifted(day, seconds).between(first_day, last_day) for seconds in look_backs])
     return (
-        named_ticks(prices.where(ts.between(shifted(first_day, -max(look_backs)), shifted(last_day, DAY))))
-        .groupBy("symbol", F.when(at_an_end, ts).otherwise(day).alias("ts"))
+        named_ticks(prices_between(prices, shifted(first_day, -max(look_backs)), shifted(last_day, DAY)))
+        .groupBy("symbol", F.when(at_an_end, F.col("ts")).otherwise(day).alias("ts"))
         .agg(*tick_totals())
     )
 
 
-def _answers_from_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
+def _answers_from_prices(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """Add up a look-back month by month: the rest of its first month, and the start of each later one.
 
     Both are running sums. Nothing is subtracted, which keeps a NaN or a spike outside the look-back from
     reaching the answer.
     """
-    totals = materialize(_totals_in_reach(requests, prices)).withColumn("month", utc_month("ts"))
+    totals = materialize(totals).withColumn("month", utc_month("ts"))
     first_month, is_first = utc_month("lower_bound"), F.col("months_on") == 0
     later_months = F.months_between(utc_month("requested_at"), first_month).cast("int")
     months = requests.withColumn("months_on", F.explode(F.sequence(F.lit(0), later_months))).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quotemill.functions.binding import let
+from quotemill.session import SHUFFLE_PARTITIONS
 
 # The session setting for the number of rows below which a slice is not worth a task, and its default.
 LEAST_SLICE_ROWS = "spark.quotemill.leastSliceRows"
@@ -36,7 +37,7 @@ def _sample(places: DataFrame) -> list[Row]:
     """A sorted random sample, whose size is bounded by the number of shuffle partitions."""
     settings = places.sparkSession.conf
     share = min(1.0, _SAMPLES_PER_SLICE / int(settings.get(LEAST_SLICE_ROWS, _DEFAULT_LEAST_ROWS)))
-    slots = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slots = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS))
     draw = F.xxhash64(*places.columns)
     winners = places.sample(share, seed=0).dropna().groupBy(F.pmod(draw, F.lit(slots))).agg(F.min_by(F.struct("*"), draw))
     return sorted(place for _, place in winners.collect())

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 RECOMMENDED_SETTINGS = {

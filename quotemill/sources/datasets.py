@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.prices import PRICE_PARTITION
 from quotemill.sources.files import Location
 from quotemill.sources.tables import Table
 
@@ -18,11 +19,13 @@ class Dataset:
     """A Parquet input. It is always read by this schema, so no job infers one from the files.
 
     Rows that are costly to parse name a column to `spread_by`, which deals one modest file out to all cores.
+    Where the files are partitioned by the column `partition`, it is read too, for filters to prune by.
     """
 
     name: str
     columns: dict[str, str]
     spread_by: str | None = None
+    partition: str | None = None
 
     @property
     def schema(self) -> str:
@@ -36,9 +39,9 @@ class Dataset:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a Parquet file, a folder of them, or a table that another job wrote."""
         table = Table(spark, path)
-        if table.exists():
-            return table.read().select(*self.columns)
-        return self._spread(spark.read.schema(self.schema).parquet(path), table.location)
+        rows = table.read() if table.exists() else spark.read.schema(self.schema).parquet(path)
+        partition = [name for name in rows.columns if name == self.partition]
+        return self._spread(rows.select(*self.columns, *partition), table.location)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read it from a folder that holds all datasets."""
@@ -88,4 +91,6 @@ HISTORY_REQUESTS = Dataset(
 DATASETS = (PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST, BAR_LOG, HISTORY_REQUESTS)
 
 # What the tick store has in common with the raw price table that the consumer fills.
-PRICES = Dataset(PRICE_TICKS.name, {"symbol": "string", "ts": "timestamp", "price": "double"})
+PRICES = Dataset(
+    PRICE_TICKS.name, {"symbol": "string", "ts": "timestamp", "price": "double"}, partition=PRICE_PARTITION
+)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.time import window_seconds
 from quotemill.operators.bars import BAR_KEY
+from quotemill.operators.prices import PRICE_PARTITION
 from quotemill.sources.datasets import PRICES, Dataset
 from quotemill.sources.files import Location
 from quotemill.sources.tables import Batch, Table, read_layers
@@ -23,6 +24,11 @@ def price_table_path(store: str) -> str:
     return f"{store.rstrip('/')}/{PRICE_TABLE}"
 
 
+def follow_prices(spark: SparkSession, store: str) -> DataFrame:
+    """The raw prices of a serving store as a stream."""
+    return spark.readStream.schema(f"{STORED_PRICES.schema}, {PRICE_PARTITION} date").parquet(price_table_path(store))
+
+
 class BarStore:
     """The bar tables of a serving store, each with one current bar per symbol and window.
 
@@ -87,5 +93,5 @@ class BarStore:
         target.write(bars.withColumn("seconds", window_seconds()), "seconds")
         written = target.names()
         parts = {t.name: part for t in FIXED if (part := f"seconds={t.seconds}") in written}
-        rows = read_layers(self.spark, [[f"{target.path}/{part}"] for part in parts.values()], bars.schema, key=())
+        rows = self.spark.read.schema(bars.schema).parquet(target.path).drop("seconds")
         return rows, {timeframe: f"../loads/{target.name}/{part}" for timeframe, part in parts.items()}

@@ -88,10 +88,10 @@ class Table:
             self.publish({}, schema)
         return self
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         if batch is None or not self.has(batch):
-            self.publish({self._write(rows): 0}, rows.schema, batch)
+            self.publish({self._write(rows, *partition_by): 0}, rows.schema, batch)
         return self.read()
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -122,9 +122,9 @@ class Table:
     def _version_file(self, version: Version) -> Location:
         return self._versions / f"{version.number:012d}.json"
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = self.location.new_child("rows")
-        folder.write(rows)
+        folder.write(rows, *partition_by)
         self._own[folder.name] = folder
         return folder.name
 
@@ -144,9 +144,9 @@ def read_layers(spark: SparkSession, layers: list[list[str]], schema: StructType
     """
     if not layers:
         return spark.createDataFrame([], schema).limit(0)
-    if len(layers) == 1 or not key:
-        return spark.read.schema(schema).parquet(*[path for layer in layers for path in layer])
-    oldest, *newer = [spark.read.schema(schema).parquet(*layer) for layer in layers]
+    oldest, *newer = [spark.read.schema(schema).parquet(*layer).select(*schema.names) for layer in layers]
+    if not newer or not key:
+        return reduce(DataFrame.union, newer, oldest)
     changes = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(newer)])
     kept = attach(oldest, changes.select(*key), key, "left_anti")
     if len(newer) > 1:

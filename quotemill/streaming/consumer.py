@@ -16,13 +16,18 @@ from quotemill.functions.time import instant
 from quotemill.operators.bars import live_bars
 from quotemill.operators.history import all_histories
 from quotemill.operators.messages import PRICE_FIELDS, decode_quotes
+from quotemill.operators.prices import PRICE_PARTITION, with_partition
+from quotemill.sources.datasets import PRICES
 from quotemill.sources.files import require_locations
-from quotemill.sources.store import STORED_PRICES, BarStore, price_table_path
+from quotemill.sources.store import STORED_PRICES, BarStore, follow_prices, price_table_path
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.collector import start_collector
-from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.runner import Pace, StreamJob
 from quotemill.timeframes import FIXED, PRICE_TABLE
 
+# Longer windows make fewer bars, and their seven queries run side by side, so each needs fewer partitions.
+_COARSE_SHARE = 0.25
+
 
 def start_prices(job: StreamJob, topic: str, prices: str, zone: str = "UTC") -> None:
     """Add the query that appends every quote with a time to a raw price table."""
@@ -33,17 +38,19 @@ def start_prices(job: StreamJob, topic: str, prices: str, zone: str = "UTC") ->
         .observe("intake", F.count_if(~is_undated).alias("stored"), F.count_if(is_undated).alias("not_stored"))
         .where(~is_undated)
     )
-    job.start(PRICE_TABLE, rows.writeStream.format("parquet").option("path", prices), observed=True)
+    writer = with_partition(rows).writeStream.partitionBy(PRICE_PARTITION).format("parquet").option("path", prices)
+    job.start(PRICE_TABLE, writer, observed=True)
 
 
 def start_consumer(job: StreamJob, topic: str, store: str, zone: str = "UTC") -> None:
     """Add the queries that fill a store's raw price table and its eight bar tables."""
     start_prices(job, topic, price_table_path(store), zone)
     job.catch_up()
-    prices = STORED_PRICES.stream(job.spark, price_table_path(store))
+    prices = follow_prices(job.spark, store)
     tables = BarStore(job.spark, store).tables
     for timeframe in FIXED:
-        job.write_table(timeframe.table, live_bars(prices, timeframe), tables[timeframe.name], timeframe.interval)
+        pace = Pace(timeframe.interval, share=1.0 if timeframe is FIXED[0] else _COARSE_SHARE)
+        job.write_table(timeframe.table, live_bars(prices, timeframe), tables[timeframe.name], pace)
 
 
 def store_prices(
@@ -86,4 +93,4 @@ def run_chain(
         start_collector(job, pages, watchlist, topic)
         job.catch_up()
         start_consumer(job, topic, store)
-    return all_histories(BarStore(spark, store).read(), STORED_PRICES.read(spark, price_table_path(store)), instant(now))
+    return all_histories(BarStore(spark, store).read(), PRICES.read(spark, price_table_path(store)), instant(now))

@@ -3,44 +3,61 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections import Counter
 from collections.abc import Callable
 from types import TracebackType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemill.session import PARQUET_SETTINGS, runs_on_one_machine, temporary_settings
+from quotemill.session import PARQUET_SETTINGS, SHUFFLE_PARTITIONS, runs_on_one_machine, temporary_settings
 from quotemill.sources.files import Location, require_locations
 from quotemill.sources.scratch import materialize, scratch_scope
 from quotemill.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
-# How often a live query looks for new input, unless it has a pace of its own.
-POLL_INTERVAL = "10 seconds"
-
 _WATCH_SECONDS = 0.02
 _REPORT_SECONDS = 60
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# On a cluster, state may outgrow the executors' heap.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk the default manager starts a shell for each rename, and every file has a checksum anyway.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+class Pace(NamedTuple):
+    """How often a live query looks for new input, and the share of the shuffle partitions that its state gets."""
+
+    every: str = "10 seconds"
+    share: float = 1.0
+
 
-def _stream_settings(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
-    """Defaults for what the session leaves open."""
+def _stream_settings(spark: SparkSession, checkpoint: Location, share: float) -> dict[str, str]:
+    """A query's number of partitions, and defaults for what the session leaves open."""
     defaults = dict(PARQUET_SETTINGS)
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS)
     if runs_on_one_machine(spark):
         # Every state partition writes files in every micro-batch, and adaptive execution cannot merge them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
     else:
-        # State may outgrow the executors' heap.
-        defaults["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        defaults |= LARGE_STATE_SETTINGS
     if checkpoint.is_on_local_disk():
-        # There, the default manager starts a shell for each file that it renames.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        defaults |= _LOCAL_DISK_SETTINGS
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return {**unset, SHUFFLE_PARTITIONS: str(math.ceil(int(partitions) * share))}
 
 
 class StreamJob:
@@ -71,23 +88,23 @@ class StreamJob:
             for query in self.queries.values():
                 query.stop()
 
-    def start(self, name: str, writer: DataStreamWriter, every: str = POLL_INTERVAL, observed: bool = False) -> None:
-        """Start a query. When live, it runs a micro-batch at the interval `every`."""
-        trigger = {"processingTime": every} if self.live else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
-        with temporary_settings(self.spark, _stream_settings(self.spark, Location(self.spark, self.checkpoint))):
-            self.queries[name] = writer.start()
+    def start(self, name: str, writer: DataStreamWriter, pace: Pace = Pace(), observed: bool = False) -> None:
+        """Start a query. If it is `observed`, its figures are added to `counts`."""
+        trigger = {"processingTime": pace.every} if self.live else {"availableNow": True}
+        checkpoint = Location(self.spark, self.checkpoint) / name
+        with temporary_settings(self.spark, _stream_settings(self.spark, checkpoint, pace.share)):
+            self.queries[name] = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
         if observed:
             self._counted[name] = -1
 
-    def write_table(self, name: str, rows: DataFrame, table: Table, every: str = POLL_INTERVAL) -> None:
+    def write_table(self, name: str, rows: DataFrame, table: Table, pace: Pace = Pace()) -> None:
         """Start a query that adds each micro-batch's new and changed rows to `table`, once."""
         table.create(rows.schema)
 
         def write(changes: DataFrame, batch_id: int) -> None:
             add_once(table, changes, self.batch(batch_id))
 
-        self.start(name, rows.writeStream.outputMode("update").foreachBatch(write), every)
+        self.start(name, rows.writeStream.outputMode("update").foreachBatch(write), pace)
 
     def process(self, name: str, rows: DataFrame, step: Callable[[DataFrame, Batch], None]) -> None:
         """Start a query that hands each micro-batch to `step`, for logic that keeps its state in tables.
