@@ -10,15 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.time import instant, window_start
-from quotemill.operators.bars import (
-    BAR_COLUMNS,
-    current_bars,
-    fold_load,
-    merge_actions,
-    price_bars,
-    price_totals,
-    roll_up,
-)
+from quotemill.operators.bar_log import current_bars
+from quotemill.operators.bars import BAR_COLUMNS, fold_load, merge_actions, price_bars, price_totals, roll_up
 from quotemill.operators.messages import dated_quotes
 from quotemill.operators.ordering import time_span
 from quotemill.operators.prices import lower_symbols
@@ -68,14 +61,12 @@ def refresh(spark: SparkSession, topic: str, store: str, until: datetime | None
 
     Loads go by time of arrival, oldest first, so late quotes always count. The store records the loads
     it holds; the others are decoded in one pass and then merged in turn, each with only the stored bars
-    of its own time span. While the topic still grows, give `until` so that a week that has not ended by
-    then waits for a later run. Returns the names of the loads applied now.
+    of its own time span. A week that has not ended by `until`, the present by default, may still grow and
+    waits for a later run. Returns the names of the loads applied now.
     """
     bars = BarStore(spark, store, COARSE)
     bars.create(StructType.fromDDL(_REFRESHED_BARS))
-    messages = open_topic(topic).read(spark)
-    if until:
-        messages = messages.where(F.col("received_at") < window_start(instant(until), WEEK))
+    messages = open_topic(topic).read(spark).where(F.col("received_at") < window_start(instant(until), WEEK))
     pending = [week for week in arrival_weeks(messages, "received_at") if not bars.has(_load_of(week))]
     if not pending:
         return []

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quotemill.operators.listings import quote_messages
-from quotemill.sources.datasets import QUOTE_PAGES, WATCHLIST
+from quotemill.sources.datasets import WATCHLIST
 from quotemill.sources.files import require_locations
+from quotemill.sources.pages import read_pages
 from quotemill.sources.topics import writable_topic
 
 
@@ -17,4 +18,4 @@ def collect(spark: SparkSession, pages: str, watchlist: str, topic: str, unreada
     """
     require_locations(pages=pages, watchlist=watchlist, topic=topic)
     target = writable_topic(topic)
-    target.publish(quote_messages(QUOTE_PAGES.read(spark, pages), WATCHLIST.read(spark, watchlist), unreadable_as_null))
+    target.publish(quote_messages(read_pages(spark, pages), WATCHLIST.read(spark, watchlist), unreadable_as_null))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.time import instant
 from quotemill.operators import history as histories
-from quotemill.operators.bars import current_bars
-from quotemill.operators.requests import REFUSED, accepted, answer_requests, distinct_requests, validate
+from quotemill.operators.answers import answer_requests
+from quotemill.operators.bar_log import current_bars
+from quotemill.operators.requests import REFUSED, accepted, distinct_requests, validate
 from quotemill.sources.datasets import BAR_LOG, HISTORY_REQUESTS, PRICES
 from quotemill.sources.scratch import materialize
 from quotemill.sources.store import BarStore

@@ -16,12 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import clipped
-from quotemill.operators.closes import day_before
+from quotemill.operators.closes import RETURN_LIMIT, day_before
 from quotemill.operators.medians import exact_medians
 from quotemill.sources.scratch import materialize
 
-# Log returns are clipped to this size, so that a misread price cannot dominate a fit.
-RETURN_LIMIT = 0.5
 # This times the squared feature weights is added to the summed loss.
 PENALTY = 0.01
 FEATURES = ("own_return", "market_return")

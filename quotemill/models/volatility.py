@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import clipped
-from quotemill.models.returns import RETURN_LIMIT
-from quotemill.operators.closes import per_series
+from quotemill.operators.closes import RETURN_LIMIT, per_series
 from quotemill.session import send_with_tasks
 
 send_with_tasks(__name__)

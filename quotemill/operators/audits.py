@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import millis_between, shifted, utc_day, window_index, window_start
+from quotemill.functions.time import (
+    MICROS,
+    micros_between,
+    millis_between,
+    shifted,
+    utc_day,
+    window_index,
+    window_start,
+)
 from quotemill.operators.joins import attach
-from quotemill.operators.listings import only_watched, watched_quotes, watched_symbols
-from quotemill.operators.messages import ARRIVAL_ORDER, dated_quotes
+from quotemill.operators.listings import first_quotes, only_watched, watched_quotes, watched_symbols
+from quotemill.operators.messages import ARRIVAL_ORDER, dated_quotes, decode_quotes
 from quotemill.operators.ordering import Span, greatest, running
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import FIXED, WEEK
 
 # The quantile sketch is off by at most 1 / LAG_ACCURACY in rank.
 LAG_ACCURACY = 5000
+# The collector pauses for ten seconds between fetches. One that follows within this many is on time.
+ON_TIME_SECONDS = 15
 
 
 def daily_coverage(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -33,6 +43,33 @@ def daily_coverage(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     return expected.join(found, ["symbol", "day"], "left").fillna(0, ["pages_found"])
 
 
+def unwatched_demand(pages: DataFrame, watchlist: DataFrame, requests: DataFrame) -> DataFrame:
+    """The assets that are not watched, although `requests` ask for them and pages list them."""
+    listed = first_quotes(pages).groupBy("symbol")
+    return (
+        listed.agg(F.count("*").alias("pages_listed"), F.max("fetched_at").alias("last_listed_at"))
+        .join(requests.groupBy("symbol").agg(F.count("*").alias("requests")), "symbol")
+        .join(watched_symbols(watchlist), "symbol", "left_anti")
+    )
+
+
+def poll_intervals(pages: DataFrame) -> DataFrame:
+    """Per address and day: its fetches and the pauses before them. A page that is stored twice counts once."""
+    fetches = pages.select("url", "fetched_at", "page_id")
+    pause = micros_between("previous", "fetched_at") / MICROS
+    return (
+        running(fetches, ["url"], ["fetched_at", "page_id"], previous=greatest(F.col("fetched_at"), Span.BEFORE))
+        .where(~F.col("fetched_at").eqNullSafe(F.col("previous")))
+        .groupBy("url", utc_day("fetched_at").alias("day"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(pause <= ON_TIME_SECONDS).alias("on_time"),
+            F.avg(pause).alias("mean_pause_seconds"),
+            F.max(pause).alias("longest_pause_seconds"),
+        )
+    )
+
+
 def delivery_check(pages: DataFrame, watchlist: DataFrame, messages: DataFrame) -> DataFrame:
     """Whether each watched quote on a page is in the topic: delivered, differs in price, or is missing."""
     instant = ["symbol", "ts"]
@@ -94,3 +131,21 @@ def delivery_lags(messages: DataFrame) -> DataFrame:
         )
         .select("day", "messages", "max_ms", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(shares)])
     )
+
+
+def retries(messages: DataFrame) -> DataFrame:
+    """Per day of first arrival: how many payloads with a time were sent again, how often, and how much later."""
+    copies = F.col("copies")
+    return (
+        decode_quotes(messages, ["ts"])
+        .where(F.col("ts").isNotNull())
+        .groupBy(F.unhex(F.sha2("payload", 256)))
+        .agg(F.count("*").alias("copies"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        .groupBy(utc_day("first").alias("day"))
+        .agg(
+            F.count("*").alias("payloads"),
+            F.count_if(copies > 1).alias("retried"),
+            F.sum(copies - 1).alias("extra_copies"),
+            F.max(millis_between("first", "last")).alias("longest_retry_ms"),
+        )
+    )

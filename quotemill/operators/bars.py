@@ -7,18 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import pair_order
-from quotemill.functions.time import (
-    seconds_between,
-    shifted,
-    time_order,
-    timeframe_name,
-    window_index,
-    window_seconds,
-    window_start,
-)
+from quotemill.functions.time import shifted, time_order, timeframe_name, window_index, window_start
 from quotemill.operators.joins import attach
-from quotemill.operators.ordering import Span, greatest, running
 from quotemill.operators.prices import good_ticks, mean_price
 from quotemill.timeframes import COARSE, FIXED, HOUR, FixedTimeframe
 
@@ -108,28 +98,6 @@ def fold_load(stored: DataFrame, load: DataFrame) -> DataFrame:
     )
 
 
-def logged_bars(log: DataFrame) -> DataFrame:
-    """A bar log with its window flattened to `window_start` and `window_end`."""
-    bounds = {"window_start": F.col("time_window.start_ts"), "window_end": F.col("time_window.end_ts")}
-    return log.withColumns(bounds).drop("time_window")
-
-
-def current_bars(log: DataFrame) -> DataFrame:
-    """The latest version of each bar in a log of updates: highest batch first, then highest entry.
-
-    Filters on timeframe, symbol and window pass through this to the Parquet scan.
-    """
-    return (
-        logged_bars(log)
-        .groupBy(*BAR_KEY, "window_end")
-        .agg(
-            F.max_by("avg_price", pair_order(F.col("batch_id"), F.col("entry_id"))).alias("avg_price"),
-            F.max("batch_id").alias("batch_id"),
-            F.count("*").alias("versions"),
-        )
-    )
-
-
 def merge_actions(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
     """The bars `after` an upsert, each with its `action`: updated, inserted or kept."""
     action = F.when(F.col("is_new").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
@@ -138,21 +106,6 @@ def merge_actions(before: DataFrame, incoming: DataFrame, after: DataFrame) -> D
     return marked.select(*BAR_COLUMNS, action.alias("action"))
 
 
-def bar_gaps(log: DataFrame) -> DataFrame:
-    """The stretches of missing windows between each symbol's first and last logged bar of a timeframe."""
-    entries = logged_bars(log).where(F.col("symbol").isNotNull())
-    previous = greatest(F.col("window_start"), Span.BEFORE)
-    with_previous = running(entries, ["symbol", "timeframe"], ["window_start", "entry_id"], previous_start=previous)
-    skipped = (seconds_between("previous_start", "window_start") / window_seconds()).cast("long") - 1
-    return with_previous.select(
-        "timeframe",
-        "symbol",
-        shifted("previous_start", window_seconds()).alias("gap_start"),
-        F.col("window_start").alias("gap_end"),
-        skipped.alias("missing_bars"),
-    ).where(F.col("missing_bars") > 0)
-
-
 def candle_figures(tie_breaker: str) -> list[Column]:
     """The aggregates `open`, `high`, `low` and `close` of prices in order of `ts`, then `tie_breaker`."""
     order = time_order(tie_breaker)

@@ -16,6 +16,9 @@ from quotemill.functions.time import time_order, utc_day, window_start
 from quotemill.operators.prices import good_ticks
 from quotemill.timeframes import HOUR
 
+# Fits clip log returns to this size, so that a misread price cannot dominate them.
+RETURN_LIMIT = 0.5
+
 
 def _closes(ticks: DataFrame, period: Column) -> DataFrame:
     return good_ticks(ticks).groupBy("symbol", period).agg(F.max_by("price", time_order("tick_id")).alias("close"))

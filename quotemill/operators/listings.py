@@ -107,8 +107,8 @@ def only_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return rows.join(watchlist.select(F.lower("asset_name").alias("symbol")), "symbol", "left_semi")
 
 
-def watched_quotes(pages: DataFrame, watchlist: DataFrame, unreadable: float | None = 0.0) -> DataFrame:
-    """Each page's first complete row of every watched name, with that name in lower case as `symbol`."""
+def first_quotes(pages: DataFrame, unreadable: float | None = 0.0) -> DataFrame:
+    """Each page's first complete row of every name, with that name in lower case as `symbol`."""
 
     def first_of_each_name(rows: Column) -> Column:
         return let(
@@ -116,8 +116,12 @@ def watched_quotes(pages: DataFrame, watchlist: DataFrame, unreadable: float | N
             lambda names: F.filter(rows, lambda _, i: F.array_position(names, names[i]) == i + 1),
         )
 
-    quotes = _quotes(pages, let(_complete_rows(), first_of_each_name), unreadable)
-    return only_watched(quotes.withColumn("symbol", F.lower("name")), watchlist)
+    return _quotes(pages, let(_complete_rows(), first_of_each_name), unreadable).withColumn("symbol", F.lower("name"))
+
+
+def watched_quotes(pages: DataFrame, watchlist: DataFrame, unreadable: float | None = 0.0) -> DataFrame:
+    """The `first_quotes` of the watched names."""
+    return only_watched(first_quotes(pages, unreadable), watchlist)
 
 
 def quote_messages(pages: DataFrame, watchlist: DataFrame, unreadable_as_null: bool = False) -> DataFrame:

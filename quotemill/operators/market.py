@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import is_positive
+from quotemill.functions.numbers import clipped, is_positive
 from quotemill.functions.time import shifted, time_order, utc_day
-from quotemill.operators.closes import day_before
+from quotemill.operators.closes import RETURN_LIMIT, day_before
 from quotemill.operators.joins import attach
+from quotemill.operators.medians import exact_medians
 from quotemill.operators.ordering import Span, as_of, greatest, running, time_span, total
 from quotemill.operators.prices import TICK_ORDER, good_ticks, is_asset
 from quotemill.sources.scratch import materialize
@@ -74,15 +75,15 @@ def top_movers(returns: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _varies(name: str) -> Column:
+    return F.min(name) < F.max(name)
+
+
 def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
     """The least-squares fit of each symbol's daily returns to those of `leader` on the same days."""
     returns = materialize(returns.select("symbol", "day", "log_return"))
     # The leader has one return per calendar day, which bounds the broadcast.
     leading = F.broadcast(returns.where(is_asset(leader)).select("day", F.col("log_return").alias("leading")))
-
-    def varies(name: str) -> Column:
-        return F.min(name) < F.max(name)
-
     spread, covariance = F.var_pop("leading"), F.covar_pop("log_return", "leading")
     beta = F.try_divide(covariance, spread)
     return (
@@ -92,14 +93,42 @@ def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
             F.count("*").cast("int").alias("days"),
             (F.avg("log_return") - beta * F.avg("leading")).alias("alpha"),
             beta.alias("beta"),
-            F.when(varies("log_return"), F.try_divide(beta * covariance, F.var_pop("log_return"))).alias("r_squared"),
-            varies("leading").alias("leader_varies"),
+            F.when(_varies("log_return"), F.try_divide(beta * covariance, F.var_pop("log_return"))).alias("r_squared"),
+            _varies("leading").alias("leader_varies"),
         )
         .where((F.col("days") >= least_days) & F.col("leader_varies"))
         .drop("leader_varies")
     )
 
 
+def followers(returns: DataFrame, least_days: int = 30) -> DataFrame:
+    """How each symbol's returns correlate with the market's median return of the same day and the day before.
+
+    A symbol `follows_late` if the second is the greater, and over three standard errors above 0.
+    """
+    moves = materialize(returns.select("symbol", "day", clipped(F.col("log_return"), RETURN_LIMIT).alias("move")))
+    # The market has one row per calendar day, which bounds the broadcasts.
+    market = F.broadcast(materialize(exact_medians(moves, ["day"], "move")))
+
+    def correlation(name: str) -> Column:
+        return F.try_divide(F.covar_pop("move", name), F.stddev_pop("move") * F.stddev_pop(name))
+
+    return (
+        moves.join(market.toDF("day", "today"), "day")
+        .join(market.select(F.date_add("day", 1), "median").toDF("day", "eve"), "day")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").cast("int").alias("days"),
+            correlation("today").alias("same_day"),
+            correlation("eve").alias("day_after"),
+            (_varies("move") & _varies("today") & _varies("eve")).alias("all_vary"),
+        )
+        .where((F.col("days") >= least_days) & F.col("all_vary"))
+        .drop("all_vary")
+        .withColumn("follows_late", F.col("day_after") > F.greatest("same_day", 3 / F.sqrt("days")))
+    )
+
+
 def rates_in(ticks: DataFrame, base: str, fresh_seconds: int = HOUR) -> DataFrame:
     """Every other good tick's price in units of `base`, whose last tick may be `fresh_seconds` old."""
     good = good_ticks(ticks).withColumn("is_other", ~is_asset(base))

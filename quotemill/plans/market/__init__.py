@@ -50,6 +50,11 @@ def market_beta(spark: SparkSession, data_dir: str, leader: str = LEADING_ASSET)
     return market.betas(_returns(spark, data_dir), leader)
 
 
+def market_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which assets move with the market, and which follow it a day late, as thinly traded or stale ones do."""
+    return market.followers(_returns(spark, data_dir))
+
+
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every asset, the five others whose daily returns follow its own most closely."""
     return correlation.closest_peers(_returns(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs.collect import collect
-from quotemill.operators import audits, listings, messages
-from quotemill.sources.datasets import QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
+from quotemill.operators import audits, listings, messages, requests
+from quotemill.sources.datasets import HISTORY_REQUESTS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
 from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.topics import FOLDER_PREFIX, open_topic
 
@@ -39,6 +39,17 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.daily_coverage(QUOTE_PAGES.load(spark, data_dir), WATCHLIST.load(spark, data_dir))
 
 
+def watchlist_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names worth adding to the watchlist: users ask for them, and the fetched pages already list them."""
+    asked = requests.accepted(requests.distinct_requests(HISTORY_REQUESTS.load(spark, data_dir)))
+    return audits.unwatched_demand(QUOTE_PAGES.load(spark, data_dir), WATCHLIST.load(spark, data_dir), asked)
+
+
+def page_poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the collector kept its ten-second pace for each address, day by day."""
+    return audits.poll_intervals(QUOTE_PAGES.load(spark, data_dir))
+
+
 def reconcile_pages_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each watched quote on a page reached the topic, and with the same price."""
     pages, watchlist = QUOTE_PAGES.load(spark, data_dir), WATCHLIST.load(spark, data_dir)

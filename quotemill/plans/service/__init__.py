@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.time import instant
 from quotemill.jobs import service
-from quotemill.operators import history, requests
-from quotemill.operators.bars import current_bars
+from quotemill.operators import arrivals, history, requests
+from quotemill.operators.answers import answer_requests
+from quotemill.operators.bar_log import current_bars
 from quotemill.operators.messages import good_quotes
 from quotemill.plans.defaults import LEADING_ASSET, REPORT_TIME
 from quotemill.sources.datasets import BAR_LOG, HISTORY_REQUESTS, PRICES, QUOTE_MESSAGES
-from quotemill.sources.scratch import scratch_folder
+from quotemill.sources.scratch import materialize, scratch_folder
 
 
 def symbol_price_history(
@@ -35,6 +36,13 @@ def symbol_monthly_history(
     return symbol_price_history(spark, data_dir, symbol, "1m", now)
 
 
+def symbol_yearly_history(
+    spark: SparkSession, data_dir: str, symbol: str = LEADING_ASSET, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """One asset's mean price per calendar year over the last 365 days, from the raw prices."""
+    return symbol_price_history(spark, data_dir, symbol, "1y", now)
+
+
 def latest_ten_bars(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Every asset's history at each fixed timeframe."""
     points = history.bar_histories(current_bars(BAR_LOG.load(spark, data_dir)), instant(now))
@@ -64,6 +72,13 @@ def serve_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.serve(spark, *inputs, scratch_folder(spark, "refused"))
 
 
+def history_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each timeframe left users with an empty or short chart, day by day."""
+    asked = materialize(requests.distinct_requests(HISTORY_REQUESTS.load(spark, data_dir)))
+    answers = answer_requests(asked, current_bars(BAR_LOG.load(spark, data_dir)), PRICES.load(spark, data_dir))
+    return requests.answer_rates(asked, answers)
+
+
 def history_json_responses(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """A ready-made JSON response for every asset and timeframe that users have asked for."""
     inputs = (dataset.path(data_dir) for dataset in (HISTORY_REQUESTS, BAR_LOG, PRICES))
@@ -73,13 +88,13 @@ def history_json_responses(spark: SparkSession, data_dir: str, now: datetime = R
 def peek_next_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live answer to requests at the two shortest timeframes: the next messages of the topic."""
     asked = HISTORY_REQUESTS.load(spark, data_dir).drop("symbol").distinct()
-    return requests.next_messages(asked, QUOTE_MESSAGES.load(spark, data_dir))
+    return arrivals.next_messages(asked, QUOTE_MESSAGES.load(spark, data_dir))
 
 
 def price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshest price that was known when each request came, and how stale it was."""
     asked = requests.distinct_requests(HISTORY_REQUESTS.load(spark, data_dir))
-    return requests.known_prices(asked, good_quotes(QUOTE_MESSAGES.load(spark, data_dir)))
+    return arrivals.known_prices(asked, good_quotes(QUOTE_MESSAGES.load(spark, data_dir)))
 
 
 def approx_popular_histories(spark: SparkSession, data_dir: str) -> DataFrame:

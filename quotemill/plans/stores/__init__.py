@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import bars, prices
-from quotemill.operators.bars import BAR_KEY, bar_gaps
+from quotemill.operators.bar_log import bar_gaps, replayed_batches
+from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.sketches import estimated_bar_counts
 from quotemill.plans.defaults import REPORT_TIME
 from quotemill.sources.datasets import BAR_LOG, PRICE_TICKS, QUOTE_MESSAGES
@@ -36,6 +37,11 @@ def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_gaps(BAR_LOG.load(spark, data_dir))
 
 
+def replayed_bar_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The micro-batches that reached the bar log more than once, and whether the replay changed prices."""
+    return replayed_batches(BAR_LOG.load(spark, data_dir))
+
+
 def upsert_topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted bar log after the topic's bars were merged into it, with what happened to each bar."""
     store = scratch_folder(spark, "store")
@@ -46,7 +52,7 @@ def upsert_topic_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_bars_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily and weekly bars, built by folding in one week's load of messages after another."""
     store = scratch_folder(spark, "store")
-    bars.refresh(spark, QUOTE_MESSAGES.path(data_dir), store)
+    bars.refresh(spark, QUOTE_MESSAGES.path(data_dir), store, until=datetime.max)
     return BarStore(spark, store, COARSE).read().select(*BAR_KEY, "avg_price", "price_count", "loads")
 
 

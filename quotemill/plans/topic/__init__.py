@@ -41,6 +41,11 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_lags(QUOTE_MESSAGES.load(spark, data_dir))
 
 
+def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages were sent again each day and how much later, which tells how long to remember them."""
+    return audits.retries(QUOTE_MESSAGES.load(spark, data_dir))
+
+
 def local_times_to_utc(spark: SparkSession, data_dir: str, zone: str = COLLECTOR_ZONE) -> DataFrame:
     """The messages' time stamps in UTC, given that they were read off a clock in another zone."""
     return messages.stamps_in_utc(QUOTE_MESSAGES.load(spark, data_dir), zone)

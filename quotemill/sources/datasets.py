@@ -47,9 +47,10 @@ class Dataset:
         """Read it from a folder that holds all datasets."""
         return self.read(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
         """Read a Parquet file, or a folder that keeps receiving them, as a stream."""
-        return self._spread(spark.readStream.schema(self.schema).parquet(watchable(spark, path)), Location(spark, path))
+        rows = spark.readStream.schema(self.schema).options(**options).parquet(watchable(spark, path))
+        return self._spread(rows, Location(spark, path))
 
     def _spread(self, rows: DataFrame, source: Location) -> DataFrame:
         if self.spread_by and source.is_file() and source.size() in _FILE_WORTH_SPREADING:

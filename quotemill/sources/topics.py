@@ -3,6 +3,8 @@
     kafka://host:port,host:port/name   a Kafka topic; needs Spark's Kafka connector on the class path
     jsonl:PATH                         a folder of text files with one message per line
     PATH                               a Parquet archive of a topic; read-only
+
+Each may end in options for Spark's source, such as `?maxOffsetsPerTrigger=1000000` or `?maxFilesPerTrigger=100`.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ class ArchivedTopic:
     """Messages kept as Parquet, with the ids and arrival times that the topic gave them."""
 
     path: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
@@ -32,7 +35,7 @@ class ArchivedTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, and those of files that are added later."""
-        return QUOTE_MESSAGES.stream(spark, self.path)
+        return QUOTE_MESSAGES.stream(spark, self.path, **self.options)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class FolderTopic:
     """
 
     path: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
@@ -51,7 +55,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, and those of files that are added later."""
-        return self._as_messages(spark.readStream.text(watchable(spark, self.path)))
+        return self._as_messages(spark.readStream.options(**self.options).text(watchable(spark, self.path)))
 
     def publish(self, values: DataFrame) -> None:
         """Append the `value` of every row as one message."""
@@ -72,7 +76,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. `options`, such as `startingOffsets` or `maxOffsetsPerTrigger`, go to the connector."""
+    """A Kafka topic, read from its oldest message unless `startingOffsets` says otherwise."""
 
     servers: str
     name: str
@@ -117,12 +121,14 @@ class KafkaTopic:
 
 def open_topic(location: str) -> ArchivedTopic | FolderTopic | KafkaTopic:
     """The topic to read at `location`."""
-    if location.startswith("kafka://"):
-        address = urlsplit(location)
-        return KafkaTopic(address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))
-    if location.startswith(FOLDER_PREFIX):
-        return FolderTopic(location.removeprefix(FOLDER_PREFIX))
-    return ArchivedTopic(location)
+    address, _, query = location.partition("?")
+    options = dict(parse_qsl(query, strict_parsing=True))
+    if address.startswith("kafka://"):
+        parts = urlsplit(address)
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
+    if address.startswith(FOLDER_PREFIX):
+        return FolderTopic(address.removeprefix(FOLDER_PREFIX), options)
+    return ArchivedTopic(address, options)
 
 
 def writable_topic(location: str) -> FolderTopic | KafkaTopic:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quotemill.operators.listings import quote_messages
-from quotemill.sources.datasets import QUOTE_PAGES, WATCHLIST
+from quotemill.sources.datasets import WATCHLIST
 from quotemill.sources.files import require_locations
+from quotemill.sources.pages import stream_pages
 from quotemill.sources.topics import writable_topic
 from quotemill.streaming.runner import StreamJob
 
@@ -14,7 +15,7 @@ from quotemill.streaming.runner import StreamJob
 def start_collector(job: StreamJob, pages: str, watchlist: str, topic: str, unreadable_as_null: bool = False) -> None:
     """Add the collector's query to a job."""
     target = writable_topic(topic)
-    arriving = QUOTE_PAGES.stream(job.spark, pages)
+    arriving = stream_pages(job.spark, pages)
     messages = quote_messages(arriving, WATCHLIST.read(job.spark, watchlist), unreadable_as_null)
     job.start("collector", target.stream_writer(messages))
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.time import MICROS
+from quotemill.operators.arrivals import next_quotes
 from quotemill.operators.messages import good_quotes
-from quotemill.operators.requests import next_quotes
 from quotemill.sources.datasets import HISTORY_REQUESTS
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic

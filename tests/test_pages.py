@@ -1,6 +1,7 @@
 """Page extraction against a document tree built with Python's own HTML parser."""
 
 import json
+import os
 import re
 from collections import Counter
 from datetime import timedelta
@@ -16,8 +17,9 @@ from quotemill.jobs.collect import collect
 from quotemill.operators.listings import listed_quotes, page_statuses
 from quotemill.plans import live, pages, topic
 from quotemill.plans.catalog import sql_definition
-from quotemill.sources.datasets import QUOTE_PAGES, WATCHLIST
-from quotemill.timeframes import FIXED
+from quotemill.sources.datasets import HISTORY_REQUESTS, QUOTE_PAGES, WATCHLIST
+from quotemill.streaming.collector import follow_pages
+from quotemill.timeframes import FIXED, TIMEFRAMES
 from tests.odd_data import NOW, listing_page, listing_row
 from tests.support import assert_same_rows, at, deliver, floor_to, frame, grouped, rows_of, run_sql, stored_rows
 
@@ -165,6 +167,16 @@ def test_watchlist_coverage(spark, data_dir):
     assert_same_rows(pages.watchlist_coverage(spark, data_dir), expected)
 
 
+def test_watchlist_suggestions(spark, data_dir):
+    lines = set(stored_rows(data_dir, HISTORY_REQUESTS))
+    asked = Counter(symbol.lower() for _, _, symbol, timeframe in lines if timeframe in (None, *TIMEFRAMES))
+    listed = grouped((row["name"].lower(), (time, page_id)) for page_id, _, time, row in complete_rows(data_dir))
+    names = asked.keys() & listed.keys() - watched_names(data_dir)
+    expected = [(name, len(set(listed[name])), max(listed[name])[0], asked[name]) for name in names]
+    assert expected
+    assert_same_rows(pages.watchlist_suggestions(spark, data_dir), expected)
+
+
 def test_reconciliation(spark, data_dir):
     quotes = run_sql(data_dir, sql_definition(topic.parse_quote_messages)).select(["symbol", "ts", "price"])
     sent = grouped(((symbol, ts), price) for symbol, ts, price in rows_of(quotes))
@@ -218,6 +230,18 @@ def test_message_on_the_wire(spark, tmp_path, unreadable_as_null, volume):
     ]
 
 
+def test_saved_pages_are_stamped_with_the_time_of_their_file(spark, tmp_path):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "front.html").write_text(listing_page(listing_row("Élan")), encoding="utf-8")
+    os.utime(tmp_path / "pages" / "front.html", (1710374461, 1710374461))
+    inputs = f"html:{tmp_path / 'pages'}", deliver(tmp_path / "watchlist", WATCHLIST, [("élan",)])
+    collect(spark, *inputs, f"jsonl:{tmp_path / 'once'}")
+    follow_pages(spark, *inputs, f"jsonl:{tmp_path / 'followed'}", str(tmp_path / "checkpoint"))
+    for name in ("once", "followed"):
+        (message,) = [json.loads(row.value) for row in spark.read.text(str(tmp_path / name)).collect()]
+        assert (message["symbol"], message["timestamp"]) == ("Élan", "2024-03-14 00:01:01")
+
+
 def test_no_page_stops_extraction(spark):
     # Made-up hostile pages: cut off at every place, endlessly nested, or full of openings that never close.
     good = listing_page(listing_row("Kept"))
