@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import attach
-from quotemill.operators.slicing import slices_of
+from quotemill.operators.slicing import with_slices
 
 
 class Span(Enum):
@@ -70,19 +70,18 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds:
 
     The order should end in an id: rows that are equal in it come in any order and cannot be split.
     """
-    slices = slices_of(rows, keys, order)
-    part = ["_slice", *keys]
+    sliced = with_slices(rows, keys, order)
+    part = [*keys, "slice"]
     inner, summary, carry, result = {}, [], [], {}
     for name, fold in folds.items():
-        other_slices = _frame(keys, ["_slice"], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)
+        other_slices = _frame(keys, ["slice"], Span.AFTER if fold.span is Span.AFTER else Span.BEFORE)
         inner[f"_inner_{name}"] = fold.aggregate(fold.value).over(_frame(part, order, fold.span))
         summary.append(fold.aggregate(fold.value).alias(name))
         carry.append(fold.aggregate(F.col(name)).over(other_slices).alias(f"_carry_{name}"))
         result[name] = fold.combine(F.col(f"_inner_{name}"), F.col(f"_carry_{name}"))
 
-    sliced = rows.withColumn("_slice", slices.number)
     # There are at most two such rows per cut, which bounds the broadcast.
-    carried = F.broadcast(sliced.where(slices.is_cut).groupBy(*part).agg(*summary).select(*part, *carry))
+    carried = F.broadcast(sliced.where("is_cut").groupBy(*part).agg(*summary).select(*part, *carry))
     kept = [name for name in rows.columns if name not in folds]
     return attach(sliced.withColumns(inner), carried, part, "left").withColumns(result).select(*kept, *folds)
 

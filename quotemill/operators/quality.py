@@ -10,7 +10,7 @@ from quotemill.functions.time import seconds_between, shifted, utc_day, window_i
 from quotemill.operators.joins import attach
 from quotemill.operators.medians import exact_medians
 from quotemill.operators.prices import TICK_ORDER, good_ticks, named_ticks
-from quotemill.operators.slicing import slices_of
+from quotemill.operators.slicing import with_slices
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import DAY, WEEK
 
@@ -84,10 +84,9 @@ def frozen_runs(ticks: DataFrame, least_ticks: int = 5, least_seconds: int = 60)
     Runs are found within each slice of a symbol first. The few that are left are then joined across slices.
     """
     long_enough = (F.col("ticks") >= least_ticks) & (F.col("run_end") >= shifted("run_start", least_seconds))
-    good = good_ticks(ticks)
-    singles = good.select(
-        slices_of(good, ["symbol"], TICK_ORDER).number.alias("slice"),
+    singles = with_slices(good_ticks(ticks), ["symbol"], TICK_ORDER).select(
         "symbol",
+        "slice",
         "price",
         F.col("tick_id").alias("first_tick_id"),
         F.col("ts").alias("run_start"),

@@ -10,13 +10,11 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotemill.functions.binding import let
 from quotemill.session import SHUFFLE_PARTITIONS
 
 # The session setting for the number of rows below which a slice is not worth a task, and its default.
@@ -26,40 +24,37 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
 
-class Slices(NamedTuple):
-    """Whether a row's key `is_cut`, and the `number` of its slice, which never falls along the key's order."""
-
-    is_cut: Column
-    number: Column
-
-
 def _sample(places: DataFrame) -> list[Row]:
     """A sorted random sample, whose size is bounded by the number of shuffle partitions."""
     settings = places.sparkSession.conf
     share = min(1.0, _SAMPLES_PER_SLICE / int(settings.get(LEAST_SLICE_ROWS, _DEFAULT_LEAST_ROWS)))
     slots = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS))
     draw = F.xxhash64(*places.columns)
-    winners = places.sample(share, seed=0).dropna().groupBy(F.pmod(draw, F.lit(slots))).agg(F.min_by(F.struct("*"), draw))
+    drawn = places.sample(share, seed=0).dropna()
+    winners = drawn.groupBy(F.pmod(draw, F.lit(slots))).agg(F.min_by(F.struct("*"), draw))
     return sorted(place for _, place in winners.collect())
 
 
-def slices_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-    """Read `rows` once to plan their slices: a few per shuffle partition at most, and none for quiet keys."""
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add whether a row's key `is_cut`, and the number of its `slice`, which never falls along the key's order.
+
+    This reads `rows` once. It makes a few cuts per shuffle partition at most, and none in quiet keys.
+    """
     types = dict(rows.dtypes)
     key = F.xxhash64(F.lit(0), *keys)
     place = [key.alias("_key"), *[(F.unix_micros(n) if types[n] == "timestamp" else F.col(n)).alias(n) for n in order]]
     places = rows.select(*place)
     marks = _sample(places)[::_SAMPLES_PER_SLICE]
-    cuts = [mark for earlier, mark in pairwise(marks) if earlier["_key"] == mark["_key"]]
+    cuts = [mark.asDict() for earlier, mark in pairwise(marks) if earlier["_key"] == mark["_key"]]
+    rows = rows.withColumns({"is_cut": key.isin(sorted({cut["_key"] for cut in cuts})), "slice": F.lit(0)})
     if not cuts:
-        return Slices(F.lit(False), F.lit(0))
-
-    bounds = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(places.schema))
-    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def cuts_passed(here: Column) -> Column:
-        """A binary search."""
-        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) <= here, n + step).otherwise(n))
-
-    is_cut = key.isin(sorted({cut["_key"] for cut in cuts}))
-    return Slices(is_cut, F.when(is_cut, let(F.struct(*place), cuts_passed)).otherwise(0))
+        return rows
+
+    # A slice's number is that of the cuts before it, found by a binary search with one projection per step.
+    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
+    rows = rows.withColumns({"_bounds": bounds, "_place": F.when(F.col("is_cut"), F.struct(*place))})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col("slice") + 2**bit
+        is_passed = F.try_element_at("_bounds", further) <= F.col("_place")
+        rows = rows.withColumn("slice", F.when(is_passed, further).otherwise(F.col("slice")))
+    return rows.drop("_bounds", "_place")
