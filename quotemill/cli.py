@@ -12,7 +12,7 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.jobs import bars, collect, prices, service, topic, training
+from quotemill.jobs import bars, collect, prices, service, topic, training, upkeep
 from quotemill.plans.catalog import named_queries
 from quotemill.session import build_session
 from quotemill.streaming import alerts, collector, consumer, pushes, sessions, views
@@ -48,6 +48,8 @@ JOBS = (
     training.train_forecast,
     training.train_direction,
     training.train_profiles,
+    upkeep.read_table,
+    upkeep.unused_folders,
 )
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
@@ -61,14 +63,15 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
         kind, *_ = get_args(hints[parameter.name]) or [hints[parameter.name]]
+        read = _READERS.get(kind, kind)
         if kind is bool:
             parser.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=_READERS.get(kind, kind), required=True)
+            parser.add_argument(flag, type=read, required=True)
         else:
-            parser.add_argument(flag, type=_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
     if hints["return"] is DataFrame:
-        parser.add_argument("--output", help="a new Parquet folder for the result; without it, the first rows are shown")
+        parser.add_argument("--output", help="a new Parquet folder for the result; else its first rows are shown")
 
 
 def build_parser() -> argparse.ArgumentParser:

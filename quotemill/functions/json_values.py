@@ -16,6 +16,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import first_of_each
 from quotemill.functions.binding import let
 
 _MARK = " "
@@ -50,7 +51,8 @@ def members(payload: Column) -> Column:
 
     def sole_value(parsed: Column) -> Column:
         is_complete = parsed["corrupt"].isNull() & F.map_contains_key(F.get(parsed["values"], 1), "end")
-        return F.when(is_complete, let(F.reverse(F.map_entries(parsed["values"][0])), _first_of_each_key))
+        entries = first_of_each(F.reverse(F.map_entries(parsed["values"][0])), lambda entry: entry["key"])
+        return F.when(is_complete, F.transform_keys(F.map_from_entries(entries), lambda key, _: _as_string(key)))
 
     return let(F.from_json(listed, "`values` array<map<string, string>>, corrupt string", _OPTIONS), sole_value)
 
@@ -78,11 +80,6 @@ def _mark_strings(text: Column) -> Column:
     return text
 
 
-def _first_of_each_key(entries: Column) -> Column:
-    firsts = let(entries["key"], lambda keys: F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1))
-    return F.transform_keys(F.map_from_entries(firsts), lambda key, _: _as_string(key))
-
-
 def _as_string(value: Column) -> Column:
     """A JSON string's text. Any other value is taken as it is written, as `from_json` does."""
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(value)

@@ -22,9 +22,9 @@ def screen_topic(spark: SparkSession, topic: str, accepted: str, quarantine: str
     Returns the number of rejected messages per reason. Each message is decoded once.
     """
     is_rejected = F.col("reason").isNotNull()
-    screened = screen_messages(open_topic(topic).read(spark)).withColumn("payload", F.when(is_rejected, F.col("payload")))
+    screened = screen_messages(open_topic(topic).read(spark))
     with scratch_scope(spark):
-        screened = materialize(screened)
+        screened = materialize(screened.withColumn("payload", F.when(is_rejected, F.col("payload"))))
         Table(spark, accepted).replace(screened.where(~is_rejected).select("message_id", "received_at", *QUOTE_FIELDS))
         rejected = screened.where(is_rejected).select("message_id", "received_at", "payload", "reason")
         rejected = Table(spark, quarantine).replace(rejected)

@@ -54,7 +54,8 @@ def train_forecast(spark: SparkSession, ticks: str, model: str, test_from: date)
     train, held_out = _split(spark, ticks, test_from)
     fitted = returns.fit_size(train)
     _save(spark, model, asdict(fitted), returns.size_errors(held_out, fitted))
-    return held_out.select("symbol", "day", "close", (F.col("previous_close") * F.exp(fitted.score())).alias("forecast"))
+    forecast = F.col("previous_close") * F.exp(fitted.score())
+    return held_out.select("symbol", "day", "close", forecast.alias("forecast"))
 
 
 def train_direction(spark: SparkSession, ticks: str, model: str, test_from: date) -> DataFrame:

@@ -94,7 +94,8 @@ def fit_profiles(assets: DataFrame, groups: int = 4) -> Profiles:
         return Profiles()
     profiles = Profiles(means, tuple(d if low < high else 0.0 for d, low, high in zip(deviations, lows, highs)))
 
-    steps = [F.floor((F.col(n) - low) / (high - low or 1.0) * GRID_STEPS) for n, low, high in zip(FEATURES, lows, highs)]
+    ranges = zip(FEATURES, lows, highs)
+    steps = [F.floor((F.col(name) - low) / (high - low or 1.0) * GRID_STEPS) for name, low, high in ranges]
     cells = _group_means(assets, profiles, F.array(*steps))
     runs = [_cluster_cells(cells[:, 1:], cells[:, 0], groups, seed) for seed in range(RESTARTS)]
     centres = min(runs, key=lambda run: run[0])[1]

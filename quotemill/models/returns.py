@@ -106,8 +106,8 @@ def probability(score: Column) -> Column:
 
 def _log_loss(score: Column) -> _Loss:
     against = F.when(went_up(), -score).otherwise(score)
-    p = probability(score)
-    return _Loss(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))), p - went_up().cast("int"), p * (1 - p))
+    value, p = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))), probability(score)
+    return _Loss(value, p - went_up().cast("int"), p * (1 - p))
 
 
 def fit_base_rate(train: DataFrame) -> LinearModel | None:

@@ -75,15 +75,15 @@ def delivery_check(pages: DataFrame, watchlist: DataFrame, messages: DataFrame)
     instant = ["symbol", "ts"]
     prices = materialize(only_watched(dated_quotes(messages), watchlist).groupBy(*instant, "price").count())
     counts = prices.groupBy(*instant).agg(F.sum("count").alias("messages"))
-    quotes = watched_quotes(pages, watchlist).select("page_id", "symbol", window_start("fetched_at", 1).alias("ts"), "price")
+    quotes = watched_quotes(pages, watchlist).withColumn("ts", window_start("fetched_at", 1))
     matched = attach(attach(quotes, counts, instant, "left"), prices, [*instant, "price"], "left")
-    status = F.when(F.col("messages").isNull(), "missing").when(F.col("count").isNull(), "differs").otherwise("delivered")
+    status = F.when(F.col("messages").isNull(), "missing").when(F.col("count").isNull(), "differs")
     return matched.select(
         "page_id",
         "symbol",
         F.col("price").alias("page_price"),
-        F.coalesce("messages", F.lit(0)).alias("messages"),
-        status.alias("status"),
+        F.zeroifnull("messages").alias("messages"),
+        status.otherwise("delivered").alias("status"),
     )
 
 

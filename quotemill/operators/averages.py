@@ -22,14 +22,14 @@ def time_weighted_days(ticks: DataFrame) -> DataFrame:
     def span(start: Column, end: Column) -> Column:
         return F.struct(utc_day(start).alias("day"), micros_between(start, end).alias("held"))
 
-    ts, held = F.col("ts"), F.col("held")
+    ts, price, held = F.col("ts"), F.col("price"), F.col("held")
     until, midnight = F.least(F.coalesce("next_ts", ts), shifted(ts, DAY)), shifted(window_start(ts, DAY), DAY)
     return (
         running(good_ticks(ticks), ["symbol"], TICK_ORDER, next_ts=least(ts, Span.AFTER))
         .select("symbol", "price", F.inline(F.array(span(ts, F.least(until, midnight)), span(midnight, until))))
         .where(held > 0)
         .groupBy("symbol", "day")
-        .agg((F.sum(held) / MICROS).alias("covered_seconds"), (F.sum(F.col("price") * held) / F.sum(held)).alias("twap"))
+        .agg((F.sum(held) / MICROS).alias("covered_seconds"), (F.sum(price * held) / F.sum(held)).alias("twap"))
     )
 
 

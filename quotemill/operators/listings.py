@@ -7,12 +7,14 @@ and the same code serves the page archive and the stream of new pages.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import markup
+from quotemill.functions.arrays import first_of_each
 from quotemill.functions.binding import computed_once, let
 from quotemill.functions.numbers import parse_decimal
 from quotemill.operators.messages import encode_quotes
@@ -72,8 +74,8 @@ def _complete_rows() -> Column:
 
     def read(row: Column) -> Column:
         def as_fields(texts: Column) -> Column:
-            values = [(texts[i] if name == "logo" else markup.trimmed(texts[i])).alias(name) for i, name in enumerate(LAYOUT)]
-            return F.struct(row["row_no"].alias("row_no"), *values)
+            values = [texts[i] if name == "logo" else markup.trimmed(texts[i]) for i, name in enumerate(LAYOUT)]
+            return F.struct(row["row_no"].alias("row_no"), *[value.alias(name) for value, name in zip(values, LAYOUT)])
 
         readers = [markup.written_source if name == "logo" else markup.written_text for name in LAYOUT]
         written = F.array(*[reader(row["elements"][i]) for i, reader in enumerate(readers)])
@@ -109,14 +111,8 @@ def only_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def first_quotes(pages: DataFrame, unreadable: float | None = 0.0) -> DataFrame:
     """Each page's first complete row of every name, with that name in lower case as `symbol`."""
-
-    def first_of_each_name(rows: Column) -> Column:
-        return let(
-            F.transform(rows, lambda row: F.lower(row["name"])),
-            lambda names: F.filter(rows, lambda _, i: F.array_position(names, names[i]) == i + 1),
-        )
-
-    return _quotes(pages, let(_complete_rows(), first_of_each_name), unreadable).withColumn("symbol", F.lower("name"))
+    rows = first_of_each(_complete_rows(), lambda row: F.lower(row["name"]))
+    return _quotes(pages, rows, unreadable).withColumn("symbol", F.lower("name"))
 
 
 def watched_quotes(pages: DataFrame, watchlist: DataFrame, unreadable: float | None = 0.0) -> DataFrame:
@@ -140,7 +136,7 @@ def page_statuses(pages: DataFrame) -> DataFrame:
         .otherwise("listing")
     )
 
-    def count(condition) -> Column:
+    def count(condition: Callable[[Column], Column]) -> Column:
         return F.coalesce(F.array_size(F.filter("rows", condition)), F.lit(0))
 
     report = computed_once(

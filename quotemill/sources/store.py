@@ -13,7 +13,7 @@ from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.prices import PRICE_PARTITION
 from quotemill.sources.datasets import PRICES, Dataset
 from quotemill.sources.files import Location
-from quotemill.sources.tables import Batch, Table, read_layers
+from quotemill.sources.tables import FOLDER_PREFIX, Batch, Table, read_layers
 from quotemill.timeframes import FIXED, PRICE_TABLE, FixedTimeframe
 
 STORED_PRICES = Dataset(PRICE_TABLE, {"message_id": "bigint", **PRICES.columns})
@@ -39,6 +39,7 @@ class BarStore:
     def __init__(self, spark: SparkSession, path: str, timeframes: Sequence[FixedTimeframe] = FIXED):
         self.spark = spark
         self.location = Location(spark, path)
+        self.loads = self.location / "loads"
         self.tables = {t.name: Table(spark, f"{self.location.path}/{t.table}", BAR_KEY) for t in timeframes}
 
     def exists(self) -> bool:
@@ -89,7 +90,7 @@ class BarStore:
 
         Folders go by window length: Spark sorts by a number much faster than by a name, and keeps the rows' order.
         """
-        target = (self.location / "loads").new_child("bars")
+        target = self.loads.new_child(FOLDER_PREFIX)
         target.write(bars.withColumn("seconds", window_seconds()), "seconds")
         written = target.names()
         parts = {t.name: part for t in FIXED if (part := f"seconds={t.seconds}") in written}

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from quotemill.operators.joins import attach
 from quotemill.sources.files import Location, OwnLocation
 
+FOLDER_PREFIX = "rows"
 # This many folders of equal age are merged into one, which keeps their number logarithmic.
 MERGE_WIDTH = 8
 # How long running readers get to finish before a writer removes folders and versions that it has superseded.
@@ -123,7 +124,7 @@ class Table:
         return self._versions / f"{version.number:012d}.json"
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = self.location.new_child("rows")
+        folder = self.location.new_child(FOLDER_PREFIX)
         folder.write(rows, *partition_by)
         self._own[folder.name] = folder
         return folder.name

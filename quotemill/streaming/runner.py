@@ -20,7 +20,7 @@ from quotemill.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
-_WATCH_SECONDS = 0.02
+_WATCH_SECONDS = 1
 _REPORT_SECONDS = 60
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -133,7 +133,7 @@ class StreamJob:
         next_report = time.monotonic() + _REPORT_SECONDS
         running = list(self.queries.values())
         while running:
-            running[0].awaitTermination(1 if self.live else _WATCH_SECONDS)
+            running[0].awaitTermination(_WATCH_SECONDS)
             for query in [query for query in running if not query.isActive]:
                 running.remove(query)
                 if query.exception():

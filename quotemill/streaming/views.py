@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import shifted, window_start
@@ -39,8 +39,8 @@ def _maintain(rows: DataFrame, key: Sequence[str], path: str, checkpoint: str, l
     return table.read()
 
 
-def _count_and_mean():
-    return F.count("*").alias("quotes"), F.avg("price").alias("avg_price")
+def _count_and_mean() -> list[Column]:
+    return [F.count("*").alias("quotes"), F.avg("price").alias("avg_price")]
 
 
 def log_daily_bars(spark: SparkSession, topic: str, table: str, checkpoint: str, live: bool = False) -> DataFrame:
@@ -73,7 +73,9 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield from distinct.to_batches()
 
 
-def keep_deduplicated_bars(spark: SparkSession, topic: str, table: str, checkpoint: str, live: bool = False) -> DataFrame:
+def keep_deduplicated_bars(
+    spark: SparkSession, topic: str, table: str, checkpoint: str, live: bool = False
+) -> DataFrame:
     """Keep one-minute bars in which quotes equal in symbol, time and price count once.
 
     A bar takes quotes, and remembers those it has seen, until the newest quote is a minute past its end.

@@ -4,7 +4,6 @@ Everything here, the corrupted payloads and broken pages included, is made up fo
 """
 
 import html
-import json
 import math
 import random
 from datetime import datetime, timedelta
@@ -93,7 +92,8 @@ def listing_row(name, price="$1,234.50", changes=("1.5%", "-2%", "0.00%"), cap="
 
 
 def listing_page(*rows):
-    return f"<html><body><table><thead><tr><th>Asset</th></tr></thead><tbody>{''.join(rows)}</tbody></table></body></html>"
+    head = "<thead><tr><th>Asset</th></tr></thead>"
+    return f"<html><body><table>{head}<tbody>{''.join(rows)}</tbody></table></body></html>"
 
 
 _NUMBER_TEXTS = [
@@ -104,7 +104,9 @@ _IMAGES = [
     "", "<img>", '<img src="">', "<IMG data-src='no.png' SRC = 'a&amp;b.png?x=1&copy=2'/>", "<img src=bare.png alt=x>",
     """<img alt=" src='no.png'" src="data:image/svg+xml,<svg><p>x</p></div>">""", '<div></div><img src="late.png">',
 ]
-_NAME_TEXTS = ["&nbsp;Zorvanite\n", "<b>&Eacute;</b>lan", "A &amp B", "&#x1F4B0; coin", "&#150;&bogus;&#0;&#99999999;&amp;lt;"]
+_NAME_TEXTS = [
+    "&nbsp;Zorvanite\n", "<b>&Eacute;</b>lan", "A &amp B", "&#x1F4B0; coin", "&#150;&bogus;&#0;&#99999999;&amp;lt;",
+]
 _ROW_DAMAGE = [
     lambda row: row.replace("<a", "<b").replace("</a>", "</b>"),
     lambda row: row.replace("<span>$9K</span>", ""),
@@ -169,12 +171,12 @@ def requests(rng):
 
 def write(folder, seed=7):
     rng = random.Random(seed)
-    watchlist = [(name,) for name in ["Zorvanite", "ZORVANITE", "élan", "A & B", "\U0001f4b0 Coin", "nan", "Never Listed"]]
+    watchlist = ["Zorvanite", "ZORVANITE", "élan", "A & B", "\U0001f4b0 Coin", "nan", "Never Listed"]
     contents = [
         (datasets.PRICE_TICKS, ticks(rng)),
         (datasets.QUOTE_MESSAGES, messages(rng)),
         (datasets.QUOTE_PAGES, pages(rng)),
-        (datasets.WATCHLIST, watchlist),
+        (datasets.WATCHLIST, [(name,) for name in watchlist]),
         (datasets.BAR_LOG, bar_log(rng)),
         (datasets.HISTORY_REQUESTS, requests(rng)),
     ]

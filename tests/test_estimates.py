@@ -32,7 +32,8 @@ def test_price_quantiles(spark, data_dir):
 def test_price_quantiles_of_a_heavily_polled_asset(spark):
     size = 300_007
     price = (F.col("id") * 7919 % size + 1).cast("double").alias("price")
-    ticks = spark.range(size, numPartitions=16).select(F.lit("a").alias("symbol"), F.timestamp_seconds("id").alias("ts"), price)
+    ts = F.timestamp_seconds("id").alias("ts")
+    ticks = spark.range(size, numPartitions=16).select(F.lit("a").alias("symbol"), ts, price)
     ((_, _, _, *estimates),) = rows_of(monthly_price_bands(ticks))
     assert_quantiles(range(1, size + 1), [int(estimate) for estimate in estimates], (0.05, 0.5, 0.95), 0.01)
 

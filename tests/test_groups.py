@@ -1,6 +1,5 @@
 """Correlations against a loop over all pairs, and connected groups against a graph search."""
 
-import math
 import random
 from datetime import date, timedelta
 from itertools import permutations
@@ -79,7 +78,9 @@ def test_series_that_are_flat_only_on_the_common_days(spark):
     series = {
         "short": {day: rng.gauss(0, 1) for day in days[:20]},
         "flat early": {day: 0.7 if n < 20 else rng.gauss(0, 1) for n, day in enumerate(days)},
-        "nearly flat early": {day: 0.7 + rng.gauss(0, 1e-6) if n < 20 else rng.gauss(0, 1) for n, day in enumerate(days)},
+        "nearly flat early": {
+            day: 0.7 + rng.gauss(0, 1e-6) if n < 20 else rng.gauss(0, 1) for n, day in enumerate(days)
+        },
         "one day short": {day: rng.gauss(0, 1) for day in days[:19]},
     }
     result = closest_peers(as_frame(spark, series))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from quotemill.jobs import bars, prices, service
+from quotemill.jobs import bars, prices, service, upkeep
 from quotemill.jobs.topic import screen_topic
 from quotemill.plans import service as service_queries
 from quotemill.plans import stores
@@ -32,6 +32,14 @@ def test_a_second_backfill_replaces_the_bars(spark, odd_dir, place):
     assert [row[1:3] for row in rows_of(BarStore(spark, place("store")).read())] == [("a", at(0))] * 8
 
 
+def test_only_superseded_folders_are_listed_as_unused(spark, place):
+    ticks = deliver(place("ticks"), PRICE_TICKS, [(1, "a", at(0), 2.0)])
+    earlier, current = (bars.backfill(spark, ticks, place("store")).inputFiles() for _ in range(2))
+    (unused,) = upkeep.unused_folders(spark, place("store"))
+    assert all(unused in file for file in earlier)
+    assert sorted(upkeep.read_table(spark, place("store")).inputFiles()) == sorted(current)
+
+
 def test_compacting_and_merging_again_changes_no_bar(spark, odd_dir, place):
     compacted = [rows_of(bars.compact_log(spark, BAR_LOG.path(odd_dir), place("store"))) for _ in range(2)]
     assert_same_rows(*compacted)
@@ -74,7 +82,7 @@ def test_dedupe_sets_bad_ticks_aside_unchanged(spark, odd_dir, place):
 
 
 def test_expiry_loses_no_tick_and_can_be_repeated(spark, odd_dir, place):
-    runs = [(PRICE_TICKS.path(odd_dir), "retained"), (PRICE_TICKS.path(odd_dir), "retained"), (place("retained"), "again")]
+    runs = [(PRICE_TICKS.path(odd_dir), "retained")] * 2 + [(place("retained"), "again")]
     first, *later = [rows_of(prices.expire(spark, ticks, place("archive"), place(kept), NOW)) for ticks, kept in runs]
     for archive in later:
         assert_same_rows(archive, first)
@@ -84,7 +92,8 @@ def test_expiry_loses_no_tick_and_can_be_repeated(spark, odd_dir, place):
 
 def test_an_old_tick_that_turns_up_later_adds_to_its_archived_day(spark, place):
     now = at(0) + timedelta(days=400)
-    prices.expire(spark, deliver(place("ticks"), PRICE_TICKS, [(1, "a", at(0), 1.0)]), place("archive"), place("raw"), now)
+    ticks = deliver(place("ticks"), PRICE_TICKS, [(1, "a", at(0), 1.0)])
+    prices.expire(spark, ticks, place("archive"), place("raw"), now)
     Table(spark, place("raw")).add(frame(spark, PRICE_TICKS, [(2, "a", at(9), 3.0)]))
     archive = prices.expire(spark, place("raw"), place("archive"), place("raw"), now)
     assert_same_rows(archive, [("a", at(0).date(), 2, 2, 2.0)])
@@ -122,8 +131,8 @@ def test_an_unknown_symbol_has_an_empty_history(spark, odd_dir, timeframe, colum
 def expected_bodies(data_dir):
     fixed = rows_of(run_sql(data_dir, sql_definition(service_queries.latest_ten_bars)))
     calendar = rows_of(run_sql(data_dir, sql_definition(service_queries.calendar_price_history)))
-    points = [(position, symbol, timeframe, "date", label, price) for timeframe, symbol, position, label, price in fixed]
-    points += [(position, symbol, timeframe, "day", label, price) for timeframe, symbol, label, position, price in calendar]
+    points = [(position, symbol, name, "date", label, price) for name, symbol, position, label, price in fixed]
+    points += [(position, symbol, name, "day", label, price) for name, symbol, label, position, price in calendar]
     return grouped(
         ((symbol, timeframe), {key: label, "price": pytest.approx(p) if p is not None and math.isfinite(p) else None})
         for _, symbol, timeframe, key, label, p in sorted(points)

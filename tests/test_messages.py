@@ -2,10 +2,12 @@
 
 import json
 import math
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from quotemill.functions.time import instant
 from quotemill.operators.messages import QUOTE_FIELDS, decode_quotes, encode_quotes, field_census, stamps_in_utc
 from quotemill.sources.datasets import QUOTE_MESSAGES
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -22,7 +24,8 @@ def assert_decodes(spark, field, cases):
 
 def test_only_one_complete_object_counts(spark):
     complete = ["{}", ' {"a": [1, {"a": 2, "a": 3}]}\n', '{"a": "\\\\"}', '{"a": "\\"}"}', '{"closed": false}']
-    others = ["", "{", "{}}", "{}{}", "{},{}", "{} x", "{}]}", "[{}]", '"{}"', "null", "{'a': 1}", '{"a": 1,}', "{a: 1}"]
+    others = ["", "{", "{}}", "{}{}", "{},{}", "{} x", "{}]}", "[{}]", '"{}"', "null", "{'a': 1}", '{"a": 1,}']
+    others += ["{a: 1}", "}", " }", "null}", '{"price": 1} {"price": 2}', '{"symbol": "\\q"}', '{"symbol": "}']
     others += ['{"a": 01}', '{"a": "\\q"}', '{"a": "\n"}', '{}],"closed":true}', '{}],"more":[', '{"a": 1} // note']
     assert_decodes(spark, "is_object", {**dict.fromkeys(complete, True), **dict.fromkeys(others, False)})
 
@@ -46,6 +49,32 @@ def test_keys_match_exactly_and_the_last_value_counts(spark):
     assert_decodes(spark, "price", cases)
 
 
+def damaged_payloads(count):
+    rng = random.Random(11)
+    values = ["1", "-2.5e3", "NaN", '"NaN"', '"3"', "null", "true", '{"price": 4}', "[5]", '"}"', '"\\\\"', '"\\""']
+    for _ in range(count):
+        keys = rng.choices(["price", "volume", "other"], k=rng.randint(0, 3))
+        text = "{" + ", ".join(f'"{key}": {rng.choice(values)}' for key in keys) + "}"
+        cut = rng.randint(0, len(text))
+        yield rng.choice([text, text[:cut] + rng.choice(["", *'{}[]",:\\ \t0e']) + text[cut + rng.randint(0, 1) :]])
+
+
+def read_with_python(text):
+    try:
+        value = json.loads(text, parse_int=float)
+    except ValueError:
+        return False, None
+    if not isinstance(value, dict):
+        return False, None
+    return True, value["price"] if isinstance(value.get("price"), float) else None
+
+
+def test_randomly_damaged_payloads_decode_as_with_pythons_parser(spark):
+    texts = sorted(set(damaged_payloads(20_000)))
+    result = decode_quotes(messages(spark, texts)).select(F.col("payload").cast("string"), "is_object", "price")
+    assert_same_rows(result, [(text, *read_with_python(text)) for text in texts])
+
+
 def test_market_cap_has_two_spellings(spark):
     cases = {
         '{"Capitalisation boursi\\u00e8re": 2}': 2.0,
@@ -80,6 +109,6 @@ def test_encoding_and_decoding_is_an_exact_round_trip(spark):
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -math.inf, 2e23, None]
     quotes = [(text.lower(), text, *numbers, at(0)) for text in texts]
     schema = ", ".join(f"{name} {'string' if name in ('symbol', 'logo') else 'double'}" for name in QUOTE_FIELDS[:-1])
-    rows = spark.createDataFrame([quote[:-1] for quote in quotes], schema).withColumn("ts", F.lit(f"{at(0)}Z").cast("timestamp"))
+    rows = spark.createDataFrame([quote[:-1] for quote in quotes], schema).withColumn("ts", instant(at(0)))
     sent = encode_quotes(rows).select(F.col("value").cast("binary").alias("payload"))
     assert rows_of(decode_quotes(sent).select(*QUOTE_FIELDS)) == quotes

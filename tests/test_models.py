@@ -91,8 +91,12 @@ def test_saved_forecast_reports_its_error_on_later_days(spark, sample_dir, tmp_p
 def test_models_beat_their_baselines_when_assets_follow_the_market_a_day_late(spark, tmp_path):
     rng = random.Random(5)
     market = np.cumsum([rng.gauss(0, 0.03) for _ in range(301)])
+
+    def price(asset, day):
+        return math.exp(market[day - (asset < 4)] + rng.gauss(0, 0.002))
+
     ticks = [
-        (asset * 1000 + day, f"asset {asset}", at((day - 250) * DAY), math.exp(market[day - (asset < 4)] + rng.gauss(0, 0.002)))
+        (asset * 1000 + day, f"asset {asset}", at((day - 250) * DAY), price(asset, day))
         for asset in range(9)
         for day in range(1, 301)
     ]
@@ -119,7 +123,8 @@ def best_of_many_restarts(points):
         centres = points[rng.choice(len(points), 4, replace=False)]
         for _ in range(15):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[distances.argmin(axis=1) == k].mean(axis=0) for k in set(distances.argmin(axis=1))])
+            nearest = distances.argmin(axis=1)
+            centres = np.array([points[nearest == k].mean(axis=0) for k in set(nearest)])
         best = min(best, distances.min(axis=1).sum())
     return best
 
@@ -177,8 +182,12 @@ def test_volatility_forecast(spark, data_dir):
 def test_regimes_recover_planted_storms(spark):
     rng = random.Random(3)
     stormy = {date(2023, 1, 1) + timedelta(days=n): n % 70 >= 50 for n in range(280) if n % 31}
+
+    def move(storm):
+        return rng.gauss(0, 0.05 if storm else 0.02) + (rng.random() < 0.02) * 4.6
+
     rows = [
-        (f"asset {asset}", day, 0.0 if asset < 3 else rng.gauss(0, 0.05 if storm else 0.02) + (rng.random() < 0.02) * 4.6)
+        (f"asset {asset}", day, 0.0 if asset < 3 else move(storm))
         for day, storm in stormy.items()
         for asset in range(25)
     ]

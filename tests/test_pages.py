@@ -152,7 +152,9 @@ def test_collector_publishes_first_row_of_each_watched_name(spark, data_dir):
 
 
 def test_restarted_collector_publishes_the_same(spark, data_dir):
-    expected = [(symbol, row["logo"], *figures(row), floor_to(time, 1)) for _, symbol, time, row in watched_rows(data_dir)]
+    expected = [
+        (symbol, row["logo"], *figures(row), floor_to(time, 1)) for _, symbol, time, row in watched_rows(data_dir)
+    ]
     assert_same_rows(live.stream_pages_to_topic(spark, data_dir), expected)
 
 

@@ -38,7 +38,8 @@ def test_relative_strength_index(spark, data_dir):
             change, memory = prices[n] - prices[n - 1], 14 if n <= 14 else 13
             gain, loss = (memory * gain + max(change, 0)) / 14, (memory * loss + max(-change, 0)) / 14
             if n >= 14:
-                expected.append((symbol, days[n].date(), prices[n], 100 * gain / (gain + loss) if gain + loss else 50.0))
+                rsi = 100 * gain / (gain + loss) if gain + loss else 50.0
+                expected.append((symbol, days[n].date(), prices[n], rsi))
     assert_same_rows(charts.relative_strength_index(spark, data_dir), expected)
 
 
@@ -49,8 +50,9 @@ def test_simplified_charts(spark, data_dir):
         kept, segments = {0, len(hours) - 1}, [(0, len(hours) - 1)]
         while segments:
             a, b = segments.pop()
+            rise = levels[b] - levels[a]
             distances = {
-                i: abs(levels[i] - levels[a] - (levels[b] - levels[a]) * ((hours[i] - hours[a]) / (hours[b] - hours[a])))
+                i: abs(levels[i] - levels[a] - rise * ((hours[i] - hours[a]) / (hours[b] - hours[a])))
                 for i in range(a + 1, b)
             }
             farthest = max(distances.values(), default=0)

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill.plans import live
 from quotemill.plans.catalog import sql_definition
+from quotemill.session import temporary_settings
 from quotemill.sources.datasets import HISTORY_REQUESTS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
 from quotemill.sources.store import STORED_PRICES, BarStore
 from quotemill.sources.tables import Table
 from quotemill.streaming import alerts, consumer, pushes, sessions, views
 from quotemill.streaming.collector import start_collector
-from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.runner import LARGE_STATE_SETTINGS, StreamJob
 from quotemill.timeframes import DAY, FIXED, HOUR, WEEK
 from tests.odd_data import listing_page, listing_row
 from tests.support import assert_same_rows, at, deliver, payload, rows_of, run_sql, stored_rows
@@ -66,6 +67,23 @@ def test_open_bars_survive_restarts_and_closed_ones_refuse_late_quotes(spark, fe
     assert STORED_PRICES.read(spark, f"{feed.output}/price").count() == 7
 
 
+def test_bars_survive_a_restart_with_the_state_store_used_on_clusters(spark, feed):
+    with temporary_settings(spark, LARGE_STATE_SETTINGS):
+        feed.send(("a", 10, 10))
+        consumer.consume(spark, *feed.places)
+        feed.send(("a", 20, 30))
+        consumer.consume(spark, *feed.places)
+    assert minute_bars(spark, feed.output) == [(at(0), 20.0)]
+    assert list(Path(feed.checkpoint).rglob("*.changelog"))
+
+
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, feed):
+    feed.send(("a", 0, 1))
+    feed.send(("b", 0, 1))
+    log = views.log_daily_bars(spark, f"{feed.topic}?maxFilesPerTrigger=1", feed.output, feed.checkpoint)
+    assert sorted(row.delivery for row in log.collect()) == [1, 2]
+
+
 def test_closed_windows_release_their_state(spark, feed):
     feed.send(*[("a", week * WEEK, 1) for week in (0, 1, 2, 9)])
     with StreamJob(spark, feed.checkpoint) as job:
@@ -211,7 +229,8 @@ def test_an_alert_is_not_repeated_when_the_job_dies_before_remembering(spark, fe
 
 def test_requests_and_quotes_wait_for_each_other_and_are_then_released(spark, feed):
     def ask(*requests):
-        log = deliver(feed.folder / "requests", HISTORY_REQUESTS, [(n, at(s), symbol, None) for n, s, symbol in requests])
+        lines = [(number, at(seconds), symbol, None) for number, seconds, symbol in requests]
+        log = deliver(feed.folder / "requests", HISTORY_REQUESTS, lines)
         return pushes.push_quotes(spark, log, *feed.places).select("request_id", "price", "wait_ms")
 
     feed.send(("a", 5, 1), ("c", 8, 3))
