@@ -77,6 +77,7 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="quotemill", description="Market-quote jobs and queries on Spark.")
+    parser.add_argument("--conf", nargs=2, action="append", metavar=("NAME", "VALUE"), help="set a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
         _add_command(commands, job.__name__.replace("_", "-"), job)
@@ -90,11 +91,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
-    function, output = options.pop("function"), options.pop("output", None)
+    function, output, settings = options.pop("function"), options.pop("output", None), dict(options.pop("conf") or ())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = function(SparkSession.getActiveSession() or build_session(f"quotemill {function.__name__}"), **options)
+    spark = SparkSession.getActiveSession() or build_session(f"quotemill {function.__name__}", settings)
+    result = function(spark, **options)
     if output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import pair_order
-from quotemill.timeframes import DAY, FIXED, CalendarTimeframe, FixedTimeframe
+from quotemill.timeframes import DAY, FIXED, WEEK, CalendarTimeframe, FixedTimeframe
 
 MICROS = 1_000_000
 
@@ -34,6 +34,17 @@ def window_start(ts: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_seconds(window_index(ts, seconds) * seconds)
 
 
+def week_start(number: int) -> datetime:
+    """The moment at which the week with this `window_index` starts."""
+    return datetime(1970, 1, 1) + timedelta(weeks=number)
+
+
+def in_weeks(ts: str, first: int, last: int) -> Column:
+    """Whether `ts` lies in the weeks numbered `first` through `last`, in a form that Parquet can skip by."""
+    start, end = (F.timestamp_seconds(F.lit(number * WEEK)) for number in (first, last + 1))
+    return (F.col(ts) >= start) & (F.col(ts) < end)
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(window_index(ts, DAY).cast("int"))

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.time import instant, window_start
+from quotemill.functions.time import in_weeks, instant, week_start, window_index, window_start
 from quotemill.operators.bar_log import current_bars
 from quotemill.operators.bars import BAR_COLUMNS, fold_load, merge_actions, price_bars, price_totals, roll_up
 from quotemill.operators.messages import dated_quotes
-from quotemill.operators.ordering import time_span
 from quotemill.operators.prices import lower_symbols
 from quotemill.sources.datasets import BAR_LOG, PRICES
-from quotemill.sources.deliveries import arrival_weeks
 from quotemill.sources.scratch import materialize, scratch_scope
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Batch
@@ -25,6 +23,7 @@ from quotemill.timeframes import COARSE, WEEK
 
 log = logging.getLogger(__name__)
 
+_WEEKLY_LOADS = "weekly-loads"
 _REFRESHED_BARS = (
     "timeframe string, symbol string, window_start timestamp, window_end timestamp, avg_price double, "
     "price_count bigint, price_sum double, loads bigint"
@@ -52,33 +51,33 @@ def upsert_topic(spark: SparkSession, topic: str, store: str) -> DataFrame:
     return merge_actions(before, bars.upsert(incoming), bars.read())
 
 
-def _load_of(week: datetime) -> Batch:
-    return Batch(f"week-of-{week.date()}")
+def _pending_messages(messages: DataFrame, last_week: int | None, until: datetime | None) -> DataFrame:
+    """The messages of the weeks that follow `last_week` and have ended, chosen so that Parquet skips the rest."""
+    ended = messages.where(F.col("received_at") < window_start(instant(until), WEEK))
+    return ended if last_week is None else ended.where(F.col("received_at") >= instant(week_start(last_week + 1)))
 
 
 def refresh(spark: SparkSession, topic: str, store: str, until: datetime | None = None) -> list[str]:
     """Fold each week's load of messages into the hourly, daily and weekly bars, once.
 
-    Loads go by time of arrival, oldest first, so late quotes always count. The store records the loads
-    it holds; the others are decoded in one pass and then merged in turn, each with only the stored bars
-    of its own time span. A week that has not ended by `until`, the present by default, may still grow and
-    waits for a later run. Returns the names of the loads applied now.
+    Loads go by time of arrival, oldest first, so late quotes always count. The store records the last
+    load it holds; the later ones are decoded in one pass and then merged in turn, each with only the stored
+    bars of the weeks that its quotes span. A week that has not ended by `until`, the present by default,
+    may still grow and waits for a later run. Returns the names of the loads applied now.
     """
     bars = BarStore(spark, store, COARSE)
     bars.create(StructType.fromDDL(_REFRESHED_BARS))
-    messages = open_topic(topic).read(spark).where(F.col("received_at") < window_start(instant(until), WEEK))
-    pending = [week for week in arrival_weeks(messages, "received_at") if not bars.has(_load_of(week))]
-    if not pending:
-        return []
-
-    arrival_week = window_start("received_at", WEEK)
-    is_pending = (F.col("received_at") >= instant(pending[0])) & arrival_week.isin([*map(instant, pending)])
+    if any("price_sum" not in table.schema.names for table in bars.tables.values()):
+        raise ValueError(f"The bars at {store} have no totals to fold loads into; give this job a store of its own")
+    quotes = dated_quotes(_pending_messages(open_topic(topic).read(spark), bars.last_batch(_WEEKLY_LOADS), until))
+    applied = []
     with scratch_scope(spark):
-        totals = materialize(price_totals(dated_quotes(messages.where(is_pending)), COARSE, arrival_week.alias("week")))
-        for week in pending:
-            load = totals.where(F.col("week") == instant(week))
-            first, last = time_span(load, "window_start")
-            stored = bars.read().where(F.col("window_start").between(window_start(first, WEEK), last))
-            bars.upsert(fold_load(stored, roll_up(load, COARSE)), _load_of(week))
-            log.info("Applied load %s", _load_of(week).writer)
-    return [_load_of(week).writer for week in pending]
+        totals = materialize(price_totals(quotes, COARSE, window_index("received_at", WEEK).alias("load")))
+        week = window_index("window_start", WEEK)
+        for load, first, last in sorted(totals.groupBy("load").agg(F.min(week), F.max(week)).collect()):
+            stored = bars.read().where(in_weeks("window_start", first, last))
+            fresh = roll_up(totals.where(F.col("load") == load), COARSE)
+            bars.upsert(fold_load(stored, fresh), Batch(_WEEKLY_LOADS, load))
+            applied.append(f"week-of-{week_start(load).date()}")
+            log.info("Applied load %s", applied[-1])
+    return applied

@@ -73,7 +73,7 @@ def poll_intervals(pages: DataFrame) -> DataFrame:
 def delivery_check(pages: DataFrame, watchlist: DataFrame, messages: DataFrame) -> DataFrame:
     """Whether each watched quote on a page is in the topic: delivered, differs in price, or is missing."""
     instant = ["symbol", "ts"]
-    prices = materialize(only_watched(dated_quotes(messages), watchlist).groupBy(*instant, "price").count())
+    prices = materialize(only_watched(dated_quotes(messages).groupBy(*instant, "price").count(), watchlist))
     counts = prices.groupBy(*instant).agg(F.sum("count").alias("messages"))
     quotes = watched_quotes(pages, watchlist).withColumn("ts", window_start("fetched_at", 1))
     matched = attach(attach(quotes, counts, instant, "left"), prices, [*instant, "price"], "left")

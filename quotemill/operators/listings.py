@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,7 @@ def _locate_fields(cells: Column, index: Column) -> Column:
     return F.struct((index + 1).alias("row_no"), F.size(cells).alias("cells"), elements.alias("elements"))
 
 
+@cache
 def _located_rows() -> Column:
     rows = markup.find_all(F.col("html"), "tr", inside=_LISTING)
     return F.transform(F.transform(rows, lambda row: markup.find_all(row, "td")), _locate_fields)
@@ -69,6 +71,7 @@ def _is_complete(row: Column) -> Column:
     return F.forall(row["elements"], lambda element: element.isNotNull())
 
 
+@cache
 def _complete_rows() -> Column:
     """The page's complete rows, each with `row_no`, `logo` and the text of its other fields."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +47,15 @@ def _written_value(field: str) -> Column:
     return F.coalesce(*[F.col("_object")[key] for key in MESSAGE_KEYS[field]])
 
 
-def _with_fields(messages: DataFrame, fields: dict[str, Column]) -> DataFrame:
+@cache
+def _payload_object(*fields: str) -> Column:
     types = {key: "string" if field in _TEXT_FIELDS else "double" for field in fields for key in MESSAGE_KEYS[field]}
+    return json_values.read_object(F.col("payload"), types)
+
+
+def _with_fields(messages: DataFrame, fields: dict[str, Column]) -> DataFrame:
     columns = [F.col("_object").isNotNull().alias("is_object"), *[c.alias(name) for name, c in fields.items()]]
-    parsed = messages.withColumn("_object", json_values.read_object(F.col("payload"), types))
-    return parsed.select(*messages.columns, computed_once(*columns))
+    return messages.withColumn("_object", _payload_object(*fields)).select(*messages.columns, computed_once(*columns))
 
 
 def fields_as_written(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:

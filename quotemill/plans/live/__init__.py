@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.messages import QUOTE_FIELDS, decode_quotes
 from quotemill.plans.defaults import REPORT_TIME, RESTART_TIME
-from quotemill.sources.datasets import HISTORY_REQUESTS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
+from quotemill.sources.datasets import HISTORY_REQUESTS, PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
 from quotemill.sources.deliveries import deliveries_around, weekly_deliveries
 from quotemill.sources.scratch import scratch_folder
-from quotemill.sources.store import STORED_PRICES, BarStore
+from quotemill.sources.store import BarStore
 from quotemill.sources.topics import FOLDER_PREFIX, open_topic
 from quotemill.streaming import alerts, collector, consumer, pushes, sessions, views
 from quotemill.streaming.replay import replay
@@ -34,7 +34,7 @@ def stream_topic_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price table that the consumer fills from the topic."""
     prices, checkpoint = _output_and_checkpoint(spark)
     consumer.store_prices(spark, QUOTE_MESSAGES.path(data_dir), prices, checkpoint)
-    return STORED_PRICES.read(spark, prices)
+    return PRICE_TICKS.read(spark, prices).withColumnRenamed("tick_id", "message_id")
 
 
 def stream_topic_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark session settings.
 
 Results never depend on these: the library gives the same rows in any session time zone, with or
-without ANSI mode. They only make jobs faster.
+without ANSI mode.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 RECOMMENDED_SETTINGS = {
     **PARQUET_SETTINGS,
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,7 +31,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "quotemill", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Master and resources are left to `spark-submit`."""
+    """A session with the recommended settings, then `settings`. Master and resources are left to `spark-submit`."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -91,7 +91,7 @@ HISTORY_REQUESTS = Dataset(
 )
 DATASETS = (PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST, BAR_LOG, HISTORY_REQUESTS)
 
-# What the tick store has in common with the raw price table that the consumer fills.
+# The ticks as bars and histories read them: without ids, and with their month if they are stored by it.
 PRICES = Dataset(
     PRICE_TICKS.name, {"symbol": "string", "ts": "timestamp", "price": "double"}, partition=PRICE_PARTITION
 )

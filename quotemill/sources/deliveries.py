@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.time import instant, window_index
+from quotemill.functions.time import in_weeks, instant, window_index
 from quotemill.timeframes import WEEK
 
-_EPOCH = datetime(1970, 1, 1)
-
-
-def arrival_weeks(rows: DataFrame, arrival: str) -> list[datetime]:
-    """The UTC starts of the weeks in which any row arrived, oldest first."""
-    weeks = rows.select(window_index(arrival, WEEK)).distinct().collect()
-    return sorted(_EPOCH + timedelta(weeks=number) for (number,) in weeks)
-
-
-def arrived_in(week: datetime, arrival: str) -> Column:
-    """Whether a row arrived in that week, in a form that Parquet can skip row groups by."""
-    return (F.col(arrival) >= instant(week)) & (F.col(arrival) < instant(week + timedelta(weeks=1)))
-
 
 def weekly_deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """The rows of each week of arrival that has any, oldest first."""
-    return [rows.where(arrived_in(week, arrival)) for week in arrival_weeks(rows, arrival)]
+    weeks = rows.select(window_index(arrival, WEEK)).distinct().collect()
+    return [rows.where(in_weeks(arrival, week, week)) for (week,) in sorted(weeks)]
 
 
 def deliveries_around(rows: DataFrame, arrival: str, moment: datetime) -> list[DataFrame]:

@@ -11,13 +11,11 @@ from pyspark.sql.types import StructType
 from quotemill.functions.time import window_seconds
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.prices import PRICE_PARTITION
-from quotemill.sources.datasets import PRICES, Dataset
+from quotemill.sources.datasets import PRICE_TICKS
 from quotemill.sources.files import Location
 from quotemill.sources.tables import FOLDER_PREFIX, Batch, Table, read_layers
 from quotemill.timeframes import FIXED, PRICE_TABLE, FixedTimeframe
 
-STORED_PRICES = Dataset(PRICE_TABLE, {"message_id": "bigint", **PRICES.columns})
-
 
 def price_table_path(store: str) -> str:
     """Where a serving store keeps its raw prices."""
@@ -26,7 +24,7 @@ def price_table_path(store: str) -> str:
 
 def follow_prices(spark: SparkSession, store: str) -> DataFrame:
     """The raw prices of a serving store as a stream."""
-    return spark.readStream.schema(f"{STORED_PRICES.schema}, {PRICE_PARTITION} date").parquet(price_table_path(store))
+    return spark.readStream.schema(f"{PRICE_TICKS.schema}, {PRICE_PARTITION} date").parquet(price_table_path(store))
 
 
 class BarStore:
@@ -46,9 +44,10 @@ class BarStore:
         """Whether any of the tables was written."""
         return any(table.exists() for table in self.tables.values())
 
-    def has(self, batch: Batch) -> bool:
-        """Whether this change is already in all tables."""
-        return all(table.has(batch) for table in self.tables.values())
+    def last_batch(self, writer: str) -> int | None:
+        """The number of a writer's latest change that reached all tables, if any did."""
+        numbers = [table.version.applied.get(writer) for table in self.tables.values()]
+        return None if None in numbers else min(numbers)
 
     def create(self, schema: StructType) -> None:
         """Make the tables that do not exist yet, empty."""

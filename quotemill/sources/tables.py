@@ -7,6 +7,7 @@ table, so a job that dies before that leaves the table as it was. A table has on
 from __future__ import annotations
 
 import json
+import math
 import time
 from collections import deque
 from collections.abc import Sequence
@@ -32,7 +33,7 @@ class Batch(NamedTuple):
     """Names a change, so that it is applied once: its writer and that writer's rising number for it."""
 
     writer: str
-    number: int = 0
+    number: int
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class Table:
 
     def has(self, batch: Batch) -> bool:
         """Whether this change is already in the table."""
-        return self.version.applied.get(batch.writer, -1) >= batch.number
+        return self.version.applied.get(batch.writer, -math.inf) >= batch.number
 
     @property
     def schema(self) -> StructType:
@@ -151,5 +152,6 @@ def read_layers(spark: SparkSession, layers: list[list[str]], schema: StructType
     changes = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(newer)])
     kept = attach(oldest, changes.select(*key), key, "left_anti")
     if len(newer) > 1:
-        changes = changes.groupBy(*key).agg(F.max_by(F.struct(*schema.names), "_layer").alias("row")).select("row.*")
+        values = [F.max_by(name, "_layer").alias(name) for name in changes.columns if name not in key]
+        changes = changes.groupBy(*key).agg(*values)
     return kept.union(changes.select(*schema.names))

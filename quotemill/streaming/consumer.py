@@ -19,7 +19,7 @@ from quotemill.operators.messages import PRICE_FIELDS, decode_quotes
 from quotemill.operators.prices import PRICE_PARTITION, with_partition
 from quotemill.sources.datasets import PRICES
 from quotemill.sources.files import require_locations
-from quotemill.sources.store import STORED_PRICES, BarStore, follow_prices, price_table_path
+from quotemill.sources.store import BarStore, follow_prices, price_table_path
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.collector import start_collector
 from quotemill.streaming.runner import Pace, StreamJob
@@ -30,11 +30,11 @@ _COARSE_SHARE = 0.25
 
 
 def start_prices(job: StreamJob, topic: str, prices: str, zone: str = "UTC") -> None:
-    """Add the query that appends every quote with a time to a raw price table."""
+    """Add the query that appends every quote with a time to a raw price table, under the id of its message."""
     is_undated = F.col("ts").isNull()
     rows = (
         decode_quotes(open_topic(topic).stream(job.spark), PRICE_FIELDS, zone)
-        .select(*STORED_PRICES.columns)
+        .select(F.col("message_id").alias("tick_id"), *PRICE_FIELDS)
         .observe("intake", F.count_if(~is_undated).alias("stored"), F.count_if(is_undated).alias("not_stored"))
         .where(~is_undated)
     )

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from quotemill.functions.time import week_start
 from quotemill.jobs import bars, prices, service, upkeep
 from quotemill.jobs.topic import screen_topic
 from quotemill.plans import service as service_queries
@@ -49,7 +50,7 @@ def test_compacting_and_merging_again_changes_no_bar(spark, odd_dir, place):
 
 def test_a_refresh_that_died_between_two_tables_resumes(spark, odd_dir, place, monkeypatch):
     def add_folder(table, name, schema, batch):
-        if table.location.path.endswith("1w") and batch.writer == "week-of-2024-03-28":
+        if table.location.path.endswith("1w") and week_start(batch.number) == datetime(2024, 3, 28):
             raise OSError("disk full")
         publish(table, name, schema, batch)
 
@@ -64,6 +65,12 @@ def test_a_refresh_that_died_between_two_tables_resumes(spark, odd_dir, place, m
     assert_same_rows(BarStore(spark, place("store"), COARSE).read().select(expected.column_names), expected)
 
 
+def test_a_refresh_refuses_bars_without_totals(spark, odd_dir, place):
+    bars.compact_log(spark, BAR_LOG.path(odd_dir), place("store"))
+    with pytest.raises(ValueError, match="no totals"):
+        bars.refresh(spark, QUOTE_MESSAGES.path(odd_dir), place("store"))
+
+
 def test_a_merge_keeps_all_ticks_and_a_second_inserts_nothing(spark, odd_dir, place):
     topic, stored = QUOTE_MESSAGES.path(odd_dir), stored_rows(odd_dir, PRICE_TICKS)
     inserted = rows_of(prices.merge_topic(spark, PRICE_TICKS.path(odd_dir), topic, place("merged")))

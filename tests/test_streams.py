@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill.operators.closes import daily_closes
 from quotemill.plans import live
 from quotemill.plans.catalog import sql_definition
 from quotemill.session import temporary_settings
-from quotemill.sources.datasets import HISTORY_REQUESTS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
-from quotemill.sources.store import STORED_PRICES, BarStore
+from quotemill.sources.datasets import HISTORY_REQUESTS, PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
+from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Table
 from quotemill.streaming import alerts, consumer, pushes, sessions, views
 from quotemill.streaming.collector import start_collector
@@ -64,7 +65,7 @@ def test_open_bars_survive_restarts_and_closed_ones_refuse_late_quotes(spark, fe
     feed.forget_last_commits()
     consumer.consume(spark, *feed.places)
     assert_same_rows(BarStore(spark, feed.output).read(), before)
-    assert STORED_PRICES.read(spark, f"{feed.output}/price").count() == 7
+    assert PRICE_TICKS.read(spark, f"{feed.output}/price").count() == 7
 
 
 def test_bars_survive_a_restart_with_the_state_store_used_on_clusters(spark, feed):
@@ -77,6 +78,12 @@ def test_bars_survive_a_restart_with_the_state_store_used_on_clusters(spark, fee
     assert list(Path(feed.checkpoint).rglob("*.changelog"))
 
 
+def test_the_stored_prices_serve_as_ticks(spark, feed):
+    feed.send(("a", 5, 1), ("a", 5, 2), ("a", 0, 3))
+    consumer.store_prices(spark, *feed.places)
+    assert_same_rows(daily_closes(PRICE_TICKS.read(spark, feed.output)), [("a", at(0).date(), 2.0)])
+
+
 def test_a_backlog_can_be_taken_a_file_at_a_time(spark, feed):
     feed.send(("a", 0, 1))
     feed.send(("b", 0, 1))
@@ -142,7 +149,7 @@ def test_messages_without_a_time_are_counted(spark, feed):
 
 def read_prices(spark, topic, prices, checkpoint):
     consumer.store_prices(spark, topic, prices, checkpoint)
-    return STORED_PRICES.read(spark, prices)
+    return PRICE_TICKS.read(spark, prices)
 
 
 @pytest.mark.parametrize(
