@@ -44,6 +44,7 @@ JOBS = (
     views.archive_candles,
     sessions.track_sessions,
     alerts.raise_alerts,
+    alerts.report_silences,
     pushes.push_quotes,
     training.train_forecast,
     training.train_direction,

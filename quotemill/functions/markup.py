@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
 
-# Java steps through `(?>[^<]*)` much faster than through its equivalent `[^<]*+`.
+# An attribute value: in double quotes, in single quotes or bare.
 _VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+# What follows a tag's name: its attributes and, unless the page is cut off, the closing bracket.
 _TAG_REST = rf"(?>>|[^>=]*(?:=\s*{_VALUE}[^>=]*)*+>?)"
+# Keeps the name `a` from matching `abbr`.
 _NAME_END = r"(?![^\s/>])"
+# Scripts, styles and comments hide whatever they hold.
 _RAW_TEXT = "|".join(rf"{name}{_NAME_END}.*?(?:</{name}\s*>|\z)" for name in ("script", "style"))
 _COMMENT = r"!--.*?(?:-->|\z)|[!?][^>]*>?"
+# One token that is not text. A `<` that starts none of these, as in "<0.01%", is text.
 _NOT_TEXT = rf"<(?>/[a-z]{_TAG_REST}|{_RAW_TEXT}|[a-z]{_TAG_REST}|{_COMMENT})"
+# The value of a start tag's `src`, found by skipping the attributes before it, `data-src` among them.
 _OTHER_ATTRIBUTE = rf"(?!src\s*+=)[^>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _SOURCE = rf"(?is)\A<[^\s/>]++(?:[\s/]++|{_OTHER_ATTRIBUTE})*+src\s*+=\s*+({_VALUE})"
 _OUTER_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
@@ -40,6 +45,7 @@ def _tag(name: str) -> str:
 
 def _up_to(*names: str) -> str:
     """Everything before the next tag with one of these names, or before the end."""
+    # Java steps through `(?>[^<]*)` much faster than through its equivalent `[^<]*+`.
     return f"(?>[^<]*(?:(?!<(?:{'|'.join(names)}){_NAME_END})(?:{_NOT_TEXT}|<)[^<]*)*+)"
 
 
@@ -57,6 +63,7 @@ def has_path(markup: Column, path: Sequence[str]) -> Column:
 def find_all(markup: Column, name: str, inside: Sequence[str] = ()) -> Column:
     """The contents of all elements of a kind that does not nest, such as rows, within the element at `inside`."""
     ends = [f"/{outer}" for outer in inside]
+    # The first match walks down to `inside`. Each later one carries on where the one before it ended.
     start = rf"(?:\A{_descent(inside)}|\G(?!\A))"
     pattern = rf"(?is){start}{_up_to(name, *ends)}{_tag(name)}({_up_to(f'/?{name}', *ends)})"
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
@@ -81,6 +88,7 @@ def find(markup: Column, path: Column, nth: Column) -> Column:
         return F.struct(token.alias("text"), F.lower(F.regexp_extract(token, r"\A<(/?[^\s/>]+)", 1)).alias("name"))
 
     def narrow(tokens: Column, step: Column) -> Column:
+        """Keep the tokens of the wanted element: `length` of them from `first` on, until its `depth` is 0."""
         name = F.element_at(path, step)
         wanted = F.when(step == F.size(path), nth).otherwise(1)
 

@@ -35,14 +35,15 @@ def _write_prices(prices: DataFrame, path: str) -> DataFrame:
 def merge_topic(spark: SparkSession, ticks: str, topic: str, merged: str) -> DataFrame:
     """Write all stored ticks, plus each good quote of the topic that they lack. Returns those quotes.
 
-    New ticks get ids above all stored ones, in the order of their messages.
+    New ticks get ids above all stored ones, in the order of their messages, or hashed ids if none are left.
     """
     stored = PRICE_TICKS.read(spark, ticks)
     quotes = materialize(good_quotes(open_topic(topic).read(spark)).drop("received_at"))
     inserted = materialize(missing_quotes(stored, quotes))
     last_id = F.coalesce(stored.agg(F.max("tick_id")).scalar(), F.lit(0))
     numbered = running(inserted, [], ["first_message_id"], number=total(F.lit(1)))
-    new_ticks = numbered.withColumn("tick_id", last_id + F.col("number")).select(*stored.columns)
+    new_id = F.coalesce(F.try_add(last_id, "number"), F.xxhash64(*inserted.columns))
+    new_ticks = numbered.withColumn("tick_id", new_id).select(*stored.columns)
     _write_prices(stored.union(new_ticks), merged)
     return inserted
 

@@ -17,6 +17,7 @@ from quotemill.operators.answers import answer_requests
 from quotemill.operators.bar_log import current_bars
 from quotemill.operators.requests import REFUSED, accepted, distinct_requests, validate
 from quotemill.sources.datasets import BAR_LOG, HISTORY_REQUESTS, PRICES
+from quotemill.sources.files import Location
 from quotemill.sources.scratch import materialize
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Table
@@ -25,8 +26,9 @@ from quotemill.timeframes import FIXED, FixedTimeframe, timeframe_named
 
 def read_bars(spark: SparkSession, bars: str, timeframes: Sequence[FixedTimeframe] = FIXED) -> DataFrame:
     """The current bars at a location, of at least the given timeframes."""
-    store = BarStore(spark, bars, timeframes)
-    return store.read() if store.exists() else current_bars(BAR_LOG.read(spark, bars))
+    if not Location(spark, bars).is_file() and (store := BarStore(spark, bars, timeframes)).exists():
+        return store.read()
+    return current_bars(BAR_LOG.read(spark, bars))
 
 
 def history(

@@ -1,7 +1,7 @@
 """Scores for how much a quote looks like a scraping error.
 
 What is normal is learned from the topic itself, per symbol and week, with medians and quartiles that the
-errors hardly move. A quote is then measured against that norm in six respects at once.
+errors hardly move. A quote is then measured against that norm in six features at once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from quotemill.operators.joins import attach
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import WEEK
 
-# The distance, in spreads, of a value that is missing or impossible. No single respect counts for more.
+# The distance, in spreads, of a value that is missing or impossible. No single feature counts for more.
 UNUSABLE = 50.0
 # Quotes that score above this are flagged.
 THRESHOLD = 10.0
@@ -29,20 +29,20 @@ _ACCURACY = 200
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
-class Respect(NamedTuple):
+class Feature(NamedTuple):
     """One thing that is measured, and the least spread it is given, so that a frozen value is no trap."""
 
     name: str
     least_spread: float
 
 
-RESPECTS = (
-    Respect("price", 0.03),
-    Respect("market_cap", 0.03),
-    Respect("volume", 0.1),
-    Respect("variation_1h", 0.2),
-    Respect("variation_24h", 1.0),
-    Respect("variation_7d", 2.0),
+FEATURES = (
+    Feature("price", 0.03),
+    Feature("market_cap", 0.03),
+    Feature("volume", 0.1),
+    Feature("variation_1h", 0.2),
+    Feature("variation_24h", 1.0),
+    Feature("variation_7d", 2.0),
 )
 
 
@@ -54,12 +54,12 @@ def _measures(quotes: DataFrame) -> DataFrame:
         return F.when(is_finite(name), F.col(name)) if is_percentage else F.when(is_positive(name), F.log(name))
 
     week = window_index(F.coalesce("ts", "received_at"), WEEK).alias("week")
-    return quotes.select("message_id", "symbol", "ts", "is_object", week, *[measure(n).alias(n) for n, _ in RESPECTS])
+    return quotes.select("message_id", "symbol", "ts", "is_object", week, *[measure(n).alias(n) for n, _ in FEATURES])
 
 
 def learn_norms(measures: DataFrame) -> DataFrame:
-    """The `<respect>_centre` and `<respect>_spread` of each symbol and week."""
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], _ACCURACY).alias(name) for name, _ in RESPECTS]
+    """The `<feature>_centre` and `<feature>_spread` of each symbol and week."""
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], _ACCURACY).alias(name) for name, _ in FEATURES]
     summary = F.struct(F.count("*").alias("quotes"), *quartiles).alias("own")
     grouped = measures.withColumn("week", F.explode(F.array("week", F.lit(None)))).groupBy("symbol", "week")
     summaries = materialize(grouped.agg(summary))
@@ -70,7 +70,7 @@ def learn_norms(measures: DataFrame) -> DataFrame:
     quotes = F.col("own.quotes")
     weeks = summaries.where(F.col("week").isNotNull())
     overall = summaries.where(F.col("week").isNull()).select("symbol", F.col("own").alias("overall"))
-    typical = F.struct(*[F.percentile_approx(spread(name), 0.5, _ACCURACY).alias(name) for name, _ in RESPECTS])
+    typical = F.struct(*[F.percentile_approx(spread(name), 0.5, _ACCURACY).alias(name) for name, _ in FEATURES])
     chosen = attach(weeks, overall, ["symbol"]).withColumns(
         {
             "own": F.when(quotes >= ENOUGH_QUOTES, F.col("own")).otherwise(F.col("overall")),
@@ -78,7 +78,7 @@ def learn_norms(measures: DataFrame) -> DataFrame:
         }
     )
     norms = []
-    for name, least_spread in RESPECTS:
+    for name, least_spread in FEATURES:
         pooled = F.coalesce(F.col("typical")[name], spread(name))
         blended = (quotes * spread(name) + ENOUGH_QUOTES * pooled) / (quotes + ENOUGH_QUOTES)
         norms.append(F.col("own")[name][1].alias(f"{name}_centre"))
@@ -89,23 +89,23 @@ def learn_norms(measures: DataFrame) -> DataFrame:
 def anomaly_scores(quotes: DataFrame) -> DataFrame:
     """Score every decoded message by its distance, in spreads, from its symbol's norm that week.
 
-    `suspect` names what contributes most: a field, or `payload` if the message cannot be read at all.
+    For an `anomalous` one, `suspect` names what contributes most: a field, or `payload` if none can be read.
     """
     measures = materialize(_measures(quotes))
     distances = {
         "payload": F.when(F.col("is_object"), 0.0),
         "symbol": F.when(F.trim("symbol") != "", 0.0),
         "ts": F.when(F.col("ts").isNotNull(), 0.0),
-        **{n: F.abs(F.col(n) - F.col(f"{n}_centre")) / F.col(f"{n}_spread") for n, _ in RESPECTS},
+        **{n: F.abs(F.col(n) - F.col(f"{n}_centre")) / F.col(f"{n}_spread") for n, _ in FEATURES},
     }
     scored = attach(measures, materialize(learn_norms(measures)), ["symbol", "week"]).select(
         "message_id", "symbol", "ts", F.array(*[F.least(d, F.lit(UNUSABLE)) for d in distances.values()]).alias("away")
     )
     worst = F.array_position("away", F.array_max("away")).cast("int")
-    return scored.select(
-        "message_id",
-        "symbol",
-        "ts",
-        F.sqrt(sum(F.col("away")[i] * F.col("away")[i] for i in range(len(distances)))).alias("score"),
-        F.element_at(F.lit(list(distances)), worst).alias("suspect"),
-    ).withColumn("anomalous", F.col("score") > THRESHOLD)
+    score = F.sqrt(sum(F.col("away")[i] * F.col("away")[i] for i in range(len(distances))))
+    return (
+        scored.withColumn("score", score)
+        .withColumn("anomalous", F.col("score") > THRESHOLD)
+        .withColumn("suspect", F.when(F.col("anomalous"), F.element_at(F.lit(list(distances)), worst)))
+        .drop("away")
+    )

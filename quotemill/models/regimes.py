@@ -20,7 +20,10 @@ ACCURACY = 2000
 
 _MOST_STEPS = 200
 _SETTLED = 1e-5
-_LEAST_VARIANCE = 1e-3
+# Assets move together, so a day never counts as more than this many independent moves.
+_MOST_EVIDENCE = 10
+# Moves beyond this quantile of all days are held to it, so that a few freak days cannot form a regime.
+_FREAK_QUANTILE = 0.95
 # A gap between days that is longer than this counts as this long: the chain has forgotten its state by then.
 _MEMORY_DAYS = 365
 # Counts of stays and switches that are added to the observed ones: regimes tend to last.
@@ -52,23 +55,24 @@ def _smooth(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
     return belief / belief.sum(axis=1, keepdims=True), (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
-def _storm_probabilities(level: np.ndarray) -> np.ndarray:
-    """Fit two normal states of equal variance by Baum-Welch. NaN marks a day that tells nothing."""
-    seen = ~np.isnan(level)
-    observed = level[seen]
+def _storm_probabilities(move: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Fit two states by Baum-Welch. A day's `move` is gamma distributed around its state's mean.
+
+    `evidence` is the shape of that distribution: low for a day with few assets, 0 for one that tells nothing.
+    """
+    observed = move[evidence > 0]
     if len(np.unique(observed)) < 2:
-        return np.zeros(len(level))
-    high = level > observed.mean()
-    belief, moves = np.stack([~high, high], axis=1).astype(float), np.zeros((2, 2))
+        return np.zeros(len(move))
+    move = np.minimum(move, np.quantile(np.unique(observed), _FREAK_QUANTILE))
+    high = move > np.average(move, weights=evidence)
+    belief, switches = np.stack([~high, high], axis=1).astype(float), np.zeros((2, 2))
     for _ in range(_MOST_STEPS):
-        weights = belief[seen] + 1e-12
-        means = observed @ weights / weights.sum(axis=0)
-        errors = (observed[:, None] - means) ** 2
-        variance = max((weights * errors).sum() / len(observed), _LEAST_VARIANCE)
-        likelihood = np.ones_like(belief)
-        likelihood[seen] = np.exp((errors.min(axis=1, keepdims=True) - errors) / (2 * variance))
-        counts, earlier = moves + _TRANSITION_PRIOR, belief
-        belief, moves = _smooth(likelihood, counts / counts.sum(axis=1, keepdims=True))
+        weights = (belief + 1e-12) * evidence[:, None]
+        means = move @ weights / weights.sum(axis=0)
+        surprise = evidence[:, None] * (move[:, None] / means + np.log(means))
+        likelihood = np.exp(surprise.min(axis=1, keepdims=True) - surprise)
+        counts, earlier = switches + _TRANSITION_PRIOR, belief
+        belief, switches = _smooth(likelihood, counts / counts.sum(axis=1, keepdims=True))
         if np.abs(belief - earlier).max() < _SETTLED:
             break
     return belief[:, means.argmax()]
@@ -76,11 +80,12 @@ def _storm_probabilities(level: np.ndarray) -> np.ndarray:
 
 def _assign(days: pa.Table) -> pa.Table:
     days = days.sort_by("day")
-    number, move = days["day"].cast(pa.int32()).to_numpy(), days["typical_move"].to_numpy()
+    number = days["day"].cast(pa.int32()).to_numpy()
     place = np.minimum(np.diff(number, prepend=number[0]), _MEMORY_DAYS).cumsum()
-    level = np.full(place.max() + 1, np.nan)
-    level[place[move > 0]] = np.log(move[move > 0])
-    return days.append_column("storm_probability", pa.array(_storm_probabilities(level)[place]))
+    move, assets = np.zeros((2, place.max() + 1))
+    move[place], assets[place] = days["typical_move"].to_numpy(), days["assets"].to_numpy()
+    evidence = np.minimum(assets, _MOST_EVIDENCE) * (move > 0)
+    return days.append_column("storm_probability", pa.array(_storm_probabilities(move, evidence)[place]))
 
 
 def daily_regimes(returns: DataFrame) -> DataFrame:

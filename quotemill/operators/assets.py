@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.time import time_order, utc_day
 from quotemill.operators.components import connected_groups
 from quotemill.operators.joins import attach
 from quotemill.operators.messages import dated_quotes, decode_quotes
 from quotemill.operators.ordering import Span, greatest, least, running, total
+from quotemill.operators.prices import good_ticks
 from quotemill.sources.scratch import materialize
 
 
@@ -36,3 +38,18 @@ def shared_logo_groups(messages: DataFrame) -> DataFrame:
     uses = materialize(named.select("symbol", logo).distinct())
     anchors = uses.where(F.col("logo").isNotNull()).groupBy("logo").agg(F.min("symbol").alias("b"))
     return connected_groups(uses, attach(uses.withColumnRenamed("symbol", "a"), anchors, ["logo"]))
+
+
+def closes_across_names(ticks: DataFrame, groups: DataFrame) -> DataFrame:
+    """The daily close of each `asset`, a group of symbols, with the `symbol` under which it was seen."""
+    order = time_order("tick_id")
+    by_name = (
+        good_ticks(ticks)
+        .groupBy("symbol", utc_day("ts").alias("day"))
+        .agg(F.max_by("price", order).alias("close"), F.max(order).alias("order"))
+    )
+    return (
+        attach(by_name, groups, ["symbol"], "left")
+        .groupBy(F.coalesce("group_symbol", "symbol").alias("asset"), "day")
+        .agg(*[F.max_by(name, "order").alias(name) for name in ("symbol", "close")])
+    )

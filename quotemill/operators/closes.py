@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import is_positive
 from quotemill.functions.time import time_order, utc_day, window_start
 from quotemill.operators.prices import good_ticks
 from quotemill.timeframes import HOUR
@@ -41,11 +42,13 @@ def day_before(name: str) -> Column:
 
 
 def daily_returns(closes: DataFrame) -> DataFrame:
-    """The daily closes that follow one of the day before, with `previous_close` and `log_return`."""
+    """The daily closes that follow one of the day before, with `previous_close`, `ratio` and `log_return`."""
+    beyond_doubles = F.log("close") - F.log("previous_close")
     return (
         closes.withColumn("previous_close", day_before("close"))
         .where(F.col("previous_close").isNotNull())
-        .withColumn("log_return", F.log(F.col("close") / F.col("previous_close")))
+        .withColumn("ratio", F.col("close") / F.col("previous_close"))
+        .withColumn("log_return", F.when(is_positive("ratio"), F.log("ratio")).otherwise(beyond_doubles))
     )
 
 

@@ -66,8 +66,7 @@ def top_movers(returns: DataFrame, count: int = 10) -> DataFrame:
     ratio = F.col("ratio")
     biggest_first = Window.partitionBy("day", "side").orderBy(F.when(ratio > 1, -ratio).otherwise(ratio), "symbol")
     return (
-        returns.withColumn("ratio", F.col("close") / F.col("previous_close"))
-        .where(ratio != 1)
+        returns.where(ratio != 1)
         .withColumn("side", F.when(ratio > 1, "gainer").otherwise("loser"))
         .withColumn("position", F.row_number().over(biggest_first))
         .where(F.col("position") <= count)
@@ -104,7 +103,7 @@ def betas(returns: DataFrame, leader: str, least_days: int = 10) -> DataFrame:
 def followers(returns: DataFrame, least_days: int = 30) -> DataFrame:
     """How each symbol's returns correlate with the market's median return of the same day and the day before.
 
-    A symbol `follows_late` if the second is the greater, and over three standard errors above 0.
+    A symbol `follows_late` if the second is over three standard errors above 0.
     """
     moves = materialize(returns.select("symbol", "day", clipped(F.col("log_return"), RETURN_LIMIT).alias("move")))
     # The market has one row per calendar day, which bounds the broadcasts.
@@ -125,7 +124,7 @@ def followers(returns: DataFrame, least_days: int = 30) -> DataFrame:
         )
         .where((F.col("days") >= least_days) & F.col("all_vary"))
         .drop("all_vary")
-        .withColumn("follows_late", F.col("day_after") > F.greatest("same_day", 3 / F.sqrt("days")))
+        .withColumn("follows_late", F.col("day_after") > 3 / F.sqrt("days"))
     )
 
 

@@ -17,9 +17,9 @@ from pyspark.sql.types import ArrayType
 
 from quotemill.session import SHUFFLE_PARTITIONS
 
-# The session setting for the number of rows below which a slice is not worth a task, and its default.
+# The session setting for the number of rows below which a slice is not worth cutting, and its default.
 LEAST_SLICE_ROWS = "spark.quotemill.leastSliceRows"
-_DEFAULT_LEAST_ROWS = "10000"
+_DEFAULT_LEAST_ROWS = "2000"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import averages, bars, indicators
+from quotemill.operators import assets, averages, bars, indicators
 from quotemill.operators.closes import daily_closes, daily_returns, hourly_closes
 from quotemill.operators.messages import good_quotes
 from quotemill.sources.datasets import PRICE_TICKS, QUOTE_MESSAGES
@@ -20,6 +20,12 @@ def gap_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.gap_filled_hours(PRICE_TICKS.load(spark, data_dir))
 
 
+def renamed_asset_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken series of daily closes per asset, across all the names that it has had."""
+    groups = assets.shared_logo_groups(QUOTE_MESSAGES.load(spark, data_dir))
+    return assets.closes_across_names(PRICE_TICKS.load(spark, data_dir), groups)
+
+
 def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily averages weighted by how long each price held, so that bursts of polling do not count more."""
     return averages.time_weighted_days(PRICE_TICKS.load(spark, data_dir))

@@ -103,6 +103,11 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.raise_alerts(spark, QUOTE_MESSAGES.path(data_dir), *_output_and_checkpoint(spark))
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert, with the last price seen, each time that an asset goes a day without a quote."""
+    return alerts.report_silences(spark, QUOTE_MESSAGES.path(data_dir), *_output_and_checkpoint(spark))
+
+
 def stream_push_next_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the first quote of its asset that arrived within a minute."""
     inputs = HISTORY_REQUESTS.path(data_dir), QUOTE_MESSAGES.path(data_dir)

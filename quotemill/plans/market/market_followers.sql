@@ -10,4 +10,4 @@ WITH moves AS (
     HAVING count(*) >= 30 AND min(moves.move) < max(moves.move)
        AND min(today.move) < max(today.move) AND min(eve.move) < max(eve.move)
 )
-SELECT *, day_after > greatest(same_day, 3 / sqrt(days)) AS follows_late FROM figures
+SELECT *, day_after > 3 / sqrt(days) AS follows_late FROM figures

@@ -54,7 +54,8 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self._versions = self.location / "_versions"
-        names = [name for name in self._versions.names() if name.endswith(".json")]
+        # HDFS refuses to look below a file.
+        names = [] if self.location.is_file() else [name for name in self._versions.names() if name.endswith(".json")]
         self.version = Version(**json.loads((self._versions / names[-1]).read_text())) if names else Version()
         self.key = list(key or self.version.key)
         self._own: dict[str, OwnLocation] = {}
@@ -98,8 +99,13 @@ class Table:
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Append `rows`, or upsert them if the table has a key, at the cost of writing only them."""
-        if batch is None or not self.has(batch):
-            self.add_folder(self._write(rows), rows.schema, batch)
+        if batch and self.has(batch):
+            return
+        name = self._write(rows)
+        if self._is_empty(name, rows.schema):
+            self.publish(self.version.folders, rows.schema, batch)
+        else:
+            self.add_folder(name, rows.schema, batch)
 
     def add_folder(self, name: str, schema: StructType, batch: Batch | None = None) -> None:
         """Like `add`, for rows that are already written to a folder, named relative to the table."""
@@ -130,6 +136,12 @@ class Table:
         self._own[folder.name] = folder
         return folder.name
 
+    def _is_empty(self, name: str, schema: StructType) -> bool:
+        """Spark writes exactly one file for no rows, so other folders need not be opened."""
+        folder = self.location / name
+        files = [file for file in folder.names() if file.endswith(".parquet")]
+        return len(files) == 1 and self.spark.read.schema(schema).parquet(folder.path).isEmpty()
+
     def _retire_own_unused(self) -> None:
         now = time.monotonic()
         for name in self._own.keys() - self.version.folders.keys():

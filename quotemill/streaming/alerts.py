@@ -1,7 +1,7 @@
-"""Alerts for price jumps between one quote and the next.
+"""Alerts for prices that jump and feeds that fall silent.
 
-A per-key state function would walk through all of a symbol's quotes in one task. Here each micro-batch is
-judged with a running aggregate, and the state is a table with each symbol's last accepted quote.
+A per-key state function would walk through all of a symbol's quotes in one task. So jumps are found in each
+micro-batch with a running aggregate, and their state is a table with each symbol's last accepted quote.
 """
 
 from __future__ import annotations
@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.time import time_order
 from quotemill.operators.messages import ARRIVAL_ORDER, good_quotes
 from quotemill.operators.ordering import Span, least, running
+from quotemill.session import temporary_settings
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.runner import StreamJob
+from quotemill.timeframes import DAY
 
 _ALERTS = "message_id bigint, symbol string, ts timestamp, previous_price double, price double, ratio double"
 _REMEMBERED = "symbol string, ts timestamp, price double"
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def _standing() -> Column:
@@ -62,3 +66,22 @@ def raise_alerts(
 
         job.process("alerts", good_quotes(open_topic(topic).stream(spark)), check)
     return alerts.read()
+
+
+def report_silences(
+    spark: SparkSession, topic: str, archive: str, checkpoint: str, silence_seconds: int = DAY, live: bool = False
+) -> DataFrame:
+    """Append an alert to a Parquet archive, once, whenever a symbol has had no good quote for `silence_seconds`.
+
+    Time is that of the newest quote of any symbol, less an hour for late ones.
+    """
+    silences = (
+        good_quotes(open_topic(topic).stream(spark))
+        .withWatermark("ts", "1 hour")
+        .groupBy("symbol", F.session_window("ts", f"{silence_seconds} seconds"))
+        .agg(F.max("ts").alias("last_seen"), F.max_by("price", time_order("message_id")).alias("last_price"))
+        .drop("session_window")
+    )
+    with StreamJob(spark, checkpoint, live) as job, temporary_settings(spark, _MERGE_BEFORE_SHUFFLE):
+        job.start("silences", silences.writeStream.format("parquet").option("path", archive))
+    return spark.read.schema(silences.schema).parquet(archive)

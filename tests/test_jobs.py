@@ -19,7 +19,7 @@ from quotemill.sources.tables import Table
 from quotemill.timeframes import COARSE, TIMEFRAMES
 from tests.brute_force import good_ticks
 from tests.odd_data import NOW
-from tests.support import assert_same_rows, at, deliver, frame, grouped, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, at, deliver, frame, grouped, payload, rows_of, run_sql, stored_rows
 
 
 @pytest.fixture
@@ -81,6 +81,13 @@ def test_a_merge_keeps_all_ticks_and_a_second_inserts_nothing(spark, odd_dir, pl
     assert_same_rows([tick[1:] for tick in merged[len(stored) :]], [row[1:] for row in inserted])
 
 
+def test_a_merge_finds_an_id_when_the_greatest_is_taken(spark, place):
+    ticks = deliver(place("ticks"), PRICE_TICKS, [(2**63 - 1, "a", at(0), 1.0)])
+    topic = deliver(place("topic"), QUOTE_MESSAGES, [(1, at(9), payload("a", at(9), 2))])
+    prices.merge_topic(spark, ticks, topic, place("merged"))
+    assert len({tick[0] for tick in rows_of(PRICE_TICKS.read(spark, place("merged")))} - {None}) == 2
+
+
 def test_dedupe_sets_bad_ticks_aside_unchanged(spark, odd_dir, place):
     prices.dedupe(spark, PRICE_TICKS.path(odd_dir), place("cleaned"), place("quarantine"))
     good = {tick[0] for tick in good_ticks(odd_dir)}

@@ -14,6 +14,7 @@ from quotemill.models.anomalies import anomaly_scores
 from quotemill.models.profiles import fit_profiles
 from quotemill.models.regimes import daily_regimes
 from quotemill.models.returns import fit_base_rate, fit_direction
+from quotemill.operators.market import followers
 from quotemill.operators.messages import decode_quotes
 from quotemill.plans import learning
 from quotemill.sources.datasets import PRICE_TICKS, QUOTE_MESSAGES
@@ -203,6 +204,27 @@ def test_a_market_that_never_changes_is_calm(spark, moves):
     assert [row.regime for row in result.collect()] == ["calm"] * len(moves)
 
 
+def test_a_few_freak_days_of_a_single_asset_do_not_form_a_regime(spark):
+    rng = random.Random(8)
+    stormy = {date(2023, 1, 1) + timedelta(days=n): n % 100 >= 60 for n in range(400)}
+    scales = [1] * 48 + [1e-4, 100]
+    rows = [("a", day, rng.gauss(0, 0.06 if storm else 0.015) * rng.choice(scales)) for day, storm in stormy.items()]
+    result = daily_regimes(spark.createDataFrame(rows, "symbol string, day date, log_return double")).collect()
+    assert fmean((row.regime == "stormy") == stormy[row.day] for row in result) > 0.9
+
+
+def test_followers_are_the_assets_that_lag(spark):
+    rng = random.Random(9)
+    market = [rng.gauss(0, 0.03) for _ in range(201)]
+    rows = [
+        (f"asset {asset}", date(2023, 1, 1) + timedelta(days=day), market[day - (asset < 2)] + rng.gauss(0, 0.003))
+        for asset in range(9)
+        for day in range(1, 201)
+    ]
+    result = followers(spark.createDataFrame(rows, "symbol string, day date, log_return double")).collect()
+    assert {row.symbol for row in result if row.follows_late} == {"asset 0", "asset 1"}
+
+
 def test_stormy_days_move_more(spark, sample_dir):
     rows = learning.market_regimes(spark, sample_dir).collect()
     assert sorted(row.day for row in rows) == sorted({day for days in returns(sample_dir).values() for day in days})

@@ -6,6 +6,7 @@ from statistics import fmean, pstdev
 import pytest
 
 from quotemill.operators.clipping import clipped_weeks
+from quotemill.operators.closes import daily_closes, daily_returns
 from quotemill.plans import charts, quality
 from quotemill.sources.datasets import PRICE_TICKS
 from quotemill.timeframes import DAY, HOUR, WEEK
@@ -95,3 +96,9 @@ def test_clipping_goes_on_until_nothing_is_removed(spark, in_task_prices):
     ticks = [(n, "a", at(n), price) for n, price in enumerate(prices)]
     result = clipped_weeks(frame(spark, PRICE_TICKS, ticks), in_task_prices)
     assert_same_rows(result, [("a", at(0), 0.1, 30, 12, 12)])
+
+
+def test_a_return_stays_finite_when_the_ratio_of_closes_does_not(spark):
+    ticks = frame(spark, PRICE_TICKS, [(n, "a", at(n * DAY), price) for n, price in enumerate([1e-300, 1e300, 1e-300])])
+    leap = 600 * math.log(10)
+    assert_same_rows(daily_returns(daily_closes(ticks)).select("log_return"), [(leap,), (-leap,)])

@@ -234,6 +234,15 @@ def test_an_alert_is_not_repeated_when_the_job_dies_before_remembering(spark, fe
     assert_same_rows(alerts.raise_alerts(spark, *feed.places), expected)
 
 
+def test_a_silence_is_reported_once_when_late_quotes_can_no_longer_end_it(spark, feed):
+    feed.send(("a", 0, 1), ("b", 0, 2), ("c", DAY + HOUR - 1, 3))
+    assert alerts.report_silences(spark, *feed.places).collect() == []
+    feed.send(("b", DAY, 4), ("c", DAY + HOUR, 5))
+    alerts.report_silences(spark, *feed.places)
+    feed.send(("a", DAY + HOUR, 6))
+    assert_same_rows(alerts.report_silences(spark, *feed.places), [("a", at(0), 1.0)])
+
+
 def test_requests_and_quotes_wait_for_each_other_and_are_then_released(spark, feed):
     def ask(*requests):
         lines = [(number, at(seconds), symbol, None) for number, seconds, symbol in requests]

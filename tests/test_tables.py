@@ -48,6 +48,13 @@ def test_a_batch_is_applied_once_per_writer(spark, tmp_path):
     assert_same_rows(Table(spark, str(tmp_path)).read(), [("one", 0), ("one", 1), ("two", 0)])
 
 
+def test_an_empty_change_is_recorded_but_adds_no_folder(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"])
+    table.add(pairs(spark, [("a", 1)]), Batch("one", 0))
+    table.add(pairs(spark, []), Batch("one", 1))
+    assert table.has(Batch("one", 1)) and len(table.paths) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(pairs(spark, [("a", 1)]))
     failing = pairs(spark, [("b", 2)]).withColumn("value", F.raise_error("key").cast("int"))
