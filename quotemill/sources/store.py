@@ -87,10 +87,12 @@ class BarStore:
     def _write(self, bars: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """Write a folder per timeframe. Returns the bars as written, and each folder as its table names it.
 
-        Folders go by window length: Spark sorts by a number much faster than by a name, and keeps the rows' order.
+        Files are in order of time, so that readers of recent bars skip most of each. Folders go by window
+        length, because Spark sorts by a number much faster than by a name.
         """
         target = self.loads.new_child(FOLDER_PREFIX)
-        target.write(bars.withColumn("seconds", window_seconds()), "seconds")
+        in_order = bars.withColumn("seconds", window_seconds()).sortWithinPartitions("seconds", "window_start")
+        target.write(in_order, "seconds")
         written = target.names()
         parts = {t.name: part for t in FIXED if (part := f"seconds={t.seconds}") in written}
         rows = self.spark.read.schema(bars.schema).parquet(target.path).drop("seconds")

@@ -1,9 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
+import re
 import uuid
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -82,6 +85,16 @@ def run_sql(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def operators(rows):
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+
+
 def grouped(pairs):
     groups = defaultdict(list)
     for key, value in pairs:

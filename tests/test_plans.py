@@ -1,9 +1,8 @@
 """What the physical plans must look like for the jobs to hold up on large data."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,16 +17,7 @@ from quotemill.plans import service as service_queries
 from quotemill.session import temporary_settings
 from quotemill.sources.datasets import BAR_LOG, PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES
 from tests.odd_data import NOW
-
-
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def operators(rows):
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+from tests.support import operators, plan_of
 
 
 def scan_detail(rows, name):
@@ -63,6 +53,13 @@ def test_a_single_call_on_a_store_needs_no_shuffle(spark, odd_dir, tmp_path):
     assert "TakeOrderedAndProject" in steps and "Exchange" not in steps
 
 
+@pytest.mark.parametrize(("job", "dataset"), [(bars.backfill, PRICE_TICKS), (bars.compact_log, BAR_LOG)])
+def test_bars_are_stored_in_order_of_time(spark, odd_dir, tmp_path, job, dataset):
+    files = job(spark, dataset.path(odd_dir), str(tmp_path)).inputFiles()
+    starts = [pq.ParquetFile(file.removeprefix("file://")).read()["window_start"].to_pylist() for file in files]
+    assert files and starts == [sorted(in_file) for in_file in starts]
+
+
 def test_a_month_history_opens_only_its_months(spark, odd_dir, tmp_path):
     cleaned = str(tmp_path / "cleaned")
     prices.dedupe(spark, PRICE_TICKS.path(odd_dir), cleaned, str(tmp_path / "quarantine"))

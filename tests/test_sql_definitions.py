@@ -1,11 +1,14 @@
 """Every named query against its SQL definition, and on empty input."""
 
+from pathlib import Path
+
 import pytest
 
 from quotemill.plans.catalog import named_queries, sql_definition
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, operators, run_sql
 
 QUERIES = named_queries()
+SLOW_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_definition(query)])
@@ -18,5 +21,12 @@ def test_query_equals_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_input_gives_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_input_gives_no_rows_from_a_plan_without_slow_operators(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert SLOW_OPERATORS.isdisjoint(operators(result))
+    assert result.collect() == []
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []
