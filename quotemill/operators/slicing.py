@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quotemill.functions.binding import computed_once
 from quotemill.session import SHUFFLE_PARTITIONS
 
 # The session setting for the number of rows below which a slice is not worth cutting, and its default.
@@ -46,15 +47,21 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     places = rows.select(*place)
     marks = _sample(places)[::_SAMPLES_PER_SLICE]
     cuts = [mark.asDict() for earlier, mark in pairwise(marks) if earlier["_key"] == mark["_key"]]
-    rows = rows.withColumns({"is_cut": key.isin(sorted({cut["_key"] for cut in cuts})), "slice": F.lit(0)})
+    marked = rows.withColumn("is_cut", key.isin(sorted({cut["_key"] for cut in cuts})))
     if not cuts:
-        return rows
-
-    # A slice's number is that of the cuts before it, found by a binary search with one projection per step.
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
-    rows = rows.withColumns({"_bounds": bounds, "_place": F.when(F.col("is_cut"), F.struct(*place))})
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("slice") + 2**bit
-        is_passed = F.try_element_at("_bounds", further) <= F.col("_place")
-        rows = rows.withColumn("slice", F.when(is_passed, further).otherwise(F.col("slice")))
-    return rows.drop("_bounds", "_place")
+        return marked.withColumn("slice", F.lit(0))
+
+    place_type = places.schema.toNullable()
+    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
+    return _count_cuts_passed(marked, F.when(F.col("is_cut"), F.struct(*place).cast(place_type)), bounds, len(cuts))
+
+
+def _count_cuts_passed(rows: DataFrame, place: Column, cuts: Column, count: int) -> DataFrame:
+    """Add `slice`, the number of `cuts` up to a row's `place`, by a binary search with one projection per step."""
+    passed = F.col("_passed")
+    search = rows.withColumns({"_cuts": cuts, "_place": place, "_passed": F.lit(0)})
+    for step in (2**bit for bit in reversed(range(count.bit_length()))):
+        is_beyond = F.try_element_at("_cuts", passed + step) <= F.col("_place")
+        search = search.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
+    # To trace a join key, the optimizer would paste each step into the next, doubling the expression every time.
+    return search.select(*rows.columns, computed_once(passed.alias("slice")))
