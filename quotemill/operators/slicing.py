@@ -7,11 +7,11 @@ gets as many slices as it needs. The sample only decides how even the slices are
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -52,16 +52,18 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         return marked.withColumn("slice", F.lit(0))
 
     place_type = places.schema.toNullable()
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
+    # As a literal, the cuts would be spelt out in the plan at every step of the search.
+    listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [cuts]}))
+    bounds = listed.select(F.col("cuts").cast(ArrayType(place_type))).scalar()
     return _count_cuts_passed(marked, F.when(F.col("is_cut"), F.struct(*place).cast(place_type)), bounds, len(cuts))
 
 
 def _count_cuts_passed(rows: DataFrame, place: Column, cuts: Column, count: int) -> DataFrame:
     """Add `slice`, the number of `cuts` up to a row's `place`, by a binary search with one projection per step."""
     passed = F.col("_passed")
-    search = rows.withColumns({"_cuts": cuts, "_place": place, "_passed": F.lit(0)})
+    search = rows.withColumns({"_place": place, "_passed": F.lit(0)})
     for step in (2**bit for bit in reversed(range(count.bit_length()))):
-        is_beyond = F.try_element_at("_cuts", passed + step) <= F.col("_place")
+        is_beyond = F.try_element_at(cuts, passed + step) <= F.col("_place")
         search = search.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
     # To trace a join key, the optimizer would paste each step into the next, doubling the expression every time.
     return search.select(*rows.columns, computed_once(passed.alias("slice")))

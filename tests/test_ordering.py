@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.ordering import Span, as_of, greatest, least, running, total
 from quotemill.operators.slicing import LEAST_SLICE_ROWS, with_slices
 from quotemill.session import SHUFFLE_PARTITIONS, temporary_settings
-from tests.support import assert_same_rows, grouped
+from tests.support import assert_same_rows, grouped, plan_of
 
 SCHEMA = "key string, at bigint, id bigint, value bigint"
 ROWS = 300_000
@@ -79,6 +79,12 @@ def test_a_third_of_all_rows_is_cut_into_even_slices(spark, hot_micros, partitio
     assert sum(size.is_cut for size in sizes) <= 8 * partitions
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(spark):
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: "2000"}):
+        numbered = running(ticks_with_hot_third(spark, "id"), [], ["ts", "id"], number=total(F.lit(1)))
+        assert len(plan_of(numbered)) < 100_000
+
+
 def test_quiet_keys_stay_whole(spark):
     sliced = with_slices(ticks_with_hot_third(spark, "id"), ["symbol"], ["ts", "id"])
     assert_same_rows(sliced.where("is_cut OR slice > 0").select("symbol").distinct(), [("hot",)])
