@@ -7,6 +7,7 @@ gets as many slices as it needs. The sample only decides how even the slices are
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -53,8 +54,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
     place_type = places.schema.toNullable()
     # As a literal, the cuts would be spelt out in the plan at every step of the search.
-    listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [cuts]}))
-    bounds = listed.select(F.col("cuts").cast(ArrayType(place_type))).scalar()
+    listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [json.dumps(cuts)]}))
+    bounds = listed.select(F.from_json("cuts", ArrayType(place_type))).scalar()
     return _count_cuts_passed(marked, F.when(F.col("is_cut"), F.struct(*place).cast(place_type)), bounds, len(cuts))
 
 
