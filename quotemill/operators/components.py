@@ -1,58 +1,32 @@
-"""Connected groups of symbols, however long the chains of links between them."""
+"""Connected components, however long the chains of links and however busy the hubs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import attach
-from quotemill.session import send_with_tasks
 from quotemill.sources.scratch import materialize
 
-send_with_tasks(__name__)
-
-# The most links that are ever gathered in one task.
-IN_TASK_LINKS = 500_000
-
-
-def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes numbered up to `size`, the lowest node that the links connect each one to."""
-    root = np.arange(size)
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(jumped := root[root], root):
-            root = jumped
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    return root
-
-
-def _finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    links = pd.concat([pd.DataFrame({"a": [], "b": []}, dtype=object), *frames])
-    codes, names = pd.factorize(pd.concat([links["a"], links["b"]]))
-    roots = component_roots(len(names), codes[: len(links)], codes[len(links) :])
-    yield pd.DataFrame({"node": names, "merged_into": names[roots]})
-
 
 def _contraction(links: DataFrame, step: int) -> DataFrame:
-    """Merge every node into the neighbour, or itself, that comes first in this step's random order."""
+    """Label every node with the neighbour, or itself, that comes first in this step's order.
+
+    The first order is that of the nodes and later ones are random. Each serves twice, which collapses any star.
+    """
     ends = F.array("a", "b")
+    place = F.xxhash64("near", F.lit(step // 2)) if step >= 2 else F.col("near")
     return (
         links.select(F.explode(ends).alias("node"), ends.alias("ends"))
         .select("node", F.explode_outer("ends").alias("near"))
         .groupBy("node")
-        .agg(F.min(F.struct(F.xxhash64("near", F.lit(step)), "near"))["near"].alias("merged_into"))
+        .agg(F.min_by("near", place).alias("label"))
     )
 
 
-def _relabel(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    merged = attach(rows, merges.withColumnRenamed("node", name), [name], "left")
-    return merged.withColumn(name, F.coalesce("merged_into", name)).drop("merged_into")
+def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+    renamed = labels.select(F.col("node").alias(name), F.col("label").alias("merged_into"))
+    return attach(rows, renamed, [name], "left").withColumn(name, F.coalesce("merged_into", name)).drop("merged_into")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -60,22 +34,30 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def connected_groups(symbols: DataFrame, links: DataFrame, in_task_links: int = IN_TASK_LINKS) -> DataFrame:
-    """Give each distinct `symbol` the first symbol and the size of the group that links (`a`, `b`) put it in.
+def components(links: DataFrame) -> DataFrame:
+    """Each `node` that links (`a`, `b`) tie to another, with the least node of its `component` and its `size`.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020). Each step removes a
-    fixed share of the nodes on average and adds no link, so chains and hubs take logarithmically many.
-    Once no more than `in_task_links` links are left, one task resolves them.
+    The graph is contracted until no link is left (Bögeholz, Brand and Todor, 2020). A step in random order
+    removes a fixed share of the nodes on average and adds no link, so logarithmically many are needed.
     """
-    labels = symbols.select("symbol").distinct().withColumn("label", F.col("symbol"))
     links = _distinct_links(links)
-    for step in count():
-        if links.count() <= in_task_links:
-            break
-        merges = materialize(_contraction(links, step))
-        labels = materialize(_relabel(labels, "label", merges))
-        links = _distinct_links(_relabel(_relabel(links, "a", merges), "b", merges))
-    merges = links.coalesce(1).mapInPandas(_finish, "node string, merged_into string")
-    labels = materialize(_relabel(labels, "label", merges))
-    groups = labels.groupBy("label").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
+    steps = []
+    while not links.isEmpty():
+        steps.append(materialize(_contraction(links, len(steps))))
+        links = _distinct_links(_relabel(_relabel(links, "a", steps[-1]), "b", steps[-1]))
+    labels = steps.pop() if steps else links.toDF("node", "label")
+    while steps:
+        labels = _relabel(steps.pop(), "label", labels)
+    labels = materialize(labels)
+    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return attach(labels, groups, ["label"]).drop("label")
+
+
+def connected_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each distinct `symbol` the first symbol and the size of the group that links among them put it in."""
+    found = symbols.select("symbol").distinct().join(components(links), F.col("symbol") == F.col("node"), "left")
+    return found.select(
+        "symbol",
+        F.coalesce("component", "symbol").alias("group_symbol"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+    )
