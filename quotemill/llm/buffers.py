@@ -28,6 +28,20 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
             yield batch.slice(first, end - first)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by `keys` so that no group is divided. Each comes with its groups' offsets."""
+    held = None
+    for batch in batches:
+        batch = batch if held is None else pa.concat_batches([held, batch])
+        values = np.stack([batch[key].to_numpy() for key in keys])
+        offsets = np.append(0, np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1)
+        if offsets[-1]:
+            yield batch.slice(0, offsets[-1]), offsets
+        held = batch.slice(offsets[-1])
+    if held:
+        yield held, np.array([0, len(held)])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of items with these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -90,3 +104,25 @@ def lower_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     starts, ends = runs(inside, offsets)
     return binary_array(data[inside], offsets_of(ends - starts)), np.searchsorted(starts, offsets)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values *= np.uint64(0xD6E8FEB86659FD93)
+    values ^= values >> 32
+    return values
+
+
+def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A 64-bit hash of every `width` items in a row, from such hashes of every `covered` items, by doubling."""
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = _scrambled(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:])
+        covered += step
+    return hashes
+
+
+def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every `width` bytes in a row."""
+    unit = min(8, 1 << width.bit_length() - 1)
+    overlapping = np.ndarray(max(len(data) - unit + 1, 0), f"<u{unit}", data, strides=1)
+    return window_hashes(_scrambled(_scrambled(overlapping.astype(np.uint64))), width, unit)

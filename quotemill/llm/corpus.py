@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.session import temporary_settings
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Nothing reads the shuffle files of a step again once its result is written, so they need not wait on disk.
 _STEP_SETTINGS = {
@@ -28,6 +29,15 @@ def save_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def save_last_step(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Save the result of `steps`, and remove whatever they saved on the way to it."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark), temporary_settings(spark, _STEP_SETTINGS):
+        rows = steps()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def whole_text() -> Column:
     """The column `text`, with null as empty and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
