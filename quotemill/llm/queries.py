@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import bpe, exact_dedup, language_id, warc
+from quotemill.llm import bpe, decontamination, exact_dedup, language_id, lm_scoring, near_dedup, pii, warc
 from quotemill.llm.corpus import in_fold, load
+from quotemill.llm.pii_examples import made_up_examples
+from quotemill.llm.pii_formats import KINDS
+from quotemill.llm.substring_dedup import remove_repeats
 from quotemill.llm.vocabulary import Vocabulary
 from quotemill.sources.scratch import scratch_folder
 
@@ -21,6 +24,31 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes when all repeated strings of 200 bytes are removed, and a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents"), least_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain personal data, counted by kind and as a digest, and all spans to redact."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(load(spark, data_dir, "documents"), pii.train(made_up_examples(spark)))
+    digest = F.sha2(listed("certain"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, KINDS), digest, listed("spans").alias("spans"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to WARC archives, and index what reading them back gives."""
     folder = scratch_folder(spark, "warc")
@@ -28,6 +56,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.page_index(warc.read_archives(spark, folder))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under models that learned from four fifths of them."""
+    held_out = in_fold(1, 5)
+    scores = lm_scoring.score_texts(load(spark, data_dir, "documents"), trains=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     return exact_dedup.mark_copies(load(spark, data_dir, "documents"))
@@ -44,3 +79,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "found.score",
         F.size("found.spans").cast("long").alias("n_spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item, and which it matches best."""
+    docs = load(spark, data_dir, "documents")
+    return decontamination.mark_contaminated(docs, decontamination.find_leaks(docs, load(spark, data_dir, "benchmark")))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least id that links of 85% shared shingles connect it with."""
+    return near_dedup.mark_near_copies(load(spark, data_dir, "documents"), threshold=0.85)
