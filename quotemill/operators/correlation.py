@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.components import component_roots, connected_groups
+from quotemill.operators.components import connected_groups
 from quotemill.session import send_with_tasks
 from quotemill.sources.scratch import materialize
 
@@ -138,10 +138,22 @@ def closest_peers(
     )
 
 
+def _component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered up to `size`, the lowest node that the links connect each one to."""
+    root = np.arange(size)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
 def _spanning_links(tile: Tile, threshold: float) -> pa.Table:
     """At most one link per symbol, which together connect what all strong pairs of the tile connect."""
     row, column = np.nonzero(tile.correlation >= threshold)
-    roots = component_roots(len(tile.symbols), tile.rows[row], tile.columns[column])
+    roots = _component_roots(len(tile.symbols), tile.rows[row], tile.columns[column])
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.table({"a": tile.symbols.take(linked), "b": tile.symbols.take(roots[linked])})
 
