@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,7 +26,7 @@ send_with_tasks(__name__)
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if re.match(r"\w+:/", uri):
-        return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+        return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe="/:@"))
     return fs.LocalFileSystem(), uri
 
 
