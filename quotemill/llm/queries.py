@@ -13,6 +13,22 @@ from quotemill.llm.substring_dedup import remove_repeats
 from quotemill.llm.vocabulary import Vocabulary
 from quotemill.sources.scratch import scratch_folder
 
+# What `exact_copies` returns, stated for DuckDB over a view `documents`.
+EXACT_COPIES_SQL = """
+WITH hashed AS (
+    SELECT doc_id,
+           sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS digest
+    FROM documents
+)
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept,
+       digest AS text_sha256
+FROM hashed
+WINDOW copies AS (PARTITION BY digest)
+"""
+
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
