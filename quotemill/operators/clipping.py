@@ -2,102 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import window_start
 from quotemill.operators.joins import attach
 from quotemill.operators.prices import good_ticks
-from quotemill.session import send_with_tasks
 from quotemill.sources.scratch import materialize
 from quotemill.timeframes import WEEK
 
-send_with_tasks(__name__)
-
 DEVIATIONS = 3.0
 # A share of the mean that is always tolerated, so that rounding alone never removes a price.
 SLACK = 1e-9
-# The most prices of one group that are ever gathered in a task.
-IN_TASK_PRICES = 100_000
 
-_BUNDLE_PRICES = 10_000
 _GROUP = ("symbol", "window_start")
-_RESULT = "symbol string, window_start timestamp, clipped_avg double, kept bigint, removed bigint, rounds int"
-
+_SCALE = 2.0**600
 
-def clipped_weeks(ticks: DataFrame, in_task_prices: int = IN_TASK_PRICES) -> DataFrame:
-    """Each symbol's weekly mean of the good prices that survive clipping.
-
-    Every pass removes the prices more than three deviations from the mean of those still there; the
-    last column counts the passes that removed any. Weeks of up to `in_task_prices` prices run all their
-    passes inside a task. Larger weeks are never gathered: each of their passes is a Spark aggregation.
-    """
-    prices = good_ticks(ticks).select("symbol", window_start("ts", WEEK).alias("window_start"), "price")
-    sizes = materialize(prices.groupBy(*_GROUP).agg(F.count("*").alias("size")))
-    count, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
-    bundles = 1 + count // _BUNDLE_PRICES
-    if largest <= in_task_prices:
-        return _clip_in_tasks(prices, bundles)
-    large = materialize(sizes.where(F.col("size") > in_task_prices))
-    small = attach(prices, large, _GROUP, "left_anti")
-    return _clip_in_tasks(small, bundles).union(_clip_across_tasks(materialize(attach(prices, large, _GROUP))))
 
+def _at_a_safe_scale(statistic: Callable[[Column], Column]) -> Column:
+    """A statistic of `price`, scaled so that the square of the greatest price neither overflows nor vanishes."""
+    price, greatest = F.col("price"), F.max("price")
+    return (
+        F.when(greatest > 1e100, statistic(price / _SCALE) * _SCALE)
+        .when(greatest < 1e-100, statistic(price * _SCALE) / _SCALE)
+        .otherwise(statistic(price))
+    )
 
-def _clip_in_tasks(prices: DataFrame, bundles: int) -> DataFrame:
-    """Most groups are tiny, so they are hashed into bundles that are worth a call to Python."""
-    bundled = prices.withColumn("bundle", F.pmod(F.xxhash64(*_GROUP), F.lit(bundles)))
-    return bundled.groupBy("bundle").applyInArrow(_clip_bundle, _RESULT)
 
+def _within_reach(price: str) -> Column:
+    mean = F.col("clipped_avg")
+    return ~(F.abs(F.col(price) - mean) > DEVIATIONS * F.col("deviation") + SLACK * mean)
 
-def _clip_bundle(prices: pa.Table) -> pa.Table:
-    """Clip all groups of a bundle side by side; a group drops out once a pass removes nothing from it."""
-    groups = prices.group_by(_GROUP, use_threads=False).aggregate([("price", "list")])
-    lists, count = groups["price_list"].combine_chunks(), groups.num_rows
-    sizes = lists.value_lengths().to_numpy().astype(np.int64)
-    price, group = lists.flatten().to_numpy(), np.repeat(np.arange(count), sizes)
-    average, kept, passes = np.zeros(count), sizes.copy(), np.zeros(count, np.int32)
-    while len(price):
-        mean = np.bincount(group, price, count) / kept
-        distance = np.abs(price - mean[group])
-        reach = DEVIATIONS * np.sqrt(np.bincount(group, distance**2, count) / kept) + SLACK * mean
-        outlier = distance > reach[group]
-        losses = np.bincount(group[outlier], minlength=count)
-        average = np.where(mean > 0, mean, average)
-        kept -= losses
-        passes += losses > 0
-        goes_on = ~outlier & (losses > 0)[group]
-        price, group = price[goes_on], group[goes_on]
-    keys = {"symbol": groups["symbol"], "window_start": groups["window_start"].cast(pa.timestamp("us", "UTC"))}
-    return pa.table({**keys, "clipped_avg": average, "kept": kept, "removed": sizes - kept, "rounds": passes})
 
+def clipped_weeks(ticks: DataFrame) -> DataFrame:
+    """Each symbol's weekly mean of the good prices that survive clipping.
 
-def _clip_across_tasks(prices: DataFrame) -> DataFrame:
-    """Clip by repeated aggregation. What survives is a range of prices, so a group's state is one row."""
-    reach = DEVIATIONS * F.col("deviation") + SLACK * F.col("clipped_avg")
-
-    def within_reach(price: str) -> Column:
-        return ~(F.abs(F.col(price) - F.col("clipped_avg")) > reach)
-
-    settled = within_reach("low") & within_reach("high")
-    finished, survivors = [], prices
+    Every pass removes the prices more than three deviations from the mean of those still there; the last column
+    counts the passes that removed any. A pass is one aggregation, so no week is ever gathered in a task, and it
+    reads only what is left of the weeks that have not settled.
+    """
+    week = window_start("ts", WEEK).alias("window_start")
+    prices = good_ticks(ticks).select("symbol", week, "price", F.lit(None).cast("long").alias("size"))
+    figures = [
+        _at_a_safe_scale(F.avg).alias("clipped_avg"),
+        _at_a_safe_scale(F.stddev_pop).alias("deviation"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        F.count("*").alias("kept"),
+        F.coalesce(F.max("size"), F.count("*")).alias("size"),
+    ]
+    settled, removed = _within_reach("low") & _within_reach("high"), (F.col("size") - F.col("kept")).alias("removed")
+    finished = []
     while True:
-        state = materialize(
-            survivors.groupBy(*_GROUP, "size").agg(
-                F.avg("price").alias("clipped_avg"),
-                F.stddev_pop("price").alias("deviation"),
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-                F.count("*").alias("kept"),
-            )
-        )
-        removed = F.col("size") - F.col("kept")
-        finished.append(state.where(settled).select(*_GROUP, "clipped_avg", "kept", removed, F.lit(len(finished))))
-        unsettled = state.where(~settled).drop("size")
+        weeks = materialize(prices.groupBy(*_GROUP).agg(*figures))
+        passes = F.lit(len(finished)).alias("rounds")
+        finished.append(weeks.where(settled).select(*_GROUP, "clipped_avg", "kept", removed, passes))
+        unsettled = weeks.where(~settled)
         if unsettled.isEmpty():
             return reduce(DataFrame.union, finished)
-        survives = F.col("price").between(F.col("low"), F.col("high")) & within_reach("price")
-        survivors = attach(prices, unsettled, _GROUP).where(survives)
+        survivors = attach(prices.drop("size"), unsettled, _GROUP).where(_within_reach("price"))
+        prices = materialize(survivors.select(*prices.columns))

@@ -11,7 +11,7 @@ from quotemill.plans import charts, quality
 from quotemill.sources.datasets import PRICE_TICKS
 from quotemill.timeframes import DAY, HOUR, WEEK
 from tests.brute_force import closes, good_ticks
-from tests.support import assert_same_rows, at, floor_to, frame, grouped
+from tests.support import assert_same_rows, at, floor_to, frame, grouped, rows_of
 
 
 def exponential_average(values, periods):
@@ -84,20 +84,21 @@ def test_sigma_clipped_average(spark, data_dir):
     assert_same_rows(quality.sigma_clipped_average(spark, data_dir), clipped_by_loop(good_ticks(data_dir)))
 
 
-@pytest.mark.parametrize("in_task_prices", [0, 30])
-def test_clipping_gives_the_same_when_weeks_are_too_large_for_a_task(spark, odd_dir, in_task_prices):
-    result = clipped_weeks(PRICE_TICKS.load(spark, odd_dir), in_task_prices)
-    assert_same_rows(result, clipped_by_loop(good_ticks(odd_dir)))
-
-
-@pytest.mark.parametrize("in_task_prices", [0, 1000])
-def test_clipping_goes_on_until_nothing_is_removed(spark, in_task_prices):
+def test_clipping_goes_on_until_nothing_is_removed(spark):
     prices = [0.1] * 30 + [10.0**power for power in range(1, 13)]
     ticks = [(n, "a", at(n), price) for n, price in enumerate(prices)]
-    result = clipped_weeks(frame(spark, PRICE_TICKS, ticks), in_task_prices)
+    result = clipped_weeks(frame(spark, PRICE_TICKS, ticks))
     assert_same_rows(result, [("a", at(0), 0.1, 30, 12, 12)])
 
 
+def test_clipping_works_where_squares_overflow_or_vanish(spark):
+    weeks = {"misread": [1.0] * 30 + [1e200], "tiny": [1e-300, 3e-300] * 15, "huge": [1.5e308] * 3}
+    ticks = [(n, symbol, at(n), price) for symbol, prices in weeks.items() for n, price in enumerate(prices)]
+    result = {row[0]: row[2:] for row in rows_of(clipped_weeks(frame(spark, PRICE_TICKS, ticks)))}
+    expected = {"misread": (1.0, 30, 1, 1), "tiny": (2e-300, 30, 0, 0), "huge": (1.5e308, 3, 0, 0)}
+    assert result == {symbol: pytest.approx(row, abs=0, rel=1e-9) for symbol, row in expected.items()}
+
+
 def test_a_return_stays_finite_when_the_ratio_of_closes_does_not(spark):
     ticks = frame(spark, PRICE_TICKS, [(n, "a", at(n * DAY), price) for n, price in enumerate([1e-300, 1e300, 1e-300])])
     leap = 600 * math.log(10)
