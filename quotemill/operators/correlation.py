@@ -2,14 +2,15 @@
 
 Every symbol is a candidate for every other, and each pair is compared over its own common days, so no
 index can rule pairs out. The work is therefore done as a blocked matrix product. Symbols are hashed into
-blocks of bounded size, a task multiplies two blocks, and it emits only a few rows per symbol.
+blocks of bounded size. A task gets two blocks, multiplies them tile by tile, and emits only a few rows per symbol.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +24,16 @@ from quotemill.sources.scratch import materialize
 
 send_with_tasks(__name__)
 
-# The expected number of symbols in a block. A task holds a few square matrices of this size.
-BLOCK_SYMBOLS = 1024
+# The expected number of symbols in a block. Each series is shuffled once per block, and a task holds two blocks.
+BLOCK_SYMBOLS = 16_384
+# A block is multiplied in this many strips, which keeps the square matrices of a tile small.
+_STRIPS = 16
 # A variance this small beside its sum of squares has lost too many digits, and is computed again.
 _CANCELLATION = 1e-4
 
 
 class Tile(NamedTuple):
-    """Two blocks compared. `rows` and `columns` are places in `symbols`, which is in code point order.
+    """Two strips compared. `rows` and `columns` are places in `symbols`, which is in code point order.
 
     `correlation` is minus infinity for the pairs that cannot be compared.
     """
@@ -62,14 +65,12 @@ def _careful_correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.divide(np.nansum(x * y, axis=1), scale, out=np.full(len(others), -np.inf), where=both_vary)
 
 
-def _compare(series: pa.Table, least_days: int) -> Tile:
-    series = series.sort_by("symbol")
-    block = series["block"].to_numpy()
-    rows, columns = (np.flatnonzero(block == series[side][0].as_py()) for side in ("low", "high"))
-    returns = _return_matrix(series)
+def _compare(series: pa.Table, rows: np.ndarray, columns: np.ndarray, least_days: int) -> Tile:
+    returns = _return_matrix(series.take(np.append(rows, columns)))
     present = (~np.isnan(returns)).astype(float)
     centred = np.nan_to_num(returns - np.nanmedian(returns, axis=1, keepdims=True))
-    x, y, has_x, has_y = centred[rows], centred[columns].T, present[rows], present[columns].T
+    left, right = slice(len(rows)), slice(len(rows), None)
+    x, y, has_x, has_y = centred[left], centred[right].T, present[left], present[right].T
 
     common = has_x @ has_y
     days = np.maximum(common, 1)
@@ -82,10 +83,23 @@ def _compare(series: pa.Table, least_days: int) -> Tile:
 
     doubtful = comparable & ~precise
     for i in np.flatnonzero(doubtful.any(axis=1)):
-        correlation[i, doubtful[i]] = _careful_correlations(returns[rows[i]], returns[columns[doubtful[i]]])
+        correlation[i, doubtful[i]] = _careful_correlations(returns[i], returns[right][doubtful[i]])
     return Tile(series["symbol"].combine_chunks(), rows, columns, common.astype(np.int32), correlation)
 
 
+def _tiles(series: pa.Table, least_days: int, strip_symbols: int) -> Iterator[Tile]:
+    """Every pair of strips of the blocks `low` and `high`, once."""
+    series = series.sort_by("symbol").combine_chunks()
+    low, high = (series[side][0].as_py() for side in ("low", "high"))
+
+    def strips(block: int) -> list[np.ndarray]:
+        members = np.flatnonzero(series["block"].to_numpy() == block)
+        return [members[first : first + strip_symbols] for first in range(0, max(len(members), 1), strip_symbols)]
+
+    pairs = combinations_with_replacement(strips(low), 2) if low == high else product(strips(low), strips(high))
+    return (_compare(series, rows, columns, least_days) for rows, columns in pairs)
+
+
 def _series(returns: DataFrame) -> DataFrame:
     """One row per symbol with its `days` and `returns`: at most one entry per calendar day."""
     points = F.collect_list(F.struct(F.unix_date("day").alias("days"), F.col("log_return").alias("returns")))
@@ -93,7 +107,7 @@ def _series(returns: DataFrame) -> DataFrame:
 
 
 def _over_tiles(
-    series: DataFrame, least_days: int, block_symbols: int, summarise: Callable[[Tile], pa.Table], schema: str
+    series: DataFrame, least_days: int, block_symbols: int, summarise: Callable[[Iterable[Tile]], pa.Table], schema: str
 ) -> DataFrame:
     eligible = series.where(F.size("days") >= least_days)
     blocks = max(1, math.ceil(eligible.count() / block_symbols))
@@ -102,12 +116,12 @@ def _over_tiles(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("low", "high")
-        .applyInArrow(lambda rows: summarise(_compare(rows, least_days)), schema)
+        .applyInArrow(lambda rows: summarise(_tiles(rows, least_days, math.ceil(block_symbols / _STRIPS))), schema)
     )
 
 
-def _best_peers(tile: Tile, count: int) -> pa.Table:
-    """Each symbol's `count` best peers in the other block. Of equal ones, `argmax` takes the first."""
+def _best_in_tile(tile: Tile, count: int) -> pa.Table:
+    """Each symbol's `count` best peers in the other strip. Of equal ones, `argmax` takes the first."""
     views = [tile]
     if not np.array_equal(tile.rows, tile.columns):
         views.append(Tile(tile.symbols, tile.columns, tile.rows, tile.common_days.T, tile.correlation.T))
@@ -124,6 +138,14 @@ def _best_peers(tile: Tile, count: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _best_peers(tiles: Iterable[Tile], count: int) -> pa.Table:
+    """Each symbol's `count` best peers in all the tiles."""
+    found = pa.concat_tables(_best_in_tile(tile, count) for tile in tiles)
+    found = found.sort_by([("symbol", "ascending"), ("correlation", "descending"), ("peer", "ascending")])
+    symbol = found["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return found.filter(np.arange(len(found)) - np.searchsorted(symbol, symbol) < count)
+
+
 def closest_peers(
     returns: DataFrame, count: int = 5, least_days: int = 20, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
@@ -138,24 +160,24 @@ def closest_peers(
     )
 
 
-def _component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes numbered up to `size`, the lowest node that the links connect each one to."""
-    root = np.arange(size)
-    while len(left):
+def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the lowest node that each node is connected to, the same after adding links from `left` to `right`."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(jumped := root[root], root):
             root = jumped
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
     return root
 
 
-def _spanning_links(tile: Tile, threshold: float) -> pa.Table:
-    """At most one link per symbol, which together connect what all strong pairs of the tile connect."""
-    row, column = np.nonzero(tile.correlation >= threshold)
-    roots = _component_roots(len(tile.symbols), tile.rows[row], tile.columns[column])
+def _spanning_links(tiles: Iterable[Tile], threshold: float) -> pa.Table:
+    """At most one link per symbol, which together connect what all strong pairs of the tiles connect."""
+    roots = None
+    for symbols, rows, columns, _, correlation in tiles:
+        row, column = np.nonzero(correlation >= threshold)
+        roots = _unite(np.arange(len(symbols)) if roots is None else roots, rows[row], columns[column])
     linked = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.table({"a": tile.symbols.take(linked), "b": tile.symbols.take(roots[linked])})
+    return pa.table({"a": symbols.take(linked), "b": symbols.take(roots[linked])})
 
 
 def correlated_groups(

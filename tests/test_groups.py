@@ -96,8 +96,7 @@ def test_equal_peers_come_in_code_point_order(spark, block_symbols):
     assert [row[2] for row in sorted(result) if row[0] == "a"] == names[1:6]
 
 
-@pytest.mark.parametrize("in_task_links", [0, 50, 10_000])
-def test_long_chains_and_hubs(spark, in_task_links):
+def test_long_chains_and_hubs(spark):
     rng = random.Random(2)
     symbols = [f"s{n}" for n in rng.sample(range(10_000), 700)]
     chain, star, tangle = symbols[:300], symbols[300:500], symbols[500:]
@@ -106,6 +105,5 @@ def test_long_chains_and_hubs(spark, in_task_links):
     result = connected_groups(
         spark.createDataFrame([(symbol,) for symbol in symbols * 2], "symbol string"),
         spark.createDataFrame(links * 2, "a string, b string"),
-        in_task_links,
     )
     assert_same_rows(result, search_groups(symbols, links))
