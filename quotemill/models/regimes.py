@@ -6,6 +6,8 @@ length does not depend on the number of assets or ticks.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.session import send_with_tasks
 
 send_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 # The quantile sketch is off by at most 1 / ACCURACY in rank.
 ACCURACY = 2000
@@ -75,6 +78,8 @@ def _storm_probabilities(move: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         belief, switches = _smooth(likelihood, counts / counts.sum(axis=1, keepdims=True))
         if np.abs(belief - earlier).max() < _SETTLED:
             break
+    else:
+        log.warning("The fit of the regimes has not settled after %d steps; using the last one", _MOST_STEPS)
     return belief[:, means.argmax()]
 
 

@@ -81,7 +81,7 @@ def _join_runs(pieces: DataFrame, group: list[str], long_enough: Column) -> Data
 def frozen_runs(ticks: DataFrame, least_ticks: int = 5, least_seconds: int = 60) -> DataFrame:
     """The stretches of consecutive good ticks of a symbol that all have the same price.
 
-    Runs are found within each slice of a symbol first. The few that are left are then joined across slices.
+    Runs are found within each slice of a symbol first. Only its first and last go on, to be joined across slices.
     """
     long_enough = (F.col("ticks") >= least_ticks) & (F.col("run_end") >= shifted("run_start", least_seconds))
     singles = with_slices(good_ticks(ticks), ["symbol"], TICK_ORDER).select(
@@ -94,7 +94,9 @@ def frozen_runs(ticks: DataFrame, least_ticks: int = 5, least_seconds: int = 60)
         F.lit(1).alias("ticks"),
         F.lit(False).alias("parted"),
     )
-    runs = _join_runs(_join_runs(singles, ["symbol", "slice"], long_enough), ["symbol"], long_enough)
+    in_slices = materialize(_join_runs(singles, ["symbol", "slice"], long_enough).drop("slice"))
+    joined = _join_runs(in_slices.where("at_edge"), ["symbol"], long_enough)
+    runs = in_slices.where(~F.col("at_edge")).unionByName(joined)
     return runs.where(long_enough).select("first_tick_id", "symbol", "price", "run_start", "run_end", "ticks")
 
 
