@@ -9,15 +9,21 @@ Each may end in options for Spark's source, such as `?maxOffsetsPerTrigger=10000
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.session import send_with_tasks
 from quotemill.sources.datasets import QUOTE_MESSAGES, watchable
 
+send_with_tasks(__name__)
+
 FOLDER_PREFIX = "jsonl:"
 _PARTITION_BITS = 16
 
@@ -38,9 +44,24 @@ class ArchivedTopic:
         return QUOTE_MESSAGES.stream(spark, self.path, **self.options)
 
 
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn runs of equal `message_id` into rising ids. Spark has no row counter that a stream may use."""
+    last_run, next_id = None, 0
+    for batch in filter(len, batches):
+        run, place = batch["message_id"].to_numpy(), np.arange(len(batch))
+        ids = run + place - np.maximum.accumulate(np.where(np.diff(run, prepend=run[0]) != 0, place, 0))
+        if run[0] == last_run:
+            ids[run == last_run] += next_id - last_run
+        last_run, next_id = run[-1], ids[-1] + 1
+        yield batch.set_column(0, "message_id", pa.array(ids))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as lines of text. A message arrives when its file does, and its id is a hash of both.
+    """Messages as lines of text. A message arrives when its file does.
+
+    Ids start at a hash of the file's name and rise from line to line. They leap where Spark splits a large file,
+    so two reads give the same ids only if they split it alike.
 
     Spark reads only a stream's own files from a folder that a stream writes to, so such a folder cannot
     be shared with another writer.
@@ -67,11 +88,14 @@ class FolderTopic:
 
     @staticmethod
     def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.select(
-            F.xxhash64("_metadata.file_name", "value").alias("message_id"),
+        # A split never has twice as many lines as bytes.
+        first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 2) + 2 * F.col("_metadata.file_block_start")
+        messages = lines.select(
+            first_id.alias("message_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").cast("binary").alias("payload"),
         )
+        return messages.mapInArrow(_count_lines, QUOTE_MESSAGES.schema)
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.bars import price_bars
+from quotemill.session import temporary_settings
 from quotemill.sources import scratch, tables
 from quotemill.sources.datasets import PRICES
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import KafkaTopic, open_topic, writable_topic
 from quotemill.timeframes import TIMEFRAMES
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, grouped, rows_of
 
 
 def pairs(spark, rows):
@@ -97,6 +98,18 @@ def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):
     assert len(set(ids)) == 9 and all(ids[n : n + 3] == sorted(ids[n : n + 3]) for n in (0, 3, 6))
 
 
+def test_equal_lines_of_a_folder_topic_get_distinct_ids_that_rise_within_a_file(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text("".join(f"{name}{number // 3:03}\n" for number in range(300)))
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for settings in ({}, in_pieces):
+        with temporary_settings(spark, settings):
+            messages = sorted(rows_of(open_topic(f"jsonl:{tmp_path}").read(spark).drop("received_at")))
+        assert len(dict(messages)) == 600
+        for lines in grouped((line[:1], line) for _, line in messages).values():
+            assert lines == sorted(lines)
+
+
 def test_an_archive_cannot_be_published_to():
     with pytest.raises(ValueError, match="jsonl:"):
         writable_topic("/data/archive")
