@@ -48,7 +48,7 @@ def upsert_topic(spark: SparkSession, topic: str, store: str) -> DataFrame:
     bars = BarStore(spark, store)
     incoming = price_bars(dated_quotes(open_topic(topic).read(spark))).select(*BAR_COLUMNS)
     before = bars.read() if bars.exists() else incoming.limit(0)
-    return merge_actions(before, bars.upsert(incoming), bars.read())
+    return merge_actions(before, bars.upsert(incoming))
 
 
 def _pending_messages(messages: DataFrame, last_week: int | None, until: datetime | None) -> DataFrame:

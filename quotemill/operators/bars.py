@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import shifted, time_order, timeframe_name, window_index, window_start
-from quotemill.operators.joins import attach
 from quotemill.operators.prices import good_ticks, mean_price
+from quotemill.operators.watermarks import window_bounds, with_watermark
 from quotemill.timeframes import COARSE, FIXED, HOUR, FixedTimeframe
 
 BAR_KEY = ("timeframe", "symbol", "window_start")
@@ -70,18 +70,13 @@ def price_bars(prices: DataFrame, timeframes: Sequence[FixedTimeframe] = FIXED)
 def live_bars(prices: DataFrame, timeframe: FixedTimeframe) -> DataFrame:
     """One timeframe's bars from a stream of prices, which may be one window length late."""
     return (
-        prices.withWatermark("ts", timeframe.interval)
+        with_watermark(prices, timeframe.interval)
         .groupBy("symbol", F.window("ts", timeframe.interval))
         .agg(F.avg("price").alias("avg_price"))
         .select(F.lit(timeframe.name).alias("timeframe"), "symbol", *window_bounds(), "avg_price")
     )
 
 
-def window_bounds() -> list[Column]:
-    """Spark's `window` struct as `window_start` and `window_end`."""
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-
-
 def fold_load(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The bars of one load, each combined with the stored bar of its key; `loads` counts contributions."""
     sums = [F.sum(name).alias(name) for name in ("price_count", "price_sum", "loads")]
@@ -96,12 +91,13 @@ def fold_load(stored: DataFrame, load: DataFrame) -> DataFrame:
     )
 
 
-def merge_actions(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
-    """The bars `after` an upsert, each with its `action`: updated, inserted or kept."""
-    action = F.when(F.col("is_new").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    marked = attach(after, before.select(*BAR_KEY, F.lit(True).alias("was_stored")), BAR_KEY, "left")
-    marked = attach(marked, incoming.select(*BAR_KEY, F.lit(True).alias("is_new")), BAR_KEY, "left")
-    return marked.select(*BAR_COLUMNS, action.alias("action"))
+def merge_actions(before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The bars that upserting `incoming` leaves, each with its `action`: updated, inserted or kept."""
+    same_bar = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in BAR_KEY]
+    was_stored, is_new = F.col("old.timeframe").isNotNull(), F.col("new.timeframe").isNotNull()
+    merged = [F.when(is_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name) for name in BAR_COLUMNS]
+    action = F.when(~is_new, "kept").when(was_stored, "updated").otherwise("inserted")
+    return before.alias("old").join(incoming.alias("new"), same_bar, "full").select(*merged, action.alias("action"))
 
 
 def candle_figures(tie_breaker: str) -> list[Column]:

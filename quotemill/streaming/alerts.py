@@ -6,13 +6,16 @@ micro-batch with a running aggregate, and their state is a table with each symbo
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.time import time_order
+from quotemill.functions.time import instant, time_order
 from quotemill.operators.messages import ARRIVAL_ORDER, good_quotes
 from quotemill.operators.ordering import Span, least, running
+from quotemill.operators.watermarks import real_time, with_watermark
 from quotemill.session import temporary_settings
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic
@@ -68,20 +71,29 @@ def raise_alerts(
     return alerts.read()
 
 
+def _silences(quotes: DataFrame, silence_seconds: int, by_wall_clock: bool) -> DataFrame:
+    """The last quote before each silence. A beat without a price joins every micro-batch, to move the clock."""
+    beats = quotes.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    clock = F.current_timestamp() if by_wall_clock else instant(datetime.min)
+    return (
+        with_watermark(quotes.unionByName(beats.select(clock.alias("ts")), allowMissingColumns=True), "1 hour")
+        .groupBy("symbol", F.session_window("ts", f"{silence_seconds} seconds"))
+        .agg(F.max("ts").alias("last_seen"), F.max_by("price", time_order("message_id")).alias("last_price"))
+        .where(F.col("last_price").isNotNull())
+        .select("symbol", real_time("last_seen").alias("last_seen"), "last_price")
+    )
+
+
 def report_silences(
     spark: SparkSession, topic: str, archive: str, checkpoint: str, silence_seconds: int = DAY, live: bool = False
 ) -> DataFrame:
     """Append an alert to a Parquet archive, once, whenever a symbol has had no good quote for `silence_seconds`.
 
-    Time is that of the newest quote of any symbol, less an hour for late ones.
+    Time is that of the newest quote of any symbol, less an hour for late ones. A live job first works off its
+    backlog in that way. From then on the wall clock counts too, so a feed that dies altogether raises alerts.
     """
-    silences = (
-        good_quotes(open_topic(topic).stream(spark))
-        .withWatermark("ts", "1 hour")
-        .groupBy("symbol", F.session_window("ts", f"{silence_seconds} seconds"))
-        .agg(F.max("ts").alias("last_seen"), F.max_by("price", time_order("message_id")).alias("last_price"))
-        .drop("session_window")
-    )
-    with StreamJob(spark, checkpoint, live) as job, temporary_settings(spark, _MERGE_BEFORE_SHUFFLE):
-        job.start("silences", silences.writeStream.format("parquet").option("path", archive))
+    for by_wall_clock in (False, True) if live else (False,):
+        silences = _silences(good_quotes(open_topic(topic).stream(spark)), silence_seconds, by_wall_clock)
+        with StreamJob(spark, checkpoint, by_wall_clock) as job, temporary_settings(spark, _MERGE_BEFORE_SHUFFLE):
+            job.start("silences", silences.writeStream.format("parquet").option("path", archive))
     return spark.read.schema(silences.schema).parquet(archive)

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.time import shifted, window_start
-from quotemill.operators.bars import candle_figures, window_bounds
+from quotemill.operators.bars import candle_figures
 from quotemill.operators.listings import only_watched
 from quotemill.operators.messages import PRICE_FIELDS, QUOTE_FIELDS, dated_quotes, decode_quotes, good_quotes
 from quotemill.operators.prices import is_good
+from quotemill.operators.watermarks import window_bounds, with_watermark
 from quotemill.session import send_with_tasks
 from quotemill.sources.datasets import WATCHLIST
 from quotemill.sources.tables import Table
@@ -83,8 +84,7 @@ def keep_deduplicated_bars(
     """
     quotes = good_quotes(open_topic(topic).stream(spark)).select(*PRICE_FIELDS)
     bars = (
-        quotes.mapInArrow(_without_nearby_copies, quotes.schema)
-        .withWatermark("ts", "1 minute")
+        with_watermark(quotes.mapInArrow(_without_nearby_copies, quotes.schema), "1 minute")
         .select("symbol", F.window("ts", "1 minute"), F.unix_seconds("ts").alias("second"), "price")
         .dropDuplicates()
         .groupBy("symbol", "window")
@@ -111,9 +111,9 @@ def keep_sliding_averages(
     spark: SparkSession, topic: str, watchlist: str, table: str, checkpoint: str, live: bool = False
 ) -> DataFrame:
     """Keep the one-hour average of each watched symbol, in windows that start every five minutes."""
+    watched = only_watched(good_quotes(open_topic(topic).stream(spark)), WATCHLIST.read(spark, watchlist))
     averages = (
-        only_watched(good_quotes(open_topic(topic).stream(spark)), WATCHLIST.read(spark, watchlist))
-        .withWatermark("ts", "1 hour")
+        with_watermark(watched, "1 hour")
         .groupBy("symbol", F.window("ts", "1 hour", "5 minutes"))
         .agg(*_count_and_mean())
         .select("symbol", *window_bounds(), "quotes", "avg_price")
@@ -124,8 +124,7 @@ def keep_sliding_averages(
 def archive_candles(spark: SparkSession, topic: str, archive: str, checkpoint: str, live: bool = False) -> DataFrame:
     """Append each hourly candle to a Parquet archive once, when the newest quote is an hour past its end."""
     candles = (
-        good_quotes(open_topic(topic).stream(spark))
-        .withWatermark("ts", "1 hour")
+        with_watermark(good_quotes(open_topic(topic).stream(spark)), "1 hour")
         .groupBy("symbol", F.window("ts", "1 hour"))
         .agg(*candle_figures("message_id"), F.count("*").alias("quotes"))
         .select("symbol", window_bounds()[0], "open", "high", "low", "close", "quotes")
