@@ -1,7 +1,12 @@
-"""Jobs that maintain the raw price store. Each writes a new table and leaves its input as it is."""
+"""Jobs that maintain the raw price store.
+
+Each writes a raw price table. Name the input as the output to maintain a table in place, such as the one that the
+consumer fills; that must not be running meanwhile, and carries on from its checkpoint afterwards.
+"""
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +16,31 @@ from quotemill.functions.time import instant, shifted, window_start
 from quotemill.operators.messages import good_quotes
 from quotemill.operators.ordering import running, total
 from quotemill.operators.prices import (
-    PRICE_PARTITION,
     TOTALS,
     daily_totals,
     is_good,
     mean_price,
     missing_quotes,
     one_tick_per_instant,
-    with_partition,
+    with_pruning_columns,
 )
-from quotemill.sources.datasets import PRICE_TICKS
+from quotemill.sources.datasets import PRICE_TICKS, PRICES
 from quotemill.sources.scratch import materialize
+from quotemill.sources.store import price_table
 from quotemill.sources.tables import Table
 from quotemill.sources.topics import open_topic
 from quotemill.timeframes import CALENDAR, DAY
 
 
-def _write_prices(prices: DataFrame, path: str) -> DataFrame:
-    table = Table(prices.sparkSession, path)
-    return table.replace(with_partition(prices), partition_by=[PRICE_PARTITION]).drop(PRICE_PARTITION)
+def _lineage(spark: SparkSession, ticks: str) -> str:
+    """A name that ticks keep through appends, merges and deduplication, and lose when old ones are dropped."""
+    source = Table(spark, ticks)
+    return source.version.lineage or source.location.path
+
+
+def _write_prices(prices: DataFrame, path: str, lineage: str) -> DataFrame:
+    table = price_table(prices.sparkSession, path)
+    return table.replace(with_pruning_columns(prices), lineage).drop(*PRICES.prune_by)
 
 
 def merge_topic(spark: SparkSession, ticks: str, topic: str, merged: str) -> DataFrame:
@@ -44,7 +55,7 @@ def merge_topic(spark: SparkSession, ticks: str, topic: str, merged: str) -> Dat
     numbered = running(inserted, [], ["first_message_id"], number=total(F.lit(1)))
     new_id = F.coalesce(F.try_add(last_id, "number"), F.xxhash64(*inserted.columns))
     new_ticks = numbered.withColumn("tick_id", new_id).select(*stored.columns)
-    _write_prices(stored.union(new_ticks), merged)
+    _write_prices(stored.union(new_ticks), merged, _lineage(spark, ticks))
     return inserted
 
 
@@ -52,26 +63,24 @@ def dedupe(spark: SparkSession, ticks: str, cleaned: str, quarantine: str) -> Da
     """Write one good tick per symbol and instant, and set the ticks that are not good aside."""
     stored = PRICE_TICKS.read(spark, ticks)
     Table(spark, quarantine).replace(stored.where(~is_good()))
-    return _write_prices(one_tick_per_instant(stored), cleaned)
+    return _write_prices(one_tick_per_instant(stored), cleaned, _lineage(spark, ticks))
 
 
 def expire(spark: SparkSession, ticks: str, archive: str, retained: str, now: datetime | None = None) -> DataFrame:
     """Fold the days before the longest look-back into an archive of daily bars, and keep the other ticks.
 
-    The archive is written first, so an interruption loses nothing. It notes which input each total came
-    from: a repeated run replaces its own totals, while old ticks that turn up later add to their day.
-    Returns the whole archive.
+    The archive is written first, so an interruption loses nothing. Each total notes the lineage of its ticks.
+    As long as the input still holds them, whatever was appended, a run replaces these totals. The retained ticks
+    start a new lineage, so old ticks that turn up among them later add to their day. Returns the whole archive.
     """
     stored = PRICE_TICKS.read(spark, ticks)
     cut = window_start(shifted(instant(now), -max(timeframe.look_back for timeframe in CALENDAR)), DAY)
-    source = Table(spark, ticks)
-    origin = F.lit(f"{source.location.path}@{source.version.number}")
-    days = Table(spark, archive, ["symbol", "day", "origin"])
-    days.add(daily_totals(stored.where(F.col("ts") < cut)).withColumn("origin", origin))
-    _write_prices(stored.where(F.col("ts").isNull() | (F.col("ts") >= cut)), retained)
+    lineage, days = _lineage(spark, ticks), Table(spark, archive)
+    totals = daily_totals(stored.where(F.col("ts") < cut)).withColumn("origin", F.lit(lineage))
+    archived = days.replace(totals.union(days.read().where(F.col("origin") != lineage)) if days.exists() else totals)
+    _write_prices(stored.where(F.col("ts").isNull() | (F.col("ts") >= cut)), retained, uuid.uuid4().hex)
     return (
-        days.read()
-        .groupBy("symbol", "day")
+        archived.groupBy("symbol", "day")
         .agg(*[F.sum(name).alias(name) for name in TOTALS])
         .select("symbol", "day", "ticks", "price_count", mean_price().alias("avg_price"))
     )

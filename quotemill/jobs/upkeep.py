@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.store import BarStore
+from quotemill.sources.feed import QuoteFeed
+from quotemill.sources.store import BarStore, price_table_path
 from quotemill.sources.tables import FOLDER_PREFIX, Table
 
 
@@ -15,14 +16,15 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unused_folders(spark: SparkSession, location: str) -> list[str]:
-    """List the data folders of a table or serving store that are superseded or were never finished.
+    """List the data folders of a table or serving store that are superseded, expired or were never finished.
 
     No job removes what an earlier run wrote. These folders can be deleted while nothing uses the location.
     """
     store = BarStore(spark, location)
-    tables = [table for table in (Table(spark, location), *store.tables.values()) if table.exists()]
+    candidates = Table(spark, location), Table(spark, price_table_path(location)), *store.tables.values()
+    tables = [table for table in candidates if table.exists()]
     in_use = {part for table in tables for folder in table.version.folders for part in folder.split("/")}
-    return [
+    return QuoteFeed(spark, location).forgotten_folders() + [
         f"{parent.path}/{name}"
         for parent in (store.loads, *(table.location for table in tables))
         for name in parent.names()

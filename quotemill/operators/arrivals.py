@@ -34,21 +34,22 @@ def known_prices(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def next_quotes(requests: DataFrame, quotes: DataFrame, wait_seconds: int) -> DataFrame:
-    """For each request, the first quote of its symbol received within `wait_seconds` of it, if any."""
+def next_quotes(requests: DataFrame, quotes: DataFrame, wait_seconds: int, *details: str) -> DataFrame:
+    """For each request, the first quote of its symbol received within `wait_seconds`, if any, with its `details`."""
     found = as_of(
         requests,
         -F.unix_micros("requested_at"),
         quotes,
         -F.unix_micros("received_at"),
         ["symbol"],
-        quote=least(F.struct(*ARRIVAL_ORDER, "price")),
+        quote=least(F.struct(*ARRIVAL_ORDER, "price", *details)),
     )
     return found.where(F.col("quote.received_at") <= shifted("requested_at", wait_seconds)).select(
         *requests.columns,
         "quote.message_id",
         "quote.price",
         millis_between("requested_at", "quote.received_at").alias("wait_ms"),
+        *[f"quote.{name}" for name in details],
     )
 
 

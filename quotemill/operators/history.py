@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
 from quotemill.functions.time import date_label, is_one_of, per_timeframe, shifted, utc_day, utc_month, utc_text
-from quotemill.operators.prices import is_asset, mean_price, named_ticks, prices_between
+from quotemill.operators.prices import is_asset, mean_price, named_ticks, prices_between, prices_of
 from quotemill.timeframes import CALENDAR, FIXED, HISTORY_LENGTH, CalendarTimeframe, FixedTimeframe
 
 POINT_COLUMNS = ("symbol", "timeframe", "position", "label", "price")
@@ -56,8 +56,7 @@ def symbol_bars(bars: DataFrame, symbol: str, timeframe: FixedTimeframe, now: Co
 def symbol_periods(prices: DataFrame, symbol: str, timeframe: CalendarTimeframe, now: Column) -> DataFrame:
     """One symbol's history of a calendar timeframe, as `day` and `price`."""
     return (
-        _prices_in_reach(prices, timeframe, now)
-        .where(is_asset(symbol))
+        _prices_in_reach(prices_of(prices, symbol), timeframe, now)
         .groupBy(F.trunc(utc_day("ts"), timeframe.unit).alias("period"))
         .agg(F.avg("price").alias("price"))
         .orderBy("period")

@@ -13,6 +13,8 @@ from quotemill.operators.ordering import time_span
 TICK_ORDER = ("ts", "tick_id")
 # Raw price tables are partitioned by this column, the UTC month of `ts`.
 PRICE_PARTITION = "ts_month"
+# Within a month they are sorted by this one, the lower-cased symbol, which Parquet can skip by.
+PRICE_KEY = "symbol_key"
 TOTALS = ("ticks", "price_count", "price_sum")
 
 
@@ -42,9 +44,15 @@ def good_ticks(ticks: DataFrame) -> DataFrame:
     return lower_symbols(ticks.where(is_good()))
 
 
-def with_partition(prices: DataFrame) -> DataFrame:
+def with_pruning_columns(prices: DataFrame) -> DataFrame:
     """Prices ready to be written to a raw price table."""
-    return prices.withColumn(PRICE_PARTITION, utc_month("ts"))
+    return prices.withColumns({PRICE_KEY: F.lower("symbol"), PRICE_PARTITION: utc_month("ts")})
+
+
+def prices_of(prices: DataFrame, name: str) -> DataFrame:
+    """The prices of the asset with this name, in any case. Of a raw price table, other assets are skipped."""
+    key = F.col(PRICE_KEY) if PRICE_KEY in prices.columns else F.lower("symbol")
+    return prices.where(key == F.lower(F.lit(name)))
 
 
 def prices_between(prices: DataFrame, first: Column, last: Column) -> DataFrame:

@@ -6,26 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators.prices import PRICE_PARTITION
+from quotemill.operators.prices import PRICE_KEY, PRICE_PARTITION
 from quotemill.sources.files import Location
 from quotemill.sources.tables import Table
 
-# A single file in this range of bytes has too few row groups to keep all cores busy, yet enough work for them.
-_FILE_WORTH_SPREADING = range(1 << 20, 1 << 26)
-
 
 @dataclass(frozen=True)
 class Dataset:
     """A Parquet input. It is always read by this schema, so no job infers one from the files.
 
-    Rows that are costly to parse name a column to `spread_by`, which deals one modest file out to all cores.
-    Where the files are partitioned by the column `partition`, it is read too, for filters to prune by.
+    The library's own tables have further columns to `prune_by`, which are read where they exist.
     """
 
     name: str
     columns: dict[str, str]
-    spread_by: str | None = None
-    partition: str | None = None
+    prune_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -40,8 +35,7 @@ class Dataset:
         """Read a Parquet file, a folder of them, or a table that another job wrote."""
         table = Table(spark, path)
         rows = table.read() if table.exists() else spark.read.schema(self.schema).parquet(path)
-        partition = [name for name in rows.columns if name == self.partition]
-        return self._spread(rows.select(*self.columns, *partition), table.location)
+        return rows.select(*self.columns, *(name for name in self.prune_by if name in rows.columns))
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read it from a folder that holds all datasets."""
@@ -49,13 +43,7 @@ class Dataset:
 
     def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
         """Read a Parquet file, or a folder that keeps receiving them, as a stream."""
-        rows = spark.readStream.schema(self.schema).options(**options).parquet(watchable(spark, path))
-        return self._spread(rows, Location(spark, path))
-
-    def _spread(self, rows: DataFrame, source: Location) -> DataFrame:
-        if self.spread_by and source.is_file() and source.size() in _FILE_WORTH_SPREADING:
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.spread_by)
-        return rows
+        return spark.readStream.schema(self.schema).options(**options).parquet(watchable(spark, path))
 
 
 def watchable(spark: SparkSession, path: str) -> str:
@@ -67,11 +55,9 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 
 PRICE_TICKS = Dataset("price_ticks", {"tick_id": "bigint", "symbol": "string", "ts": "timestamp", "price": "double"})
-QUOTE_MESSAGES = Dataset(
-    "quote_messages", {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"}, "message_id"
-)
+QUOTE_MESSAGES = Dataset("quote_messages", {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"})
 QUOTE_PAGES = Dataset(
-    "quote_pages", {"page_id": "bigint", "url": "string", "html": "string", "fetched_at": "timestamp"}, "page_id"
+    "quote_pages", {"page_id": "bigint", "url": "string", "html": "string", "fetched_at": "timestamp"}
 )
 WATCHLIST = Dataset("watchlist", {"asset_name": "string"})
 BAR_LOG = Dataset(
@@ -91,7 +77,7 @@ HISTORY_REQUESTS = Dataset(
 )
 DATASETS = (PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST, BAR_LOG, HISTORY_REQUESTS)
 
-# The ticks as bars and histories read them: without ids, and with their month if they are stored by it.
+# The ticks as bars and histories read them: without ids.
 PRICES = Dataset(
-    PRICE_TICKS.name, {"symbol": "string", "ts": "timestamp", "price": "double"}, partition=PRICE_PARTITION
+    PRICE_TICKS.name, {"symbol": "string", "ts": "timestamp", "price": "double"}, prune_by=(PRICE_PARTITION, PRICE_KEY)
 )

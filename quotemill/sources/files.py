@@ -33,10 +33,6 @@ class Location:
         """Whether the path is on the machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         listing = self._files.listStatus(self._path) if self.exists() else []

@@ -10,21 +10,22 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.time import window_seconds
 from quotemill.operators.bars import BAR_KEY
-from quotemill.operators.prices import PRICE_PARTITION
-from quotemill.sources.datasets import PRICE_TICKS
+from quotemill.operators.prices import PRICE_KEY, PRICE_PARTITION
 from quotemill.sources.files import Location
-from quotemill.sources.tables import FOLDER_PREFIX, Batch, Table, read_layers
+from quotemill.sources.tables import FOLDER_PREFIX, Batch, Layout, Table, read_layers
 from quotemill.timeframes import FIXED, PRICE_TABLE, FixedTimeframe
 
+_BAR_LAYOUT = Layout(sort_by=("window_start", "symbol"))
+
 
 def price_table_path(store: str) -> str:
     """Where a serving store keeps its raw prices."""
     return f"{store.rstrip('/')}/{PRICE_TABLE}"
 
 
-def follow_prices(spark: SparkSession, store: str) -> DataFrame:
-    """The raw prices of a serving store as a stream."""
-    return spark.readStream.schema(f"{PRICE_TICKS.schema}, {PRICE_PARTITION} date").parquet(price_table_path(store))
+def price_table(spark: SparkSession, path: str) -> Table:
+    """A raw price table, as the consumer and the maintenance jobs all write it."""
+    return Table(spark, path, layout=Layout((PRICE_PARTITION,), (PRICE_KEY, "ts", "tick_id")))
 
 
 class BarStore:
@@ -38,7 +39,7 @@ class BarStore:
         self.spark = spark
         self.location = Location(spark, path)
         self.loads = self.location / "loads"
-        self.tables = {t.name: Table(spark, f"{self.location.path}/{t.table}", BAR_KEY) for t in timeframes}
+        self.tables = {t.name: Table(spark, (self.location / t.table).path, BAR_KEY, _BAR_LAYOUT) for t in timeframes}
 
     def exists(self) -> bool:
         """Whether any of the tables was written."""
@@ -87,12 +88,11 @@ class BarStore:
     def _write(self, bars: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """Write a folder per timeframe. Returns the bars as written, and each folder as its table names it.
 
-        Files are in order of time, so that readers of recent bars skip most of each. Folders go by window
+        Each file holds a narrow range of time, so that a history skips all but a few. Folders go by window
         length, because Spark sorts by a number much faster than by a name.
         """
-        target = self.loads.new_child(FOLDER_PREFIX)
-        in_order = bars.withColumn("seconds", window_seconds()).sortWithinPartitions("seconds", "window_start")
-        target.write(in_order, "seconds")
+        target, layout = self.loads.new_child(FOLDER_PREFIX), _BAR_LAYOUT._replace(partition_by=("seconds",))
+        target.write(layout.arrange(bars.withColumn("seconds", window_seconds()), across_files=True), "seconds")
         written = target.names()
         parts = {t.name: part for t in FIXED if (part := f"seconds={t.seconds}") in written}
         rows = self.spark.read.schema(bars.schema).parquet(target.path).drop("seconds")

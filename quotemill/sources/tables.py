@@ -10,7 +10,7 @@ import json
 import math
 import time
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -28,6 +28,9 @@ MERGE_WIDTH = 8
 # How long running readers get to finish before a writer removes folders and versions that it has superseded.
 READER_GRACE_SECONDS = 3600
 
+# A filter that is applied before upserts are resolved. If it keeps a row, it must keep those that replace it.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names a change, so that it is applied once: its writer and that writer's rising number for it."""
@@ -36,22 +39,41 @@ class Batch(NamedTuple):
     number: int
 
 
+class Layout(NamedTuple):
+    """The columns that a table's files are partitioned by, and those that they are sorted by."""
+
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+    def arrange(self, rows: DataFrame, across_files: bool) -> DataFrame:
+        """Sort each file. Sorting `across_files` costs a shuffle, and leaves each file a narrow range."""
+        order = [*self.partition_by, *self.sort_by]
+        if not order:
+            return rows
+        return (rows.repartitionByRange(*order) if across_files else rows).sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `folders` maps each folder, oldest first, to the number of changes it holds."""
+    """One state of a table. `folders` maps each folder, oldest first, to the number of changes it holds.
+
+    `lineage` is a writer's name for where the rows came from. It lasts until another is given.
+    """
 
     number: int = 0
     schema: dict | None = None
     key: Sequence[str] = ()
     folders: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    lineage: str | None = None
 
 
 class Table:
     """A table at `path`. With a `key`, a row that is added replaces the stored row of that key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = Layout()):
         self.spark = spark
+        self.layout = layout
         self.location = Location(spark, path)
         self._versions = self.location / "_versions"
         # HDFS refuses to look below a file.
@@ -81,9 +103,9 @@ class Table:
         """The Parquet folders of the current version, oldest first."""
         return [f"{self.location.path}/{name}" for name in self.version.folders]
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The rows of the current version. Later changes do not show in the result."""
-        return read_layers(self.spark, [[path] for path in self.paths], self.schema, self.key)
+        return read_layers(self.spark, [[path] for path in self.paths], self.schema, self.key, narrow)
 
     def create(self, schema: StructType) -> Table:
         """Make the table, empty, unless it exists."""
@@ -91,17 +113,16 @@ class Table:
             self.publish({}, schema)
         return self
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, lineage: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        if batch is None or not self.has(batch):
-            self.publish({self._write(rows, *partition_by): 0}, rows.schema, batch)
+        self.publish({self._write(rows, across_files=True): 0}, rows.schema, lineage=lineage)
         return self.read()
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Append `rows`, or upsert them if the table has a key, at the cost of writing only them."""
         if batch and self.has(batch):
             return
-        name = self._write(rows)
+        name = self._write(rows, across_files=False)
         if self._is_empty(name, rows.schema):
             self.publish(self.version.folders, rows.schema, batch)
         else:
@@ -112,14 +133,18 @@ class Table:
         folders = [*self.version.folders.items(), (name, 1)]
         while len(folders) >= MERGE_WIDTH and folders[-MERGE_WIDTH][1] == folders[-1][1]:
             layers = [[f"{self.location.path}/{name}"] for name, _ in folders[-MERGE_WIDTH:]]
-            merged = read_layers(self.spark, layers, schema, self.key).hint("rebalance")
-            folders[-MERGE_WIDTH:] = [(self._write(merged), folders[-1][1] * MERGE_WIDTH)]
+            merged = read_layers(self.spark, layers, schema, self.key)
+            merged = merged if self.layout.sort_by else merged.hint("rebalance")
+            folders[-MERGE_WIDTH:] = [(self._write(merged, across_files=True), folders[-1][1] * MERGE_WIDTH)]
         self.publish(dict(folders), schema, batch)
 
-    def publish(self, folders: dict[str, int], schema: StructType, batch: Batch | None = None) -> None:
+    def publish(
+        self, folders: dict[str, int], schema: StructType, batch: Batch | None = None, lineage: str | None = None
+    ) -> None:
         """Switch readers to these folders. Fails if another writer has published in the meantime."""
         applied = {**self.version.applied, **({batch.writer: batch.number} if batch else {})}
-        version = Version(self.version.number + 1, schema.jsonValue(), self.key, folders, applied)
+        lineage = lineage or self.version.lineage
+        version = Version(self.version.number + 1, schema.jsonValue(), self.key, folders, applied, lineage)
         if self.exists() and not self._version_file(self.version).exists():
             raise FileExistsError(f"Another writer has changed {self.location.path}")
         file = self._version_file(version).create_text(json.dumps(asdict(version)))
@@ -130,17 +155,19 @@ class Table:
     def _version_file(self, version: Version) -> Location:
         return self._versions / f"{version.number:012d}.json"
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame, across_files: bool) -> str:
         folder = self.location.new_child(FOLDER_PREFIX)
-        folder.write(rows, *partition_by)
+        folder.write(self.layout.arrange(rows, across_files), *self.layout.partition_by)
         self._own[folder.name] = folder
         return folder.name
 
     def _is_empty(self, name: str, schema: StructType) -> bool:
-        """Spark writes exactly one file for no rows, so other folders need not be opened."""
+        """For no rows Spark writes at most one file and no partition, so other folders need not be opened."""
         folder = self.location / name
-        files = [file for file in folder.names() if file.endswith(".parquet")]
-        return len(files) == 1 and self.spark.read.schema(schema).parquet(folder.path).isEmpty()
+        parts = [part for part in folder.names() if not part.startswith("_")]
+        if self.layout.partition_by or len(parts) > 1:
+            return not parts
+        return self.spark.read.schema(schema).parquet(folder.path).isEmpty()
 
     def _retire_own_unused(self) -> None:
         now = time.monotonic()
@@ -150,7 +177,13 @@ class Table:
             self._retired.popleft()[1].remove()
 
 
-def read_layers(spark: SparkSession, layers: list[list[str]], schema: StructType, key: Sequence[str]) -> DataFrame:
+def read_layers(
+    spark: SparkSession,
+    layers: list[list[str]],
+    schema: StructType,
+    key: Sequence[str],
+    narrow: Narrowing = lambda rows: rows,
+) -> DataFrame:
     """Read layers of Parquet folders, oldest first. Of rows with one key, that of the newest layer counts.
 
     The oldest layer is by far the largest, so it is only checked against the keys of the others. It is
@@ -158,7 +191,7 @@ def read_layers(spark: SparkSession, layers: list[list[str]], schema: StructType
     """
     if not layers:
         return spark.createDataFrame([], schema).limit(0)
-    oldest, *newer = [spark.read.schema(schema).parquet(*layer).select(*schema.names) for layer in layers]
+    oldest, *newer = [narrow(spark.read.schema(schema).parquet(*layer)).select(*schema.names) for layer in layers]
     if not newer or not key:
         return reduce(DataFrame.union, newer, oldest)
     changes = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(newer)])

@@ -1,8 +1,8 @@
 """The consumer, which keeps a serving store current from the quote topic.
 
-One query decodes the topic into the store's raw price table. The eight bar queries follow that narrow
-table instead of the topic, so each message is fetched and parsed once, not nine times. They stay separate
-queries because each has its own watermark, pace and checkpoint.
+One query decodes the topic into a narrow feed, so each message is fetched and parsed once, not nine times. The
+raw price table and the eight bar tables follow that feed. They stay separate queries because each has its own
+watermark, pace and checkpoint.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from quotemill.functions.time import instant
 from quotemill.operators.bars import live_bars
 from quotemill.operators.history import all_histories
 from quotemill.operators.messages import PRICE_FIELDS, decode_quotes
-from quotemill.operators.prices import PRICE_PARTITION, with_partition
+from quotemill.operators.prices import with_pruning_columns
 from quotemill.sources.datasets import PRICES
+from quotemill.sources.feed import QuoteFeed
 from quotemill.sources.files import require_locations
-from quotemill.sources.store import BarStore, follow_prices, price_table_path
+from quotemill.sources.store import BarStore, price_table, price_table_path
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.collector import start_collector
 from quotemill.streaming.runner import Pace, StreamJob
@@ -27,30 +28,32 @@ from quotemill.timeframes import FIXED, PRICE_TABLE
 
 # Longer windows make fewer bars, and their seven queries run side by side, so each needs fewer partitions.
 _COARSE_SHARE = 0.25
+# A tick is a small fraction of its message, so few tasks can write the feed, and it gets few files.
+_FEED_SHARE = 0.05
 
 
-def start_prices(job: StreamJob, topic: str, prices: str, zone: str = "UTC") -> None:
-    """Add the query that appends every quote with a time to a raw price table, under the id of its message."""
+def _dated_ticks(spark: SparkSession, topic: str, zone: str) -> DataFrame:
+    """Every quote with a time, under the id of its message. Those with and without a time are counted."""
     is_undated = F.col("ts").isNull()
-    rows = (
-        decode_quotes(open_topic(topic).stream(job.spark), PRICE_FIELDS, zone)
+    return (
+        decode_quotes(open_topic(topic).stream(spark), PRICE_FIELDS, zone)
         .select(F.col("message_id").alias("tick_id"), *PRICE_FIELDS)
         .observe("intake", F.count_if(~is_undated).alias("stored"), F.count_if(is_undated).alias("not_stored"))
         .where(~is_undated)
     )
-    writer = with_partition(rows).writeStream.partitionBy(PRICE_PARTITION).format("parquet").option("path", prices)
-    job.start(PRICE_TABLE, writer, observed=True)
 
 
 def start_consumer(job: StreamJob, topic: str, store: str, zone: str = "UTC") -> None:
     """Add the queries that fill a store's raw price table and its eight bar tables."""
-    start_prices(job, topic, price_table_path(store), zone)
+    feed = QuoteFeed(job.spark, store)
+    job.start("feed", feed.writer(_dated_ticks(job.spark, topic, zone)), Pace(share=_FEED_SHARE), observed=True)
     job.catch_up()
-    prices = follow_prices(job.spark, store)
+    ticks = feed.follow()
+    job.write_table(PRICE_TABLE, with_pruning_columns(ticks), price_table(job.spark, price_table_path(store)))
     tables = BarStore(job.spark, store).tables
     for timeframe in FIXED:
         pace = Pace(timeframe.interval, share=1.0 if timeframe is FIXED[0] else _COARSE_SHARE)
-        job.write_table(timeframe.table, live_bars(prices, timeframe), tables[timeframe.name], pace)
+        job.write_table(timeframe.table, live_bars(ticks, timeframe), tables[timeframe.name], pace)
 
 
 def store_prices(
@@ -59,7 +62,8 @@ def store_prices(
     """Append the topic's quotes to a raw price table, however late. Returns how many were and were not stored."""
     require_locations(topic=topic, prices=prices, checkpoint=checkpoint)
     with StreamJob(spark, checkpoint, live) as job:
-        start_prices(job, topic, prices, zone)
+        ticks = with_pruning_columns(_dated_ticks(spark, topic, zone))
+        job.write_table("topic_to_prices", ticks, price_table(spark, prices), observed=True)
     return dict(job.counts)
 
 

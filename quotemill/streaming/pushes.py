@@ -2,22 +2,29 @@
 
 A stream-stream join would pair every request for a popular symbol with every quote of the following
 minute, in one task. Here both streams are merged, and each micro-batch is matched with an as-of lookup.
-The requests and quotes that can still match wait in a table from one micro-batch to the next.
+Each micro-batch is appended to a table of waiting rows, whose folders are dropped whole once nothing in them
+can match any more.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import dropwhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.time import MICROS
+from quotemill.functions.time import MICROS, shifted
 from quotemill.operators.arrivals import next_quotes
 from quotemill.operators.messages import good_quotes
+from quotemill.operators.ordering import time_span
 from quotemill.sources.datasets import HISTORY_REQUESTS
-from quotemill.sources.tables import Batch, Table
+from quotemill.sources.files import require_locations
+from quotemill.sources.tables import Batch, Layout, Table
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.runner import StreamJob
+from quotemill.timeframes import HOUR
 
 _PUSHES = "request_id bigint, requested_at timestamp, symbol string, message_id bigint, price double, wait_ms bigint"
 
@@ -26,17 +33,48 @@ def _is_request() -> Column:
     return F.col("request_id").isNotNull()
 
 
-def _horizon(events: DataFrame, wait_seconds: int, lateness_seconds: int) -> Column:
-    """The time before which no request or quote can match any more; null until both streams have begun."""
+def _horizon(waiting: Table, wait_seconds: int, lateness_seconds: int, idle_seconds: int | None) -> Column:
+    """The time before which no request or quote can match any more; null while a stream has no clock."""
     micros = F.unix_micros("at")
-    requests, quotes = events.agg(F.max(F.when(_is_request(), micros)), F.max(F.when(~_is_request(), micros))).first()
+    clocks = waiting.read().agg(F.max(F.when(_is_request(), micros)), F.max(F.when(~_is_request(), micros))).first()
+    if idle_seconds is not None and (running := [clock for clock in clocks if clock is not None]):
+        slowest = max(running) - idle_seconds * MICROS
+        clocks = [slowest if clock is None else max(clock, slowest) for clock in clocks]
+    requests, quotes = clocks
     if requests is None or quotes is None:
         return F.lit(None).cast("timestamp")
     return F.timestamp_micros(F.lit(min(requests, quotes - wait_seconds * MICROS) - lateness_seconds * MICROS))
 
 
-def _since(rows: DataFrame, time: str, horizon: Column) -> DataFrame:
-    return rows.where(horizon.isNull() | (F.col(time) >= horizon))
+def _since(events: DataFrame, horizon: Column) -> DataFrame:
+    return events.where(horizon.isNull() | (F.col("at") >= horizon))
+
+
+def _release(waiting: Table, horizon: Column) -> None:
+    """Drop the oldest folders for as long as they lie wholly before the horizon."""
+
+    def has_expired(folder: tuple[str, int]) -> bool:
+        rows = waiting.spark.read.schema(waiting.schema).parquet((waiting.location / folder[0]).path)
+        return _since(rows, horizon).isEmpty()
+
+    kept = dict(dropwhile(has_expired, waiting.version.folders.items()))
+    if kept != waiting.version.folders:
+        waiting.publish(kept, waiting.schema)
+
+
+def changed_pushes(waiting: DataFrame, arrivals: DataFrame, wait_seconds: int) -> DataFrame:
+    """The pushes whose request or quote is among the arrivals. Only waiting rows near those in time are read."""
+    first, last = time_span(arrivals, "at")
+    near = waiting.where(F.col("at").between(shifted(first, -wait_seconds), shifted(last, wait_seconds)))
+    events = near.withColumn("is_new", F.lit(False)).union(arrivals.withColumn("is_new", F.lit(True)))
+    requests = (
+        events.where(_is_request())
+        .groupBy("request_id", F.col("at").alias("requested_at"), "symbol")
+        .agg(F.bool_and("is_new").alias("newly_asked"))
+    )
+    quotes = events.where(~_is_request()).withColumnRenamed("at", "received_at")
+    matched = next_quotes(requests, quotes, wait_seconds, "is_new")
+    return matched.where(F.col("newly_asked") | F.col("is_new")).drop("newly_asked", "is_new")
 
 
 def push_quotes(
@@ -47,34 +85,33 @@ def push_quotes(
     checkpoint: str,
     wait_seconds: int = 60,
     lateness_seconds: int = 60,
+    idle_seconds: int = HOUR,
     live: bool = False,
 ) -> DataFrame:
-    """Append, once per request, the first good quote of its symbol received within `wait_seconds` of it.
+    """Keep one row per request with the first good quote of its symbol received within `wait_seconds` of it.
 
-    Each stream may deliver rows up to `lateness_seconds` behind its newest one.
+    Each stream may deliver rows up to `lateness_seconds` behind its newest one; such a quote takes the place of a
+    later one that was pushed before. A live job first works off its backlog. From then on it waits no longer for
+    a stream that is more than `idle_seconds` behind the other, so that waiting rows cannot pile up.
     """
     asks = HISTORY_REQUESTS.stream(spark, requests)
     asks = asks.select("request_id", F.lower("symbol").alias("symbol"), F.col("requested_at").alias("at"))
     offers = good_quotes(open_topic(topic).stream(spark))
     offers = offers.select("message_id", "symbol", "price", F.col("received_at").alias("at"))
     both = asks.unionByName(offers, allowMissingColumns=True)
-
-    with StreamJob(spark, checkpoint, live) as job:
-        pushes = Table(spark, table).create(StructType.fromDDL(_PUSHES))
-        waiting = Table(spark, f"{job.checkpoint}/waiting").create(both.schema)
-
-        def match(arrivals: DataFrame, batch: Batch) -> None:
-            released = _horizon(waiting.read(), wait_seconds, lateness_seconds)
-            events = waiting.read().union(_since(arrivals, "at", released))
-            unserved = (
-                events.where(_is_request())
-                .select("request_id", F.col("at").alias("requested_at"), "symbol")
-                .distinct()
-                .join(_since(pushes.read(), "requested_at", released), "request_id", "left_anti")
-            )
-            quotes = events.where(~_is_request()).withColumnRenamed("at", "received_at")
-            pushes.add(next_quotes(unserved, quotes, wait_seconds), batch)
-            waiting.replace(_since(events, "at", _horizon(events, wait_seconds, lateness_seconds)), batch)
-
-        job.process("pushes", both, match)
+    require_locations(table=table, checkpoint=checkpoint)
+    pushes = Table(spark, table, ["request_id"]).create(StructType.fromDDL(_PUSHES))
+    waiting = Table(spark, f"{checkpoint}/waiting", layout=Layout(sort_by=("at",))).create(both.schema)
+
+    def match(arrivals: DataFrame, batch: Batch, idle_limit: int | None) -> None:
+        horizon = partial(_horizon, waiting, wait_seconds, lateness_seconds, idle_limit)
+        in_time = _since(arrivals, horizon())
+        pushes.add(changed_pushes(waiting.read(), in_time, wait_seconds), batch)
+        # The waiting rows change last, so a micro-batch that was cut short is replayed against the same ones.
+        waiting.add(in_time, batch)
+        _release(waiting, horizon())
+
+    for following in (False, True) if live else (False,):
+        with StreamJob(spark, checkpoint, following) as job:
+            job.process("pushes", both, partial(match, idle_limit=idle_seconds if following else None))
     return pushes.read()

@@ -97,14 +97,16 @@ class StreamJob:
         if observed:
             self._counted[name] = -1
 
-    def write_table(self, name: str, rows: DataFrame, table: Table, pace: Pace = Pace()) -> None:
+    def write_table(
+        self, name: str, rows: DataFrame, table: Table, pace: Pace = Pace(), observed: bool = False
+    ) -> None:
         """Start a query that adds each micro-batch's new and changed rows to `table`, once."""
         table.create(rows.schema)
 
         def write(changes: DataFrame, batch_id: int) -> None:
             add_once(table, changes, self.batch(batch_id))
 
-        self.start(name, rows.writeStream.outputMode("update").foreachBatch(write), pace)
+        self.start(name, rows.writeStream.outputMode("update").foreachBatch(write), pace, observed)
 
     def process(self, name: str, rows: DataFrame, step: Callable[[DataFrame, Batch], None]) -> None:
         """Start a query that hands each micro-batch to `step`, for logic that keeps its state in tables.
@@ -124,9 +126,17 @@ class StreamJob:
         return Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
 
     def catch_up(self) -> None:
-        """Unless live, let the queries started so far end, so that the next ones find all their output."""
+        """Let the queries started so far take what is waiting, so that the next ones find their output.
+
+        A live query gets one trigger for that. Those that follow may not look again for a week.
+        """
         if not self.live:
             self.wait()
+        for query in self.queries.values():
+            while query.isActive and not (query.lastProgress or query.status["message"].startswith("Waiting for")):
+                query.awaitTermination(_WATCH_SECONDS)
+            if query.exception():
+                raise query.exception()
 
     def wait(self) -> None:
         """Block until all queries have ended, or raise the error of the first that fails."""
@@ -154,7 +164,7 @@ class StreamJob:
 
 
 def add_once(table: Table, changes: DataFrame, batch: Batch) -> None:
-    """Add the output of a stateful micro-batch. A replayed one is still computed, to rebuild its state."""
+    """Add the output of a micro-batch. A replayed one is still computed, to rebuild its state."""
     if table.has(batch):
         changes.write.format("noop").mode("append").save()
     else:

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.time import shifted, window_index
 from quotemill.operators.messages import PRICE_FIELDS, good_quotes
-from quotemill.sources.tables import Batch, Table
+from quotemill.operators.ordering import time_span
+from quotemill.sources.scratch import materialize
+from quotemill.sources.tables import Batch, Layout, Table
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.runner import StreamJob
 
@@ -21,15 +23,30 @@ from quotemill.streaming.runner import StreamJob
 _SESSIONS = "symbol string, first_ts timestamp, last_ts timestamp, quotes bigint, price_sum double"
 
 
-def changed_sessions(stored: DataFrame, quotes: DataFrame, gap_seconds: int) -> DataFrame:
-    """The rows to upsert so that `stored` takes in `quotes`: new and grown sessions, and absorbed ones."""
-    fragments = (
+def session_fragments(quotes: DataFrame, gap_seconds: int) -> DataFrame:
+    """A session for each symbol and window of the gap's length, within which there can be no break."""
+    return (
         quotes.groupBy("symbol", window_index("ts", gap_seconds).alias("window"))
         .agg(F.min("ts"), F.max("ts"), F.count("*"), F.sum("price"))
         .drop("window")
-        .toDF(*stored.columns)
+        .toDF(*StructType.fromDDL(_SESSIONS).names)
     )
-    near = stored.where(F.col("last_ts") >= quotes.agg(shifted(F.min("ts"), -gap_seconds)).scalar())
+
+
+def sessions_near(sessions: Table, fragments: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions within the span of their own symbol's fragments, chosen before any is shuffled.
+
+    A session only ever grows, so whatever replaced a chosen row is chosen too.
+    """
+    since, until = shifted(F.min("first_ts"), -gap_seconds), shifted(F.max("last_ts"), gap_seconds)
+    spans = materialize(fragments.groupBy(F.col("symbol").alias("own")).agg(since.alias("since"), until.alias("until")))
+    earliest, _ = time_span(spans, "since")
+    within = F.expr("symbol = own AND last_ts >= since AND first_ts <= until")
+    return _standing(sessions.read(lambda rows: rows.where(F.col("last_ts") >= earliest).join(spans, within, "semi")))
+
+
+def changed_sessions(near: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
+    """The rows to upsert so that stored sessions take in the fragments: new and grown ones, and absorbed ones."""
     pieces = fragments.withColumn("is_new", F.lit(True)).union(near.withColumn("is_new", F.lit(False)))
 
     in_order = Window.partitionBy("symbol").orderBy("first_ts", "is_new")
@@ -47,16 +64,16 @@ def changed_sessions(stored: DataFrame, quotes: DataFrame, gap_seconds: int) ->
             }
         )
     )
-    return numbered.where(F.col("touched") & (F.col("opens") | ~F.col("is_new"))).select(*stored.columns)
+    return numbered.where(F.col("touched") & (F.col("opens") | ~F.col("is_new"))).select(*fragments.columns)
 
 
-def _standing(sessions: Table) -> DataFrame:
-    return sessions.read().where(F.col("quotes") > 0)
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.col("quotes") > 0)
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
     """The sessions in a table that `track_sessions` keeps."""
-    sessions = _standing(Table(spark, table))
+    sessions = _standing(Table(spark, table).read())
     return sessions.withColumn("avg_price", F.try_divide("price_sum", "quotes")).drop("price_sum")
 
 
@@ -64,10 +81,12 @@ def track_sessions(
     spark: SparkSession, topic: str, table: str, checkpoint: str, gap_seconds: int = 60, live: bool = False
 ) -> DataFrame:
     """Keep each symbol's sessions of good quotes; a pause of more than `gap_seconds` ends one."""
-    sessions = Table(spark, table, ["symbol", "first_ts"]).create(StructType.fromDDL(_SESSIONS))
+    sessions = Table(spark, table, ["symbol", "first_ts"], Layout(sort_by=("last_ts", "symbol")))
+    sessions.create(StructType.fromDDL(_SESSIONS))
 
     def merge(quotes: DataFrame, batch: Batch) -> None:
-        sessions.add(changed_sessions(_standing(sessions), quotes, gap_seconds), batch)
+        fragments = materialize(session_fragments(quotes, gap_seconds))
+        sessions.add(changed_sessions(sessions_near(sessions, fragments, gap_seconds), fragments, gap_seconds), batch)
 
     with StreamJob(spark, checkpoint, live) as job:
         job.process("sessions", good_quotes(open_topic(topic).stream(spark)).select(*PRICE_FIELDS), merge)
