@@ -5,6 +5,7 @@ import pytest
 
 from quotemill.operators.slicing import LEAST_SLICE_ROWS
 from quotemill.session import build_session
+from quotemill.sources.files import OwnLocation
 from tests import odd_data
 
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,3 +51,16 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that a test has had written to tables or to scratch space so far."""
+    frames, write = [], OwnLocation.write
+
+    def record(location, rows, *partition_by):
+        frames.append(rows)
+        write(location, rows, *partition_by)
+
+    monkeypatch.setattr(OwnLocation, "write", record)
+    return frames

@@ -16,7 +16,7 @@ from quotemill.plans.catalog import sql_definition
 from quotemill.sources.datasets import BAR_LOG, HISTORY_REQUESTS, PRICE_TICKS, QUOTE_MESSAGES
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Table
-from quotemill.timeframes import COARSE, TIMEFRAMES
+from quotemill.timeframes import COARSE, DAY, TIMEFRAMES
 from tests.brute_force import good_ticks
 from tests.odd_data import NOW
 from tests.support import assert_same_rows, at, deliver, frame, grouped, payload, rows_of, run_sql, stored_rows
@@ -113,6 +113,32 @@ def test_an_old_tick_that_turns_up_later_adds_to_its_archived_day(spark, place):
     assert_same_rows(archive, [("a", at(0).date(), 2, 2, 2.0)])
 
 
+def test_expiry_counts_no_tick_twice_after_an_append_to_its_input(spark, place):
+    ticks = Table(spark, place("ticks"))
+    for tick in ((1, "a", at(0), 1.0), (2, "a", at(400 * DAY), 5.0), (3, "a", at(9), 3.0)):
+        ticks.add(frame(spark, PRICE_TICKS, [tick]))
+        archive = prices.expire(spark, place("ticks"), place("archive"), place("retained"), at(400 * DAY))
+    assert_same_rows(archive, [("a", at(0).date(), 2, 2, 2.0)])
+    assert PRICE_TICKS.read(spark, place("retained")).count() == 1
+
+
+def test_expiry_that_died_between_its_two_writes_counts_no_tick_twice(spark, place, monkeypatch):
+    def replace(table, rows, lineage=None):
+        if lineage:
+            raise OSError("disk full")
+        return write(table, rows)
+
+    write, arguments = Table.replace, (spark, place("raw"), place("archive"), place("raw"), at(400 * DAY))
+    Table(spark, place("raw")).add(frame(spark, PRICE_TICKS, [(1, "a", at(0), 1.0)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Table, "replace", replace)
+        prices.expire(*arguments)
+    topic = deliver(place("topic"), QUOTE_MESSAGES, [(1, at(0), payload("a", at(400 * DAY), 2))])
+    prices.merge_topic(spark, place("raw"), topic, place("raw"))
+    assert_same_rows(prices.expire(*arguments), [("a", at(0).date(), 1, 1, 1.0)])
+    assert PRICE_TICKS.read(spark, place("raw")).count() == 1
+
+
 def test_every_message_is_accepted_or_quarantined_untouched(spark, odd_dir, place):
     counts = screen_topic(spark, QUOTE_MESSAGES.path(odd_dir), place("accepted"), place("quarantine"))
     accepted = {row[0] for row in rows_of(Table(spark, place("accepted")).read())}

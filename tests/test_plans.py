@@ -1,6 +1,8 @@
 """What the physical plans must look like for the jobs to hold up on large data."""
 
+import random
 import re
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,9 +17,13 @@ from quotemill.operators.slicing import LEAST_SLICE_ROWS
 from quotemill.plans import charts, market
 from quotemill.plans import service as service_queries
 from quotemill.session import temporary_settings
+from quotemill.sources import tables
 from quotemill.sources.datasets import BAR_LOG, PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES
+from quotemill.sources.store import BarStore
+from quotemill.streaming import consumer
+from quotemill.timeframes import FIXED
 from tests.odd_data import NOW
-from tests.support import operators, plan_of
+from tests.support import at, deliver, operators, plan_of
 
 
 def scan_detail(rows, name):
@@ -30,6 +36,15 @@ def test_pages_and_messages_are_parsed_without_a_shuffle_or_python(spark, odd_di
         assert set(operators(rows)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter"}
 
 
+def test_a_file_of_some_megabytes_gets_the_same_plan(spark, tmp_path):
+    noise = random.Random(1).randbytes(3 << 20)
+    inputs = [(QUOTE_PAGES, listed_quotes, (1, "/", noise.hex(), at(0))), (QUOTE_MESSAGES, good_quotes, (1, at(0), noise))]
+    for dataset, parse, row in inputs:
+        deliver(tmp_path / dataset.name, dataset, [row])
+        (file,) = (tmp_path / dataset.name).iterdir()
+        assert "Exchange" not in operators(parse(dataset.read(spark, str(file))))
+
+
 def test_filters_on_quotes_do_not_parse_again(spark, odd_dir):
     conditions = re.findall(r"^Condition : .*", plan_of(good_quotes(QUOTE_MESSAGES.load(spark, odd_dir))), re.MULTILINE)
     assert conditions and not any("from_json" in condition for condition in conditions)
@@ -60,6 +75,32 @@ def test_bars_are_stored_in_order_of_time(spark, odd_dir, tmp_path, job, dataset
     assert files and starts == [sorted(in_file) for in_file in starts]
 
 
+def test_bar_files_hold_separate_ranges_of_time_also_after_a_merge(spark, odd_dir, tmp_path, monkeypatch):
+    def assert_separate(folder):
+        starts = [pq.ParquetFile(file).read()["window_start"].to_pylist() for file in folder.glob("*.parquet")]
+        assert len(starts) > 1 and all(max(one) <= min(other) for one, other in pairwise(sorted(starts)))
+
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        bars.backfill(spark, PRICE_TICKS.path(odd_dir), str(tmp_path))
+        table = BarStore(spark, str(tmp_path)).tables[FIXED[0].name]
+        for _ in range(2):
+            table.add(table.read().repartition(4))
+    assert list(table.version.folders.values()) == [0, 2]
+    for path in table.paths:
+        assert_separate(tmp_path / path)
+
+
+@pytest.mark.parametrize("timeframe", ["1m", "1y"])
+def test_a_calendar_history_hands_its_symbol_to_the_scan_of_own_tables(spark, odd_dir, tmp_path, timeframe):
+    consumed, cleaned, other = (str(tmp_path / name) for name in ("consumed", "cleaned", "other"))
+    consumer.store_prices(spark, QUOTE_MESSAGES.path(odd_dir), consumed, f"{other}/checkpoint")
+    prices.dedupe(spark, PRICE_TICKS.path(odd_dir), cleaned, f"{other}/quarantine")
+    for table in (consumed, cleaned):
+        history = service.history(spark, "unused", table, "Zorvanite", timeframe, NOW)
+        assert "EqualTo(symbol_key,zorvanite)" in scan_detail(history, "PushedFilters")
+
+
 def test_a_month_history_opens_only_its_months(spark, odd_dir, tmp_path):
     cleaned = str(tmp_path / "cleaned")
     prices.dedupe(spark, PRICE_TICKS.path(odd_dir), cleaned, str(tmp_path / "quarantine"))

@@ -11,9 +11,15 @@ QUERIES = named_queries()
 SLOW_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
+def assert_no_slow_operators(*steps):
+    assert SLOW_OPERATORS.intersection(operator for step in steps for operator in operators(step)) == set()
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_definition(query)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).toArrow()
+def test_query_equals_its_sql(spark, data_dir, written, name):
+    rows = QUERIES[name](spark, data_dir)
+    assert_no_slow_operators(*written, rows)
+    result = rows.toArrow()
     expected = run_sql(data_dir, sql_definition(QUERIES[name]))
     assert expected.num_rows > 0
     assert [(f.name, f.type.id) for f in result.schema] == [(f.name, f.type.id) for f in expected.schema]
@@ -21,9 +27,9 @@ def test_query_equals_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_input_gives_no_rows_from_a_plan_without_slow_operators(spark, empty_dir, name):
+def test_empty_input_gives_no_rows_from_a_plan_without_slow_operators(spark, empty_dir, written, name):
     result = QUERIES[name](spark, empty_dir)
-    assert SLOW_OPERATORS.isdisjoint(operators(result))
+    assert_no_slow_operators(*written, result)
     assert result.collect() == []
 
 

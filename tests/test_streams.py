@@ -1,15 +1,21 @@
 """Streaming jobs across micro-batches, restarts, replays and failures."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill.jobs import prices, service, upkeep
+from quotemill.operators.bars import BAR_COLUMNS, price_bars
 from quotemill.operators.closes import daily_closes
 from quotemill.plans import live
 from quotemill.plans.catalog import sql_definition
 from quotemill.session import temporary_settings
+from quotemill.sources import tables
 from quotemill.sources.datasets import HISTORY_REQUESTS, PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES, WATCHLIST
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Table
@@ -18,7 +24,7 @@ from quotemill.streaming.collector import start_collector
 from quotemill.streaming.runner import LARGE_STATE_SETTINGS, StreamJob
 from quotemill.timeframes import DAY, FIXED, HOUR, WEEK
 from tests.odd_data import listing_page, listing_row
-from tests.support import assert_same_rows, at, deliver, payload, rows_of, run_sql, stored_rows
+from tests.support import START, assert_same_rows, at, deliver, frame, payload, rows_of, run_sql, stored_rows
 
 
 class Feed:
@@ -49,6 +55,28 @@ def feed(tmp_path):
     return Feed(tmp_path)
 
 
+@contextmanager
+def running_live(spark, job, *arguments, **options):
+    """Run a live job beside the test. Yields a function that waits up to a minute for a condition."""
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 60
+        while not condition():
+            assert not outcome.done(), outcome.exception()
+            assert time.monotonic() < deadline
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(job, spark, *arguments, **options, live=True)
+        try:
+            yield wait_until
+        finally:
+            while not outcome.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.1)
+
+
 def minute_bars(spark, store):
     return [row[2::2] for row in sorted(rows_of(BarStore(spark, store, FIXED[1:2]).read()))]
 
@@ -78,6 +106,79 @@ def test_bars_survive_a_restart_with_the_state_store_used_on_clusters(spark, fee
     assert list(Path(feed.checkpoint).rglob("*.changelog"))
 
 
+def test_the_consumer_carries_on_after_its_prices_were_maintained_in_place(spark, feed):
+    raw, now = f"{feed.output}/price", at(400 * DAY + HOUR)
+    feed.send(("a", 0, 100), ("a", 400 * DAY, 1), ("a", 400 * DAY, 1))
+    consumer.consume(spark, *feed.places)
+    lost = deliver(feed.folder / "lost", QUOTE_MESSAGES, [(9, at(0), payload("a", at(400 * DAY + 5), 4))])
+    prices.expire(spark, raw, str(feed.folder / "archive"), raw, now)
+    prices.merge_topic(spark, raw, lost, raw)
+    prices.dedupe(spark, raw, raw, str(feed.folder / "quarantine"))
+    feed.forget_last_commits()
+    consumer.consume(spark, *feed.places)
+    feed.send(("A", 400 * DAY + 9, 7))
+    consumer.consume(spark, *feed.places)
+    assert sorted(row.price for row in PRICE_TICKS.read(spark, raw).collect()) == [1, 4, 7]
+    for timeframe, price in (("1d", 3), ("1m", 4)):
+        assert [row.price for row in service.history(spark, feed.output, raw, "a", timeframe, now).collect()] == [price]
+
+
+def test_the_price_table_keeps_few_files_over_many_micro_batches(spark, feed, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 3)
+    for number in range(19):
+        feed.send(("a", number, number))
+    consumer.store_prices(spark, f"{feed.topic}?maxFilesPerTrigger=1", feed.output, feed.checkpoint)
+    stored = PRICE_TICKS.read(spark, feed.output)
+    assert (stored.count(), len(stored.inputFiles())) == (19, 3)
+
+
+def test_feed_days_beyond_the_retention_are_listed_as_unused(spark, tmp_path):
+    old, recent = (tmp_path / "feed" / f"written_on={day}" for day in ("2020-01-01", datetime.now().date()))
+    for folder in (old, recent):
+        folder.mkdir(parents=True)
+    assert upkeep.unused_folders(spark, str(tmp_path)) == [str(old)]
+
+
+def all_tables_have_bars(spark, store):
+    return all(table.paths for table in BarStore(spark, store).tables.values())
+
+
+def test_a_live_consumer_fills_every_table_at_its_start(spark, feed):
+    feed.send(("a", 0, 1))
+    with running_live(spark, consumer.consume, *feed.places) as wait_until:
+        wait_until(lambda: all_tables_have_bars(spark, feed.output))
+
+
+def test_a_live_chain_fills_every_table_at_its_start(spark, feed):
+    pages = deliver(feed.folder / "pages", QUOTE_PAGES, [(1, "/", listing_page(listing_row("A")), at(0))])
+    watchlist = deliver(feed.folder / "watchlist", WATCHLIST, [("a",)])
+    places = f"jsonl:{feed.topic}", feed.output, feed.checkpoint
+    with running_live(spark, consumer.run_chain, pages, watchlist, *places) as wait_until:
+        wait_until(lambda: all_tables_have_bars(spark, feed.output))
+
+
+def test_a_live_consumer_starts_all_its_queries_on_an_empty_topic(spark, feed):
+    Path(feed.topic).mkdir()
+    with running_live(spark, consumer.consume, *feed.places) as wait_until:
+        wait_until(lambda: len(spark.streams.active) == len(FIXED) + 2)
+
+
+def test_quotes_from_before_1970_count_in_streams_as_in_batches(spark, feed):
+    early = int((datetime(1969, 7, 20) - START).total_seconds())
+    feed.send(("a", early, 1), ("a", early + 1, 3), ("a", 0, 5))
+    consumer.consume(spark, *feed.places)
+    in_batch = price_bars(PRICE_TICKS.read(spark, f"{feed.output}/price")).select(*BAR_COLUMNS)
+    assert_same_rows(BarStore(spark, feed.output).read(), in_batch)
+    assert in_batch.count() == 2 * len(FIXED)
+
+    def run(view, *inputs):
+        return view(spark, feed.topic, *inputs, *(str(feed.folder / view.__name__ / name) for name in ("out", "state")))
+
+    assert ("a", at(early), 2, 2.0) in rows_of(run(views.keep_deduplicated_bars))
+    assert_same_rows(run(views.archive_candles), [("a", at(early), 1.0, 3.0, 1.0, 3.0, 2)])
+    assert run(views.keep_sliding_averages, deliver(feed.folder / "watchlist", WATCHLIST, [("a",)])).count() == 24
+
+
 def test_the_stored_prices_serve_as_ticks(spark, feed):
     feed.send(("a", 5, 1), ("a", 5, 2), ("a", 0, 3))
     consumer.store_prices(spark, *feed.places)
@@ -107,7 +208,6 @@ def test_a_failure_in_one_timeframe_ends_the_whole_job(spark, feed, monkeypatch)
 
     write = Table.add
     feed.send(("a", 0, 1))
-    consumer.store_prices(spark, feed.topic, f"{feed.output}/price", feed.checkpoint)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
         patch.setattr(Table, "add", add)
         consumer.consume(spark, *feed.places, live=True)
@@ -217,6 +317,14 @@ def test_a_late_quote_merges_sessions(spark, feed):
     assert_same_rows(sessions.track_sessions(spark, *feed.places), expected)
 
 
+def test_a_late_quote_fetches_only_sessions_of_its_own_symbol(spark, feed):
+    feed.send(*[(symbol, hour * HOUR, 1) for symbol in "ab" for hour in range(5)])
+    sessions.track_sessions(spark, *feed.places)
+    quotes = frame(spark, PRICE_TICKS, [(1, "a", at(HOUR + 60), 1.0), (2, "b", at(4 * HOUR + 9), 1.0)])
+    near = sessions.sessions_near(Table(spark, feed.output), sessions.session_fragments(quotes, 60), 60)
+    assert_same_rows(near.select("symbol", "first_ts"), [("a", at(HOUR)), ("b", at(4 * HOUR))])
+
+
 def test_an_alert_is_not_repeated_when_the_job_dies_before_remembering(spark, feed, monkeypatch):
     def add(table, rows, batch=None):
         if table.key:
@@ -243,6 +351,38 @@ def test_a_silence_is_reported_once_when_late_quotes_can_no_longer_end_it(spark,
     assert_same_rows(alerts.report_silences(spark, *feed.places), [("a", at(0), 1.0)])
 
 
+def test_a_feed_that_dies_altogether_raises_alerts_when_live(spark, feed):
+    feed.send(("a", 0, 1), ("b", 5, 2))
+    quiet = alerts.report_silences(spark, *feed.places)
+    assert quiet.collect() == []
+    with running_live(spark, alerts.report_silences, *feed.places) as wait_until:
+        wait_until(lambda: spark.read.schema(quiet.schema).parquet(feed.output).count())
+    assert_same_rows(alerts.report_silences(spark, *feed.places), [("a", at(0), 1.0), ("b", at(5), 2.0)])
+
+
+def test_an_earlier_quote_in_a_later_batch_takes_over_the_push(spark, feed):
+    log = deliver(feed.folder / "requests", HISTORY_REQUESTS, [(1, at(0), "a", None)])
+    feed.send(("a", 30, 1))
+    pushes.push_quotes(spark, log, *feed.places)
+    waiting = Table(spark, f"{feed.checkpoint}/waiting").paths
+    feed.send(("a", 5, 2), ("a", 40, 3))
+    assert_same_rows(pushes.push_quotes(spark, log, *feed.places).select("price", "wait_ms"), [(2.0, 5000)])
+    assert Table(spark, f"{feed.checkpoint}/waiting").paths[:-1] == waiting
+
+
+def test_a_live_job_does_not_hold_quotes_for_an_idle_request_stream(spark, feed):
+    def waiting_times():
+        table = Table(spark, f"{feed.checkpoint}/waiting")
+        return sorted(rows_of(table.read().select("at"))) if table.exists() else []
+
+    log = deliver(feed.folder / "requests", HISTORY_REQUESTS, [(1, at(0), "a", None)])
+    feed.send(("a", 30, 1))
+    with running_live(spark, pushes.push_quotes, log, *feed.places) as wait_until:
+        wait_until(waiting_times)
+        feed.send(("a", DAY, 1))
+        wait_until(lambda: waiting_times() == [(at(DAY),)])
+
+
 def test_requests_and_quotes_wait_for_each_other_and_are_then_released(spark, feed):
     def ask(*requests):
         lines = [(number, at(seconds), symbol, None) for number, seconds, symbol in requests]
