@@ -1,9 +1,10 @@
 """Finding which members of each group are connected by a similarity test, without listing their pairs.
 
-A large group is dealt into blocks of bounded size, each with a copy of the group's leader. A task compares the
-members of a block and emits one link per member, to the first one it is connected with. Members that reach the
-leader are thereby connected across blocks. Only the strays that do not are then compared with all blocks, tile
-by tile. So no connection is lost, a tight group costs linear work, and a loose one is spread over many tasks.
+A large group is dealt into blocks of bounded size. A well-connected member of one block becomes its leader, and
+every block gets a copy of it. A task compares the members of a block and emits one link per member, to the first
+one it is connected with. Members that reach the leader are thereby connected across blocks. Only the strays that
+do not are then compared with all blocks, tile by tile. So no connection is lost, a tight group costs linear work,
+and a loose one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -39,15 +40,35 @@ def _first_reachable(similar: np.ndarray) -> np.ndarray:
         first = nearer[nearer]
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("group", "node"), F.col(blocks))
+def _draw() -> Column:
+    """A random number below 2 ** 31 that a node has in all its groups."""
+    return F.shiftrightunsigned(F.xxhash64("node"), 33)
+
+
+def _block(draw: Column, blocks: str) -> Column:
+    return F.shiftright(draw * F.col(blocks), 31)
 
 
 def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def _links_in_blocks(members: DataFrame, test: Test) -> DataFrame:
+def _leaders(members: DataFrame, test: Test) -> DataFrame:
+    """For each group of several blocks, a member of its first block that is similar to many others in it.
+
+    Of those the lowest draw wins, so that groups with much the same members give the same links.
+    """
+
+    def well_connected(block: pa.Table) -> pa.Table:
+        partners = test(block["payload"].combine_chunks()).sum(axis=1)
+        return block.filter(2 * partners > partners.max()).sort_by("draw").drop("draw").slice(0, 1)
+
+    in_first_block = _block(_draw(), "blocks") == _block(F.col("least_draw"), "blocks")
+    sample = members.where((F.col("blocks") > 1) & in_first_block).withColumn("draw", _draw())
+    return sample.groupBy("group").applyInArrow(well_connected, members.schema)
+
+
+def _links_in_blocks(members: DataFrame, leaders: DataFrame, test: Test) -> DataFrame:
     """Links from `node` to `first`. In a group of several blocks they name the `group`, and no member lacks one."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,12 +79,11 @@ def _links_in_blocks(members: DataFrame, test: Test) -> DataFrame:
             needed = links.filter((nodes != first) | ~whole)
             yield from needed.group_by(links.column_names, use_threads=False).aggregate([]).to_batches()
 
-    is_leader = F.col("node") == F.col("leader")
-    blocks = F.when(is_leader, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
+    dealt = members.select("*", F.lit(False).alias("leads"), _block(_draw(), "blocks").alias("block"))
     return (
-        members.select("group", "blocks", "node", "payload", F.explode(blocks).alias("block"))
+        dealt.union(leaders.select("*", F.lit(True), F.explode(_every_block("blocks"))))
         .repartition("group", "block")
-        .sortWithinPartitions("group", "block", "node")
+        .sortWithinPartitions("group", "block", F.desc("leads"), "node")
         .mapInArrow(link, "group long, node long, first long")
     )
 
@@ -78,7 +98,7 @@ def _links_of_strays(members: DataFrame, payloads: DataFrame, test: Test) -> Dat
                 yield pa.record_batch({"node": nodes, "first": nodes.take(_first_reachable(test(tile_payloads)))})
 
     def tile_sides(rows: DataFrame, own: str, other: str) -> DataFrame:
-        packed = rows.groupBy("group", f"{other}s", _own_block(f"{own}s").alias(own)).agg(
+        packed = rows.groupBy("group", f"{other}s", _block(_draw(), f"{own}s").alias(own)).agg(
             F.collect_list(F.struct("node", "payload")).alias(f"{own}_members")
         )
         return packed.select("group", own, f"{own}_members", F.explode(_every_block(f"{other}s")).alias(other))
@@ -103,11 +123,13 @@ def link_groups(members: DataFrame, payloads: DataFrame, test: Test, block_rows:
     blocks = F.ceil(F.greatest(F.col("rows") / block_rows, F.col("bytes") / _BLOCK_BYTES))
     groups = save_step(
         members.groupBy("group")
-        .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), F.min("node").alias("leader"))
+        .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), F.min(_draw()).alias("least_draw"))
         .where("rows > 1")
-        .select("group", "leader", blocks.alias("blocks"))
+        .select("group", "least_draw", blocks.alias("blocks"))
     )
-    loaded = attach(members.select("group", "node"), groups, ["group"]).join(payloads, "node")
-    in_blocks = save_step(_links_in_blocks(loaded, test))
-    divided = attach(in_blocks.where(F.col("group").isNotNull()), groups, ["group"])
+    loaded = save_step(attach(members.select("group", "node"), groups, ["group"]).join(payloads, "node"))
+    leaders = save_step(_leaders(loaded, test))
+    in_blocks = save_step(_links_in_blocks(loaded, leaders, test))
+    led = attach(in_blocks.dropna(), leaders.select("group", "blocks", F.col("node").alias("leader")), ["group"])
+    divided = led.where(F.col("node") != F.col("leader"))
     return in_blocks.drop("group").unionByName(_links_of_strays(divided, payloads, test)).toDF("a", "b")

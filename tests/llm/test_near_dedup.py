@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from quotemill.llm import queries
+from quotemill.llm.linking import link_groups
 from quotemill.llm.near_dedup import HammingIndex, drop_near_copies, hamming_clusters, mark_near_copies
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, edited, prose, stored
@@ -51,6 +52,20 @@ def test_a_loose_crowd_and_a_chain_lose_no_link_in_small_blocks(spark):
     assert [row[1:3] for row in by_id(mark_near_copies(documents(spark, enumerate(texts)), 0.85, block_rows=8))] == expected
 
 
+def test_a_tight_crowd_costs_linear_work_even_if_its_first_member_is_an_outlier(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def equal(payloads):
+        compared.add(len(payloads))
+        values = np.array(payloads.to_pylist())
+        return values[:, None] == values
+
+    crowd = spark.range(5000).selectExpr("7L as group", "id as node", "1 as bytes", "binary(string(id < 3)) as payload")
+    links = link_groups(crowd.drop("payload"), crowd.select("node", "payload"), equal, block_rows=50).collect()
+    assert brute_force.least_reachable(5000, links) == [0] * 3 + [3] * 4997
+    assert compared.value < 2.2 * 5000
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, other, long = prose(4, 104).split(), prose(5, 104).split(), prose(6, 300_000)
     rows = [(None, "two Words"), (1, None), (2, ""), (3, " \t"), (4, "TWO\x0bwords"), (4, "TWO\x0bwords")]
