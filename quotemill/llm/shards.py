@@ -45,14 +45,14 @@ def prepare_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def new_shard(folder: str, number: int, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
-    """The name and stream of this task's shard of that number.
+def new_shard(folder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
+    """The name and stream of this task's shard.
 
     It is written under a hidden name and appears only when complete. A repeated attempt of the task replaces
     the shard, so a lost executor leaves neither half a shard nor a second one.
     """
     files, path = _resolve(folder)
-    name = f"shard-{TaskContext.get().partitionId():06d}-{number:04d}{suffix}"
+    name = f"shard-{TaskContext.get().partitionId():06d}{suffix}"
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield name, stream

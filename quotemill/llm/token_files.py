@@ -43,7 +43,7 @@ def write_token_files(
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        with new_shard(folder, 0, SUFFIX) as (name, stream):
+        with new_shard(folder, SUFFIX) as (name, stream):
             for batch in encode_batches(batches):
                 ids, ordinals = batch["ids"], written + np.arange(len(batch))
                 tokens = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], separator)
@@ -51,7 +51,9 @@ def write_token_files(
                 written += len(batch)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "file": [name] * len(batch), "ordinal": ordinals})
 
-    return save_step(id_and_text(docs).mapInArrow(write_partition, "doc_id long, file string, ordinal long"))
+    # Every attempt of a task then writes the same file, whichever one's ordinals are kept.
+    in_order = id_and_text(docs).sortWithinPartitions("doc_id", "text")
+    return save_step(in_order.mapInArrow(write_partition, "doc_id long, file string, ordinal long"))
 
 
 def _document_ends(files: DataFrame, separator: int, token_bytes: int, block_tokens: int) -> DataFrame:

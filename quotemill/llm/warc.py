@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives as a table.
 
-Each task writes its own archives. Each archive is read from start to end by one task, so their size, not their
-number, bounds a task. Repeated payloads are found by grouping digests, never the payloads themselves.
+Each task writes one archive, and each archive is read from start to end by one task. Repeated payloads are found
+by grouping digests, never the payloads themselves.
 """
 
 from __future__ import annotations
@@ -94,33 +94,27 @@ def _with_originals(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
 
 
 def write_archives(
-    pages: DataFrame,
-    folder: str,
-    least_revisit_bytes: int = 0,
-    archive_bytes: int = 1 << 28,
-    captured_at: datetime | None = None,
+    pages: DataFrame, folder: str, least_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> DataFrame:
     """Write a record for each row of `page_id`, `url` and `html`. Returns `file`, `records` and `bytes`.
 
     Of pages with equal payloads of at least `least_revisit_bytes`, the smallest id gives a response record and
     the others revisit it. Rows that share that id are all responses; a null id comes after all others. Null
-    HTML is an empty payload and a null address is `about:blank`. An archive is closed once it has reached
-    `archive_bytes`. The fields `Page-ID` and `Refers-To-Page-ID` carry the ids.
+    HTML is an empty payload and a null address is `about:blank`. The fields `Page-ID` and `Refers-To-Page-ID`
+    carry the ids. There is one archive for each partition that has rows.
     """
     prepare_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (_page_record(page, date) for chunk in chunks(batches) for page in chunk.to_pylist())
-        for number, first in enumerate(members):
-            records = size = 0
-            with new_shard(folder, number, SUFFIX) as (name, stream):
-                for member in chain([first], members):
-                    stream.write(member)
-                    records, size = records + 1, size + len(member)
-                    if size >= archive_bytes:
-                        break
-            yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
+        if (first := next(members, None)) is None:
+            return
+        with new_shard(folder, SUFFIX) as (name, stream):
+            for records, member in enumerate(chain([first], members), 1):
+                stream.write(member)
+            size = stream.tell()
+        yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
     prepared = _with_originals(pages, least_revisit_bytes)
     return save_step(prepared.mapInArrow(write_partition, "file string, records long, bytes long"))

@@ -28,7 +28,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     imitation, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né\0", random.Random(1).randbytes(1 << 21).hex()
     rows = [(None, "/", "same"), (1, None, None), (2, "/", ""), (3, "/é\r\nPage-ID: 9", imitation), (4, "/", long)]
     rows += [(5, "/", "same"), (5, "/", "same"), (6, "/b", "same"), (7, "/", "Same")]
-    files = warc.write_archives(pages(spark, rows), str(tmp_path), archive_bytes=600)
+    files = warc.write_archives(pages(spark, rows), str(tmp_path))
     records = warc.read_archives(spark, str(tmp_path))
     originals = {None: 5, 2: 1, 6: 5}
     assert by_id(warc.page_index(records)) == [
@@ -39,7 +39,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     resolved = [payloads[r.fields.get("warc-refers-to", r.fields["warc-record-id"])] for r in read]
     assert sorted(resolved) == sorted(html or "" for *_, html in rows)
     assert {row.file: row.bytes for row in files.collect()} == {f.name: f.stat().st_size for f in tmp_path.iterdir()}
-    assert files.count() > 3
+    assert sum(row.records for row in files.collect()) == len(rows)
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in tmp_path.iterdir())
 
 
