@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,22 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
+        if self._link_to(draft):
+            self._files.delete(draft, False)
+        elif self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)
         return OwnLocation(self._spark, self.path)
 
+    def _link_to(self, draft) -> bool:
+        """On a local disk a rename replaces its target, so two writers could both win. A hard link does not."""
+        if not self.is_on_local_disk():
+            return False
+        try:
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, self._path)))
+        except OSError:
+            return False
+        return True
+
     def new_child(self, prefix: str) -> OwnLocation:
         """A name in this folder that nothing has used before."""
         return OwnLocation(self._spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")

@@ -77,8 +77,7 @@ class Table:
         self.location = Location(spark, path)
         self._versions = self.location / "_versions"
         # HDFS refuses to look below a file.
-        names = [] if self.location.is_file() else [name for name in self._versions.names() if name.endswith(".json")]
-        self.version = Version(**json.loads((self._versions / names[-1]).read_text())) if names else Version()
+        self.version = Version() if self.location.is_file() else self._latest_version()
         self.key = list(key or self.version.key)
         self._own: dict[str, OwnLocation] = {}
         self._retired: deque[tuple[float, OwnLocation]] = deque()
@@ -153,7 +152,14 @@ class Table:
         self._own[file.name] = file
 
     def _version_file(self, version: Version) -> Location:
-        return self._versions / f"{version.number:012d}.json"
+        """Versions lie in folders of a thousand, so that finding the latest never lists them all."""
+        return self._versions / "{:09d}/{:03d}.json".format(*divmod(version.number, 1000))
+
+    def _latest_version(self) -> Version:
+        for folder in (self._versions / name for name in reversed(self._versions.names())):
+            if files := [name for name in folder.names() if name.endswith(".json")]:
+                return Version(**json.loads((folder / files[-1]).read_text()))
+        return Version()
 
     def _write(self, rows: DataFrame, across_files: bool) -> str:
         folder = self.location.new_child(FOLDER_PREFIX)
