@@ -75,13 +75,19 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
         parser.add_argument("--output", help="a new Parquet folder for the result; else its first rows are shown")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="quotemill", description="Market-quote jobs and queries on Spark.")
+def parser_of(jobs: Sequence[Callable], program: str, description: str):
+    """A parser with a command for each job, and the list of its commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--conf", nargs=2, action="append", metavar=("NAME", "VALUE"), help="set a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
+    for job in jobs:
         _add_command(commands, job.__name__.replace("_", "-"), job)
+    return parser, commands
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser, commands = parser_of(JOBS, "quotemill", "Market-quote jobs and queries on Spark.")
     query = commands.add_parser("query", help="Run a named query on a folder that holds all datasets.")
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in named_queries().items():
@@ -89,9 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, output, settings = options.pop("function"), options.pop("output", None), dict(options.pop("conf") or ())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
