@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and messages are costly to parse, so a row group deserves a task of its own while cores are idle.
+    "spark.sql.files.openCostInBytes": "512k",
     # Streams and iterative jobs run the same plans again and again, and need not compile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
