@@ -53,11 +53,11 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def join_documents(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents, packed whole in the struct `document`, with rows that have `doc_id` and `text_hash`."""
     packed = docs.select(F.struct("*").alias("document"), text_hash().alias("own_hash"))
     same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
-    return packed.join(verdicts, same, how)
+    return packed.join(findings, same, how)
 
 
 def ascii_lower(text: Column) -> Column:

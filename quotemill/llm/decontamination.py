@@ -83,7 +83,8 @@ def join_within_radius(windows: DataFrame, items: DataFrame, radius: int) -> Dat
     probes = windows.select("*", F.posexplode(blocks).alias("block", "value"))
     keyed = probes.withColumn("key", F.shiftleft("block", _BLOCK_BITS) + F.col("value"))
     differing = fingerprint.bitwiseXOR(F.col("item_fingerprint"))
-    close_blocks = [F.when(F.bit_count(_block(differing, i)) <= most, i) for i, most in enumerate(_allowed_errors(radius))]
+    allowed = enumerate(_allowed_errors(radius))
+    close_blocks = [F.when(F.bit_count(_block(differing, number)) <= most, number) for number, most in allowed]
     return (
         keyed.join(F.broadcast(index), ["size", "key"])
         .where((F.bit_count(differing) <= radius) & (F.col("block") == F.coalesce(*close_blocks)))

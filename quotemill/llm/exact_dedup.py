@@ -65,7 +65,7 @@ def mark_copies(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` of the normalised text.
 
     Of equal texts the largest id stays, and a null id only if all are null. Repeated rows each count in
-    `group_size` and share one verdict.
+    `group_size` and get the same result.
     """
     unique, suspects = split_by_suspicion(save_step(docs.select("doc_id", _digest())), max_words)
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

@@ -189,7 +189,7 @@ def mark_near_copies(
 
     Words lie between ASCII white space, with A-Z in lower case. Documents are linked if their shingle sets have
     a Jaccard similarity of at least `threshold`; a pair right at it is missed once in 100,000 times at most.
-    A text without words is linked with nothing. Repeated rows share one verdict, and a null id names a
+    A text without words is linked with nothing. Repeated rows get the same result, and a null id names a
     component only if all its ids are null.
     """
     classes = save_last_step(docs.sparkSession, partial(_classes, docs, threshold, shingle_words, block_rows))

@@ -44,6 +44,7 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
 
     def bound(wide: Column) -> Column:
         def excerpt(start: Column, end: Column) -> Column:
+            # Decoding swallows one leading byte order mark, which must not be the text's own.
             piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
@@ -52,11 +53,15 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
     return let(F.encode(text, "UTF-32"), bound)
 
 
+def _previous_end(spans: Column, place: Column) -> Column:
+    return F.coalesce(F.get(spans, place - 1)["end"], F.lit(0))
+
+
 def disjoint(spans: Column) -> Column:
     """Spans that cover the same text without overlap, in order. The earlier, then the longer one keeps a place."""
 
     def trimmed(ordered: Column) -> Column:
-        covered = scan(F.transform(ordered, lambda _, i: F.coalesce(F.get(ordered, i - 1)["end"], F.lit(0))), F.greatest)
+        covered = scan(F.transform(ordered, lambda _, i: _previous_end(ordered, i)), F.greatest)
         rests = F.zip_with(ordered, covered, lambda span, end: span.withField("start", F.greatest(span["start"], end)))
         return F.filter(rests, lambda span: span["start"] < span["end"])
 
@@ -69,8 +74,7 @@ def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column
 
     def rewritten(ordered: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
         def piece(span: Column, i: Column) -> Column:
-            previous_end = F.coalesce(F.get(ordered, i - 1)["end"], F.lit(0))
-            return F.concat(excerpt(previous_end, span["start"]), replacement(span))
+            return F.concat(excerpt(_previous_end(ordered, i), span["start"]), replacement(span))
 
         rest = excerpt(F.element_at(ordered, -1)["end"], F.length(text))
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)

@@ -65,9 +65,14 @@ def _merge(symbols: DataFrame, sample: DataFrame, stride: int) -> DataFrame:
         _ahead("rank", 1, stride).alias("next_rank"),
         _ahead("rank", 2, stride).alias("second_next_rank"),
     )
-    keys = [("symbol", "next_rank", F.lit(0)), ("rank", F.lit(0), F.lit(0)), ("symbol", "next_symbol", "second_next_rank")]
+    unused = F.lit(0)
+    keys_by_host = [
+        ("symbol", "next_rank", unused),
+        ("rank", unused, unused),
+        ("symbol", "next_symbol", "second_next_rank"),
+    ]
     listed = known.withColumn("host", F.explode(F.array(_phase(stride), (_phase(stride) + 2) % 3)))
-    key = [F.array(*choices)[F.col("host")].alias(name) for name, choices in zip(_TRIPLE, zip(*keys))]
+    key = [F.array(*choices)[F.col("host")].alias(name) for name, choices in zip(_TRIPLE, zip(*keys_by_host))]
     is_host = F.col("host") == _phase(stride)
     counted = running(
         save_step(listed.select("position", "host", *key)),

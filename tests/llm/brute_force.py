@@ -68,7 +68,7 @@ def context_tree_scorer(training, depth):
 
     @cache
     def log_weighted(prefix, node, added=None):
-        zeros, ones = (count + (added is not None and added[1] == bit) for bit, count in enumerate(counts[prefix, node]))
+        zeros, ones = (n + (added is not None and added[1] == bit) for bit, n in enumerate(counts[prefix, node]))
         own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
         if len(node) == depth:
             return own

@@ -12,7 +12,7 @@ from quotemill.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, documents, prose, sha256, stored
 from tests.support import operators
 
-PIECES = [*"'stremvldS a1.!\n\t\xa0\x85\x1c　é日😀²", "  ", "'re", "'ll", "<|endoftext|>", "<|", "\0", "é"]
+PIECES = [*"'stremvldS a1.!\n\t\xa0\x85\x1c\u3000é日😀²", "  ", "'re", "'ll", "<|endoftext|>", "<|", "\0", "e\u0301"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=25).map("".join)
 
 

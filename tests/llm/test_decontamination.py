@@ -69,6 +69,7 @@ def test_empty_tables(spark):
 
 def test_benchmark_leaks(spark, sample_dir, written):
     docs, result = stored(sample_dir, "documents"), queries.benchmark_leaks(spark, sample_dir)
-    expected = {docs["doc_id"][n] for n, _ in brute_force.leaks(docs["text"], stored(sample_dir, "benchmark")["text"], 0.8)}
+    leaks = brute_force.leaks(docs["text"], stored(sample_dir, "benchmark")["text"], 0.8)
+    expected = {docs["doc_id"][number] for number, _ in leaks}
     assert expected and [row[:2] for row in by_id(result)] == [(n, n in expected) for n in docs["doc_id"]]
     assert_runs_no_python(*written, result)

@@ -17,12 +17,12 @@ ROWS += [(8, "ÉA"), (9, LONG), (10, LONG + "."), (11, "é" + LONG[1:].upper())]
 @pytest.mark.parametrize("max_words", [1, MAX_WORDS])
 def test_odd_rows_whatever_the_size_of_the_filter(spark, max_words):
     docs = documents(spark, ROWS)
-    verdicts = [(4, 4), (2, 2), (2, 2), (4, 4), (4, 4), (4, 4), (5, 1), (8, 2), (7, 1), (8, 2), (11, 2), (10, 1), (11, 2)]
+    keep_ids = [4, 2, 2, 4, 4, 4, 5, 8, 7, 8, 11, 10, 11]
     assert by_id(mark_copies(docs, max_words)) == [
-        (doc_id, keep_id, size, doc_id == keep_id, sha256((text or "").encode().lower()))
-        for (doc_id, text), (keep_id, size) in zip(ROWS, verdicts)
+        (doc_id, keep_id, keep_ids.count(keep_id), doc_id == keep_id, sha256((text or "").encode().lower()))
+        for (doc_id, text), keep_id in zip(ROWS, keep_ids)
     ]
-    staying = [row for row in by_id(docs.distinct()) if row.doc_id in dict(verdicts)]
+    staying = [row for row in by_id(docs.distinct()) if row.doc_id in keep_ids]
     assert by_id(drop_copies(docs, max_words)) == staying
 
 

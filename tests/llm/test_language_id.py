@@ -52,7 +52,7 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(None, "keitung"), (1, None), (2, ""), (3, "12 ́ !"), (4, "ελληνικά"), (5, "ранока"), (5, "ранока")]
+    rows = [(None, "keitung"), (1, None), (2, ""), (3, "12 \u0301 !"), (4, "ελληνικά"), (5, "ранока"), (5, "ранока")]
     rows += [(6, text_in("bb", 1, 400_000)), (7, "ing" * 100_000)]
     expected = [("bb", 1), *[("und", 0)] * 3, ("aa", 0), ("cc", 1), ("cc", 1), ("bb", 1), ("aa", 1)]
     assert [found[:2] for found in identify(spark, model, rows)] == expected
@@ -74,6 +74,7 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    rows = zip(by_id(queries.document_languages(spark, sample_dir)), stored(sample_dir, "documents")["lang"], strict=True)
+    found = by_id(queries.document_languages(spark, sample_dir))
+    rows = zip(found, stored(sample_dir, "documents")["lang"], strict=True)
     right = [row.lang_pred == lang for row, lang in rows if row.held_out]
     assert len(right) > 200 and np.mean(right) > 0.98

@@ -15,10 +15,11 @@ from tests.llm.support import by_id, documents, prose, stored
 
 def baseline(training, texts):
     counts = Counter(token for text in training for token in [*brute_force.words(text), None])
+    total = counts.total()
     for text in texts:
         own = [counts[token] for token in [*brute_force.words(text), None]]
-        score = sum(math.log10(count + 0.5) for count in own) - len(own) * math.log10(counts.total() + (len(counts) + 1) / 2)
-        yield pytest.approx((len(own), sum(count > 0 for count in own), counts.total(), score))
+        score = sum(math.log10((count + 0.5) / (total + 0.5 * (len(counts) + 1))) for count in own)
+        yield pytest.approx((len(own), sum(count > 0 for count in own), total, score))
 
 
 @pytest.mark.parametrize(("depth", "most_local_keys"), [(0, 0), (3, 40)])

@@ -49,7 +49,8 @@ def test_a_loose_crowd_and_a_chain_lose_no_link_in_small_blocks(spark):
     texts = np.random.default_rng(3).permutation(chain + crowd).tolist()
     expected = brute_force.near_copy_components(texts, 85)
     assert 10 < len({component for _, component in expected}) < 60
-    assert [row[1:3] for row in by_id(mark_near_copies(documents(spark, enumerate(texts)), 0.85, block_rows=8))] == expected
+    found = mark_near_copies(documents(spark, enumerate(texts)), 0.85, block_rows=8)
+    assert [row[1:3] for row in by_id(found)] == expected
 
 
 def test_a_tight_crowd_costs_linear_work_even_if_its_first_member_is_an_outlier(spark):
@@ -69,7 +70,8 @@ def test_a_tight_crowd_costs_linear_work_even_if_its_first_member_is_an_outlier(
 def test_odd_rows_and_the_exact_threshold(spark):
     words, other, long = prose(4, 104).split(), prose(5, 104).split(), prose(6, 300_000)
     rows = [(None, "two Words"), (1, None), (2, ""), (3, " \t"), (4, "TWO\x0bwords"), (4, "TWO\x0bwords")]
-    rows += [(5, "two words too"), (6, "É"), (7, "é"), (8, "a " * 9), (9, "a " * 5), (10, long), (11, edited(long, 1, 50))]
+    rows += [(5, "two words too"), (6, "É"), (7, "é"), (8, "a " * 9), (9, "a " * 5)]
+    rows += [(10, long), (11, edited(long, 1, 50))]
     rows += [(12, " ".join(words)), (13, " ".join(words[:89])), (14, " ".join(other)), (15, " ".join(other[:88]))]
     docs, components = documents(spark, rows), [4, 1, 2, 3, 4, 4, 5, 6, 7, 8, 8, 10, 10, 12, 12, 14, 15]
     assert by_id(mark_near_copies(docs, 0.85)) == [

@@ -26,7 +26,8 @@ def detect(spark):
 
 def test_certain_spans_equal_those_of_the_plain_patterns_and_always_stay(detect):
     rng = random.Random(1)
-    pieces = [*"@..-+  ()a0159😀\n", "a@b.c", "10.2", "255.", "256.", "0001.", "+1 (555) ", "4111 1111 ", "1111-1111", "﻿"]
+    pieces = [*"@..-+  ()a0159😀\n", "a@b.c", "10.2", "255.", "256.", "0001.", "+1 (555) "]
+    pieces += ["4111 1111 ", "1111-1111", "\ufeff"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(3000)]
     texts += ["4111 1111 1111 1111", "a@b.c_d@e.f", "99999999999.1.1.1 1.2.3.4.5.6.7.8", "+1.2.3.44556677@a.b"]
     found = detect(enumerate(texts))
@@ -64,7 +65,8 @@ def test_precision_and_recall_on_held_out_examples(spark, detect):
 def test_odd_and_very_long_texts(detect):
     crowded = "é a@b.co 10.0.0.1 (212) 555-0147, " * 5000
     endless = ["a" * 500_000, "1" * 300_000, "a." * 100_000, "+1" + " " * 200_000, prose(1, 100_000)]
-    rows = [(None, "a@b.co"), (1, None), (2, ""), (3, "x 1.2.3.4"), (3, "x 1.2.3.4"), (4, crowded), *enumerate(endless, 5)]
+    rows = [(None, "a@b.co"), (1, None), (2, ""), (3, "x 1.2.3.4"), (3, "x 1.2.3.4"), (4, crowded)]
+    rows += enumerate(endless, 5)
     expected = ["[EMAIL]", "", "", "x [IP]", "x [IP]", "é [EMAIL] [IP] [PHONE], " * 5000, *endless]
     assert [row.redacted == text for row, text in zip(detect(rows), expected, strict=True)] == [True] * len(rows)
     assert detect([]) == []

@@ -50,7 +50,8 @@ def assert_removes_all_repeats(spark, rows, window, **options):
 def test_odd_rows_and_passages_right_at_the_length(spark):
     just, short, halves, long = prose(1, 50)[:200], prose(2, 50)[:199], prose(3, 50)[:300], prose(4, 40_000)
     rows = [(None, f"a{just}b"), (1, None), (2, ""), (3, just), (4, f"c{short}d"), (5, f"e{short}f"), (6, halves)]
-    rows += [(7, halves[:150]), (8, halves[150:]), (9, prose(5, 60)), (9, prose(5, 60)), (10, "x" * 200), (11, "y" * 201)]
+    rows += [(7, halves[:150]), (8, halves[150:]), (9, prose(5, 60)), (9, prose(5, 60))]
+    rows += [(10, "x" * 200), (11, "y" * 201)]
     rows += [(12, "é" + prose(6, 40)), (12, "©" + prose(6, 40) + "é"), (13, "abc" * 50_000), (14, prose(7, 9) * 7)]
     rows += [(15, long + long[1000:1300]), (16, edited(long[:9000], 1, 30))]
     assert_removes_all_repeats(spark, rows, 200)

@@ -32,7 +32,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     records = warc.read_archives(spark, str(tmp_path))
     originals = {None: 5, 2: 1, 6: 5}
     assert by_id(warc.page_index(records)) == [
-        (n, *described(html), "revisit" if n in originals else "response", originals.get(n), None) for n, _, html in rows
+        (n, *described(html), "revisit" if n in originals else "response", originals.get(n), None)
+        for n, _, html in rows
     ]
     read = records.collect()
     payloads = {r.fields["warc-record-id"]: r.payload.decode() for r in read if r.record_type == "response"}
@@ -44,7 +45,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
 
 
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
-    warc.write_archives(pages(spark, [(1, "/", "ab"), (2, "/", "ab"), (3, "/", "éa"), (4, "/", "éa")]), str(tmp_path), 3)
+    rows = [(1, "/", "ab"), (2, "/", "ab"), (3, "/", "éa"), (4, "/", "éa")]
+    warc.write_archives(pages(spark, rows), str(tmp_path), least_revisit_bytes=3)
     index = warc.page_index(warc.read_archives(spark, str(tmp_path)))
     assert [row.refers_to for row in by_id(index)] == [None, None, None, 3]
 
@@ -87,7 +89,8 @@ def test_a_file_cut_anywhere_in_a_record_ends_with_an_error():
 
 def test_archived_pages(spark, sample_dir):
     given, first = stored(sample_dir, "pages"), {}
-    for row, page_id, html in zip(by_id(queries.archived_pages(spark, sample_dir)), given["page_id"], given["html"], strict=True):
+    found = by_id(queries.archived_pages(spark, sample_dir))
+    for row, page_id, html in zip(found, given["page_id"], given["html"], strict=True):
         original = first.setdefault(html or "", page_id)
         kind = ("response", None) if original == page_id else ("revisit", original)
         assert row == (page_id, *described(html), *kind, None)
