@@ -61,10 +61,12 @@ def test_the_default_history_has_the_ten_newest_of_twelve_days_in_their_current_
 
 
 def test_calendar_histories_reach_back_60_and_365_days_exactly(run):
-    times = {-365 * DAY - MICROSECOND: 900, -365 * DAY: 8, -60 * DAY - MICROSECOND: 7, -60 * DAY: 2, 0: 0, MICROSECOND: 99}
+    year, months = -365 * DAY, -60 * DAY
+    times = {year - MICROSECOND: 900, year: 8, months - MICROSECOND: 7, months: 2, 0: 0, MICROSECOND: 99}
     ticks = [("A", time, price) for time, price in times.items()]
     answers = run(service.serve_history_requests, ticks=ticks, requests=[("a", 0, "1m"), ("a", 0, "1y")])
-    assert_same_rows(answers, [(1, 1, "2024-01", 2.0), (1, 2, "2024-03", 0.0), (2, 1, "2023", 8.0), (2, 2, "2024", 3.0)])
+    expected = [(1, 1, "2024-01", 2.0), (1, 2, "2024-03", 0.0), (2, 1, "2023", 8.0), (2, 2, "2024", 3.0)]
+    assert_same_rows(answers, expected)
 
 
 def test_a_quote_is_late_when_its_window_ends_right_at_the_watermark(run):

@@ -38,8 +38,8 @@ def test_pages_and_messages_are_parsed_without_a_shuffle_or_python(spark, odd_di
 
 def test_a_file_of_some_megabytes_gets_the_same_plan(spark, tmp_path):
     noise = random.Random(1).randbytes(3 << 20)
-    inputs = [(QUOTE_PAGES, listed_quotes, (1, "/", noise.hex(), at(0))), (QUOTE_MESSAGES, good_quotes, (1, at(0), noise))]
-    for dataset, parse, row in inputs:
+    page, message = (1, "/", noise.hex(), at(0)), (1, at(0), noise)
+    for dataset, parse, row in ((QUOTE_PAGES, listed_quotes, page), (QUOTE_MESSAGES, good_quotes, message)):
         deliver(tmp_path / dataset.name, dataset, [row])
         (file,) = (tmp_path / dataset.name).iterdir()
         assert "Exchange" not in operators(parse(dataset.read(spark, str(file))))
