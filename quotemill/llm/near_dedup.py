@@ -36,7 +36,9 @@ from quotemill.session import send_with_tasks
 send_with_tasks(__name__)
 
 _SYMBOL = np.dtype("<u2")
+# Long texts and large batches are taken in slabs of this many shingles or signatures, or of this many cells.
 _SLAB = 2048
+_SLAB_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ def similar_texts(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarra
     shingle = pd.factorize(np.concatenate(sets))[0]
     is_shared = np.bincount(shingle) > 1
     row = np.repeat(np.arange(len(sets)), sizes)[is_shared[shingle]]
-    slab, column = np.divmod(np.cumsum(is_shared)[shingle[is_shared[shingle]]], _SLAB)
+    slab, column = np.divmod(np.cumsum(is_shared)[shingle[is_shared[shingle]]], _SLAB_CELLS // len(sets))
     common = np.zeros((len(sets), len(sets)), np.int64)
     for number in np.unique(slab):
         inside = slab == number
