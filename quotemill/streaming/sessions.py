@@ -2,18 +2,19 @@
 
 Spark's session windows show a session only after it has closed, and bring all of a symbol's quotes to one
 task. Here a micro-batch is first reduced to one fragment per symbol and gap length, and the fragments
-are merged with the stored sessions near them. Open sessions show at once, and no quote is too late.
+are merged with the stored sessions near them, by running aggregates that slice a busy symbol. Open sessions
+show at once, and no quote is too late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.time import shifted, window_index
 from quotemill.operators.messages import PRICE_FIELDS, good_quotes
-from quotemill.operators.ordering import time_span
+from quotemill.operators.ordering import Span, greatest, running, time_span
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import Batch, Layout, Table
 from quotemill.sources.topics import open_topic
@@ -48,23 +49,20 @@ def sessions_near(sessions: Table, fragments: DataFrame, gap_seconds: int) -> Da
 def changed_sessions(near: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
     """The rows to upsert so that stored sessions take in the fragments: new and grown ones, and absorbed ones."""
     pieces = fragments.withColumn("is_new", F.lit(True)).union(near.withColumn("is_new", F.lit(False)))
-
-    in_order = Window.partitionBy("symbol").orderBy("first_ts", "is_new")
-    reach = shifted(F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), gap_seconds)
-    session = Window.partitionBy("symbol", "start")
-    numbered = (
-        pieces.withColumn("opens", F.coalesce(F.col("first_ts") > reach, F.lit(True)))
-        .withColumn("start", F.max(F.when(F.col("opens"), F.col("first_ts"))).over(in_order))
-        .withColumns(
-            {
-                "touched": F.bool_or("is_new").over(session),
-                "last_ts": F.max("last_ts").over(session),
-                "quotes": F.when(F.col("opens"), F.sum("quotes").over(session)).otherwise(0),
-                "price_sum": F.when(F.col("opens"), F.sum("price_sum").over(session)),
-            }
-        )
+    order = ["first_ts", "is_new"]
+    reached = running(materialize(pieces), ["symbol"], order, reach=greatest(F.col("last_ts"), Span.BEFORE))
+    opens = F.coalesce(F.col("first_ts") > shifted("reach", gap_seconds), F.lit(True))
+    marked = materialize(reached.withColumn("opens", opens))
+    grown = (
+        running(marked, ["symbol"], order, start=greatest(F.when(F.col("opens"), F.col("first_ts"))))
+        .groupBy("symbol", "start")
+        .agg(F.max("last_ts"), F.sum("quotes"), F.sum("price_sum"), F.bool_or("is_new").alias("touched"))
+        .where("touched")
+        .drop("touched")
     )
-    return numbered.where(F.col("touched") & (F.col("opens") | ~F.col("is_new"))).select(*fragments.columns)
+    absorbed = marked.where(~F.col("opens") & ~F.col("is_new"))
+    emptied = absorbed.withColumns({"quotes": F.lit(0), "price_sum": F.lit(None)}).select(*fragments.columns)
+    return emptied.union(grown)
 
 
 def _standing(sessions: DataFrame) -> DataFrame:
