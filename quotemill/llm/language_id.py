@@ -187,7 +187,7 @@ def language_of_text(model: LanguageModel, switch_penalty: float = 12.0) -> Colu
     return identify_language(whole_text())
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 1 / 3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The rows in which one learned language holds at least `least_score` of the letters.
 
     Texts without letters always go. A model that learned no language rejects only those.

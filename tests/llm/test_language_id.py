@@ -61,6 +61,12 @@ def test_odd_rows(spark, model):
     assert identify(spark, model, []) == []
 
 
+def test_a_text_goes_if_no_language_holds_half_of_it(spark, model):
+    parts = [text_in(lang, 1, 60) for lang in SYLLABLES]
+    docs = documents(spark, [(1, " ".join(parts)), (2, " ".join(parts[:2]))])
+    assert [row.doc_id for row in language_id.keep_identified(docs, model).collect()] == [2]
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = documents(spark, [(1, "words"), (2, "42")])
     model = language_id.train(docs)
