@@ -18,7 +18,7 @@ from quotemill.llm.vocabulary import Vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are written in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are not mainly in one of them."""
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
