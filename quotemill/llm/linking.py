@@ -80,8 +80,9 @@ def _links_in_blocks(members: DataFrame, leaders: DataFrame, test: Test) -> Data
             yield from needed.group_by(links.column_names, use_threads=False).aggregate([]).to_batches()
 
     dealt = members.select("*", F.lit(False).alias("leads"), _block(_draw(), "blocks").alias("block"))
+    led_blocks = dealt.where("blocks > 1").select("group", "block").distinct()
     return (
-        dealt.union(leaders.select("*", F.lit(True), F.explode(_every_block("blocks"))))
+        dealt.unionByName(attach(led_blocks, leaders, ["group"]).withColumn("leads", F.lit(True)))
         .repartition("group", "block")
         .sortWithinPartitions("group", "block", F.desc("leads"), "node")
         .mapInArrow(link, "group long, node long, first long")
@@ -89,28 +90,34 @@ def _links_in_blocks(members: DataFrame, leaders: DataFrame, test: Test) -> Data
 
 
 def _links_of_strays(members: DataFrame, payloads: DataFrame, test: Test) -> DataFrame:
-    """Links found between each block of a group and each block of the members that did not reach its leader."""
+    """Links found between each block of a group and each block of the members that did not reach its leader.
+
+    Those that did are connected already, so they all go by the leader's name and get no further link.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch["tile"]:
                 nodes, tile_payloads = tile.values.flatten()
-                yield pa.record_batch({"node": nodes, "first": nodes.take(_first_reachable(test(tile_payloads)))})
+                first = nodes.to_numpy()[_first_reachable(test(tile_payloads))]
+                links = np.unique([nodes.to_numpy(), first], axis=1)
+                yield pa.record_batch(list(links[:, links[0] != links[1]]), ["node", "first"])
+
+    is_stray = F.col("first") != F.col("leader")
+    member = F.struct(F.when(is_stray, F.col("node")).otherwise(F.col("leader")).alias("node"), "payload")
 
     def tile_sides(rows: DataFrame, own: str, other: str) -> DataFrame:
-        packed = rows.groupBy("group", f"{other}s", _block(_draw(), f"{own}s").alias(own)).agg(
-            F.collect_list(F.struct("node", "payload")).alias(f"{own}_members")
-        )
+        blocks = rows.groupBy("group", f"{other}s", _block(_draw(), f"{own}s").alias(own))
+        packed = blocks.agg(F.collect_list(member).alias(f"{own}_members"))
         return packed.select("group", own, f"{own}_members", F.explode(_every_block(f"{other}s")).alias(other))
 
-    is_stray = F.col("first") != F.col("leader")
     needed = F.ceil(F.max("blocks") * F.count_if(is_stray) / F.count("*")).alias("stray_blocks")
     loose = members.groupBy("group").agg(needed).where("stray_blocks > 0")
     loaded = save_step(attach(members, loose, ["group"]).join(payloads, "node"))
     tiles = tile_sides(loaded, "block", "stray_block").join(
         tile_sides(loaded.where(is_stray), "stray_block", "block").hint("merge"), ["group", "block", "stray_block"]
     )
-    both_sides = F.concat("block_members", "stray_block_members").alias("tile")
+    both_sides = F.sort_array(F.concat("block_members", "stray_block_members")).alias("tile")
     return tiles.select(both_sides).mapInArrow(link, "node long, first long")
 
 
