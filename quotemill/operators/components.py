@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import attach
@@ -14,14 +14,13 @@ def _contraction(links: DataFrame, step: int) -> DataFrame:
 
     The first order is that of the nodes and later ones are random. Each serves twice, which collapses any star.
     """
-    ends = F.array("a", "b")
-    place = F.xxhash64("near", F.lit(step // 2)) if step >= 2 else F.col("near")
-    return (
-        links.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        .select("node", F.explode_outer("ends").alias("near"))
-        .groupBy("node")
-        .agg(F.min_by("near", place).alias("label"))
-    )
+
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(step // 2)) if step >= 2 else F.col(node)
+
+    earlier = F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), earlier.alias("near"))
+    return offers.groupBy("node").agg(F.min_by("near", place("near")).alias("label"))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
