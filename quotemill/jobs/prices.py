@@ -31,6 +31,9 @@ from quotemill.sources.tables import Table
 from quotemill.sources.topics import open_topic
 from quotemill.timeframes import CALENDAR, DAY
 
+# The consumer stores ticks under the ids of their messages. Merged ticks count on from here, out of its way.
+_MERGED_IDS_FROM = 3 << 61
+
 
 def _lineage(spark: SparkSession, ticks: str) -> str:
     """A name that ticks keep through appends, merges and deduplication, and lose when old ones are dropped."""
@@ -51,7 +54,7 @@ def merge_topic(spark: SparkSession, ticks: str, topic: str, merged: str) -> Dat
     stored = PRICE_TICKS.read(spark, ticks)
     quotes = materialize(good_quotes(open_topic(topic).read(spark)).drop("received_at"))
     inserted = materialize(missing_quotes(stored, quotes))
-    last_id = F.coalesce(stored.agg(F.max("tick_id")).scalar(), F.lit(0))
+    last_id = F.greatest(stored.agg(F.max("tick_id")).scalar(), F.lit(_MERGED_IDS_FROM))
     numbered = running(inserted, [], ["first_message_id"], number=total(F.lit(1)))
     new_id = F.coalesce(F.try_add(last_id, "number"), F.xxhash64(*inserted.columns))
     new_ticks = numbered.withColumn("tick_id", new_id).select(*stored.columns)

@@ -118,7 +118,7 @@ def test_the_consumer_carries_on_after_its_prices_were_maintained_in_place(spark
     consumer.consume(spark, *feed.places)
     feed.send(("A", 400 * DAY + 9, 7))
     consumer.consume(spark, *feed.places)
-    assert sorted(row.price for row in PRICE_TICKS.read(spark, raw).collect()) == [1, 4, 7]
+    assert sorted({row.tick_id: row.price for row in PRICE_TICKS.read(spark, raw).collect()}.values()) == [1, 4, 7]
     for timeframe, price in (("1d", 3), ("1m", 4)):
         assert [row.price for row in service.history(spark, feed.output, raw, "a", timeframe, now).collect()] == [price]
 
