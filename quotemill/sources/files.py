@@ -67,6 +67,8 @@ class Location:
             return False
         try:
             os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, self._path)))
+        except FileExistsError:
+            raise
         except OSError:
             return False
         return True

@@ -12,7 +12,8 @@ from quotemill.functions.time import window_seconds
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.prices import PRICE_KEY, PRICE_PARTITION
 from quotemill.sources.files import Location
-from quotemill.sources.tables import FOLDER_PREFIX, Batch, Layout, Table, read_layers
+from quotemill.sources.layout import Layout
+from quotemill.sources.tables import FOLDER_PREFIX, Batch, Table, read_layers
 from quotemill.timeframes import FIXED, PRICE_TABLE, FixedTimeframe
 
 _BAR_LAYOUT = Layout(sort_by=("window_start", "symbol"))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.operators.joins import attach
 from quotemill.sources.files import Location, OwnLocation
+from quotemill.sources.layout import Layout
 
 FOLDER_PREFIX = "rows"
 # This many folders of equal age are merged into one, which keeps their number logarithmic.
@@ -39,20 +40,6 @@ class Batch(NamedTuple):
     number: int
 
 
-class Layout(NamedTuple):
-    """The columns that a table's files are partitioned by, and those that they are sorted by."""
-
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-    def arrange(self, rows: DataFrame, across_files: bool) -> DataFrame:
-        """Sort each file. Sorting `across_files` costs a shuffle, and leaves each file a narrow range."""
-        order = [*self.partition_by, *self.sort_by]
-        if not order:
-            return rows
-        return (rows.repartitionByRange(*order) if across_files else rows).sortWithinPartitions(*order)
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table. `folders` maps each folder, oldest first, to the number of changes it holds.

@@ -21,7 +21,8 @@ from quotemill.operators.messages import good_quotes
 from quotemill.operators.ordering import time_span
 from quotemill.sources.datasets import HISTORY_REQUESTS
 from quotemill.sources.files import require_locations
-from quotemill.sources.tables import Batch, Layout, Table
+from quotemill.sources.layout import Layout
+from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.runner import StreamJob
 from quotemill.timeframes import HOUR

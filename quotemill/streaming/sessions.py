@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from quotemill.functions.time import shifted, window_index
 from quotemill.operators.messages import PRICE_FIELDS, good_quotes
 from quotemill.operators.ordering import Span, greatest, running, time_span
+from quotemill.sources.layout import Layout
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import Batch, Layout, Table
+from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import open_topic
 from quotemill.streaming.runner import StreamJob
 

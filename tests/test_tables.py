@@ -10,6 +10,7 @@ from quotemill.operators.bars import price_bars
 from quotemill.session import temporary_settings
 from quotemill.sources import scratch, tables
 from quotemill.sources.datasets import PRICES
+from quotemill.sources.files import Location
 from quotemill.sources.store import BarStore
 from quotemill.sources.tables import Batch, Table
 from quotemill.sources.topics import KafkaTopic, open_topic, writable_topic
@@ -71,6 +72,25 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         two.add(pairs(spark, [("b", 2)]))
 
 
+def test_a_version_is_not_replaced_by_a_writer_that_looked_a_moment_too_early(spark, tmp_path, monkeypatch):
+    file = Location(spark, str(tmp_path / "version"))
+    file.create_text("first")
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    with pytest.raises(FileExistsError):
+        file.create_text("second")
+    assert file.read_text() == "first"
+
+
+def test_the_latest_version_is_found_beyond_the_first_thousand(spark, tmp_path):
+    table, schema = Table(spark, str(tmp_path)), pairs(spark, []).schema
+    table.version = tables.Version(998)
+    table._version_file(table.version).create_text("{}")
+    (tmp_path / "_versions" / "000000001").mkdir()
+    for number in (999, 1000, 1001):
+        table.publish({}, schema)
+        assert Table(spark, str(tmp_path)).version.number == number
+
+
 def test_a_timeframe_is_read_without_the_files_of_the_others(spark, tmp_path):
     BarStore(spark, str(tmp_path)).replace(price_bars(frame(spark, PRICES, [("a", at(0), 1.0)])))
     days = BarStore(spark, str(tmp_path), [TIMEFRAMES["1d"]]).read()
