@@ -31,7 +31,7 @@ from quotemill.llm.corpus import id_and_text, join_documents, save_last_step, sa
 from quotemill.llm.linking import BLOCK_ROWS, link_groups
 from quotemill.operators.components import components
 from quotemill.operators.joins import attach
-from quotemill.session import send_with_tasks
+from quotemill.session import SHUFFLE_PARTITIONS, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -158,7 +158,9 @@ def hamming_clusters(signatures: DataFrame, index: HammingIndex, block_rows: int
             keys = index.keys(batch["payload"])
             yield pa.record_batch({"group": keys.ravel(), "node": batch["node"].to_numpy().repeat(keys.shape[1])})
 
-    keys = signatures.mapInArrow(list_keys, "group long, node long")
+    # A signature turns into about a hundred rows, so a task gets fewer of them than a file split holds.
+    spread = signatures.repartition(int(signatures.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "node")
+    keys = spread.mapInArrow(list_keys, "group long, node long")
     members = keys.withColumn("bytes", F.lit(index.symbols * _SYMBOL.itemsize))
     return components(link_groups(members, signatures, index.within_radius, block_rows))
 
