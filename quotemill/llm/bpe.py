@@ -33,7 +33,9 @@ _WHITE_SPACE = 1
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Any proposal will do, as all are verified. Long words are proposed in pieces, which are matched side by side.
 _PIECE_BYTES = 256
-_REMEMBERED_WORDS = 1 << 17
+# Encoding needs some fifty times a chunk's size in memory, and a remembered word about 300 bytes.
+_CHUNK_BYTES = 1 << 19
+_REMEMBERED_WORDS = 1 << 16
 
 
 @cache
@@ -143,7 +145,7 @@ def encoding_step(vocabulary: Vocabulary, match_special: bool = True):
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary, classes, match_special)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"])})
 
     return encode_batches
