@@ -61,7 +61,7 @@ def _leaders(members: DataFrame, test: Test) -> DataFrame:
 
     def well_connected(block: pa.Table) -> pa.Table:
         partners = test(block["payload"].combine_chunks()).sum(axis=1)
-        return block.filter(2 * partners > partners.max()).sort_by("draw").drop("draw").slice(0, 1)
+        return block.filter(2 * partners >= partners.max()).sort_by("draw").drop("draw").slice(0, 1)
 
     in_first_block = _block(_draw(), "blocks") == _block(F.col("least_draw"), "blocks")
     sample = members.where((F.col("blocks") > 1) & in_first_block).withColumn("draw", _draw())

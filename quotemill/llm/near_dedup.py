@@ -118,6 +118,7 @@ def similar_texts(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarra
         holds = np.zeros((len(sets), column[inside].max() + 1), np.float32)
         holds[row[inside], column[inside]] = 1
         common += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(common, sizes)
     return common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
 
 

@@ -67,6 +67,22 @@ def test_a_tight_crowd_costs_linear_work_even_if_its_first_member_is_an_outlier(
     assert compared.value < 2.2 * 5000
 
 
+def test_groups_of_any_density_are_connected_as_by_all_their_pairs(spark):
+    rng, count = np.random.default_rng(4), 900
+    group = np.sqrt(np.arange(count)).astype(int)
+    similar = np.triu(rng.random((count, count)) < np.array([0.005, 0.03, 0.1, 0.6])[group % 4], 1)
+    similar |= similar.T
+
+    def test(payloads):
+        nodes = [int(payload) for payload in payloads.to_pylist()]
+        return similar[np.ix_(nodes, nodes)]
+
+    members = spark.range(count).selectExpr("bigint(sqrt(id)) as group", "id as node", "1 as bytes")
+    links = link_groups(members, members.selectExpr("node", "binary(string(node)) as payload"), test, block_rows=4)
+    all_pairs = np.argwhere(similar & (group[:, None] == group))
+    assert brute_force.least_reachable(count, links.collect()) == brute_force.least_reachable(count, all_pairs)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, other, long = prose(4, 104).split(), prose(5, 104).split(), prose(6, 300_000)
     rows = [(None, "two Words"), (1, None), (2, ""), (3, " \t"), (4, "TWO\x0bwords"), (4, "TWO\x0bwords")]
