@@ -1,10 +1,11 @@
 """Cases worked out by hand, right on the limits that the named queries draw."""
 
+import math
 from datetime import timedelta
 
 import pytest
 
-from quotemill.plans import charts, market, quality, service, topic
+from quotemill.plans import charts, market, quality, service, stores, topic
 from quotemill.sources.datasets import BAR_LOG, DATASETS, HISTORY_REQUESTS, PRICE_TICKS, QUOTE_MESSAGES
 from quotemill.timeframes import DAY, HOUR, TIMEFRAMES, WEEK
 from tests.support import assert_same_rows, at, deliver, payload, rows_of
@@ -14,17 +15,20 @@ MICROSECOND = 1e-6
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Runs a query on rows that get their ids in order, from 1, and whose times are seconds from the start."""
+    """Adds rows to the test's datasets and runs a query. Ids count from 1, and times are seconds from the start."""
 
     def run_query(query, ticks=(), bars=(), requests=(), quotes=()):
         def window(timeframe, start):
             return {"start_ts": at(start), "end_ts": at(start + TIMEFRAMES[timeframe].seconds)}
 
+        def message(symbol, time, price, came=0, more=()):
+            return at(came), payload(symbol, at(time), price, **dict(more))
+
         rows = {
             PRICE_TICKS.name: [(symbol, at(time), price) for symbol, time, price in ticks],
             BAR_LOG.name: [(name, "a", window(name, start), price, batch) for name, start, price, batch in bars],
             HISTORY_REQUESTS.name: [(at(time), symbol, timeframe) for symbol, time, timeframe in requests],
-            QUOTE_MESSAGES.name: [(at(came), payload(symbol, at(time), price)) for symbol, time, price, came in quotes],
+            QUOTE_MESSAGES.name: [message(*quote) for quote in quotes],
         }
         for dataset in DATASETS:
             numbered = [(number, *row) for number, row in enumerate(rows.get(dataset.name, ()), 1)]
@@ -38,6 +42,11 @@ def day(number):
     return at(0).date() + timedelta(days=number)
 
 
+def daily(closes):
+    """A tick a day for each symbol's list of prices, where None leaves a day out."""
+    return [(symbol, n * DAY, price) for symbol, prices in closes.items() for n, price in enumerate(prices) if price]
+
+
 def test_a_look_back_includes_both_ends_and_is_one_window_shorter_for_five_minutes(run):
     bars = [(name, n * TIMEFRAMES[name].seconds, float(n), 0) for name in ("1min", "5min") for n in (-11, -10, 0, 1)]
     requests = [("A", 0, "1min"), ("a", MICROSECOND, "1min"), ("a", 0, "5min"), ("a", -MICROSECOND, "5min")]
@@ -93,8 +102,7 @@ def test_the_trailing_day_excludes_its_start(run):
 
 
 def test_the_first_of_equal_peaks_and_troughs_counts(run):
-    closes = {"a": [10, 10, 5, 9, 10, 5], "never back": [4, 3], "rising": [1, 1, 2]}
-    ticks = [(symbol, n * DAY, price) for symbol, prices in closes.items() for n, price in enumerate(prices)]
+    ticks = daily({"a": [10, 10, 5, 9, 10, 5], "never back": [4, 3], "rising": [1, 1, 2]})
     expected = [
         ("a", 0.5, day(0), day(2), day(4)),
         ("never back", 0.25, day(0), day(1), None),
@@ -136,3 +144,86 @@ def test_a_base_price_serves_from_its_own_instant_for_exactly_an_hour(run):
     ticks = [("a", 0, 8), ("a", HOUR, 2), ("a", HOUR + MICROSECOND, 2), ("zorvanite", 0, 1), ("Zorvanite", 0, 4)]
     rates = [(row[0], *row[3:]) for row in run(market.cross_rates, ticks=ticks)]
     assert_same_rows(rates, [(1, at(0), 2.0), (2, at(0), 0.5), (3, None, None)])
+
+
+def test_bands_start_at_the_twentieth_close_however_far_apart(run):
+    ticks = [("a", 2 * n * HOUR, 1 if n < 10 else 5) for n in range(20)]
+    assert_same_rows(run(charts.moving_average_bands, ticks=ticks), [("a", at(38 * HOUR), 5.0, 3.0, 7.0, -1.0)])
+
+
+def test_the_first_direction_and_a_day_without_one_are_no_crossover(run):
+    ticks = daily({"a": [100] * 29 + [121, 79, 79]})
+    assert_same_rows(run(charts.moving_average_crossovers, ticks=ticks), [("a", day(31), "down", 97.0, 99.3)])
+
+
+def test_volatility_takes_the_returns_of_thirty_calendar_days(run):
+    doubling = math.log(2)
+    expected = [
+        ("a", day(1), doubling, 1, None),
+        ("a", day(30), -doubling, 2, doubling * math.sqrt(2 * 365)),
+        ("a", day(31), 0.0, 2, doubling * math.sqrt(365 / 2)),
+    ]
+    assert_same_rows(run(charts.rolling_volatility, ticks=daily({"a": [1, 2, *[None] * 27, 8, 4, 4]})), expected)
+
+
+def test_only_the_last_message_of_an_instant_and_positive_volumes_are_weighed(run):
+    trades = [(0, 99, 99), (0, 1, 3), (1, 5, 1), (2, 9, 0), (DAY, 7, -1)]
+    quotes = [("a", time, price, 0, {"volume": volume}) for time, price, volume in trades]
+    expected = [("a", day(0), 3, 5.0, 2.0), ("a", day(1), 1, 7.0, None)]
+    assert_same_rows(run(charts.volume_weighted_average, quotes=quotes), expected)
+
+
+def test_tied_assets_share_a_rank_and_a_newcomer_does_not_move_the_index(run):
+    closes = [("a", 0, 1, 3), ("b", 0, 1, 1), ("a", 1, 2, 2), ("b", 1, 6, 2), ("new", 1, 50, 1), ("a", 3, 9, 9)]
+    quotes = [(symbol, n * DAY, price, 0, {"capitalisation_boursiere": cap}) for symbol, n, price, cap in closes]
+    ranks = [row[4:] for row in sorted(run(market.market_cap_ranking, quotes=quotes))]
+    assert ranks == [(1, 0.75, None), (2, 0.25, None), (1, 0.4, 1), (1, 0.4, 2), (3, 0.2, None), (1, 1.0, None)]
+    levels = [(day(0), 0, 1.0, 100.0), (day(1), 2, 3.0, 300.0), (day(3), 0, 1.0, 300.0)]
+    assert_same_rows(run(market.cap_weighted_index), levels)
+
+
+def test_tied_movers_go_by_name_and_an_unchanged_price_is_no_move(run):
+    ticks = daily({**{symbol: [1, 2] for symbol in "kjihgfedcba"}, "flat": [3, 3], "paused": [9, None, 1]})
+    expected = [(day(1), "gainer", n, symbol, 2.0, 2.0) for n, symbol in enumerate("abcdefghij", 1)]
+    assert_same_rows(run(market.top_daily_movers, ticks=ticks), expected)
+
+
+def test_a_beta_needs_ten_common_returns(run):
+    ticks = daily({"zorvanite": [1, 2] * 5 + [1], "a": [1, 4] * 5 + [1], "flat": [3] * 11, "short": [1, 4] * 5})
+    assert_same_rows(run(market.market_beta, ticks=ticks), [("a", 10, 0.0, 2.0, 1.0), ("flat", 10, 0.0, 0.0, None)])
+
+
+def test_a_variation_starts_from_the_tick_right_at_its_horizon(run):
+    ticks = [("a", -2 * DAY, 1), ("a", -HOUR, 2), ("a", MICROSECOND - HOUR, 9)]
+    found = run(market.recomputed_variations, ticks=ticks, quotes=[("a", 0, 3)])
+    assert_same_rows([(row[1], row[5]) for row in found], [("1h", 50.0), ("24h", 200.0), ("7d", None)])
+
+
+def test_only_days_with_a_zero_show_their_bias(run):
+    ticks = [("a", 0, 0), ("a", 1, -2), ("a", 2, 8), ("a", 3, math.nan), ("a", DAY, 0), ("a", 2 * DAY, 1)]
+    expected = [("a", day(0), 3, 1, 2.0, 3.0), ("a", day(1), 1, 1, 0.0, None)]
+    assert_same_rows(run(quality.zero_price_bias, ticks=ticks), expected)
+
+
+def test_a_bar_without_a_price_is_no_hole_and_no_older_bar_stands_in_for_it(run):
+    bars = [("10s", 0, 1.0, 0), ("10s", 10, None, 0), ("10s", 30, None, 0), ("1min", 0, 2.0, 0)]
+    assert run(stores.missing_bar_ranges, bars=bars) == [("10s", "a", at(20), at(30), 1)]
+    assert run(service.latest_bars_wide) == [("a", None, 2.0, *[None] * 6)]
+
+
+def test_the_next_messages_come_strictly_after_the_request(run):
+    quotes = [("a", 0, 1, came) for came in (0, *[MICROSECOND] * 11)]
+    found = run(service.peek_next_messages, quotes=quotes, requests=[("other", 0, "10s"), ("a", 0, "5min")])
+    assert sorted(row[:3] for row in found) == [(1, position, position + 1) for position in range(1, 11)]
+
+
+def test_a_late_logo_falls_into_place_and_one_that_returns_is_a_new_version(run):
+    quotes = [("a", time, 0, 0, {"logo": logo}) for time, logo in ((0, "x"), (9, "x"), (5, "z"), (5, "y"), (6, "y"))]
+    expected = [("a", 1, "x", at(0), at(5)), ("a", 2, "y", at(5), at(9)), ("a", 3, "x", at(9), None)]
+    assert_same_rows(run(topic.logo_history, quotes=quotes), expected)
+
+
+def test_the_last_good_tick_of_an_instant_wins(run):
+    ticks = [("A", 0, 1), ("a", 0, 2), ("a", 0, 0), ("a", MICROSECOND, 3), ("a", MICROSECOND, 3)]
+    expected = [("a", at(0), 2, 2.0, 2, True), ("a", at(MICROSECOND), 5, 3.0, 2, False)]
+    assert_same_rows(run(stores.dedupe_price_ticks, ticks=ticks), expected)
