@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from quotemill.llm.buffers import binary_array, chunks, flat_bytes, flat_code_points, list_array, offsets_of, ranges
+from quotemill.llm.buffers import (
+    binary_array,
+    chunks,
+    flat_bytes,
+    flat_code_points,
+    list_array,
+    offsets_of,
+    ranges,
+    release_memory,
+)
 from quotemill.llm.corpus import id_and_text
 from quotemill.llm.vocabulary import Vocabulary
 from quotemill.session import send_with_tasks
@@ -147,6 +156,8 @@ def encoding_step(vocabulary: Vocabulary, match_special: bool = True):
         encoder = _Encoder(vocabulary, classes, match_special)
         for chunk in chunks(batches, _CHUNK_BYTES):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"])})
+        del encoder
+        release_memory()
 
     return encode_batches
 

@@ -5,6 +5,8 @@ Ragged data is a flat array with `offsets`: item i is `flat[offsets[i]:offsets[i
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -28,6 +30,13 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
             yield batch.slice(first, end - first)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by `keys` so that no group is divided. Each comes with its groups' offsets."""
     held = None

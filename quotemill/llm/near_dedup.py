@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.buffers import chunks, flat_bytes, lower_words, window_hashes
+from quotemill.llm.buffers import chunks, flat_bytes, lower_words, release_memory, window_hashes
 from quotemill.llm.corpus import id_and_text, join_documents, save_last_step, save_step, text_hash
 from quotemill.llm.linking import BLOCK_ROWS, link_groups
 from quotemill.operators.components import components
@@ -146,6 +146,7 @@ def _sketches(texts: DataFrame, width: int, symbols: int) -> DataFrame:
                     "signature": [signature(shingles) for shingles in sets],
                 }
             )
+        release_memory()
 
     schema = "doc_id long, text_hash long, n_shingles long, set_digest binary, signature binary"
     return save_step(texts.mapInArrow(sketch, schema).withColumn("row", F.monotonically_increasing_id()))
@@ -209,10 +210,14 @@ def drop_near_copies(
     """Exactly one row of each component of `mark_near_copies`, with all its columns: one of the least id."""
     classes = save_last_step(docs.sparkSession, partial(_classes, docs, threshold, shingle_words, block_rows))
     copies = classes.groupBy("label", "doc_id", "text_hash").count()
-    least = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "count")).alias("least")
-    staying = save_step(copies.groupBy("label").agg(least).select("label", "least.*"))
-    single = join_documents(docs, staying.where("count = 1"), "left_semi").select("document.*")
-    repeated = staying.where("count > 1")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    ranked = attach(copies, classes.groupBy("label").agg(F.min(identity).alias("least")), ["label"])
+    # Most rows stay, so only the others are listed. If they are few enough to broadcast, no text is shuffled.
+    affected = ranked.withColumn("stays", identity == F.col("least")).where("not stays or count > 1")
+    affected = save_step(affected.select("doc_id", "text_hash", "stays"))
+    untouched = join_documents(docs, affected, "left_anti").select("document.*")
+    repeated = affected.where("stays")
     if repeated.isEmpty():
-        return single
-    return single.union(join_documents(docs, repeated, "inner").dropDuplicates(["label"]).select("document.*"))
+        return untouched
+    one_of_each = join_documents(docs, repeated, "inner").dropDuplicates(["doc_id", "text_hash"])
+    return untouched.union(one_of_each.select("document.*"))
