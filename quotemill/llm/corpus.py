@@ -8,9 +8,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import attach_sparse
 from quotemill.session import temporary_settings
 from quotemill.sources.scratch import materialize, scratch_folder, scratch_scope
 
+# The columns that identify a document, even where ids are null or given to several texts.
+DOCUMENT_KEY = ["doc_id", "text_hash"]
 # Nothing reads the shuffle files of a step again once its result is written, so they need not wait on disk.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -49,15 +52,25 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def text_hash() -> Column:
-    """With `doc_id`, it identifies a document even where ids are null or given to several texts."""
+    """The second column of `DOCUMENT_KEY`."""
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents, packed whole in the struct `document`, with rows that have `doc_id` and `text_hash`."""
-    packed = docs.select(F.struct("*").alias("document"), text_hash().alias("own_hash"))
-    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
-    return packed.join(findings, same, how)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row packed whole in the struct `document`, where no name can clash, beside its key."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", text_hash())
+
+
+def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, whose `DOCUMENT_KEY` the saved step `listed` does not have."""
+    marks = listed.select(*DOCUMENT_KEY, F.lit(True).alias("listed"))
+    return attach_sparse(_keyed(docs), marks, DOCUMENT_KEY, "left").where("listed is null").select("document.*")
+
+
+def one_row_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row of `docs`, unchanged, for each `DOCUMENT_KEY` that the saved step `listed` has."""
+    found = attach_sparse(_keyed(docs), listed.select(*DOCUMENT_KEY), DOCUMENT_KEY)
+    return found.dropDuplicates(DOCUMENT_KEY).select("document.*")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.binding import computed_once
-from quotemill.llm.corpus import join_documents, save_step, text_hash, whole_text
+from quotemill.llm.corpus import DOCUMENT_KEY, save_step, text_hash, whole_text, without_documents
 from quotemill.operators.joins import attach
 
 _BLOCKS = 8
@@ -191,7 +191,7 @@ def mark_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
         F.max("similarity").alias("similarity"),
     )
-    marked = attach(docs.select("doc_id", text_hash()), by_document, ["doc_id", "text_hash"], "left")
+    marked = attach(docs.select("doc_id", text_hash()), by_document, DOCUMENT_KEY, "left")
     return marked.fillna({"n_items": 0, "similarity": 0.0}).select(
         "doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "similarity"
     )
@@ -199,4 +199,4 @@ def mark_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows in which `find_leaks` found no item, with all their columns."""
-    return join_documents(docs, save_step(leaks.select("doc_id", "text_hash")), "left_anti").select("document.*")
+    return without_documents(docs, save_step(leaks.select(*DOCUMENT_KEY).distinct()))

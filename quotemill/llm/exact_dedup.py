@@ -12,32 +12,18 @@ more rows are shuffled, and the result is the same.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import MAX_WORDS, mask_of, split, word_of, words_needed
 from quotemill.llm.corpus import ascii_lower, save_step, whole_text
 from quotemill.operators.joins import attach
 
-MAX_WORDS = 1 << 22
-_ROWS_PER_WORD = 4
-_BITS_PER_HASH = 4
-
 
 def _digest() -> Column:
     return F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("digest")
 
 
-def _word(words: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(words))
-
-
-def _mask() -> Column:
-    bits = (F.expr(f"shiftleft(1L, int(xxhash64({i}, digest) & 63))") for i in range(_BITS_PER_HASH))
-    return reduce(Column.bitwiseOR, bits)
-
-
 def _count_to_two(seen: Column, entry: Column) -> Column:
     again = F.when(entry["count"] > 1, entry["mask"]).otherwise(seen["once"].bitwiseAND(entry["mask"]))
     return F.struct(seen["once"].bitwiseOR(entry["mask"]).alias("once"), seen["twice"].bitwiseOR(again).alias("twice"))
@@ -45,20 +31,18 @@ def _count_to_two(seen: Column, entry: Column) -> Column:
 
 def split_by_suspicion(rows: DataFrame, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose `digest` is surely unique and those whose digest may be repeated."""
-    words = rows.count() // _ROWS_PER_WORD + 1
+    word, mask = word_of(F.col("digest"), words_needed(rows)), mask_of(F.col("digest"))
     nothing_seen = F.expr("named_struct('once', 0L, 'twice', 0L)")
     repeated_bits = save_step(
-        rows.groupBy(_word(words).alias("word"), _mask().alias("mask"))
+        rows.groupBy(word.alias("word"), mask.alias("mask"))
         .count()
         .groupBy("word")
         .agg(F.aggregate(F.collect_list(F.struct("mask", "count")), nothing_seen, _count_to_two).alias("seen"))
         .where(F.col("seen.twice") != 0)
         .groupBy((F.col("word") % max_words).alias("word"))
-        .agg(F.bit_or("seen.twice").alias("twice"))
+        .agg(F.bit_or("seen.twice").alias("bits"))
     )
-    probed = rows.join(F.broadcast(repeated_bits), _word(words) % max_words == F.col("word"), "left")
-    suspect = _mask().bitwiseAND(F.bitwise_not(F.coalesce("twice", F.lit(0)))) == 0
-    return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
+    return split(rows, repeated_bits, word % max_words, mask)
 
 
 def mark_copies(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:

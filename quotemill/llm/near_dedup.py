@@ -7,7 +7,7 @@
 3. Nodes that share a key and lie within that distance are connected into clusters.
 4. Within each cluster, the Jaccard similarity of the full shingle sets decides the links.
 
-Only the texts of clustered nodes are compared, and neither step lists pairs: see `linking`.
+Only the texts of clustered nodes are shuffled and compared, and neither step lists pairs: see `linking`.
 """
 
 from __future__ import annotations
@@ -26,8 +26,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import attach_sparse
 from quotemill.llm.buffers import chunks, flat_bytes, lower_words, release_memory, window_hashes
-from quotemill.llm.corpus import id_and_text, join_documents, save_last_step, save_step, text_hash
+from quotemill.llm.corpus import (
+    DOCUMENT_KEY,
+    id_and_text,
+    one_row_each,
+    save_last_step,
+    save_step,
+    text_hash,
+    without_documents,
+)
 from quotemill.llm.linking import BLOCK_ROWS, link_groups
 from quotemill.operators.components import components
 from quotemill.operators.joins import attach
@@ -175,10 +184,10 @@ def _classes(docs: DataFrame, threshold: float, width: int, block_rows: int) ->
     rows = save_step(attach(sketches, distinct_sets, ["set_digest"], "left").drop("set_digest"))
     nodes = rows.where("row = node")
     clusters = hamming_clusters(nodes.select("node", F.col("signature").alias("payload")), index, block_rows)
-    wanted = nodes.join(clusters, "node").select("doc_id", "text_hash", "node", F.col("component").alias("group"))
+    wanted = save_step(nodes.join(clusters, "node").select(*DOCUMENT_KEY, "node", F.col("component").alias("group")))
     payload = F.col("text").cast("binary")
     clustered = save_step(
-        attach(texts, wanted, ["doc_id", "text_hash"])
+        attach_sparse(texts, wanted, DOCUMENT_KEY)
         .select("group", "node", F.length(payload).alias("bytes"), payload.alias("payload"))
         .dropDuplicates(["node"])
     )
@@ -212,12 +221,8 @@ def drop_near_copies(
     copies = classes.groupBy("label", "doc_id", "text_hash").count()
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     ranked = attach(copies, classes.groupBy("label").agg(F.min(identity).alias("least")), ["label"])
-    # Most rows stay, so only the others are listed. If they are few enough to broadcast, no text is shuffled.
+    # Most rows stay, so only the others are listed and shuffled.
     affected = ranked.withColumn("stays", identity == F.col("least")).where("not stays or count > 1")
     affected = save_step(affected.select("doc_id", "text_hash", "stays"))
-    untouched = join_documents(docs, affected, "left_anti").select("document.*")
-    repeated = affected.where("stays")
-    if repeated.isEmpty():
-        return untouched
-    one_of_each = join_documents(docs, repeated, "inner").dropDuplicates(["doc_id", "text_hash"])
-    return untouched.union(one_of_each.select("document.*"))
+    untouched, repeated = without_documents(docs, affected), affected.where("stays")
+    return untouched if repeated.isEmpty() else untouched.union(one_row_each(docs, repeated))
