@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +42,10 @@ _WHITE_SPACE = 1
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Any proposal will do, as all are verified. Long words are proposed in pieces, which are matched side by side.
 _PIECE_BYTES = 256
-# Encoding needs some fifty times a chunk's size in memory, and a remembered word about 300 bytes.
+# Encoding needs some fifty times a chunk's size in memory.
 _CHUNK_BYTES = 1 << 19
-_REMEMBERED_WORDS = 1 << 16
+# Merging side by side takes a pass per byte of the longest word, so longer ones are merged singly with a heap.
+_SHORT_WORD_BYTES = 32
 
 
 @cache
@@ -84,13 +85,12 @@ def word_starts(points: np.ndarray, classes: np.ndarray, borders: np.ndarray) ->
 
 
 class _Encoder:
-    """One task's encoder. It remembers the words that it most recently had to merge."""
+    """Cuts the texts of a chunk into words and special strings, and encodes each distinct one once."""
 
     def __init__(self, vocabulary: Vocabulary, classes: np.ndarray, match_special: bool):
         self._vocabulary = vocabulary
         self._classes = classes
         self._special = sorted(vocabulary.special, key=len, reverse=True) if match_special else []
-        self._merge = lru_cache(_REMEMBERED_WORDS)(vocabulary.merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
@@ -106,7 +106,7 @@ class _Encoder:
         which = words.indices.to_numpy().copy()
         which[np.searchsorted(cuts, special_starts)] = len(words.dictionary) + np.arange(len(special_ids))
         special = list_array(special_ids.astype(np.int32), np.arange(len(special_ids) + 1))
-        encoded = pa.concat_arrays([self._encode_words(words.dictionary), special]).take(which)
+        encoded = pa.concat_arrays([_encode_words(self._vocabulary, words.dictionary), special]).take(which)
         return list_array(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _find_special(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
@@ -118,12 +118,11 @@ class _Encoder:
                 found += [(*hit.span(), self._vocabulary.special[hit[0]]) for hit in pattern.finditer(data, start, end)]
         return np.array(found, np.int64).reshape(-1, 3).T
 
-    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        proposed, failed = speculate(self._vocabulary, words)
-        merged = pa.array([self._merge(word) for word in words.take(failed).to_numpy(False)], proposed.type)
-        which = np.arange(len(words))
-        which[failed] = len(words) + np.arange(len(failed))
-        return pa.concat_arrays([proposed, merged]).take(which)
+
+def _token_lists(found: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Each word's tokens, from the token that starts at each byte or -1."""
+    places = np.flatnonzero(found >= 0)
+    return list_array(found[places].astype(np.int32), np.searchsorted(places, offsets))
 
 
 def speculate(vocabulary: Vocabulary, words: pa.BinaryArray) -> tuple[pa.ListArray, np.ndarray]:
@@ -132,12 +131,23 @@ def speculate(vocabulary: Vocabulary, words: pa.BinaryArray) -> tuple[pa.ListArr
     pieces = -(-np.diff(offsets) // _PIECE_BYTES)
     starts = np.repeat(offsets[:-1], pieces) + _PIECE_BYTES * ranges(np.zeros_like(pieces), pieces)
     found = vocabulary.longest_matches(data, starts, np.append(starts, len(data))[1:])
-    places = np.flatnonzero(found >= 0)
-    tokens, bounds = found[places], np.searchsorted(places, offsets)
-    word = np.repeat(np.arange(len(words)), np.diff(bounds))
+    proposed = _token_lists(found, offsets)
+    tokens, word = found[found >= 0], proposed.value_parent_indices().to_numpy()
     pairs = np.flatnonzero(word[:-1] == word[1:])
     wrong = pairs[~vocabulary.compatible(tokens[pairs], tokens[pairs + 1])]
-    return list_array(tokens.astype(np.int32), bounds), np.unique(word[wrong])
+    return proposed, np.unique(word[wrong])
+
+
+def _encode_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray:
+    proposed, failed = speculate(vocabulary, words)
+    is_short = pc.binary_length(words).to_numpy()[failed] <= _SHORT_WORD_BYTES
+    short, long = failed[is_short], failed[~is_short]
+    data, offsets = flat_bytes(words.take(short))
+    of_short = _token_lists(vocabulary.merge_side_by_side(data, offsets), offsets)
+    of_long = pa.array([vocabulary.merge(word) for word in words.take(long).to_pylist()], proposed.type)
+    which = np.arange(len(words))
+    which[np.append(short, long)] = len(words) + np.arange(len(failed))
+    return pa.concat_arrays([proposed, of_short, of_long]).take(which)
 
 
 def _decode(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:

@@ -19,6 +19,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # In a vocabulary file these bytes stand for themselves; the others are written as U+0100, U+0101 and so on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_NEVER = np.iinfo(np.int64).max
 
 
 class Vocabulary:
@@ -30,13 +31,13 @@ class Vocabulary:
         self._lengths = np.array([len(token) for token in tokens])
         self._byte_ids = [tokens.index(bytes([byte])) for byte in range(256)]
         self._merges = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(merges)}
-        self._left, self._right, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._left, self._right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
         self._pairs = pd.Index(self._left << 32 | self._right)
         ranks = np.arange(len(merges))
         self._made_at = np.full(len(tokens), -1)
-        self._made_at[merged] = ranks
+        self._made_at[self._merged] = ranks
         parts_made_at = np.maximum(self._made_at[self._left], self._made_at[self._right])
-        if (self._made_at[merged] != ranks).any() or (parts_made_at >= ranks).any():
+        if (self._made_at[self._merged] != ranks).any() or (parts_made_at >= ranks).any():
             raise ValueError("Each token must be made by one merge, which comes after the merges of its parts")
         # Only a token that merging makes of its own bytes may be proposed.
         proposable = set(self._byte_ids)
@@ -102,6 +103,31 @@ class Vocabulary:
             right = np.where(undo_left, right, self._left[right_rank])
         return apart
 
+    def merge_side_by_side(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """`merge` for many non-empty words at once. Gives the token that starts at each byte, or -1.
+
+        A pass makes one merge in every word, so this suits short words only.
+        """
+        found = np.array(self._byte_ids)[data]
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[offsets] = True
+        # When the pair that starts at a byte is due to merge: by its rank, then by its place.
+        due = np.full(len(data), _NEVER)
+        previous, changed = np.empty(len(data), np.int64), np.arange(len(data))
+        while len(changed):
+            due[changed] = _NEVER
+            ends = changed + self._lengths[found[changed]]
+            left, right = changed[~is_border[ends]], ends[~is_border[ends]]
+            previous[right] = left
+            rank = self._pairs.get_indexer(found[left] << 32 | found[right])
+            due[left] = np.where(rank >= 0, rank << 32 | left, _NEVER)
+            earliest = np.minimum.reduceat(due, offsets[:-1])
+            rank, place = np.divmod(earliest[earliest < _NEVER], 1 << 32)
+            absorbed = place + self._lengths[found[place]]
+            found[place], found[absorbed], due[absorbed] = self._merged[rank], -1, _NEVER
+            changed = np.append(place, previous[place[~is_border[place]]])
+        return found
+
     def merge(self, word: bytes) -> tuple[int, ...]:
         """The exact tokens of one word: always merge the pair of the lowest rank, the leftmost among equals."""
         merge_of = self._merges.get

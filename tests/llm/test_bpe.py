@@ -1,6 +1,6 @@
 """Speculative BPE against the tokenizers library and against plain merging."""
 
-from itertools import product
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import bpe, queries
+from quotemill.llm.buffers import flat_bytes
 from quotemill.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, documents, prose, sha256, stored
 from tests.support import operators
@@ -30,6 +31,18 @@ def assert_fails_just_the_wrong_proposals(vocabulary, words):
     return len(wrong)
 
 
+def assert_both_ways_of_merging_agree(vocabulary, words):
+    data, offsets = flat_bytes(pa.array(words))
+    found = vocabulary.merge_side_by_side(data, offsets)
+    merged = [tuple(token for token in found[start:end] if token >= 0) for start, end in pairwise(offsets)]
+    assert merged == [vocabulary.merge(word) for word in words]
+
+
+def test_words_merge_side_by_side_as_they_do_singly(vocabulary):
+    runs = [letter * length for letter in (b"=", b"a", b" ") for length in range(1, 70)]
+    assert_both_ways_of_merging_agree(vocabulary, prose(1, 3000).encode().split() + runs)
+
+
 def test_verification_fails_just_the_words_that_greedy_matching_gets_wrong(vocabulary):
     words = [f" {word}".encode() for word in prose(1, 3000).split()] + [b"=" * n for n in range(1, 600, 7)]
     assert 0 < assert_fails_just_the_wrong_proposals(vocabulary, words) < len(words)
@@ -37,7 +50,7 @@ def test_verification_fails_just_the_words_that_greedy_matching_gets_wrong(vocab
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=14))
-def test_verification_holds_for_any_merges_even_unreachable_ones(choices):
+def test_verification_and_merging_hold_for_any_merges_even_unreachable_ones(choices):
     tokens, usable, merges = [bytes([byte]) for byte in range(256)], list(b"ab"), []
     for first, second in choices:
         left, right = usable[first % len(usable)], usable[second % len(usable)]
@@ -46,7 +59,9 @@ def test_verification_holds_for_any_merges_even_unreachable_ones(choices):
             usable.append(len(tokens))
             tokens.append(tokens[left] + tokens[right])
     words = [bytes(word) for length in range(1, 9) for word in product(b"ab", repeat=length)]
-    assert_fails_just_the_wrong_proposals(Vocabulary(tokens, merges, {}), words)
+    vocabulary = Vocabulary(tokens, merges, {})
+    assert_fails_just_the_wrong_proposals(vocabulary, words)
+    assert_both_ways_of_merging_agree(vocabulary, words)
 
 
 def test_odd_rows_encode_and_decode(spark, vocabulary, tokenizer):
