@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import bpe, decontamination, exact_dedup, language_id, near_dedup
-from quotemill.llm.corpus import load, save_last_step
+from quotemill.llm.corpus import load, prefer_small_batches, save_last_step
 from quotemill.llm.vocabulary import Vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not mainly in one of them."""
+    prefer_small_batches(spark)
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
@@ -29,6 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    prefer_small_batches(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -39,6 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, their number, and the SHA-256 of the text that they decode to."""
+    prefer_small_batches(spark)
     return bpe.encode_and_decode(docs, Vocabulary.load()).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

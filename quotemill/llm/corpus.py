@@ -19,6 +19,16 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, hand texts to Python 4 MB at a time, unless the session already names a size.
+
+    By default a task holds up to 64 MB twice, outside the JVM's heap, though it works on only a chunk of that.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
