@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import attach_sparse
 from quotemill.llm.buffers import (
     binary_array,
     byte_window_hashes,
@@ -33,7 +34,7 @@ from quotemill.llm.buffers import (
     runs,
     whole_groups,
 )
-from quotemill.llm.corpus import id_and_text, save_last_step, save_step, text_hash
+from quotemill.llm.corpus import DOCUMENT_KEY, id_and_text, save_last_step, save_step, text_hash
 from quotemill.llm.phrases import HASHING_BYTES, segments, window_starts
 from quotemill.llm.suffix_array import longest_repeats
 from quotemill.operators.joins import attach
@@ -42,7 +43,6 @@ from quotemill.session import send_with_tasks
 send_with_tasks(__name__)
 
 PART_BYTES = 1 << 16
-_DOCUMENT = ["doc_id", "text_hash"]
 
 
 def _candidate_segments(texts: DataFrame, window: int, part_bytes: int) -> DataFrame:
@@ -71,7 +71,7 @@ def _with_repeats(candidates: DataFrame, window: int, depth: int) -> DataFrame:
     return (
         ended.withColumn("opening", F.when(opens_run, F.col("phrase_start")))
         .withColumn("settled", covered.eqNullSafe(True))
-        .select(*_DOCUMENT, "fingerprint", "parts", "start", "end", "phrase_start", "repeat_end", "settled")
+        .select(*DOCUMENT_KEY, "fingerprint", "parts", "start", "end", "phrase_start", "repeat_end", "settled")
     )
 
 
@@ -94,7 +94,7 @@ def _compare_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     first, last = np.append(first, examples[handed_on]), np.append(end - 1, examples[handed_on])
     row = np.searchsorted(offsets, first, side="right") - 1
     shift = batch["start"].to_numpy()[row] - offsets[row]
-    keys = {name: batch[name].take(row) for name in (*_DOCUMENT, "fingerprint")}
+    keys = {name: batch[name].take(row) for name in (*DOCUMENT_KEY, "fingerprint")}
     return pa.record_batch({**keys, "window_hash": window_hash, "start": first + shift, "end": last + window + shift})
 
 
@@ -106,14 +106,14 @@ def _exact_ends(texts: DataFrame, matched: DataFrame, window: int) -> DataFrame:
             yield _compare_windows(batch, window)
 
     doubtful = matched.where("not settled").select("fingerprint").distinct()
-    segment = F.struct("fingerprint", "parts", "start", "end")
-    wanted = attach(matched, doubtful, ["fingerprint"]).groupBy(*_DOCUMENT).agg(F.collect_set(segment).alias("wanted"))
+    listed = F.collect_set(F.struct("fingerprint", "parts", "start", "end")).alias("wanted")
+    wanted = attach(matched, doubtful, ["fingerprint"]).groupBy(*DOCUMENT_KEY).agg(listed)
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    part = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.col("parts"))
+    part = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), F.col("parts"))
     compared = save_step(
-        attach(texts.withColumn("text", F.col("text").cast("binary")), save_step(wanted), _DOCUMENT)
-        .select(*_DOCUMENT, "text", F.inline("wanted"))
-        .select(*_DOCUMENT, "fingerprint", "parts", "start", part.alias("part"), content.alias("text"))
+        attach_sparse(texts.withColumn("text", F.col("text").cast("binary")), save_step(wanted), DOCUMENT_KEY)
+        .select(*DOCUMENT_KEY, "text", F.inline("wanted"))
+        .select(*DOCUMENT_KEY, "fingerprint", "parts", "start", part.alias("part"), content.alias("text"))
         .repartition("fingerprint", "part")
         .sortWithinPartitions("fingerprint", "part")
         .mapInArrow(compare, "doc_id long, text_hash long, fingerprint long, window_hash long, start long, end long")
@@ -128,9 +128,9 @@ def _repeated_spans(texts: DataFrame, window: int, depth: int, part_bytes: int)
     spark = texts.sparkSession
     find_candidates = partial(_candidate_segments, texts, window, part_bytes)
     matched = save_last_step(spark, lambda: _with_repeats(save_last_step(spark, find_candidates), window, depth))
-    of_phrases = matched.where("repeat_end is not null").select(*_DOCUMENT, "phrase_start", "repeat_end")
+    of_phrases = matched.where("repeat_end is not null").select(*DOCUMENT_KEY, "phrase_start", "repeat_end")
     spans = _exact_ends(texts, matched, window).union(of_phrases)
-    return spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,4 +165,4 @@ def remove_repeats(docs: DataFrame, least_bytes: int = 200, depth: int = 9, part
     texts = id_and_text(docs, text_hash())
     spans = save_last_step(docs.sparkSession, partial(_repeated_spans, texts, least_bytes, depth, part_bytes))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return attach(texts, spans, _DOCUMENT, "left").mapInArrow(_cut_out, schema)
+    return attach_sparse(texts, spans, DOCUMENT_KEY, "left").mapInArrow(_cut_out, schema)
