@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives as a table.
 
 Each task writes one archive, and each archive is read from start to end by one task. Repeated payloads are found
-by grouping digests, never the payloads themselves.
+by grouping digests, and a page whose payload is unique is written without being shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quotemill.llm.bloom import attach_sparse
 from quotemill.llm.buffers import CHUNK_BYTES, chunks
 from quotemill.llm.corpus import save_step
 from quotemill.llm.shards import list_shards, new_shard, open_shard, prepare_folder
@@ -90,7 +91,8 @@ def _with_originals(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
         .select("digest", "original")
     )
     revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return pages.join(originals, "digest", "left").withColumn("original", F.when(revisits, F.col("original")))
+    matched = attach_sparse(pages, originals, ["digest"], "left")
+    return matched.withColumn("original", F.when(revisits, F.col("original")))
 
 
 def write_archives(
