@@ -2,7 +2,8 @@
 
 Such a table grows with the corpus, so it is never gathered in one place. Its most used keys, of which there is
 a bounded number, are looked up inside the tasks. Only the remaining occurrences are joined with the table, and
-since all frequent keys are gone from them, that join has no hot key.
+since all frequent keys are gone from them, that join has no hot key. It always sorts and merges: both sides are
+read from compressed files, which look small enough to broadcast long after their rows have ceased to be.
 """
 
 from __future__ import annotations
@@ -103,6 +104,6 @@ def sum_values(docs: DataFrame, tables: Sequence[KeyTable], most_local_keys: int
     parts = [frequent.select("row", "doc_id", *values)]
     for number, table in enumerate(tables):
         rare = frequent.select("row", F.explode(f"rare_{number}").alias("key"))
-        parts.append(rare.join(table.rows, "key").select("row", *table.values))
+        parts.append(rare.join(table.rows.hint("merge"), "key").select("row", *table.values))
     terms = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return terms.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(v).alias(v) for v in values)).drop("row")

@@ -97,7 +97,12 @@ def _tree_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
 
 
 def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
-    """For counted byte grams, the log10 probability of the last byte after the others, as `score`."""
+    """For counted byte grams, the log10 probability of the last byte after the others, as `score`.
+
+    All joins sort and merge. Spark would take the size of the compressed files for that of a level, or of all
+    eight decisions of every gram, and broadcast tables that can need a hundred times as much memory.
+    No key is hot: a node has at most 256 children, and at most 256 grams pass through a leaf.
+    """
     decisions = _decisions(grams)
     roots, *deeper = _tree_levels(decisions, depth)
 
@@ -112,9 +117,11 @@ def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
 
     mixture = mixed(roots.withColumns({"p_zero": F.lit(0.0), "p_one": F.lit(0.0), "rest": F.lit(1.0)}))
     for shorter, level in enumerate(deeper):
-        mixture = mixed(level.join(mixture.withColumnRenamed("node", "parent"), _ancestor(shorter) == F.col("parent")))
+        parents = mixture.withColumnRenamed("node", "parent").hint("merge")
+        mixture = mixed(level.join(parents, _ancestor(shorter) == F.col("parent")))
     chance = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(F.col("p_zero"))
-    return decisions.join(mixture, "node").groupBy("key", "uses").agg(F.sum(F.log10(chance)).alias("score"))
+    predicted = decisions.join(mixture.hint("merge"), "node")
+    return predicted.groupBy("key", "uses").agg(F.sum(F.log10(chance)).alias("score"))
 
 
 def score_texts(docs: DataFrame, trains: Column, depth: int = 4, most_local_keys: int = MOST_LOCAL_KEYS) -> DataFrame:

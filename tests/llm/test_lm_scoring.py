@@ -11,6 +11,7 @@ from quotemill.llm import queries
 from quotemill.llm.lm_scoring import gram_scores, score_texts
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, prose, stored
+from tests.support import operators
 
 
 def baseline(training, texts):
@@ -39,6 +40,14 @@ def test_the_chances_of_all_bytes_after_a_context_add_up_to_one(spark):
     assert [row[1] for row in sums.collect()] == pytest.approx([1, 1, 1])
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark):
+    grams = spark.range(1000).selectExpr("id * 997 as key", "1L as uses", "1L as n")
+    docs = documents(spark, [(doc_id, prose(doc_id, 50)) for doc_id in range(5)])
+    for result, rows in ((gram_scores(grams, 2), 1000), (score_texts(docs, F.lit(True), 1, most_local_keys=10), 5)):
+        assert len(result.collect()) == rows
+        assert "BroadcastExchange" not in operators(result)
+
+
 def test_without_training_every_byte_of_a_long_text_costs_eight_bits(spark):
     text = prose(1, 400_000)
     (row,) = score_texts(documents(spark, [(1, text)]), F.lit(False), depth=1).collect()
