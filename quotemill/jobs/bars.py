@@ -14,6 +14,7 @@ from quotemill.operators.bar_log import current_bars
 from quotemill.operators.bars import BAR_COLUMNS, fold_load, merge_actions, price_bars, price_totals, roll_up
 from quotemill.operators.messages import dated_quotes
 from quotemill.operators.prices import lower_symbols
+from quotemill.session import sized_for
 from quotemill.sources.datasets import BAR_LOG, PRICES
 from quotemill.sources.scratch import materialize, scratch_scope
 from quotemill.sources.store import BarStore
@@ -32,7 +33,10 @@ _REFRESHED_BARS = (
 
 def backfill(spark: SparkSession, prices: str, store: str) -> DataFrame:
     """Replace all eight bar tables with bars built from the whole raw price history."""
-    return BarStore(spark, store).replace(price_bars(lower_symbols(PRICES.read(spark, prices))).drop("price_sum"))
+    ticks = lower_symbols(PRICES.read(spark, prices))
+    rows = ticks.count()
+    with sized_for(spark, rows):
+        return BarStore(spark, store).replace(price_bars(ticks, expected_rows=rows).drop("price_sum"))
 
 
 def compact_log(spark: SparkSession, bar_log: str, store: str) -> DataFrame:
@@ -45,10 +49,12 @@ def upsert_topic(spark: SparkSession, topic: str, store: str) -> DataFrame:
 
     Returns the merged bars, each with what happened to it.
     """
-    bars = BarStore(spark, store)
-    incoming = price_bars(dated_quotes(open_topic(topic).read(spark))).select(*BAR_COLUMNS)
+    bars, messages = BarStore(spark, store), open_topic(topic).read(spark)
+    rows = messages.count()
+    incoming = price_bars(dated_quotes(messages), expected_rows=rows).select(*BAR_COLUMNS)
     before = bars.read() if bars.exists() else incoming.limit(0)
-    return merge_actions(before, bars.upsert(incoming))
+    with sized_for(spark, rows):
+        return merge_actions(before, bars.upsert(incoming))
 
 
 def _pending_messages(messages: DataFrame, last_week: int | None, until: datetime | None) -> DataFrame:
@@ -74,9 +80,10 @@ def refresh(spark: SparkSession, topic: str, store: str, until: datetime | None
     with scratch_scope(spark):
         totals = materialize(price_totals(quotes, COARSE, window_index("received_at", WEEK).alias("load")))
         week = window_index("window_start", WEEK)
-        for load, first, last in sorted(totals.groupBy("load").agg(F.min(week), F.max(week)).collect()):
+        loads = totals.groupBy("load").agg(F.min(week), F.max(week), F.count("*"))
+        for load, first, last, rows in sorted(loads.collect()):
             stored = bars.read().where(in_weeks("window_start", first, last))
-            fresh = roll_up(totals.where(F.col("load") == load), COARSE)
+            fresh = roll_up(totals.where(F.col("load") == load), COARSE, rows)
             bars.upsert(fold_load(stored, fresh), Batch(_WEEKLY_LOADS, load))
             applied.append(f"week-of-{week_start(load).date()}")
             log.info("Applied load %s", applied[-1])

@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from quotemill.functions.time import shifted, time_order, timeframe_name, window_index, window_start
 from quotemill.operators.prices import good_ticks, mean_price
 from quotemill.operators.watermarks import window_bounds, with_watermark
+from quotemill.session import tasks_for
 from quotemill.timeframes import COARSE, FIXED, HOUR, FixedTimeframe
 
 BAR_KEY = ("timeframe", "symbol", "window_start")
 BAR_COLUMNS = (*BAR_KEY, "window_end", "avg_price")
 
 
-def _in_every_timeframe(finest: DataFrame, timeframes: Sequence[FixedTimeframe]) -> GroupedData:
+def _in_every_timeframe(finest: DataFrame, timeframes: Sequence[FixedTimeframe], expected_rows: int) -> GroupedData:
     """Group summaries of the shortest timeframe into the windows of all of them.
 
     Windows nest, so one shuffle by the longest window serves every timeframe. A symbol's week holds at
     most 60,480 ten-second summaries, however many ticks went into them.
+
+    A task holds all of its bars in memory, several for each summary. Spark would size the tasks by the compressed
+    summaries alone, so their number follows the `expected_rows` instead.
     """
     return (
         finest.withColumn("_outer", window_index("window_start", max(t.seconds for t in timeframes)))
-        .repartition("symbol", "_outer")
+        .repartition(tasks_for(finest.sparkSession, expected_rows), "symbol", "_outer")
         .withColumn("seconds", F.explode(F.lit([t.seconds for t in timeframes])))
         .withColumn("window_start", window_start("window_start", F.col("seconds")))
         .groupBy("seconds", "symbol", "window_start", "_outer")
@@ -42,10 +46,13 @@ def price_totals(prices: DataFrame, timeframes: Sequence[FixedTimeframe], *also_
     return _in_shortest(prices, timeframes, *also_by).agg(*totals)
 
 
-def roll_up(totals: DataFrame, timeframes: Sequence[FixedTimeframe]) -> DataFrame:
-    """The bars of all `timeframes` from `price_totals`. Each keeps its totals, so later prices can be folded in."""
+def roll_up(totals: DataFrame, timeframes: Sequence[FixedTimeframe], expected_rows: int | None = None) -> DataFrame:
+    """The bars of all `timeframes` from `price_totals`. Each keeps its totals, so later prices can be folded in.
+
+    The totals are counted first unless `expected_rows` is given. That number only decides how the work is spread.
+    """
     return (
-        _in_every_timeframe(totals, timeframes)
+        _in_every_timeframe(totals, timeframes, totals.count() if expected_rows is None else expected_rows)
         .agg(F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"))
         .select(
             timeframe_name(),
@@ -59,12 +66,16 @@ def roll_up(totals: DataFrame, timeframes: Sequence[FixedTimeframe]) -> DataFram
     )
 
 
-def price_bars(prices: DataFrame, timeframes: Sequence[FixedTimeframe] = FIXED) -> DataFrame:
+def price_bars(
+    prices: DataFrame, timeframes: Sequence[FixedTimeframe] = FIXED, expected_rows: int | None = None
+) -> DataFrame:
     """The bars of all `timeframes` from one scan of `symbol`, `ts` and `price`.
 
     Rows without a time are dropped, a null symbol is a group, null prices are ignored and NaN spreads.
+    The prices are counted first unless `expected_rows` is given. That number only decides how the work is spread.
     """
-    return roll_up(price_totals(prices, timeframes), timeframes)
+    rows = prices.count() if expected_rows is None else expected_rows
+    return roll_up(price_totals(prices, timeframes), timeframes, rows)
 
 
 def live_bars(prices: DataFrame, timeframe: FixedTimeframe) -> DataFrame:
@@ -115,7 +126,7 @@ def candles(ticks: DataFrame, timeframes: Sequence[FixedTimeframe] = COARSE) ->
     """Open, high, low and close of the good ticks in each window of `timeframes`."""
     finest = _in_shortest(good_ticks(ticks), timeframes).agg(*candle_figures("tick_id"), F.count("*").alias("ticks"))
     return (
-        _in_every_timeframe(finest.withColumn("place", F.col("window_start")), timeframes)
+        _in_every_timeframe(finest.withColumn("place", F.col("window_start")), timeframes, ticks.count())
         .agg(
             F.min_by("open", "place").alias("open"),
             F.max("high").alias("high"),

@@ -6,6 +6,7 @@ without ANSI mode.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LEAST_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
+# The session setting for the number of prices that one task turns into bars, and its default.
+TASK_ROWS = "spark.quotemill.taskRows"
+_DEFAULT_TASK_ROWS = "200000"
 # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 RECOMMENDED_SETTINGS = {
@@ -58,6 +63,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to spread `rows` over: one for every `TASK_ROWS` of them, and at least one per core."""
+    task_rows = int(spark.conf.get(TASK_ROWS, _DEFAULT_TASK_ROWS))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))
+
+
+@contextmanager
+def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Inside a `with` block, cut scans and shuffles into more parts if the session's are too few for `rows`."""
+    tasks, names = tasks_for(spark, rows), (_LEAST_SCAN_PARTITIONS, SHUFFLE_PARTITIONS)
+    with temporary_settings(spark, {name: str(tasks) for name in names if int(spark.conf.get(name) or 0) < tasks}):
+        yield
+
+
 def send_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

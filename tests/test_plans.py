@@ -9,21 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs import bars, prices, service
-from quotemill.operators.bars import price_bars
+from quotemill.operators.bars import candles, price_bars
 from quotemill.operators.joins import attach
 from quotemill.operators.listings import listed_quotes
 from quotemill.operators.messages import good_quotes
 from quotemill.operators.slicing import LEAST_SLICE_ROWS
 from quotemill.plans import charts, market
 from quotemill.plans import service as service_queries
-from quotemill.session import temporary_settings
+from quotemill.session import SHUFFLE_PARTITIONS, TASK_ROWS, temporary_settings
 from quotemill.sources import tables
 from quotemill.sources.datasets import BAR_LOG, PRICE_TICKS, QUOTE_MESSAGES, QUOTE_PAGES
 from quotemill.sources.store import BarStore
 from quotemill.streaming import consumer
 from quotemill.timeframes import FIXED
 from tests.odd_data import NOW
-from tests.support import at, deliver, operators, plan_of
+from tests.support import assert_same_rows, at, deliver, frame, operators, plan_of
 
 
 def scan_detail(rows, name):
@@ -56,6 +56,30 @@ def test_all_timeframes_come_from_one_narrow_scan_and_two_shuffles(spark, odd_di
     assert scan_detail(result, "ReadSchema") == "struct<symbol:string,ts:timestamp,price:double>"
 
 
+def hourly_ticks(count):
+    return [(number, f"asset {number // 4}", at(3600 * (number % 4)), 1.0 + number) for number in range(count)]
+
+
+@pytest.mark.parametrize(("summarise", "bars_per_tick"), [(price_bars, 6.5), (candles, 1.5)])
+def test_more_ticks_make_more_tasks_not_more_bars_in_one(spark, summarise, bars_per_tick):
+    for ticks in (2000, 8000):
+        with temporary_settings(spark, {TASK_ROWS: "200"}):
+            result = summarise(frame(spark, PRICE_TICKS, hourly_ticks(ticks)))
+            per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == ticks * bars_per_tick
+        assert max(per_task) < 2 * 200 * bars_per_tick
+
+
+def test_a_backfill_outgrows_the_partitions_of_the_session_and_leaves_them_as_they_were(spark, tmp_path):
+    ticks = deliver(tmp_path / "ticks", PRICE_TICKS, hourly_ticks(4000))
+    settings = {TASK_ROWS: "200", SHUFFLE_PARTITIONS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        stored = bars.backfill(spark, ticks, str(tmp_path / "store"))
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+    assert len(stored.inputFiles()) >= 20
+    assert_same_rows(stored, price_bars(PRICE_TICKS.read(spark, ticks)).drop("price_sum"))
+
+
 def test_a_single_call_filters_the_bar_log_in_the_scan(spark, odd_dir):
     result = service_queries.symbol_price_history(spark, odd_dir)
     for condition in ("EqualTo(symbol,zorvanite)", "EqualTo(timeframe,1d)", "GreaterThanOrEqual(time_window.start_ts"):
